@@ -1,0 +1,29 @@
+"""Exponential smoothing of many series under many weights at once."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+
+WEIGHTS = np.arange(1, 101) / 100
+
+
+def best_smoothing(series: pa.Array) -> pa.Array:
+    """For each list of values, the weight with the least sum of squared one-step errors, that sum and the level.
+
+    All series and weights advance together, longest series first, so the Python loop runs once per position.
+    """
+    values = series.flatten().to_numpy()
+    lengths = series.value_lengths().to_numpy()
+    order = np.argsort(-lengths, kind="stable")
+    starts = (np.cumsum(lengths) - lengths)[order]
+    levels = np.repeat(values[starts, None], len(WEIGHTS), axis=1)
+    sums = np.zeros_like(levels)
+    for position in range(1, lengths.max(initial=0)):
+        active = np.count_nonzero(lengths > position)
+        errors = values[starts[:active] + position, None] - levels[:active]
+        sums[:active] += errors * errors
+        levels[:active] += WEIGHTS * errors
+    rows = np.argsort(order)
+    best = sums.argmin(axis=1)[rows]
+    return pa.StructArray.from_arrays([WEIGHTS[best], sums[rows, best], levels[rows, best]], ["alpha", "sse", "level"])
