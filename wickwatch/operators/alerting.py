@@ -64,13 +64,12 @@ def points_for(samples: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def holding_ticks(metric_points: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One span of a single tick per instance_id, service, rule and subject at which the rule holds."""
+    """One span of a single tick per instance_id, rule and subject at which the rule holds."""
     holding = F.array(*(F.when(rule.holds(), rule.name) for rule in rules))
     return (
         measure_signals(metric_points, {rule.signal for rule in rules})
         .select(
             "instance_id",
-            "service",
             F.explode(holding).alias("rule"),
             "subject",
             F.col("tick").alias("first_tick"),

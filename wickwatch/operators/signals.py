@@ -40,11 +40,11 @@ class Signal:
     measure: Callable[[], Column]
 
 
-def described_points(samples: DataFrame, names: Collection[str]) -> DataFrame:
-    """The `points` of some metrics, with service, name, subject, kind (status or event) and bucket bound `le`."""
+def described_points(samples: DataFrame, names: Collection[str], *keep: str) -> DataFrame:
+    """The `points` of some metrics, with name, subject, kind (status or event), bucket bound `le` and `keep`."""
     return points(
         samples.where(F.col("name").isin(*sorted(names))),
-        service=F.col("service"),
+        **{column: F.col(column) for column in keep},
         name=F.col("name"),
         subject=F.coalesce(label(translate("name", SUBJECT_LABELS)), F.lit("")),
         kind=label(translate("name", KIND_LABELS)),
@@ -124,13 +124,13 @@ def metrics_read(signals: Collection[str]) -> set[str]:
 
 
 def measure_signals(metric_points: DataFrame, signals: Collection[str]) -> DataFrame:
-    """One column per signal for each instance_id, service, subject and tick, from `described_points`.
+    """One column per signal for each instance_id, subject and tick, from `described_points`.
 
     Partitioning by instance and tick serves both the grouping and the signals that look across subjects.
     """
     return (
         series_windows(metric_points)
         .repartition("instance_id", "tick")
-        .groupBy("instance_id", "service", "subject", "tick")
+        .groupBy("instance_id", "subject", "tick")
         .agg(*(SIGNALS[name].measure().alias(name) for name in sorted(signals)))
     )

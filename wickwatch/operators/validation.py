@@ -47,7 +47,12 @@ def judge_requests(
         },
         otherwise="accepted",
     )
-    return counted.withColumn("outcome", outcome).withColumn("status_code", translate("outcome", STATUS_CODES))
+    return counted.withColumn("outcome", outcome).withColumns(
+        {
+            "status_code": translate("outcome", STATUS_CODES),
+            "differing": F.when(F.col("outcome") == "mixed_parameters", F.col("differing")),
+        }
+    )
 
 
 def is_valid_item(item: Column) -> Column:

@@ -35,10 +35,12 @@ def alert_evaluation(
 
     Writes `alert_episodes`, replacing those of earlier runs.
     """
-    holding = holding_ticks(points_for(read_table(spark, input_dir, "metric_samples"), rules), rules)
+    samples = read_table(spark, input_dir, "metric_samples")
+    holding = holding_ticks(points_for(samples, rules), rules)
     episodes = (
-        merge_spans(holding, ["instance_id", "service", "rule", "subject"])
+        merge_spans(holding, ["instance_id", "rule", "subject"])
         .where(firing_tick(rules) <= F.col("last_tick"))
+        .join(_instance_services(samples), "instance_id")
         .select(
             "instance_id",
             "rule",
@@ -128,7 +130,7 @@ def error_budget(spark: SparkSession, input_dir: str) -> DataFrame:
 
     A service is watched while any instance is, and down at a tick at which none of those is available.
     """
-    scraped = _scraped_ticks(spark, input_dir)
+    scraped = _scraped_ticks(spark, input_dir, "service")
     tick, available = F.col("tick"), (~F.col("failed")).cast("long")
     instances = scraped.groupBy("service", "instance_id").agg(
         F.min(tick).alias("first_tick"),
@@ -163,7 +165,17 @@ def error_budget(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def _scraped_ticks(spark: SparkSession, input_dir: str) -> DataFrame:
+def _instance_services(samples: DataFrame) -> DataFrame:
+    """Each instance's service: the one that most of its samples name, so that a stray row splits no episode."""
+    return (
+        samples.groupBy("instance_id", "service")
+        .count()
+        .groupBy("instance_id")
+        .agg(F.max(F.struct("count", "service"))["service"].alias("service"))
+    )
+
+
+def _scraped_ticks(spark: SparkSession, input_dir: str, *keep: str) -> DataFrame:
     """Per instance and tick that ends a half minute with a scrape: whether the last one `failed` or fell `on_tick`."""
     samples = read_table(spark, input_dir, "metric_samples").where((F.col("name") == metrics.UP) & is_finite("value"))
     ts, value, newest = F.col("ts"), F.col("value"), F.max("ts")
@@ -171,7 +183,7 @@ def _scraped_ticks(spark: SparkSession, input_dir: str) -> DataFrame:
     def at_newest(condition: Column) -> Column:
         return F.max(F.when(condition, ts)).eqNullSafe(newest)
 
-    return samples.groupBy("service", "instance_id", tick_of(ts).alias("tick")).agg(
+    return samples.groupBy(*keep, "instance_id", tick_of(ts).alias("tick")).agg(
         (at_newest(value == 0) & ~at_newest(value > 0)).alias("failed"),
         (period(newest, TICK) == tick_of(newest)).alias("on_tick"),
     )

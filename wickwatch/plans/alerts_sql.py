@@ -41,7 +41,7 @@ runs AS (
 ALERT_EVALUATION = f"""
 WITH {ALERT_RUNS}
 SELECT instance_id, rule, subject, pending_at, service, severity, firing_at, last_at
-FROM runs JOIN (SELECT DISTINCT instance_id, service FROM points) USING (instance_id) WHERE firing_at <= last_at"""
+FROM runs JOIN (SELECT instance_id, mode(service) AS service FROM points GROUP BY ALL) USING (instance_id) WHERE firing_at <= last_at"""
 
 ALERT_NOTIFICATIONS = f"""
 WITH firing AS (

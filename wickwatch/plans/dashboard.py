@@ -69,7 +69,7 @@ def _subject_totals(samples: DataFrame) -> DataFrame:
         return F.collect_list(F.when(name == metric, record(kind=F.col("kind"), rate=rate)))
 
     return (
-        series_windows(described_points(samples, _METRICS), shorter={"last_minute": MINUTE})
+        series_windows(described_points(samples, _METRICS, "service"), shorter={"last_minute": MINUTE})
         .withColumn("subject", F.explode(subjects))
         .groupBy("service", "tick", "subject", "name", "kind", "le")
         .agg(*(F.sum(measure).alias(measure) for measure in ("increase", "last_minute", "latest")))

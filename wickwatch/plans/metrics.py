@@ -74,7 +74,7 @@ def failure_ratios(spark: SparkSession, input_dir: str, *, window: int = WINDOW)
 
     The counters' labels differ, so both sides of each ratio are summed to the route before dividing.
     """
-    counters = described_points(read_table(spark, input_dir, "metric_samples"), [metrics.REQUESTS, metrics.TIMEOUTS])
+    counters = described_points(read_table(spark, input_dir, "metric_samples"), [metrics.REQUESTS, metrics.TIMEOUTS], "service")
     requests = increase(metrics.REQUESTS)
 
     def ratio(part: Column) -> Column:

@@ -82,7 +82,7 @@ def rollback_triggers(spark: SparkSession, input_dir: str, *, rules: Sequence[Ru
     """Find when, and on which instance, each release first met each condition for an automatic rollback."""
     holding = holding_ticks(points_for(read_table(spark, input_dir, "metric_samples"), rules), rules)
     return (
-        merge_spans(holding.drop("service", "subject").distinct(), ["instance_id", "rule"])
+        merge_spans(holding.drop("subject").distinct(), ["instance_id", "rule"])
         .where(firing_tick(rules) <= F.col("last_tick"))
         .groupBy("instance_id", "rule")
         .agg(F.min(firing_tick(rules)).alias("tick"))

@@ -130,7 +130,7 @@ def _settle(
         record(tick=F.when(fired, firing_tick(rules)), state=F.lit("firing")),
         record(tick=F.col("last_tick") + 1, state=F.when(fired, "resolved").otherwise("cancelled")),
     )
-    with cached(merge_spans(spans, ["instance_id", "service", "rule", "subject"])) as runs:
+    with cached(merge_spans(spans, ["instance_id", "rule", "subject"])) as runs:
         changes = (
             runs.select("instance_id", "rule", "subject", F.inline(course))
             .where(F.col("tick").between(first, last))
