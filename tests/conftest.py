@@ -41,6 +41,12 @@ def tables(spark, tmp_path):
     return Tables(tmp_path / "input")
 
 
+@pytest.fixture(scope="module")
+def module_tables(spark, tmp_path_factory):
+    """Like `tables`, for input that all tests of a module share."""
+    return Tables(tmp_path_factory.mktemp("module") / "input")
+
+
 @pytest.fixture
 def output_dir(tmp_path):
     return str(tmp_path / "output")

@@ -12,6 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wickwatch.catalog import jobs, result_sql
+from wickwatch.functions.candles import VALUES
+from wickwatch.plans.candles_sql import HISTORY
 from wickwatch.settings import BATCH_ROUTE, SINGLE_ROUTE
 from wickwatch.sources.tables import SCHEMAS
 
@@ -54,6 +56,20 @@ def sql_rows(folder, query):
     return sorted(zip(*(column.to_pylist() for column in run_sql(folder, query).columns)), key=_sort_key)
 
 
+def histories(folder):
+    """Each series' history as a list of candles in time order."""
+    found = {}
+    for bar in run_sql(folder, f"WITH {HISTORY} SELECT * EXCLUDE (i, n) FROM history ORDER BY ts").to_pylist():
+        found.setdefault(bar.pop("series_id"), []).append(bar)
+    return found
+
+
+def assert_valid_candles(frame):
+    for opening, high, low, close, volume, amount in rows(frame, *VALUES):
+        assert 0 < low <= min(opening, close) and max(opening, close) <= high < math.inf
+        assert 0 <= volume < math.inf and 0 <= amount < math.inf
+
+
 def assert_same_rows(actual, expected):
     for got, wanted in zip(actual, expected):
         assert _close(got, wanted), f"\n     got {got}\nexpected {wanted}"
@@ -132,6 +148,11 @@ def call(call_id, seconds=0, **changes):
     }
 
 
+def instance(instance_id, **changes):
+    usual = {"service": "live", "release_id": 1, "variant": "stable", "device": "cpu", "started_at": at()}
+    return {"instance_id": instance_id, **usual, **changes}
+
+
 def sample(name, seconds, value, labels=(), instance_id=1):
     return {
         "instance_id": instance_id,

@@ -5,21 +5,23 @@ Each `stream_` function replays a stored table through the job above it and retu
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wickwatch.functions.calls import ERROR, TIMEOUT, answered, is_prediction
 from wickwatch.functions.clock import TICK, from_instant, period, seconds, tick_of, tick_time
+from wickwatch.functions.columns import is_true
 from wickwatch.functions.metrics import DURATION_BOUNDS, cumulative_buckets
 from wickwatch.operators.calls import rate_limited_calls
 from wickwatch.operators.metric_windows import WINDOW
 from wickwatch.settings import DEFAULT_POLICY, ServicePolicy
 from wickwatch.sources.loads import DEFAULT_LOADS
-from wickwatch.sources.logs import CLOSING_DELAY, CLOSING_MESSAGE, is_record, parse_lines
-from wickwatch.sources.sinks import OutputFolder, by_hour, cached
+from wickwatch.sources.logs import CLOSING_DELAY, CLOSING_MESSAGE, is_record, may_say, parse_lines
+from wickwatch.sources.sinks import OutputFolder, by_date, by_hour, cached
 from wickwatch.sources.tables import read_table
 from wickwatch.streaming.batches import EVENT_TIME, append_batch, first_deliveries, for_each_batch
 from wickwatch.streaming.replay import replay
@@ -106,41 +108,31 @@ def match_traces(lines: DataFrame, output: OutputFolder, max_lateness: str | Non
     Lines that are no records go to `unparsed_lines`. The join key includes a few seconds of time, so a request
     id that is used over and over neither fills one task nor meets lines that it cannot match.
     """
-    message = F.col("message")
-    wanted = F.col("request_id").isNotNull() & message.isin(CLOSING_MESSAGE, *_COMPLETED_MESSAGES)
-    relevant = parse_lines(lines).where(~is_record() | wanted).withColumn("line", F.when(~is_record(), F.col("line")))
-    distinct = first_deliveries(
-        relevant.select(*lines.columns, "reason", "ts", "message", "request_id", "latency_ms"),
-        "line_id",
-        F.coalesce("ts", "received_at"),
-        max_lateness,
-    )
-
-    def side(name: str, messages: tuple[str, ...]) -> DataFrame:
-        renamed = (F.col(column).alias(f"{name}_{column}") for column in ("line_id", "ts", "latency_ms", EVENT_TIME))
-        records = distinct.where(is_record() & message.isin(*messages))
-        return records.select("instance_id", "request_id", period("ts", CLOSING_DELAY).alias("slot"), *renamed)
-
     slot = F.col("slot")
-    predictions = side("prediction", _COMPLETED_MESSAGES).withColumn("slot", F.explode(F.array(slot, slot + 1))).alias("early")
-    closings = side("closing", (CLOSING_MESSAGE,)).alias("late")
+    predictions = _trace_records(lines, _COMPLETED_MESSAGES, max_lateness)
+    early = predictions.withColumn("slot", F.explode(F.array(slot, slot + 1))).alias("early")
+    late = _trace_records(lines, [CLOSING_MESSAGE], max_lateness).alias("late")
     same_request = [F.col(f"early.{key}") == F.col(f"late.{key}") for key in ("instance_id", "request_id", "slot")]
-    soon_after = [
-        F.col(f"closing_{time}").between(F.col(f"prediction_{time}"), F.col(f"prediction_{time}") + seconds(CLOSING_DELAY))
-        for time in ("ts", EVENT_TIME)
-    ]
-    pairs = predictions.join(closings, same_request + soon_after).select(
-        "prediction_line_id",
-        "closing_line_id",
+
+    def soon_after(time: str) -> Column:
+        start = F.col(f"early.{time}")
+        return F.col(f"late.{time}").between(start, start + seconds(CLOSING_DELAY))
+
+    # Spark derives from the bare range on the event time when a waiting record can be forgotten.
+    pairs = early.join(late, [*same_request, soon_after(EVENT_TIME), is_true(soon_after("ts"))]).select(
+        F.col("early.line_id").alias("prediction_line_id"),
+        F.col("late.line_id").alias("closing_line_id"),
         "early.request_id",
-        F.round(F.col("closing_latency_ms") - F.col("prediction_latency_ms"), 2).alias("overhead_ms"),
+        F.round(F.col("late.latency_ms") - F.col("early.latency_ms"), 2).alias("overhead_ms"),
     )
-    unparsed = distinct.where(~is_record()).select(*lines.columns, "reason")
+    # These are checked for copies against their table: a watermark on lines so rare would hold back the others.
+    unparsed = parse_lines(lines).where(~is_record()).select(*lines.columns, "reason")
+    quarantine = output.table("unparsed_lines", by_date("received_at"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             append_batch(batch.where(is_record()).select(*pairs.columns), output, "trace_pairs", batch_id)
-            append_batch(batch.where(~is_record()).select(*unparsed.columns), output, "unparsed_lines", batch_id)
+            quarantine.append_new(batch.where(~is_record()).select(*unparsed.columns).distinct(), ["line_id"])
 
     return for_each_batch(pairs.unionByName(unparsed, allowMissingColumns=True), output, "trace_pairs", handle)
 
@@ -152,3 +144,13 @@ def stream_request_traces(
     output = OutputFolder(spark, output_dir)
     replay(match_traces, input_dir, "service_logs", "received_at", output, loads)
     return output.read("trace_pairs", _PAIRS)
+
+
+def _trace_records(lines: DataFrame, messages: Sequence[str], max_lateness: str | None) -> DataFrame:
+    """Each record with one of the messages once, with the `slot` of time that it falls into."""
+    records = (
+        parse_lines(lines.where(may_say(*messages)))
+        .where(is_record() & F.col("message").isin(*messages) & F.col("request_id").isNotNull())
+        .select("line_id", "instance_id", "request_id", "ts", "latency_ms", period("ts", CLOSING_DELAY).alias("slot"))
+    )
+    return first_deliveries(records, "line_id", "ts", max_lateness)
