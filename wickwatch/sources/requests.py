@@ -11,8 +11,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwatch.functions.candles import PRICES, SIZES
-from wickwatch.functions.columns import is_true, record
+from wickwatch.functions.candles import PRICES, SIZES, VALUES
+from wickwatch.functions.columns import is_true, let, record
 from wickwatch.functions.documents import (
     is_missing,
     is_whole,
@@ -45,14 +45,13 @@ def parse_requests(
     `header_valid` for its id and overrides. Without overrides its parameters come from `settings`. A null
     override stays null, as in the service, unless `fill_null_overrides` is set.
     """
-    document = parse_object(F.col("body"))
-    sent = F.when(is_batch(), member(F.col("_document"), "items", "array<variant>")).when(
-        F.col("_document").isNotNull(), F.array("_document")
-    )
-    parsed = compute_once(requests, _document=document).withColumn("sent_items", sent).drop("_document")
-    return compute_once(
-        parsed, items=F.transform("sent_items", lambda item: _typed_item(item, settings, fill_null_overrides))
+    body, document = F.col("body"), F.col("_document")
+    sent = F.when(is_batch(), member(document, "items", "array<variant>")).when(document.isNotNull(), F.array(document))
+    parsed = compute_once(requests, _document=parse_object(body), _plain=_plain_candles(body))
+    items = F.transform(
+        "sent_items", lambda item, pos: _typed_item(item, F.get("_plain", pos), settings, fill_null_overrides)
     )
+    return compute_once(parsed.withColumn("sent_items", sent), items=items).drop("_document", "_plain")
 
 
 def is_batch() -> Column:
@@ -79,7 +78,7 @@ def is_readable_override(name: Column, text: Column) -> Column:
     )
 
 
-def _typed_item(item: Column, settings: ForecastSettings, fill_null_overrides: bool) -> Column:
+def _typed_item(item: Column, plain_candles: Column, settings: ForecastSettings, fill_null_overrides: bool) -> Column:
     sent_id = item_member(item, "series_id")
     series_id = json_string(sent_id)
     overrides = item_member(item, "overrides")
@@ -96,7 +95,7 @@ def _typed_item(item: Column, settings: ForecastSettings, fill_null_overrides: b
     parameters = record(**{name: override(name) for name in PARAMETER_NAMES})
     return record(
         series_id=series_id,
-        candles=F.transform(item_member(item, "candles"), _typed_candle),
+        candles=F.coalesce(plain_candles, F.transform(item_member(item, "candles"), _typed_candle)),
         timestamps=F.transform(item_member(item, "timestamps"), spelled_time),
         horizon=F.transform(item_member(item, "prediction_timestamps"), spelled_time),
         overridden=overridden,
@@ -105,6 +104,27 @@ def _typed_item(item: Column, settings: ForecastSettings, fill_null_overrides: b
     )
 
 
+def _plain_candles(body: Column) -> Column:
+    """Each item's candles, if all their values are plain numbers; else null.
+
+    Nearly all bodies are like that, and reading them straight into doubles halves the time to parse them.
+    In a body without any null, a size that has no value must be absent.
+    """
+    candles = f"candles: array<struct<{', '.join(f'{name}: double' for name in VALUES)}>>"
+    schema = f"struct<{candles}, items: array<struct<{candles}>>, unreadable: string>"
+
+    def with_sizes(candle: Column) -> Column:
+        sizes = {name: F.coalesce(candle[name] + 0.0, F.lit(0.0)) for name in SIZES}
+        return record(**{name: candle[name] for name in PRICES}, **sizes)
+
+    def per_item(typed: Column) -> Column:
+        lists = F.when(is_batch(), typed["items"]["candles"]).otherwise(F.array(typed["candles"]))
+        return F.when(typed["unreadable"].isNull(), F.transform(lists, lambda found: F.transform(found, with_sizes)))
+
+    typed = F.from_json(body, schema, {"columnNameOfCorruptRecord": "unreadable"})
+    return F.when(~body.contains("null"), let(typed, per_item))
+
+
 def _typed_candle(candle: Column) -> Column:
     """An absent size is 0 and a null one stays null, so an unreadable one becomes NaN, which no rule passes."""
 
