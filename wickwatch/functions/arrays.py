@@ -34,6 +34,17 @@ def mean(values: Column) -> Column:
     return let(values, lambda terms: F.aggregate(terms, F.lit(0.0), lambda total, term: total + term / F.size(terms)))
 
 
-def partial_sums(values: Column) -> Column:
-    """0 followed by the running sums: element i is the sum of the first i values."""
-    return F.aggregate(values, F.array(F.lit(0.0)), lambda sums, value: F.concat(sums, F.array(last(sums) + value)))
+def running_sums(values: Column) -> Column:
+    """Element i is the sum of the values up to and including i.
+
+    Each pass doubles how far back the sums reach. Appending them one by one would copy the array every time.
+    """
+
+    def add_earlier(sums: Column, reach: Column) -> Column:
+        return F.transform(sums, lambda total, index: F.when(index < reach, total).otherwise(total + sums[index - reach]))
+
+    def scan(terms: Column) -> Column:
+        passes = F.sequence(F.lit(0), F.log2(F.greatest(F.size(terms), F.lit(1))).cast("int"))
+        return F.aggregate(F.transform(passes, lambda power: F.pow(2, power).cast("int")), terms, add_earlier)
+
+    return let(values, scan)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wickwatch.functions.arrays import counting, last, neighbours, partial_sums
+from wickwatch.functions.arrays import counting, last, neighbours, running_sums
 from wickwatch.functions.columns import let, record
 from wickwatch.functions.numeric import log_return, uniform
 
@@ -62,17 +62,17 @@ def truncated(ranked: Column, temperature: Column, top_k: Column, top_p: Column)
 
     def nucleus(weights: Column, sums: Column) -> Column:
         def is_kept(value: Column, index: Column) -> Column:
-            reached = (sums[index] / last(sums) >= top_p - TOP_P_TOLERANCE).eqNullSafe(True)
-            return (index == 0) | ((value > 0) & ~reached)
+            reached = (F.get(sums, index - 1) / last(sums) >= top_p - TOP_P_TOLERANCE).eqNullSafe(True)
+            return (value > 0) & ~reached
 
         def share(kept: Column, value: Column, index: Column) -> Column:
-            total = sums[F.size(kept)]
+            total = sums[F.size(kept) - 1]
             entry = ranked[index]
             return record(
                 bin=entry["bin"],
                 observed=entry["observed"],
                 probability=value / total,
-                cumulative=sums[index + 1] / total,
+                cumulative=sums[index] / total,
             )
 
         return let(
@@ -81,24 +81,23 @@ def truncated(ranked: Column, temperature: Column, top_k: Column, top_p: Column)
 
     return let(
         F.transform(candidates, weight),
-        lambda weights: let(partial_sums(weights), lambda sums: nucleus(weights, sums)),
+        lambda weights: let(running_sums(weights), lambda sums: nucleus(weights, sums)),
     )
 
 
 def draw_bins(distribution: Column, steps: Column | int, *seed: Column) -> Column:
     """One independent draw per step from a `truncated` distribution, which must not be empty."""
+    chances = F.transform(counting(steps), lambda step: uniform(*seed, step))
 
-    def draw(bounds: Column, step: Column) -> Column:
-        passed = let(uniform(*seed, step), lambda chance: F.size(F.filter(bounds, lambda bound: bound <= chance)))
-        return distribution[passed]["bin"]
+    def draw(bounds: Column, chance: Column) -> Column:
+        return distribution[F.size(F.filter(bounds, lambda bound: bound <= chance))]["bin"]
 
-    return let(distribution["cumulative"], lambda bounds: F.transform(counting(steps), lambda step: draw(bounds, step)))
+    return let(distribution["cumulative"], lambda bounds: F.transform(chances, lambda chance: draw(bounds, chance)))
 
 
 def growth(bins: Column) -> Column:
     """The factor by which a price has changed after each of these returns."""
-    sums = partial_sums(bins)
-    return let(sums, lambda totals: F.transform(F.slice(totals, 2, F.size(totals)), _factor))
+    return F.transform(running_sums(bins), _factor)
 
 
 def expected_factor(distribution: Column) -> Column:

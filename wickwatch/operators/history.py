@@ -13,6 +13,7 @@ from wickwatch.functions.clock import DAY, MINUTE, period, seconds, truncate
 from wickwatch.functions.columns import let
 from wickwatch.operators.barrier import compute_once
 from wickwatch.operators.ordered import Ordering, first_rows
+from wickwatch.operators.sizing import spread
 from wickwatch.settings import ForecastSettings
 from wickwatch.sources.requests import default_parameters
 
@@ -77,7 +78,7 @@ def with_horizon(series: DataFrame, steps: int) -> DataFrame:
 
 def series_inputs(candles: DataFrame, count: int, settings: ForecastSettings) -> DataFrame:
     """Each series' last `count` candles in the form that forecasters take, with the horizon that follows them."""
-    series = compute_once(contexts(candles, min(count, settings.max_context)), timestamps=F.col("candles.ts"))
+    series = compute_once(spread(contexts(candles, min(count, settings.max_context))), timestamps=F.col("candles.ts"))
     return with_horizon(series, settings.pred_len).withColumns(
         {
             "parameters": default_parameters(settings),

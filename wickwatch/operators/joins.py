@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wickwatch.functions.clock import period, seconds
 from wickwatch.functions.numeric import MEGABYTE
+from wickwatch.operators.sizing import estimated_bytes
 
 BROADCAST_LIMIT_BYTES = 16 * MEGABYTE
 LOOKUP_SALTS = 32
@@ -22,7 +23,7 @@ def lookup(
     The table is broadcast if its files prove it small. Otherwise it is repeated for a number of salts, and
     each key's facts are divided among these by the hash of their `spread_by` column.
     """
-    if _estimated_bytes(table) <= broadcast_limit:
+    if estimated_bytes(table) <= broadcast_limit:
         return facts.join(F.broadcast(table), key, "left")
     salted_facts = facts.withColumn("_salt", F.pmod(F.hash(spread_by), LOOKUP_SALTS))
     salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))
@@ -72,8 +73,3 @@ def asof_join(
         .where(~F.col("_offer"))
         .select(*left.columns, F.when(near, F.col("match")).alias("match"))
     )
-
-
-def _estimated_bytes(table: DataFrame) -> int:
-    """The optimizer's size estimate, which comes from file sizes and costs no job."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

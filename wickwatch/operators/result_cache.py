@@ -15,7 +15,7 @@ from wickwatch.sources.sinks import materialise
 CACHE_SECONDS = 10 * MINUTE
 
 # An input sent at more different times than this is never gathered in one task.
-WALK_LIMIT = 5_000
+WALK_LIMIT = 20_000
 
 
 def fingerprinted(judged: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ subject is the route or container that it is about, or empty if it is about the
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -60,8 +60,23 @@ def latest(name: str, kind: str | None = None) -> Column:
     return total_of("latest", name, F.col("kind") == kind if kind else None)
 
 
-def buckets(name: str) -> Column:
-    return collect_buckets(F.when(F.col("name") == name, F.col("le")), F.col("increase"))
+def quantile(name: str, level: float) -> Column:
+    return _of_histogram(name, histogram_quantile(F.col("buckets"), level))
+
+
+def with_histograms(windows: DataFrame, keys: Sequence[str], measures: Sequence[str] = ("increase", "latest")) -> DataFrame:
+    """Sum series windows per `keys`, subject, name and kind, and gather each histogram's `buckets` in an array.
+
+    Gathering is slow beside summing, so it is a step of its own: the aggregates above then see few rows.
+    """
+    return windows.groupBy(*keys, "subject", "name", "kind").agg(
+        *(F.sum(measure).alias(measure) for measure in measures),
+        collect_buckets(F.col("le"), F.col("increase")).alias("buckets"),
+    )
+
+
+def _of_histogram(name: str, value: Column) -> Column:
+    return F.max(F.when(F.col("name") == name, value))
 
 
 def _over_instance(aggregate: Column) -> Column:
@@ -69,7 +84,8 @@ def _over_instance(aggregate: Column) -> Column:
 
 
 def _requests_within(bound: float) -> Column:
-    return total_of("increase", metrics.DURATION_BUCKETS, F.col("le") == bound)
+    bucket = F.get(F.filter("buckets", lambda entry: entry["le"] == bound), 0)
+    return _of_histogram(metrics.DURATION_BUCKETS, bucket["count"])
 
 
 def _memory_share() -> Column:
@@ -105,12 +121,8 @@ SIGNALS = {
         (metrics.REQUESTS, metrics.UP),
         lambda: F.when(_over_instance(latest(metrics.UP)) == 1, latest(metrics.REQUESTS, "error")),
     ),
-    "duration_p95": Signal(
-        (metrics.DURATION_BUCKETS,), lambda: histogram_quantile(buckets(metrics.DURATION_BUCKETS), 0.95)
-    ),
-    "inference_p95": Signal(
-        (metrics.INFERENCE_BUCKETS,), lambda: histogram_quantile(buckets(metrics.INFERENCE_BUCKETS), 0.95)
-    ),
+    "duration_p95": Signal((metrics.DURATION_BUCKETS,), lambda: quantile(metrics.DURATION_BUCKETS, 0.95)),
+    "inference_p95": Signal((metrics.INFERENCE_BUCKETS,), lambda: quantile(metrics.INFERENCE_BUCKETS, 0.95)),
     # A quantile never exceeds the largest finite bound, so "p95 above that bound" has to be asked this way.
     "share_within_largest_bound": Signal(
         (metrics.DURATION_BUCKETS,),
@@ -128,9 +140,9 @@ def measure_signals(metric_points: DataFrame, signals: Collection[str]) -> DataF
 
     Partitioning by instance and tick serves both the grouping and the signals that look across subjects.
     """
+    keys = ["instance_id", "tick"]
     return (
-        series_windows(metric_points)
-        .repartition("instance_id", "tick")
+        with_histograms(series_windows(metric_points).repartition(*keys), keys)
         .groupBy("instance_id", "subject", "tick")
         .agg(*(SIGNALS[name].measure().alias(name) for name in sorted(signals)))
     )

@@ -11,9 +11,9 @@ from wickwatch.functions import metrics
 from wickwatch.functions.clock import MINUTE, tick_time
 from wickwatch.functions.columns import first_match, record, translate
 from wickwatch.functions.metrics import histogram_quantile, route_label
-from wickwatch.operators.metric_windows import WINDOW, series_windows, total_of
+from wickwatch.operators.metric_windows import WINDOW, series_windows
 from wickwatch.operators.percentiles import STANDARD_PERCENTILES
-from wickwatch.operators.signals import buckets, described_points, increase, latest
+from wickwatch.operators.signals import described_points, with_histograms
 from wickwatch.sources.sinks import OutputFolder, by_column
 from wickwatch.sources.tables import read_table
 
@@ -48,75 +48,56 @@ def dashboard_panels(
         for panel, (yellow, red) in GAUGE_BANDS.items()
     }
     panels = (
-        _subject_totals(samples)
-        .select("service", "tick", F.inline(_lines()))
+        _lines(_service_totals(samples))
         .where(value.isNotNull())
-        .select("service", "panel", "legend", tick_time("tick").alias("ts"), "value", translate("panel", colours).alias("band"))
+        .select("service", "panel", "legend", tick_time("tick").alias("ts"), "value")
+        .withColumn("band", translate("panel", colours))
     )
     return OutputFolder(spark, output_dir).table("dashboard", by_column("panel")).overwrite(panels)
 
 
-def _subject_totals(samples: DataFrame) -> DataFrame:
-    """What the panels show per service, tick and route or container. A null subject stands for the whole service."""
-    name, subject, whole_service = F.col("name"), F.col("subject"), F.lit(None).cast("string")
-    subjects = (
-        F.when(name == metrics.REQUESTS, F.array(subject, whole_service))
-        .when(name == metrics.CONCURRENT_REQUESTS, F.array(whole_service))
-        .otherwise(F.array(subject))
-    )
-
-    def rates_by_kind(metric: str, rate: Column) -> Column:
-        return F.collect_list(F.when(name == metric, record(kind=F.col("kind"), rate=rate)))
-
-    return (
+def _service_totals(samples: DataFrame) -> DataFrame:
+    """Increases, latest values and histograms summed over each service's instances, partitioned by its ticks."""
+    measures = ("increase", "last_minute", "latest")
+    summed = (
         series_windows(described_points(samples, _METRICS, "service"), shorter={"last_minute": MINUTE})
-        .withColumn("subject", F.explode(subjects))
         .groupBy("service", "tick", "subject", "name", "kind", "le")
-        .agg(*(F.sum(measure).alias(measure) for measure in ("increase", "last_minute", "latest")))
-        .groupBy("service", "tick", "subject")
-        .agg(
-            rates_by_kind(metrics.REQUESTS, F.col("last_minute") / MINUTE).alias("status_rates"),
-            rates_by_kind(metrics.SECURITY_EVENTS, F.col("increase") / WINDOW).alias("event_rates"),
-            (total_of("last_minute", metrics.REQUESTS) / MINUTE).alias("request_rate"),
-            (increase(metrics.RATE_LIMIT_HITS) / WINDOW).alias("hit_rate"),
-            increase(metrics.REQUESTS).alias("requests"),
-            increase(metrics.REQUESTS, "error").alias("errors"),
-            increase(metrics.TIMEOUTS).alias("timeouts"),
-            latest(metrics.CONCURRENT_REQUESTS).alias("concurrency"),
-            buckets(metrics.DURATION_BUCKETS).alias("durations"),
-            buckets(metrics.INFERENCE_BUCKETS).alias("inferences"),
-            buckets(metrics.INPUT_SIZE_BUCKETS).alias("input_sizes"),
-        )
+        .agg(*(F.sum(measure).alias(measure) for measure in measures))
     )
-
-
-def _lines() -> Column:
-    """The (panel, legend, value) entries of one row of `_subject_totals`."""
-    subject, requests = F.col("subject"), F.col("requests")
-
-    def line(panel: str, value: Column, *legend: Column | str) -> Column:
-        return record(panel=F.lit(panel), legend=F.concat_ws(" ", *map(F.lit, legend)), value=value)
-
-    def quantiles(panel: str, histogram: str, *names: str) -> list[Column]:
-        return [
-            line(panel, histogram_quantile(F.col(histogram), STANDARD_PERCENTILES[name]), name, subject) for name in names
-        ]
-
-    def failures(count: str, legend: str) -> Column:
-        return line("failures", F.when(requests > 0, F.coalesce(count, F.lit(0.0)) / requests), legend, subject)
-
-    of_service = F.array(line("total_rate", F.col("request_rate"), "total"), line("concurrency", F.col("concurrency"), "total"))
-    of_subject = F.concat(
-        F.transform("status_rates", lambda entry: line("request_rate", entry["rate"], subject, entry["kind"])),
-        F.transform("event_rates", lambda entry: line("security", entry["rate"], entry["kind"], subject)),
-        F.array(
-            line("security", F.col("hit_rate"), "rate_limit", subject),
-            line("p95_latency", histogram_quantile(F.col("durations"), STANDARD_PERCENTILES["p95"]), subject),
-            *quantiles("latency", "durations", "p50", "p95", "p99"),
-            *quantiles("inference", "inferences", "p50", "p95"),
-            *quantiles("input_size", "input_sizes", "p95"),
-            failures("errors", "error"),
-            failures("timeouts", "timeout"),
-        ),
+    return with_histograms(summed.repartition("service", "tick"), ["service", "tick"], measures)
+
+
+def _lines(totals: DataFrame) -> DataFrame:
+    """Every line is a sum over a divisor. Each total hands its `part`, or its share of the `divisor`, to its lines."""
+    subject, kind, increase, last_minute = map(F.col, ("subject", "kind", "increase", "last_minute"))
+    levels = {name: histogram_quantile(F.col("buckets"), level) for name, level in STANDARD_PERCENTILES.items()}
+
+    def line(panel: str, legend: Sequence[Column | str], part: Column | float, divisor: Column | None = None) -> Column:
+        text = F.concat_ws(" ", *map(F.lit, legend))
+        return record(panel=F.lit(panel), legend=text, part=F.lit(part), divisor=F.lit(divisor).cast("double"))
+
+    def quantiles(panel: str, *names: str) -> list[Column]:
+        return [line(panel, [name, subject], levels[name]) for name in names]
+
+    lines_of = {
+        metrics.REQUESTS: [
+            line("request_rate", [subject, kind], last_minute),
+            line("total_rate", ["total"], last_minute),
+            line("failures", ["error", subject], F.when(kind == "error", increase).otherwise(0.0), increase),
+            line("failures", ["timeout", subject], 0.0, increase),
+        ],
+        metrics.TIMEOUTS: [line("failures", ["timeout", subject], increase)],
+        metrics.CONCURRENT_REQUESTS: [line("concurrency", ["total"], F.col("latest"))],
+        metrics.DURATION_BUCKETS: [line("p95_latency", [subject], levels["p95"]), *quantiles("latency", *levels)],
+        metrics.INFERENCE_BUCKETS: quantiles("inference", "p50", "p95"),
+        metrics.INPUT_SIZE_BUCKETS: quantiles("input_size", "p95"),
+        metrics.SECURITY_EVENTS: [line("security", [kind, subject], increase)],
+        metrics.RATE_LIMIT_HITS: [line("security", ["rate_limit", subject], increase)],
+    }
+    divisors = {"request_rate": MINUTE, "total_rate": MINUTE, "security": WINDOW, "failures": F.sum("divisor")}
+    entries = translate("name", {name: F.array(*lines) for name, lines in lines_of.items()})
+    return (
+        totals.select("service", "tick", F.inline(entries))
+        .groupBy("service", "tick", "panel", "legend")
+        .agg(F.try_divide(F.sum("part"), translate("panel", divisors, 1)).alias("value"))
     )
-    return F.when(subject.isNull(), of_service).otherwise(of_subject)

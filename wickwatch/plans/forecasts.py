@@ -17,6 +17,7 @@ from wickwatch.operators.barrier import compute_once
 from wickwatch.operators.forecasting import forecast_candles, with_steps
 from wickwatch.operators.history import close_contexts, in_time_order, series_inputs
 from wickwatch.operators.ordered import numbered, with_distant_neighbours
+from wickwatch.operators.sizing import spread
 from wickwatch.operators.trades import roll_up
 from wickwatch.settings import DEFAULT_FORECAST, ForecastSettings
 from wickwatch.sources.inputs import clean_trades, read_history
@@ -202,7 +203,7 @@ def _return_distributions(spark: SparkSession, input_dir: str, settings: Forecas
     closes = F.col("closes")
     controls = [F.lit(value) for value in (float(settings.temperature), settings.top_k, float(settings.top_p))]
     return compute_once(
-        close_contexts(read_history(spark, input_dir), settings.max_context).where(F.size(closes) > 1),
+        spread(close_contexts(read_history(spark, input_dir), settings.max_context).where(F.size(closes) > 1)),
         distribution=let(sampling.ranked_bins(closes), lambda ranked: sampling.truncated(ranked, *controls)),
         last_close=last(closes),
         stream=F.xxhash64(F.lit(settings.seed), "series_id"),

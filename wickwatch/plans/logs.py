@@ -13,9 +13,10 @@ from wickwatch.functions.clock import HOUR, period, seconds_between
 from wickwatch.functions.columns import ascii_lower, is_true, let
 from wickwatch.operators.joins import asof_join
 from wickwatch.operators.ordered import Ordering, running_totals, with_neighbours
+from wickwatch.operators.sizing import spread
 from wickwatch.sources.logs import CLOSING_DELAY, CLOSING_MESSAGE, COLUMN_OF_KEY, LEVELS, is_record, may_say, parse_lines
 from wickwatch.sources.sinks import OutputFolder, by_date, cached, materialise
-from wickwatch.sources.tables import read_table, spread
+from wickwatch.sources.tables import read_documents, read_table
 
 TROUBLE_PHRASES = ("timeout", "rate limit", "unauthorized access", "out of memory")
 
@@ -34,7 +35,7 @@ def log_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = Non
     Adds to `log_records`, divided by date, and to `unparsed_lines`. A line loaded before adds nothing.
     """
     output = OutputFolder(spark, output_dir)
-    lines = read_table(spark, input_dir, "service_logs").distinct()
+    lines = read_documents(spark, input_dir, "service_logs")
     details = [name for name in COLUMN_OF_KEY.values() if name != "logger"]
     parsed = parse_lines(lines).withColumn("line", F.when(~is_record(), F.col("line")))
     with cached(parsed):

@@ -27,7 +27,7 @@ from wickwatch.operators.percentiles import STANDARD_PERCENTILES
 from wickwatch.operators.signals import described_points, increase
 from wickwatch.sources.exposition import Relabeling, judge_scrapes, relabel, scraped_samples
 from wickwatch.sources.sinks import OutputFolder, by_date, cached
-from wickwatch.sources.tables import read_table
+from wickwatch.sources.tables import read_documents, read_table
 
 DEFAULT_RELABELING = Relabeling()
 DEFAULT_SELECTORS = {
@@ -45,7 +45,7 @@ def scrape_ingest(
     Adds to `scraped_samples` and to `bad_scrapes`, which has the reasons. A scrape loaded before adds nothing.
     """
     output = OutputFolder(spark, output_dir)
-    with cached(judge_scrapes(read_table(spark, input_dir, "scrapes").distinct())) as judged:
+    with cached(judge_scrapes(read_documents(spark, input_dir, "scrapes"))) as judged:
         output.table("bad_scrapes").append_new(judged.where(F.col("reason").isNotNull()), ["scrape_id"])
         samples = relabel(scraped_samples(judged), relabeling)
         stored = output.table("scraped_samples", by_date("ts")).append_new(samples, ["scrape_id", "line_no"])

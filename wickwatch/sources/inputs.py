@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from wickwatch.functions.calls import is_prediction
 from wickwatch.operators.history import history
+from wickwatch.operators.sizing import spread
 from wickwatch.operators.trades import unusable_trades, usable_trades
 from wickwatch.sources.sinks import OutputFolder
-from wickwatch.sources.tables import read_distinct, read_table, spread
+from wickwatch.sources.tables import read_distinct, read_documents, read_table
 
 
 def distinct_requests(spark: SparkSession, input_dir: str, route: str | None = None) -> DataFrame:
     """Every request once, for jobs whose output is as large as the bodies."""
-    requests = read_table(spark, input_dir, "forecast_requests")
-    return (requests.where(F.col("route") == route) if route else requests).distinct()
+    requests = read_documents(spark, input_dir, "forecast_requests")
+    return requests.where(F.col("route") == route) if route else requests
 
 
 def delivered_requests(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wickwatch.functions.clock import date_of, hour_text
+from wickwatch.operators.sizing import is_small, spread
 from wickwatch.sources import files
 
 
@@ -132,10 +133,10 @@ class StoredTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if not self.partitioning:
             return rows.write
-        rows = self._with_partition(rows)
+        rows, name = self._with_partition(rows), self.partitioning.name
         if self.partitioning.gather:
-            rows = rows.hint("rebalance", self.partitioning.name)
-        return rows.write.partitionBy(self.partitioning.name)
+            rows = spread(rows, name) if is_small(rows) else rows.hint("rebalance", name)
+        return rows.write.partitionBy(name)
 
 
 class OutputFolder:

@@ -8,6 +8,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from wickwatch.operators.sizing import spread
 from wickwatch.sources.files import join_path
 
 # In the tables that can be redelivered, rows that are equal in the first column are copies.
@@ -65,13 +66,10 @@ def read_distinct(spark: SparkSession, input_dir: str, name: str, *columns: str)
     return table.select(table.columns[0], *columns).distinct()
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than cores over all of them, ahead of costly parsing.
-
-    A large input is left where it is read, so that its raw text is never shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+def read_documents(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    """A table of raw text with redelivered rows once, spread over the cores that will parse it."""
+    table = read_table(spark, input_dir, name)
+    return spread(table, table.columns[0]).distinct()
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]]) -> DataFrame:

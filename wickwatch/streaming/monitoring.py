@@ -70,18 +70,16 @@ def track_alerts(samples: DataFrame, output: OutputFolder, rules: Sequence[Rule]
     """Append every change of an alert's state (pending, firing, resolved, cancelled) to `alert_changes`.
 
     The newest sample of the whole stream is the clock: every tick before it is settled, also for instances that
-    have fallen silent. The state is the last window of points and the runs that are still open.
+    have fallen silent. The state is the last window of samples and the runs that are still open.
     """
-    recent_points = CarriedState(output, "recent_points")
+    recent = CarriedState(output, "recent_samples")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrived = points_for(batch, rules)
-        carried = recent_points.load(batch_id, arrived)
-        merged = carried.union(arrived).groupBy(*arrived.drop("value").columns).agg(F.max("value").alias("value"))
-        with cached(merged) as metric_points:
-            unsettled = _newest_tick(metric_points)
-            _settle(metric_points, _newest_tick(carried), unsettled - 1, rules, output, batch_id)
-            recent_points.save(batch_id, metric_points.where(tick_of("ts") > unsettled - WINDOW // TICK))
+        carried = recent.load(batch_id, batch)
+        known = carried.union(batch)
+        first, unsettled = _newest_tick(carried), _newest_tick(known)
+        _settle(known, first, unsettled - 1, rules, output, batch_id)
+        recent.save(batch_id, known.where(F.col("ts") > tick_time(F.lit(unsettled - WINDOW // TICK))))
         files.write_note(batch.sparkSession, output.path_of("_state", "alert_batches"), str(batch_id + 1))
 
     return for_each_batch(samples, output, "alert_changes", handle)
@@ -94,7 +92,7 @@ def close_alerts(output: OutputFolder, rules: Sequence[Rule] = ALERT_RULES) -> N
     """
     batch_id = int(files.read_note(output.spark, output.path_of("_state", "alert_batches")) or 0)
     no_samples = output.spark.read.schema(SCHEMAS["metric_samples"]).parquet()
-    carried = CarriedState(output, "recent_points").load(batch_id, points_for(no_samples, rules))
+    carried = CarriedState(output, "recent_samples").load(batch_id, no_samples)
     _settle(carried, _newest_tick(carried), _END_OF_TIME, rules, output, batch_id)
 
 
@@ -113,16 +111,16 @@ def stream_alert_state(
     return output.read("alert_changes", _CHANGES)
 
 
-def _newest_tick(metric_points: DataFrame) -> int:
-    return metric_points.select(tick_of(F.max("ts"))).first()[0] or 0
+def _newest_tick(samples: DataFrame) -> int:
+    return samples.select(tick_of(F.max("ts"))).first()[0] or 0
 
 
 def _settle(
-    metric_points: DataFrame, first: int, last: int, rules: Sequence[Rule], output: OutputFolder, batch_id: int
+    samples: DataFrame, first: int, last: int, rules: Sequence[Rule], output: OutputFolder, batch_id: int
 ) -> None:
     """Evaluate the ticks from `first` to `last`, log the changes at them, and keep the runs that reach the last."""
     open_runs = CarriedState(output, "open_runs")
-    holding = holding_ticks(metric_points, rules).where(F.col("first_tick").between(first, last))
+    holding = holding_ticks(points_for(samples, rules), rules).where(F.col("first_tick").between(first, last))
     spans = open_runs.load(batch_id, holding).union(holding)
     fired = firing_tick(rules) <= F.col("last_tick")
     course = F.array(

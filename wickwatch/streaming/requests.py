@@ -17,11 +17,11 @@ from wickwatch.functions.forecasters import drift
 from wickwatch.operators.barrier import compute_once
 from wickwatch.operators.forecasting import with_horizon_steps
 from wickwatch.operators.result_cache import CACHE_SECONDS, cache_misses, fingerprinted
+from wickwatch.operators.sizing import spread
 from wickwatch.operators.validation import accepted_items, judge_requests, rejected, without_accepted_bodies
 from wickwatch.settings import DEFAULT_FORECAST, ForecastSettings
 from wickwatch.sources.loads import DEFAULT_LOADS
 from wickwatch.sources.sinks import OutputFolder, cached
-from wickwatch.sources.tables import spread
 from wickwatch.streaming.batches import CarriedState, append_batch, first_deliveries, for_each_batch
 from wickwatch.streaming.replay import replay
 
