@@ -179,7 +179,7 @@ def test_exact_percentiles_agree_with_numpy(spark):
     wanted = {"least": 0.0, "median": 0.5, "high": 0.99, "greatest": 1.0}
     result = exact_percentiles(spark.createDataFrame(values, "key string, x double"), ["key"], F.col("x"), wanted)
     expected = [(key, *np.quantile(found, list(wanted.values())).tolist()) for key, found in sorted(groups.items())]
-    assert_same_rows(rows(result), expected)
+    assert_same_rows(rows(result), sorted([*expected, ("void", None, None, None, None)]))
 
 
 @pytest.mark.parametrize("walk_limit", [10, 10_000])

@@ -28,7 +28,7 @@ def test_first_rows_are_cut_before_the_shuffle(plan_of, name):
 
 @pytest.mark.parametrize("name", ["request_input_summary", "resolved_parameters", "error_patterns", "log_search"])
 def test_a_document_is_parsed_once(plan_of, name):
-    assert plan_of(name).count("parseJson") == 1
+    assert plan_of(name).count("from_json(") == 1
 
 
 @pytest.mark.parametrize(

@@ -36,6 +36,13 @@ CASES = {
     "null overrides": (item(overrides=dict.fromkeys(overrides())), []),
     "whole number with a point": (item(overrides=overrides(top_k=5.0, pred_len="7")), []),
     "unknown keys": (item(note={"candles": 1}), []),
+    "white space around the object": (f" {json.dumps(item())}\r\n", []),
+    "cut off after an inner brace": ('{"overrides": {"top_k": 1}', [(None, "malformed", None, None)]),
+    "single quotes": (json.dumps(item()).replace('"', "'"), [(None, "malformed", None, None)]),
+    "empty object": (
+        "{ }",
+        [(0, "required", key, None) for key in ("candles", "prediction_timestamps", "timestamps")],
+    ),
     "null body": (None, [(None, "malformed", None, None)]),
     "empty body": ("", [(None, "malformed", None, None)]),
     "cut off": (json.dumps(item())[:-1], [(None, "malformed", None, None)]),
@@ -68,6 +75,10 @@ CASES = {
         item(timestamps=["yesterday", "2025-02-30T00:00:00", "2025-03-01"]),
         [(0, "type", "timestamps", 0), (0, "type", "timestamps", 1), (0, "type", "timestamps", 2)],
     ),
+    "one impossible date among plain times": (
+        item(timestamps=["2025-02-27T00:00:00", "2025-02-30T00:00:00", None]),
+        [(0, "type", "timestamps", 1), (0, "type", "timestamps", 2)],
+    ),
     "partial overrides": (
         item(overrides={"pred_len": 2, "temperature": 1.0, "sample_count": 1}),
         [(0, "required", "top_k", None), (0, "required", "top_p", None)],

@@ -1,7 +1,7 @@
 """Strict reading of JSON documents.
 
-Documents are parsed to Spark's VARIANT type because, unlike `from_json`, it keeps apart an absent key, an
-explicit null and a value of the wrong type, and the validation rules treat these three differently.
+Spark's parsers stop after the first value and ignore what follows, and turn values of the wrong type into text.
+The functions here notice both. A VARIANT keeps apart an absent key, an explicit null and a value of another type.
 """
 
 from __future__ import annotations
@@ -10,51 +10,66 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wickwatch.functions.clock import MINUTE, seconds
+from wickwatch.functions.columns import is_true, let, non_empty
+
+_END_KEY = "_end_of_document"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
 _NUMBER = r"\A\s*[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*\z"
-_TIME = r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?)(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
+_LOCAL_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?"
+_TIME = rf"\A({_LOCAL_TIME})(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
+_UTC_TIMES = rf"\A(?:{_LOCAL_TIME}Z?(?:,|\z))*+\z"
 
 
-def parse_object(text: Column) -> Column:
-    """The text as a variant if it is exactly one JSON object, else null.
+def read_object(text: Column, fields: str) -> Column:
+    """The text as a struct with the `fields` (DDL). Ask `is_whole_object` before using them.
 
-    Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as the
-    first element of a list: its checksum is found as the second only if nothing stood in between.
+    A value that does not fit its field is null and leaves the others intact; the field `misfit` is then set.
     """
-    checksum = F.xxhash64(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]")))
-    whole = F.filter(F.array(wrapped), lambda pair: F.try_variant_get(pair, "$[1]", "long") == checksum)
-    return F.when(text.rlike(r"\A\s*\{"), F.try_variant_get(F.get(whole, 0), "$[0]", "variant"))
+    return F.from_json(_sealed(text), f"{fields}, {_END_KEY} bigint, misfit string", _STRICT_JSON)
+
+
+def is_whole_object(document: Column, text: Column) -> Column:
+    """Whether the text that `read_object` made a document of is exactly one JSON object."""
+    return is_true(document[_END_KEY] == F.xxhash64(text))
+
+
+def parse_object(text: Column) -> Column:
+    """The text as a variant if it is exactly one JSON object, else null."""
+    return let(
+        F.try_parse_json(_sealed(text)),
+        lambda document: F.when(member(document, _END_KEY, "bigint") == F.xxhash64(text), document),
+    )
 
 
 def member(document: Column, key: str, data_type: str = "variant") -> Column:
-    """The value of a key; null if the key is absent or its value does not fit the type."""
+    """The value of a variant's key; null if the key is absent or its value does not fit the type."""
     return F.try_variant_get(document, f"$.{key}", data_type)
 
 
 def is_missing(value: Column) -> Column:
-    """Whether a member is absent or an explicit null."""
+    """Whether a variant is absent or an explicit null."""
     return value.isNull() | F.is_variant_null(value)
 
 
 def is_object(value: Column) -> Column:
+    """Whether a variant is a JSON object."""
     return value.try_cast("map<string,variant>").isNotNull()
 
 
 def json_string(value: Column) -> Column:
-    """The text of a JSON string; null for every other value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    """The text of a variant that is a JSON string, else null: no other value can be cast to binary."""
+    return value.try_cast("binary").cast("string")
 
 
-def json_number(value: Column, data_type: str) -> Column:
-    """A JSON number as `double`, `int` or `bigint`; null for other values and for numbers that do not fit."""
-    is_number = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-    if data_type != "double":
-        is_number &= is_whole(value.try_cast("double"))
-    return F.when(is_number, value.try_cast(data_type))
+def json_integer(value: Column) -> Column:
+    """A variant that is a whole JSON number as a bigint, else null."""
+    is_number = json_string(value).isNull() & ~value.cast("string").isin("true", "false")
+    return F.when(is_number & is_whole(value.try_cast("double")), value.try_cast("bigint"))
 
 
 def is_whole(number: Column) -> Column:
+    """False for fractions, NaN and infinity."""
     return number % 1 == 0
 
 
@@ -63,10 +78,29 @@ def spelled_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast("double") + 0.0)
 
 
-def spelled_time(text: Column) -> Column:
-    """An ISO time with optional fraction and zone, converted to UTC, or null."""
+def spelled_times(texts: Column) -> Column:
+    """An array of ISO times, each with optional fraction and zone, converted to UTC. Other entries become null.
+
+    Most lists have no zone offsets. One match over all of such a list lets Spark cast it as a whole.
+    """
+    without_offsets = F.array_join(texts, ",").rlike(_UTC_TIMES)
+    return F.when(without_offsets, texts.try_cast("array<timestamp_ntz>")).otherwise(F.transform(texts, _spelled_time))
+
+
+def _spelled_time(text: Column) -> Column:
     local = F.regexp_extract(text, _TIME, 1).try_cast("timestamp_ntz")
     sign = F.substring(text, -6, 1)
     minutes = F.substring(text, -5, 2).try_cast("int") * 60 + F.substring(text, -2, 2).try_cast("int")
     offset = seconds(MINUTE) * minutes
     return F.when(sign == "+", local - offset).when(sign == "-", local + offset).otherwise(local)
+
+
+def _sealed(text: Column) -> Column:
+    """The text with its own checksum as one more key before its last brace; null unless it ends in one.
+
+    The outermost object gets that key only if this brace closes it, and no text can bring its own checksum.
+    """
+    as_bytes = F.substring(text.cast("binary"), F.lit(1), F.octet_length(text) - 1).cast("string")
+    unclosed = F.when(text.endswith("}"), as_bytes).otherwise(non_empty(F.regexp_extract(text, r"(?s)\A(.*)\}\s*\z", 1)))
+    comma = F.when(text.contains('"'), ",").otherwise("")
+    return F.concat(unclosed, comma, F.lit(f'"{_END_KEY}":'), F.xxhash64(text).cast("string"), F.lit("}"))

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wickwatch.functions.arrays import last
-from wickwatch.functions.columns import all_of, let, record
+from wickwatch.functions.columns import all_of, record
 
 UP = "up"
 REQUESTS = "api_requests_total"
@@ -44,6 +43,7 @@ def route_label() -> Column:
 
 
 def bucket_bound() -> Column:
+    """The upper bound of a histogram's bucket series; null for other series."""
     return label("le").try_cast("double")
 
 
@@ -52,9 +52,15 @@ def sorted_labels() -> Column:
     return F.sort_array(F.map_entries("labels"))
 
 
-def label_text(entries: Column) -> Column:
-    """`key=value` pairs joined by commas, for display."""
-    return F.array_join(F.transform(entries, lambda entry: F.concat_ws("=", entry["key"], entry["value"])), ",")
+def label_text() -> Column:
+    """The labels as `key=value` pairs, sorted by key and joined by commas, for display."""
+    pairs = F.transform(sorted_labels(), lambda entry: F.concat_ws("=", entry["key"], entry["value"]))
+    return F.array_join(pairs, ",")
+
+
+def is_counter() -> Column:
+    """Whether a sample belongs to a plain counter, as opposed to a gauge or a part of a histogram."""
+    return F.col("name").endswith("_total")
 
 
 def counter_step(value: Column, previous: Column) -> Column:
@@ -83,34 +89,12 @@ def cumulative_buckets(value: Column, bounds: Sequence[float]) -> Column:
     return F.array(*(record(le=F.lit(float(le)), count=F.count_if(value <= le)) for le in (*bounds, math.inf)))
 
 
-def collect_buckets(le: Column, count: Column) -> Column:
-    """Aggregate: rows that are the buckets of one histogram, as an array of (le, count) by rising bound."""
-    return F.sort_array(F.collect_list(F.when(le.isNotNull() & count.isNotNull(), record(le=le, count=count))))
-
-
-def histogram_total(buckets: Column) -> Column:
-    """The number of observations; null unless there are a finite bucket and a positive unbounded one."""
-    total = F.array_max(buckets["count"])
-    complete = (F.get(buckets, 0)["le"] < math.inf) & (last(buckets)["le"] == math.inf)
-    return F.when(complete & (total > 0), total)
-
-
-def histogram_quantile(buckets: Column, quantile: float | Column) -> Column:
-    """Interpolate a quantile inside the first bucket that reaches it; null for an unusable histogram.
-
-    Buckets scraped a moment apart need not be cumulative, so a bucket's lower count is the largest before it.
-    """
-
-    def locate(rank: Column) -> Column:
-        place = F.array_position(F.transform(buckets, lambda bucket: bucket["count"] >= rank), True)
-        below = F.slice(buckets, 1, (place - 1).cast("int"))
-        return F.when(rank.isNotNull(), let(below, lambda lower: interpolate(rank, lower)))
-
-    def interpolate(rank: Column, lower: Column) -> Column:
-        bucket = buckets[F.size(lower)]
-        bound = F.coalesce(last(lower)["le"], F.lit(0.0))
-        count = F.coalesce(F.array_max(lower["count"]), F.lit(0.0))
-        inside = bound + (bucket["le"] - bound) * F.try_divide(rank - count, bucket["count"] - count)
-        return F.when(bucket["le"] == math.inf, bound).otherwise(inside)
-
-    return let(histogram_total(buckets) * quantile, locate)
+def bucket_quantile(count_up_to: Callable[[float], Column], bounds: Sequence[float], quantile: float) -> Column:
+    """The quantile that a histogram with these bounds reports, given its cumulative count at each bound."""
+    rank = count_up_to(math.inf) * quantile
+    estimates, floor, below = [], 0.0, F.lit(0)
+    for bound in bounds:
+        count = count_up_to(bound)
+        estimates.append(F.when(count >= rank, floor + (bound - floor) * F.try_divide(rank - below, count - below)))
+        floor, below = bound, count
+    return F.coalesce(*estimates, F.lit(float(floor)))

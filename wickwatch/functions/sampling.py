@@ -1,7 +1,6 @@
-"""Random price paths from a series' own returns, under temperature, top-k and top-p.
+"""The distribution of a series' returns under temperature, top-k and top-p.
 
-Everything works on the bounded arrays of one series in one row, so sampling needs no shuffle. Draws are
-hashes of a seed rather than random numbers: partitioning, retries and reruns cannot change them.
+Everything works on the bounded arrays of one series in one row, so it needs no shuffle.
 Array arguments should be columns or `let` values, since they are read once per element.
 """
 
@@ -10,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wickwatch.functions.arrays import counting, last, neighbours, running_sums
+from wickwatch.functions.arrays import last, neighbours, running_sums
 from wickwatch.functions.columns import let, record
-from wickwatch.functions.numeric import log_return, uniform
+from wickwatch.functions.numeric import log_return
 
 # A log return is counted in bins of this fraction: a bin of 3 is a rise of about 0.3%.
 BINS_PER_UNIT = 1000
@@ -85,27 +84,15 @@ def truncated(ranked: Column, temperature: Column, top_k: Column, top_p: Column)
     )
 
 
-def draw_bins(distribution: Column, steps: Column | int, *seed: Column) -> Column:
-    """One independent draw per step from a `truncated` distribution, which must not be empty."""
-    chances = F.transform(counting(steps), lambda step: uniform(*seed, step))
-
-    def draw(bounds: Column, chance: Column) -> Column:
-        return distribution[F.size(F.filter(bounds, lambda bound: bound <= chance))]["bin"]
-
-    return let(distribution["cumulative"], lambda bounds: F.transform(chances, lambda chance: draw(bounds, chance)))
-
-
-def growth(bins: Column) -> Column:
-    """The factor by which a price has changed after each of these returns."""
-    return F.transform(running_sums(bins), _factor)
+def return_distribution(closes: Column, temperature: Column, top_k: Column, top_p: Column) -> Column:
+    """The `truncated` distribution of the returns between these closes."""
+    return let(ranked_bins(closes), lambda ranked: truncated(ranked, temperature, top_k, top_p))
 
 
 def expected_factor(distribution: Column) -> Column:
     """The mean factor by which one draw changes a price."""
     return F.aggregate(
-        distribution, F.lit(0.0), lambda total, entry: total + entry["probability"] * _factor(entry["bin"])
+        distribution,
+        F.lit(0.0),
+        lambda total, entry: total + entry["probability"] * F.exp(entry["bin"] / BINS_PER_UNIT),
     )
-
-
-def _factor(bins: Column) -> Column:
-    return F.exp(bins / BINS_PER_UNIT)

@@ -1,7 +1,6 @@
-"""The little numerical code that runs in Python workers, on Arrow batches that Spark has partitioned.
+"""The interface of a forecasting model that runs in Python workers, and models that fit it.
 
-It travels with the tasks, so executors need NumPy and PyArrow but no installed copy of this package. Modules
-here may therefore use constants from the rest of the package, but none of its functions or classes.
+Like `wickwatch.kernels`, which it may use, this code travels with the tasks.
 """
 
 import sys

@@ -7,8 +7,8 @@ from collections.abc import Mapping
 
 import numpy as np
 
-from wickwatch.models.clustering import nearest_centres
 from wickwatch.functions.sampling import TOP_P_TOLERANCE
+from wickwatch.kernels.clustering import nearest_centres
 from wickwatch.settings import MIN_HISTORY
 
 

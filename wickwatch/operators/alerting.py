@@ -9,9 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwatch.functions.clock import TICKS_PER_MINUTE
-from wickwatch.functions.columns import translate
-from wickwatch.operators.signals import SIGNALS, described_points, measure_signals, metrics_read
+from wickwatch.functions.clock import TICKS_PER_MINUTE, tick_time
+from wickwatch.functions.columns import record, translate
+from wickwatch.operators.signals import SIGNALS, measure_signals
 
 COMPARISONS = {">": operator.gt, ">=": operator.ge, "<": operator.lt, "<=": operator.le, "==": operator.eq}
 
@@ -56,18 +56,18 @@ ALERT_RULES = (
 )
 
 
-def points_for(samples: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The points of just those metrics that the rules read."""
+def signals_of(rules: Sequence[Rule]) -> set[str]:
+    """The signals that a set of rules reads."""
     if not rules or len({rule.name for rule in rules}) < len(rules):
         raise ValueError("give at least one rule, and no two the same name")
-    return described_points(samples, metrics_read({rule.signal for rule in rules}))
+    return {rule.signal for rule in rules}
 
 
-def holding_ticks(metric_points: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def holding_ticks(samples: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One span of a single tick per instance_id, rule and subject at which the rule holds."""
     holding = F.array(*(F.when(rule.holds(), rule.name) for rule in rules))
     return (
-        measure_signals(metric_points, {rule.signal for rule in rules})
+        measure_signals(samples, signals_of(rules))
         .select(
             "instance_id",
             F.explode(holding).alias("rule"),
@@ -82,3 +82,21 @@ def holding_ticks(metric_points: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def firing_tick(rules: Sequence[Rule]) -> Column:
     """For a run of a rule, the tick at which it fires if it lasts that long."""
     return F.col("first_tick") + translate("rule", {rule.name: rule.hold_minutes * TICKS_PER_MINUTE for rule in rules})
+
+
+def state_changes(runs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The `state` that each run of a rule enters at a `tick` (`ts`): pending, perhaps firing, then its end.
+
+    A run that fired ends as resolved, any other as cancelled.
+    """
+    fired = firing_tick(rules) <= F.col("last_tick")
+    course = F.array(
+        record(tick=F.col("first_tick"), state=F.lit("pending")),
+        record(tick=F.when(fired, firing_tick(rules)), state=F.lit("firing")),
+        record(tick=F.col("last_tick") + 1, state=F.when(fired, "resolved").otherwise("cancelled")),
+    )
+    return (
+        runs.select("instance_id", "rule", "subject", F.inline(course))
+        .where(F.col("tick").isNotNull())
+        .select("instance_id", "rule", "subject", "tick", tick_time("tick").alias("ts"), "state")
+    )

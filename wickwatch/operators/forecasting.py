@@ -22,13 +22,14 @@ from wickwatch.functions.arrays import counting, last, mean, tail
 from wickwatch.functions.candles import SIZES
 from wickwatch.functions.columns import aliased, let
 from wickwatch.functions.numeric import clamp, is_finite
+from wickwatch.functions.paths import averaged_paths
 from wickwatch.operators.barrier import compute_once
 from wickwatch.settings import ForecastSettings
 
 TOKENIZER_VERSION = f"return-bins-{sampling.BINS_PER_UNIT}"
 
 # The mean of ever more paths tends to a value that has a closed form. From here on that value is used.
-MAX_DRAWN_PATHS = 64
+MAX_DRAWN_PATHS = 512
 
 _SMALLEST_PRICE = 5e-324
 _LARGEST_VALUE = sys.float_info.max
@@ -62,31 +63,15 @@ def _ar1(closes: Column, steps: Column, parameters: Column, seed: int) -> Column
 
 def _sampled(closes: Column, steps: Column, parameters: Column, seed: int) -> Column:
     """The mean of `sample_count` paths. They are seeded by the closes, so equal inputs get equal forecasts."""
+    distribution = F.col("distribution")
     paths = F.greatest(parameters["sample_count"], F.lit(1.0))
-    temperature = F.coalesce(parameters["temperature"], F.lit(1.0))
-
-    def drawn_growth(distribution: Column, stream: Column) -> Column:
-        def add_path(total: Column, sample_no: Column) -> Column:
-            path = sampling.growth(sampling.draw_bins(distribution, steps, stream, sample_no))
-            return F.zip_with(total, path, lambda so_far, factor: so_far + factor / paths)
-
-        return F.aggregate(counting(paths.cast("int")), F.array_repeat(F.lit(0.0), steps), add_path)
-
-    def expected_growth(factor: Column) -> Column:
-        return F.transform(counting(steps), lambda step: F.pow(factor, step))
-
-    def mean_growth(distribution: Column) -> Column:
-        return (
-            F.when(F.size(distribution) == 0, F.array_repeat(F.lit(1.0), steps))
-            .when(paths > MAX_DRAWN_PATHS, let(sampling.expected_factor(distribution), expected_growth))
-            .otherwise(let(F.xxhash64(F.lit(seed), closes), lambda stream: drawn_growth(distribution, stream)))
-        )
-
-    distribution = let(
-        sampling.ranked_bins(closes),
-        lambda ranked: sampling.truncated(ranked, temperature, parameters["top_k"], parameters["top_p"]),
+    many = paths > MAX_DRAWN_PATHS
+    drawn = averaged_paths(distribution, F.xxhash64(F.lit(seed), closes), F.when(many, 1).otherwise(paths.cast("int")), steps)
+    expected = let(
+        sampling.expected_factor(distribution),
+        lambda factor: F.transform(counting(steps), lambda step: F.pow(factor, step)),
     )
-    return F.transform(let(distribution, mean_growth), lambda factor: last(closes) * factor)
+    return F.transform(F.when(many, expected).otherwise(drawn["mean"]), lambda growth: last(closes) * growth)
 
 
 METHODS: dict[str, Method] = {
@@ -110,24 +95,26 @@ def forecast_candles(inputs: DataFrame, keep: Sequence[str], settings: ForecastS
     context = tail(F.col("candles"), settings.max_context)
     recent = tail(context, forecasters.MEAN_WINDOW)
 
-    def price_path(closes: Column) -> Column:
-        forecast = METHODS[settings.method](closes, F.size("horizon"), F.col("parameters"), settings.seed)
-        path = F.concat(F.array(last(closes)), forecast)
-        return F.transform(path, lambda close: _as_price(F.coalesce(close, last(closes))))
-
     def mean_ratio(ratio: Callable[[Column], Column]) -> Column:
         return mean(F.transform(F.transform(recent, ratio), lambda value: F.when(is_finite(value), value).otherwise(1.0)))
 
     def mean_size(name: str) -> Column:
         return clamp(mean(F.transform(recent[name], lambda size: F.coalesce(size, F.lit(0.0)))), 0.0, _LARGEST_VALUE)
 
-    shaped = compute_once(
+    closes, parameters = F.col("closes"), F.col("parameters")
+    controls = [F.coalesce(parameters["temperature"], F.lit(1.0)), parameters["top_k"], parameters["top_p"]]
+    described = compute_once(
         inputs,
-        path=let(context["close"], price_path),
+        closes=context["close"],
         upper=mean_ratio(lambda candle: candle["high"] / F.greatest(candle["open"], candle["close"])),
         lower=mean_ratio(lambda candle: candle["low"] / F.least(candle["open"], candle["close"])),
         **{name: mean_size(name) for name in SIZES},
     )
+    if settings.method == "sampled":
+        described = compute_once(described, distribution=sampling.return_distribution(closes, *controls))
+    forecast = METHODS[settings.method](closes, F.size("horizon"), parameters, settings.seed)
+    path = F.concat(F.array(last(closes)), forecast)
+    shaped = described.withColumn("path", F.transform(path, lambda close: _as_price(F.coalesce(close, last(closes)))))
     position = F.col("pos")
     opening, closing = F.col("path")[position], F.col("path")[position + 1]
     top, bottom = F.greatest(opening, closing), F.least(opening, closing)

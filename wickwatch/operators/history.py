@@ -93,7 +93,8 @@ def with_series_moments(candles: DataFrame, values: Sequence[str]) -> DataFrame:
 
     The moments are repeated for each day that the series has, so that a long series joins in many tasks.
     """
-    dated = candles.select("series_id", "ts", *values, period("ts", DAY).alias("_day"))
+    # A day that cannot be null adds no filter to one side of the join, so both sides share one scan and shuffle.
+    dated = candles.select("series_id", "ts", *values, F.coalesce(period("ts", DAY), F.lit(0)).alias("_day"))
     per_day = (
         dated.groupBy("series_id")
         .agg(F.collect_set("_day").alias("_day"), *(moment for name in values for moment in moments(name)))

@@ -16,18 +16,24 @@ LOOKUP_SALTS = 32
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame, key: str, spread_by: str, broadcast_limit: int = BROADCAST_LIMIT_BYTES
+    facts: DataFrame,
+    table: DataFrame,
+    keys: str | Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
-    """Left join a table that has at most one row per key.
+    """Join (`left` or `inner`) a table that has at most one row per key.
 
     The table is broadcast if its files prove it small. Otherwise it is repeated for a number of salts, and
     each key's facts are divided among these by the hash of their `spread_by` column.
     """
+    keys = [keys] if isinstance(keys, str) else list(keys)
     if estimated_bytes(table) <= broadcast_limit:
-        return facts.join(F.broadcast(table), key, "left")
+        return facts.join(F.broadcast(table), keys, how)
     salted_facts = facts.withColumn("_salt", F.pmod(F.hash(spread_by), LOOKUP_SALTS))
     salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))
-    return salted_facts.join(salted_table, [key, "_salt"], "left").drop("_salt")
+    return salted_facts.join(salted_table, [*keys, "_salt"], how).drop("_salt")
 
 
 def asof_join(

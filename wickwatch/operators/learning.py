@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwatch.models.clustering import nearest_centres, starting_centres
+from wickwatch.kernels.clustering import nearest_centres, starting_centres
 
 SEED_SAMPLE_ROWS = 8_192
 MAX_LLOYD_PASSES = 20

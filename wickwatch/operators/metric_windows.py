@@ -1,93 +1,142 @@
-"""Sliding windows over scraped samples: increases, latest values and extremes at every tick."""
+"""Sliding windows over scraped samples: increases, latest values, extremes and quantiles at every tick.
+
+A series is an `instance_id`, a `name` and a set of `labels`. Its point at a time is its greatest finite value
+there. Samples pass through three shapes:
+
+* blocks: one row per series and `block` of an hour or so, with its points in an array;
+* tracks: the same rows, with one array per measure that has an entry for each tick of the block;
+* windows: one row per series and `tick`.
+
+Names and labels are thus shuffled and interpreted once per block instead of once per sample, and a series of any
+length spreads over as many tasks as it has blocks. The scrape interval bounds the size of a block.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwatch.functions.clock import MINUTE, TICK, tick_of
-from wickwatch.functions.columns import aliased
-from wickwatch.functions.metrics import counter_step, label_text, sorted_labels
+from wickwatch.functions.columns import record
+from wickwatch.functions.metrics import sorted_labels
 from wickwatch.functions.numeric import is_finite
+from wickwatch.kernels.tracks import MEASURES, quantile_tracks, window_tracks
+from wickwatch.operators.grouping import gather
 
 WINDOW = 5 * MINUTE
 
-# A series is worked on in blocks this many windows long. One point in this many is shuffled twice.
+# A block is this many windows long, so one point in this many is also lent to the next block.
 _WINDOWS_PER_BLOCK = 12
 
 
-def points(samples: DataFrame, **describing: Column) -> DataFrame:
-    """The greatest finite `value` of each series at each `ts`. Repeated rows merge before the shuffle.
+def series_blocks(samples: DataFrame, window: int | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per series and `block`, which is the time it starts, with its samples as sorted `points` (ts, value).
 
-    A series is `instance_id` and `series`, a fingerprint of the name and the label set. The keyword arguments
-    are columns to keep, and must be the same throughout a series.
+    With a `window` in seconds, a block also holds that much of the one before. Repeated rows merge before the
+    shuffle. Columns to `keep` become part of what identifies a series.
     """
-    fingerprint = F.xxhash64("name", sorted_labels())
-    return (
-        samples.where(is_finite("value"))
-        .groupBy(fingerprint.alias("series"), "instance_id", *aliased(describing), "ts")
-        .agg(F.max("value").alias("value"))
+    located = samples.where(is_finite("value")).withColumns(
+        {"labels": sorted_labels(), "period": F.window("ts", f"{(window or WINDOW) * _WINDOWS_PER_BLOCK} seconds")}
     )
+    block = F.col("period.start")
+    if window:
+        located = located.withColumn("lent", F.window("ts", f"{window} seconds")["end"] == F.col("period.end"))
+        block = F.explode(F.when(F.col("lent"), F.array(block, "period.end")).otherwise(F.array(block)))
+    keys = ["instance_id", *keep, "name", "labels", "block"]
+    packed = gather(located.withColumn("block", block), keys, points=F.sort_array(F.collect_set(F.struct("ts", "value"))))
+    return packed.withColumn("labels", F.map_from_entries("labels"))
+
+
+def series_tracks(
+    samples: DataFrame,
+    measures: Sequence[str],
+    window: int = WINDOW,
+    keep: Sequence[str] = (),
+    shorter_increases: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """Per series and block, a track of each measure over the `window` seconds up to and including every tick.
 
+    The measures are `increase` and `resets`, which need two points, `points`, `max_value`, `avg_value`, and
+    `latest` with its `age` in seconds. Nothing is extrapolated to a window's edges. `shorter_increases` names
+    increases over shorter windows.
+    """
+    lengths = {**dict.fromkeys(measures, window), **(shorter_increases or {})}
+    if any(length <= 0 or length % TICK or length > window for length in lengths.values()):
+        raise ValueError(f"windows must be positive multiples of {TICK} seconds, up to {window}")
+    if not measures or not set(measures) <= set(MEASURES):
+        raise ValueError(f"choose measures from {', '.join(MEASURES)}")
+    wanted = {name: (name if name in measures else "increase", length // TICK) for name, length in lengths.items()}
+    ticks = _ticks_per_block(window)
 
-def counter_points(samples: DataFrame) -> DataFrame:
-    """The `points` of all counters, with their `name` and their `labels` as text."""
-    counters = points(samples.where(F.col("name").endswith("_total")), name=F.col("name"), labels=sorted_labels())
-    return counters.withColumn("labels", label_text(F.col("labels")))
+    @F.arrow_udf(_tracks_type(wanted))
+    def slide(points: pa.Array, block: pa.Array) -> pa.Array:
+        return window_tracks(points, block, ticks, wanted)
 
+    blocks = series_blocks(samples, window, keep).withColumn("tracks", slide("points", "block"))
+    return blocks.select("instance_id", *keep, "name", "labels", "block", "tracks.*")
+
+
+def sum_tracks(tracks: DataFrame, keys: Sequence[str], measure: str, window: int = WINDOW) -> DataFrame:
+    """Add up a measure's tracks per `keys` and block, tick by tick. They are combined before the shuffle."""
+    sums = ", ".join(f"sum(get({measure}, {position}))" for position in range(_ticks_per_block(window)))
+    return tracks.groupBy(*keys, "block").agg(F.expr(f"array({sums})").alias(measure))
 
-def series_windows(
-    series_points: DataFrame, window: int = WINDOW, shorter: Mapping[str, int] | None = None
-) -> DataFrame:
-    """One row per series and `tick` with any of its `points` in the `window` seconds that end there.
 
-    Beside the series' columns it has `increase` (null with a single point), `resets`, `points`, `max_value`,
-    `avg_value`, and `latest` with its time `sampled_at`. `shorter` names increases over shorter windows.
-    Nothing is extrapolated to a window's edges. Measures that the caller does not use are never computed.
+def collect_buckets(bound: str, track: str) -> Column:
+    """Aggregate: the bucket series of one histogram as an array of (le, counts) by rising bound."""
+    bucket = record(le=F.col(bound), counts=F.col(track))
+    return F.sort_array(F.collect_list(F.when(F.col(bound).isNotNull() & F.col(track).isNotNull(), bucket)))
 
-    Each block of a series borrows the last window of the block before it and is then complete in itself, so
-    a series of any length is shuffled once and spreads over as many tasks as it has blocks.
+
+def with_quantiles(histograms: DataFrame, levels: Mapping[str, float], window: int = WINDOW) -> DataFrame:
+    """From `buckets` (see `collect_buckets`), add a track of the `total` and one of each named quantile.
+
+    A quantile is interpolated inside the first bucket that reaches it, and never exceeds the largest finite bound.
+    Buckets scraped a moment apart need not be cumulative, so each count is raised to the largest below it.
     """
-    lengths = {"increase": window, **(shorter or {})}
-    if any(length <= 0 or length % TICK or length > window for length in lengths.values()):
-        raise ValueError(f"windows must be positive multiples of {TICK} seconds, up to {window}")
-    span = window // TICK
-    block_ticks = span * _WINDOWS_PER_BLOCK
-    series = [name for name in series_points.columns if name not in ("ts", "value")]
-    first, block, tick, value = F.col("first_tick"), F.col("block"), F.col("tick"), F.col("value")
-    last = first + (span - 1)
-    in_order = Window.partitionBy("series", "instance_id", "block").orderBy("ts")
-    previous = F.lag(value).over(in_order)
-
-    def both_points_within(length: int) -> Column:
-        return tick < F.col("previous_tick") + length // TICK
-
-    increases = {name: F.sum(F.when(both_points_within(length), F.col("step"))) for name, length in lengths.items()}
-    ticks_in_block = F.sequence(F.greatest(first, block * block_ticks), F.least(last, (block + 1) * block_ticks - 1))
+    ticks, levels = _ticks_per_block(window), dict(levels)
+
+    @F.arrow_udf(_tracks_type(["total", *levels]))
+    def estimate(buckets: pa.Array) -> pa.Array:
+        return quantile_tracks(buckets, ticks, levels)
+
+    return histograms.withColumn("quantiles", estimate("buckets")).select(*histograms.columns, "quantiles.*")
+
+
+def by_tick(tracks: DataFrame, measures: Sequence[str], **describing: Column) -> DataFrame:
+    """One row per row of tracks and `tick` at which any of the measures has a value, with each one's entry.
+
+    The keyword arguments are columns that describe a series. They are computed before its rows multiply.
+    """
+    position = F.col("_position")
     return (
-        series_points.withColumn("first_tick", tick_of("ts"))
-        .withColumn("block", F.explode(F.sequence(F.floor(first / block_ticks), F.floor(last / block_ticks))))
-        .withColumns(
-            {"previous_tick": F.lag(first).over(in_order), "step": counter_step(value, previous), "fell": value < previous}
-        )
-        .withColumn("tick", F.explode(ticks_in_block))
-        .groupBy(*series, "block", "tick")
-        .agg(
-            *aliased(increases),
-            F.count_if(both_points_within(window) & F.col("fell")).alias("resets"),
-            F.count("*").alias("points"),
-            F.max(value).alias("max_value"),
-            F.avg(value).alias("avg_value"),
-            F.max_by(value, "ts").alias("latest"),
-            F.max("ts").alias("sampled_at"),
-        )
-        .drop("block")
+        tracks.withColumns({**describing, "tick": tick_of("block")})
+        .select("*", F.posexplode_outer(F.coalesce(*measures)).alias("_position", "_entry"))
+        .withColumns({"tick": F.col("tick") + position, **{name: F.get(name, position) for name in measures}})
+        .where(F.coalesce(*measures).isNotNull())
+        .drop("_position", "_entry")
     )
 
 
+def series_windows(
+    samples: DataFrame, measures: Sequence[str], window: int = WINDOW, keep: Sequence[str] = (), **describing: Column
+) -> DataFrame:
+    """The `series_tracks` of the samples, `by_tick`."""
+    return by_tick(series_tracks(samples, measures, window, keep), measures, **describing)
+
+
 def total_of(measure: str, name: str, condition: Column | None = None) -> Column:
     """Aggregate: the sum of a measure over the series of one metric that meet the condition; null if none has it."""
     chosen = F.col("name") == name
     return F.sum(F.when(chosen if condition is None else chosen & condition, F.col(measure)))
+
+
+def _ticks_per_block(window: int) -> int:
+    return window * _WINDOWS_PER_BLOCK // TICK
+
+
+def _tracks_type(names: Iterable[str]) -> str:
+    return f"struct<{', '.join(f'{name}: array<double>' for name in names)}>"

@@ -7,7 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickwatch.functions.columns import any_of
+from wickwatch.functions.columns import aliased, any_of
+from wickwatch.operators.joins import lookup
+from wickwatch.sources.sinks import materialise
 
 STANDARD_PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -16,33 +18,50 @@ _BAND_RESOLUTION = 256
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: Column, percentiles: Mapping[str, float]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: Column,
+    percentiles: Mapping[str, float],
+    counts: Mapping[str, Column] | None = None,
+    identity: str | None = None,
 ) -> DataFrame:
-    """One row per group with a value: each named percentile, linear between its two nearest ranks.
+    """One row per group with each named percentile, linear between its two nearest ranks; null without values.
 
     Spark's own `percentile` gathers a group's values in one task's memory. This counts the values in narrow
-    logarithmic bands, finds the few bands that hold the wanted ranks, and sorts only their distinct values.
-    Keys must not be null, and values must be finite or null.
+    logarithmic bands, finds the few bands that hold the wanted ranks, and shuffles and sorts only their values.
+
+    Args:
+        keys: columns that are never null.
+        value: finite or null.
+        counts: conditions to count per group along the way, by the name of their result column.
+        identity: if `rows` hold copies, the column that tells them apart. Copies then count once.
     """
-    counts = (
-        rows.select(*keys, value.alias("_value"))
-        .dropna()
-        .groupBy(*keys, "_value")
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_band", F.coalesce(F.floor(F.asinh("_value") * _BAND_RESOLUTION), F.lit(0)))
+    counts = counts or {}
+    banded = rows.select(*keys, value.alias("_value"), *aliased(counts), *([identity] if identity else [])).withColumn(
+        "_band", F.floor(F.asinh("_value") * _BAND_RESOLUTION)
     )
     places = {name: quantile * (F.col("_total") - 1) for name, quantile in percentiles.items()}
 
+    def once(delivered: DataFrame) -> DataFrame:
+        return delivered.distinct() if identity else delivered
+
     def covers(place: Column) -> Column:
         return (F.ceil(place) >= F.col("_below")) & (F.floor(place) < F.col("_below") + F.col("_in_band"))
 
     group = Window.partitionBy(*keys)
-    wanted_bands = (
-        counts.groupBy(*keys, "_band")
-        .agg(F.sum("_copies").alias("_in_band"))
+    wanted_bands = materialise(
+        once(banded)
+        .groupBy(*keys, "_band")
+        .agg(F.count("_value").alias("_in_band"), *(F.count_if(name).alias(name) for name in counts))
         .withColumn("_below", F.sum("_in_band").over(group.orderBy("_band")) - F.col("_in_band"))
-        .withColumn("_total", F.sum("_in_band").over(group))
-        .where(any_of(covers(place) for place in places.values()))
+        .withColumns({"_total": F.sum("_in_band").over(group), **{name: F.sum(name).over(group) for name in counts}})
+        .where(any_of(covers(place) for place in places.values()) | (F.col("_total") == 0))
+    )
+    in_band = Window.partitionBy(*keys, "_band").orderBy("_value")
+    ranked = (
+        once(lookup(banded.drop(*counts), wanted_bands, [*keys, "_band"], identity or "_value", "inner"))
+        .groupBy(*wanted_bands.columns, "_value")
+        .agg((F.col("_below") + F.sum(F.count("*")).over(in_band)).alias("_up_to"))
     )
 
     def at_rank(rank: Column) -> Column:
@@ -52,11 +71,9 @@ def exact_percentiles(
         lower, upper = at_rank(F.floor(place)), at_rank(F.ceil(place))
         return lower + (upper - lower) * (place - F.floor(place))
 
-    in_band = Window.partitionBy(*keys, "_band").orderBy("_value")
     return (
-        counts.join(wanted_bands, [*keys, "_band"])
-        .withColumn("_up_to", F.col("_below") + F.sum("_copies").over(in_band))
-        .groupBy(*keys, "_total")
+        ranked.unionByName(wanted_bands.where(F.col("_total") == 0), allowMissingColumns=True)
+        .groupBy(*keys, *counts, "_total")
         .agg(*(interpolated(place).alias(name) for name, place in places.items()))
         .drop("_total")
     )

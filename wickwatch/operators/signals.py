@@ -7,7 +7,7 @@ subject is the route or container that it is about, or empty if it is about the
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from wickwatch.functions import metrics
 from wickwatch.functions.columns import translate
-from wickwatch.functions.metrics import bucket_bound, collect_buckets, histogram_quantile, label
-from wickwatch.operators.metric_windows import WINDOW, points, series_windows, total_of
+from wickwatch.functions.metrics import bucket_bound, label, sorted_labels
+from wickwatch.operators.grouping import gather
+from wickwatch.operators.metric_windows import WINDOW, by_tick, collect_buckets, series_tracks, total_of, with_quantiles
 
 SUBJECT_LABELS = {
     metrics.DURATION_BUCKETS: "route",
@@ -40,62 +41,43 @@ class Signal:
     measure: Callable[[], Column]
 
 
-def described_points(samples: DataFrame, names: Collection[str], *keep: str) -> DataFrame:
-    """The `points` of some metrics, with name, subject, kind (status or event), bucket bound `le` and `keep`."""
-    return points(
-        samples.where(F.col("name").isin(*sorted(names))),
-        **{column: F.col(column) for column in keep},
-        name=F.col("name"),
-        subject=F.coalesce(label(translate("name", SUBJECT_LABELS)), F.lit("")),
-        kind=label(translate("name", KIND_LABELS)),
-        le=bucket_bound(),
-    )
+def subject_and_kind() -> dict[str, Column]:
+    """What a series is about, under the same names for all metrics. Its kind is its status or event, if any."""
+    return {
+        "subject": F.coalesce(label(translate("name", SUBJECT_LABELS)), F.lit("")),
+        "kind": label(translate("name", KIND_LABELS)),
+    }
 
 
 def increase(name: str, kind: str | None = None) -> Column:
+    """Aggregate: the summed increase of a metric's series, or of those of one kind."""
     return total_of("increase", name, F.col("kind") == kind if kind else None)
 
 
-def latest(name: str, kind: str | None = None) -> Column:
+def _latest(name: str, kind: str | None = None) -> Column:
     return total_of("latest", name, F.col("kind") == kind if kind else None)
 
 
-def quantile(name: str, level: float) -> Column:
-    return _of_histogram(name, histogram_quantile(F.col("buckets"), level))
-
-
-def with_histograms(windows: DataFrame, keys: Sequence[str], measures: Sequence[str] = ("increase", "latest")) -> DataFrame:
-    """Sum series windows per `keys`, subject, name and kind, and gather each histogram's `buckets` in an array.
-
-    Gathering is slow beside summing, so it is a step of its own: the aggregates above then see few rows.
-    """
-    return windows.groupBy(*keys, "subject", "name", "kind").agg(
-        *(F.sum(measure).alias(measure) for measure in measures),
-        collect_buckets(F.col("le"), F.col("increase")).alias("buckets"),
-    )
-
-
-def _of_histogram(name: str, value: Column) -> Column:
-    return F.max(F.when(F.col("name") == name, value))
+def _p95(name: str) -> Column:
+    return F.max(F.when(F.col("name") == name, F.col("p95")))
 
 
 def _over_instance(aggregate: Column) -> Column:
-    return F.sum(aggregate).over(Window.partitionBy("instance_id", "tick"))
-
-
-def _requests_within(bound: float) -> Column:
-    bucket = F.get(F.filter("buckets", lambda entry: entry["le"] == bound), 0)
-    return _of_histogram(metrics.DURATION_BUCKETS, bucket["count"])
+    return F.sum(aggregate).over(Window.partitionBy("tick", "instance_id", "block"))
 
 
 def _memory_share() -> Column:
-    share = F.try_divide(latest(metrics.MEMORY_USAGE), latest(metrics.MEMORY_LIMIT))
+    share = F.try_divide(_latest(metrics.MEMORY_USAGE), _latest(metrics.MEMORY_LIMIT))
     return F.when(F.col("subject").contains(metrics.API_CONTAINER), share)
 
 
+def _bounded_share() -> Column:
+    return F.try_divide(total_of("bounded", metrics.DURATION_BUCKETS), total_of("unbounded", metrics.DURATION_BUCKETS))
+
+
 SIGNALS = {
-    "up": Signal((metrics.UP,), lambda: latest(metrics.UP)),
-    "concurrency": Signal((metrics.CONCURRENT_REQUESTS,), lambda: latest(metrics.CONCURRENT_REQUESTS)),
+    "up": Signal((metrics.UP,), lambda: _latest(metrics.UP)),
+    "concurrency": Signal((metrics.CONCURRENT_REQUESTS,), lambda: _latest(metrics.CONCURRENT_REQUESTS)),
     "memory_share": Signal((metrics.MEMORY_USAGE, metrics.MEMORY_LIMIT), _memory_share),
     "request_rate": Signal((metrics.REQUESTS,), lambda: increase(metrics.REQUESTS) / WINDOW),
     "error_rate": Signal((metrics.REQUESTS,), lambda: increase(metrics.REQUESTS, "error") / WINDOW),
@@ -119,30 +101,44 @@ SIGNALS = {
     ),
     "errors_while_up": Signal(
         (metrics.REQUESTS, metrics.UP),
-        lambda: F.when(_over_instance(latest(metrics.UP)) == 1, latest(metrics.REQUESTS, "error")),
+        lambda: F.when(_over_instance(_latest(metrics.UP)) == 1, _latest(metrics.REQUESTS, "error")),
     ),
-    "duration_p95": Signal((metrics.DURATION_BUCKETS,), lambda: quantile(metrics.DURATION_BUCKETS, 0.95)),
-    "inference_p95": Signal((metrics.INFERENCE_BUCKETS,), lambda: quantile(metrics.INFERENCE_BUCKETS, 0.95)),
+    "duration_p95": Signal((metrics.DURATION_BUCKETS,), lambda: _p95(metrics.DURATION_BUCKETS)),
+    "inference_p95": Signal((metrics.INFERENCE_BUCKETS,), lambda: _p95(metrics.INFERENCE_BUCKETS)),
     # A quantile never exceeds the largest finite bound, so "p95 above that bound" has to be asked this way.
-    "share_within_largest_bound": Signal(
-        (metrics.DURATION_BUCKETS,),
-        lambda: F.try_divide(_requests_within(max(metrics.DURATION_BOUNDS)), _requests_within(math.inf)),
-    ),
+    "share_within_largest_bound": Signal((metrics.DURATION_BUCKETS,), _bounded_share),
 }
 
 
-def metrics_read(signals: Collection[str]) -> set[str]:
-    return {name for signal in signals for name in SIGNALS[signal].reads}
+def metrics_read(signals: Collection[str]) -> list[str]:
+    """The names of the metrics that the signals need."""
+    return sorted({name for signal in signals for name in SIGNALS[signal].reads})
 
 
-def measure_signals(metric_points: DataFrame, signals: Collection[str]) -> DataFrame:
-    """One column per signal for each instance_id, subject and tick, from `described_points`.
+def measure_signals(samples: DataFrame, signals: Collection[str]) -> DataFrame:
+    """One column per signal for each instance_id, subject and tick.
 
-    Partitioning by instance and tick serves both the grouping and the signals that look across subjects.
+    The series of an instance and block meet while they are still tracks, so the rows per tick are never shuffled.
     """
-    keys = ["instance_id", "tick"]
+    bound = F.col("le")
+    series = series_tracks(samples.where(F.col("name").isin(metrics_read(signals))), ["increase", "latest"])
+    other_labels = F.filter(sorted_labels(), lambda entry: entry["key"] != "le")
+    described = series.withColumns({**subject_and_kind(), "le": bucket_bound(), "labels": other_labels})
+    # The buckets of a histogram become one row. Any other series is a group of its own.
+    tracks = {
+        "increase": F.when(bound.isNull(), F.col("increase")),
+        "latest": F.when(bound.isNull(), F.col("latest")),
+        "bounded": F.when(bound == max(metrics.DURATION_BOUNDS), F.col("increase")),
+        "unbounded": F.when(bound == math.inf, F.col("increase")),
+    }
+    merged = gather(
+        described,
+        ["instance_id", "block", "name", "subject", "kind", "labels"],
+        buckets=collect_buckets("le", "increase"),
+        **{name: F.first(track, ignorenulls=True) for name, track in tracks.items()},
+    )
     return (
-        with_histograms(series_windows(metric_points).repartition(*keys), keys)
-        .groupBy("instance_id", "subject", "tick")
+        by_tick(with_quantiles(merged, {"p95": 0.95}).repartition("instance_id", "block"), [*tracks, "p95"])
+        .groupBy("instance_id", "block", "subject", "tick")
         .agg(*(SIGNALS[name].measure().alias(name) for name in sorted(signals)))
     )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwatch.functions.arrays import last, neighbours
 from wickwatch.functions.candles import is_valid
 from wickwatch.functions.columns import first_match, is_true, translate
 from wickwatch.operators.barrier import compute_once
@@ -56,23 +55,20 @@ def judge_requests(
 
 
 def is_valid_item(item: Column) -> Column:
+    """Whether a typed item keeps every rule. Input and horizon times must rise strictly, taken together."""
     candles, times, horizon = item["candles"], item["timestamps"], item["horizon"]
+    all_times = F.concat(times, horizon)
     return is_true(
         item["header_valid"]
         & F.array_size(candles).between(1, MAX_CANDLES)
         & F.array_size(horizon).between(1, MAX_HORIZON)
         & (F.array_size(times) == F.array_size(candles))
         & F.forall(candles, lambda candle: is_valid(candle.getField))
-        & F.forall(F.concat(rises(times), rises(horizon)), lambda rise: rise)
-        & (F.get(horizon, 0) > last(times))
+        & (F.sort_array(F.array_distinct(all_times)) == all_times)
+        & F.get(times, 0).isNotNull()
     )
 
 
-def rises(times: Column) -> Column:
-    """For every time but the first, whether it lies after the one before."""
-    return neighbours(times, lambda time, previous: time > previous)
-
-
 def is_accepted() -> Column:
     return F.col("outcome") == "accepted"
 

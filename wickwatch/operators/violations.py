@@ -12,21 +12,20 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwatch.functions.arrays import last
+from wickwatch.functions.arrays import last, neighbours
 from wickwatch.functions.candles import PRICES, VALUES, broken_rules, is_price, is_size
 from wickwatch.functions.columns import let, record
 from wickwatch.functions.documents import is_missing, is_object, member
 from wickwatch.operators.barrier import compute_once
-from wickwatch.operators.validation import rises
 from wickwatch.settings import MAX_CANDLES, MAX_HORIZON
-from wickwatch.sources.requests import is_batch, is_readable_override, item_member, parameter_names
+from wickwatch.sources.requests import is_batch, is_readable_override, item_member, parameter_names, sent_items
 
 
 def list_violations(judged: DataFrame) -> DataFrame:
     """One row per violation: request_no, item_pos, rule, field, idx, the offending value and its constraint."""
     malformed = F.col("outcome") == "malformed"
     items = (
-        judged.where(F.col("outcome").isin("malformed", "invalid"))
+        compute_once(judged.where(F.col("outcome").isin("malformed", "invalid")), sent_items=sent_items())
         .select("request_no", "route", "outcome", F.posexplode_outer(F.arrays_zip("sent_items", "items")))
         .select("request_no", "route", "outcome", F.col("pos").alias("item_pos"), "col.*")
     )
@@ -138,7 +137,7 @@ def _series_fault(item: Column) -> Column:
     times, horizon = item["timestamps"], item["horizon"]
 
     def order_fault(key: str, entries: Column) -> Column:
-        idx = F.array_position(rises(entries), False).cast("int")
+        idx = F.array_position(neighbours(entries, lambda time, previous: time > previous), False).cast("int")
         return F.when(idx > 0, _fault("order", key, "after the entry before", entries[idx], idx))
 
     return F.coalesce(

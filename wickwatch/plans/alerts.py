@@ -8,10 +8,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwatch.functions import metrics
-from wickwatch.functions.clock import HOUR, TICK, TICKS_PER_DAY, TICKS_PER_MINUTE, date_of, period, seconds, tick_of, tick_time
+from wickwatch.functions.clock import (
+    HOUR,
+    TICK,
+    TICKS_PER_DAY,
+    TICKS_PER_MINUTE,
+    date_of,
+    period,
+    seconds,
+    tick_of,
+    tick_time,
+)
 from wickwatch.functions.columns import translate
 from wickwatch.functions.numeric import is_finite
-from wickwatch.operators.alerting import ALERT_RULES, Rule, firing_tick, holding_ticks, points_for
+from wickwatch.operators.alerting import ALERT_RULES, Rule, firing_tick, holding_ticks
 from wickwatch.operators.ordered import Ordering, with_neighbours
 from wickwatch.operators.spans import coverage, merge_spans
 from wickwatch.sources.sinks import OutputFolder
@@ -36,9 +46,8 @@ def alert_evaluation(
     Writes `alert_episodes`, replacing those of earlier runs.
     """
     samples = read_table(spark, input_dir, "metric_samples")
-    holding = holding_ticks(points_for(samples, rules), rules)
     episodes = (
-        merge_spans(holding, ["instance_id", "rule", "subject"])
+        merge_spans(holding_ticks(samples, rules), ["instance_id", "rule", "subject"])
         .where(firing_tick(rules) <= F.col("last_tick"))
         .join(_instance_services(samples), "instance_id")
         .select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwatch.functions.calls import FORBIDDEN, TIMEOUT, TOO_LARGE, TOO_MANY_REQUESTS, answered, stated_caller
@@ -10,9 +10,11 @@ from wickwatch.functions.clock import period
 from wickwatch.functions.columns import is_true
 from wickwatch.functions.numeric import MEGABYTE
 from wickwatch.operators.calls import gate_decisions, rate_limited_calls, with_policy
+from wickwatch.operators.joins import lookup
+from wickwatch.operators.ordered import Ordering, running_totals
 from wickwatch.settings import DEFAULT_POLICY, ServicePolicy
 from wickwatch.sources.inputs import read_calls, read_predictions
-from wickwatch.sources.sinks import OutputFolder
+from wickwatch.sources.sinks import OutputFolder, materialise
 from wickwatch.sources.tables import read_table
 
 
@@ -45,35 +47,27 @@ def access_audit(
 def rate_limit_audit(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, defaults: ServicePolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Find every call beyond its caller's limit for that minute, and whether it was in fact refused.
+    """Find every call beyond its caller's limit for that clock minute, and whether it was in fact refused.
 
-    Calls are counted per second first. Only the seconds in which a caller is over the limit get sorted, each on
-    its own, so a flood from one caller does not land in one task.
+    A first pass only counts rows, and finds the minutes in which a caller may be over the limit. Just their calls
+    are shuffled and numbered, a second at a time, so a flood from one caller does not land in one task.
 
     Writes `calls_over_limit`, and `rate_limit_hits` with their counts by service and caller.
     """
     output = OutputFolder(spark, output_dir)
-    calls = rate_limited_calls(
-        read_calls(spark, input_dir, "service", "container", "client_host", "started_at", "status_code"),
-        read_table(spark, input_dir, "services"),
-        defaults,
-    ).withColumn("second", period("started_at", 1))
-    keys = ["service", "caller", "second"]
-    minute_so_far = Window.partitionBy("service", "caller", "minute_start").orderBy("second")
-    busy_seconds = (
-        calls.groupBy(*keys, "minute_start", "call_limit")
-        .count()
-        .withColumn("so_far", F.sum("count").over(minute_so_far))
-        .where(F.col("so_far") > F.col("call_limit"))
-        .select(*keys, (F.col("so_far") - F.col("count")).alias("earlier"))
+    keys = ["service", "caller", "minute_start"]
+    delivered = rate_limited_calls(
+        read_table(spark, input_dir, "api_calls"), read_table(spark, input_dir, "services"), defaults
+    ).select("call_id", *keys, "started_at", "call_limit", is_true(answered(TOO_MANY_REQUESTS)).alias("enforced"))
+    busy_minutes = materialise(
+        delivered.groupBy(*keys, "call_limit").count().where(F.col("count") > F.col("call_limit")).select(*keys)
     )
-    in_second = Window.partitionBy(*keys).orderBy("started_at", "call_id")
+    calls = lookup(delivered, busy_minutes, keys, "call_id", "inner").distinct()
+    in_order = Ordering(keys=keys, order=["started_at", "call_id"], block=period("started_at", 1))
     over_limit = (
-        calls.join(busy_seconds, keys)
-        .withColumn("call_no", F.col("earlier") + F.row_number().over(in_second))
+        running_totals(calls, in_order, call_no=F.lit(1))
         .where(F.col("call_no") > F.col("call_limit"))
-        .withColumn("enforced", is_true(answered(TOO_MANY_REQUESTS)))
-        .select("call_id", "service", "caller", "minute_start", "call_no", "call_limit", "enforced")
+        .select("call_id", *keys, "call_no", "call_limit", "enforced")
     )
     stored = output.table("calls_over_limit").overwrite(over_limit)
     output.table("rate_limit_hits").overwrite(stored.groupBy("service", "caller").agg(F.count("*").alias("hits")))

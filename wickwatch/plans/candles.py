@@ -20,7 +20,7 @@ from wickwatch.functions.candles import (
 )
 from wickwatch.functions.clock import DAY, HOUR, MINUTE, calendar_features, seconds_between
 from wickwatch.functions.columns import aliased, is_true
-from wickwatch.operators.history import contexts, history, in_time_order, newest_candles, resample, with_series_moments
+from wickwatch.operators.history import contexts, in_time_order, newest_candles, resample, with_series_moments
 from wickwatch.operators.ordered import with_neighbours
 from wickwatch.operators.trades import roll_up
 from wickwatch.settings import DEFAULT_FORECAST, MIN_HISTORY, ForecastSettings

@@ -9,7 +9,16 @@ from wickwatch.functions import metrics
 from wickwatch.functions.calls import SUCCESS, UNKNOWN, answered
 from wickwatch.functions.clock import HOUR, date_of, period, seconds
 from wickwatch.functions.columns import aliased, all_of, first_match
-from wickwatch.functions.numeric import GIGABYTE, MEGABYTE, clamp, correlation, is_finite, service_level_band, slope, work_units
+from wickwatch.functions.numeric import (
+    GIGABYTE,
+    MEGABYTE,
+    clamp,
+    correlation,
+    is_finite,
+    service_level_band,
+    slope,
+    work_units,
+)
 from wickwatch.operators.joins import asof_join, lookup
 from wickwatch.operators.metric_windows import WINDOW
 from wickwatch.operators.ordered import Ordering, with_neighbours

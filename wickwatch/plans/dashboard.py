@@ -10,26 +10,35 @@ from pyspark.sql import functions as F
 from wickwatch.functions import metrics
 from wickwatch.functions.clock import MINUTE, tick_time
 from wickwatch.functions.columns import first_match, record, translate
-from wickwatch.functions.metrics import histogram_quantile, route_label
-from wickwatch.operators.metric_windows import WINDOW, series_windows
+from wickwatch.functions.metrics import bucket_bound, route_label
+from wickwatch.operators.grouping import gather
+from wickwatch.operators.metric_windows import (
+    WINDOW,
+    by_tick,
+    collect_buckets,
+    series_tracks,
+    sum_tracks,
+    with_quantiles,
+)
 from wickwatch.operators.percentiles import STANDARD_PERCENTILES
-from wickwatch.operators.signals import described_points, with_histograms
+from wickwatch.operators.signals import subject_and_kind
 from wickwatch.sources.sinks import OutputFolder, by_column
 from wickwatch.sources.tables import read_table
 
 # The values from which each gauge shows yellow and red.
 GAUGE_BANDS = {"total_rate": (50, 100), "p95_latency": (2, 5)}
 
-_METRICS = (
-    metrics.REQUESTS,
-    metrics.TIMEOUTS,
-    metrics.SECURITY_EVENTS,
-    metrics.RATE_LIMIT_HITS,
-    metrics.CONCURRENT_REQUESTS,
-    metrics.DURATION_BUCKETS,
-    metrics.INFERENCE_BUCKETS,
-    metrics.INPUT_SIZE_BUCKETS,
-)
+# The measures that the panels need of each metric.
+_MEASURES = {
+    metrics.REQUESTS: ["increase", "last_minute"],
+    metrics.TIMEOUTS: ["increase"],
+    metrics.SECURITY_EVENTS: ["increase"],
+    metrics.RATE_LIMIT_HITS: ["increase"],
+    metrics.CONCURRENT_REQUESTS: ["latest"],
+    metrics.DURATION_BUCKETS: ["increase"],
+    metrics.INFERENCE_BUCKETS: ["increase"],
+    metrics.INPUT_SIZE_BUCKETS: ["increase"],
+}
 
 
 def dashboard_panels(
@@ -57,47 +66,63 @@ def dashboard_panels(
 
 
 def _service_totals(samples: DataFrame) -> DataFrame:
-    """Increases, latest values and histograms summed over each service's instances, partitioned by its ticks."""
-    measures = ("increase", "last_minute", "latest")
-    summed = (
-        series_windows(described_points(samples, _METRICS, "service"), shorter={"last_minute": MINUTE})
-        .groupBy("service", "tick", "subject", "name", "kind", "le")
-        .agg(*(F.sum(measure).alias(measure) for measure in measures))
+    """Each `measure` summed over a service's instances as one `track`, or for a histogram as quantile tracks."""
+    keys = ["service", "subject", "name", "kind", "measure"]
+    tracks = series_tracks(
+        samples.where(F.col("name").isin(*_MEASURES)),
+        ["increase", "latest"],
+        keep=["service"],
+        shorter_increases={"last_minute": MINUTE},
+    )
+    needed = (
+        tracks.withColumns({**subject_and_kind(), "le": bucket_bound()})
+        .withColumn("measure", F.explode(translate("name", {name: F.lit(found) for name, found in _MEASURES.items()})))
+        .withColumn("track", translate("measure", {name: F.col(name) for name in ("increase", "latest", "last_minute")}))
     )
-    return with_histograms(summed.repartition("service", "tick"), ["service", "tick"], measures)
+    totals = gather(
+        sum_tracks(needed, [*keys, "le"], "track"),
+        [*keys, "block"],
+        track=F.first("track"),
+        buckets=collect_buckets("le", "track"),
+    )
+    return with_quantiles(totals, STANDARD_PERCENTILES)
 
 
 def _lines(totals: DataFrame) -> DataFrame:
-    """Every line is a sum over a divisor. Each total hands its `part`, or its share of the `divisor`, to its lines."""
-    subject, kind, increase, last_minute = map(F.col, ("subject", "kind", "increase", "last_minute"))
-    levels = {name: histogram_quantile(F.col("buckets"), level) for name, level in STANDARD_PERCENTILES.items()}
+    """Every line is a sum over a divisor. Each total hands a track to its lines, to count `above` or `below`."""
+    subject, kind, track = map(F.col, ("subject", "kind", "track"))
 
-    def line(panel: str, legend: Sequence[Column | str], part: Column | float, divisor: Column | None = None) -> Column:
+    def line(
+        panel: str, *legend: Column | str, source: str = "track", above: Column | bool = True, below: bool = False
+    ) -> Column:
         text = F.concat_ws(" ", *map(F.lit, legend))
-        return record(panel=F.lit(panel), legend=text, part=F.lit(part), divisor=F.lit(divisor).cast("double"))
+        return record(panel=F.lit(panel), legend=text, track=F.col(source), above=F.lit(above), below=F.lit(below))
 
     def quantiles(panel: str, *names: str) -> list[Column]:
-        return [line(panel, [name, subject], levels[name]) for name in names]
+        return [line(panel, name, subject, source=name) for name in names]
 
     lines_of = {
         metrics.REQUESTS: [
-            line("request_rate", [subject, kind], last_minute),
-            line("total_rate", ["total"], last_minute),
-            line("failures", ["error", subject], F.when(kind == "error", increase).otherwise(0.0), increase),
-            line("failures", ["timeout", subject], 0.0, increase),
+            line("failures", "error", subject, above=kind == "error", below=True),
+            line("failures", "timeout", subject, above=False, below=True),
         ],
-        metrics.TIMEOUTS: [line("failures", ["timeout", subject], increase)],
-        metrics.CONCURRENT_REQUESTS: [line("concurrency", ["total"], F.col("latest"))],
-        metrics.DURATION_BUCKETS: [line("p95_latency", [subject], levels["p95"]), *quantiles("latency", *levels)],
+        metrics.TIMEOUTS: [line("failures", "timeout", subject)],
+        metrics.CONCURRENT_REQUESTS: [line("concurrency", "total")],
+        metrics.DURATION_BUCKETS: [line("p95_latency", subject, source="p95"), *quantiles("latency", "p50", "p95", "p99")],
         metrics.INFERENCE_BUCKETS: quantiles("inference", "p50", "p95"),
         metrics.INPUT_SIZE_BUCKETS: quantiles("input_size", "p95"),
-        metrics.SECURITY_EVENTS: [line("security", [kind, subject], increase)],
-        metrics.RATE_LIMIT_HITS: [line("security", ["rate_limit", subject], increase)],
+        metrics.SECURITY_EVENTS: [line("security", kind, subject)],
+        metrics.RATE_LIMIT_HITS: [line("security", "rate_limit", subject)],
     }
-    divisors = {"request_rate": MINUTE, "total_rate": MINUTE, "security": WINDOW, "failures": F.sum("divisor")}
-    entries = translate("name", {name: F.array(*lines) for name, lines in lines_of.items()})
+    rates = F.array(line("request_rate", subject, kind), line("total_rate", "total"))
+    entries = F.when(F.col("measure") == "last_minute", rates).otherwise(
+        translate("name", {name: F.array(*lines) for name, lines in lines_of.items()})
+    )
+    total = F.sum(F.when(F.col("above"), track).otherwise(0.0))
+    requests = F.sum(F.when(F.col("below"), track))
+    divisors = {"request_rate": MINUTE, "total_rate": MINUTE, "security": WINDOW, "failures": F.greatest(requests, F.lit(0))}
     return (
-        totals.select("service", "tick", F.inline(entries))
-        .groupBy("service", "tick", "panel", "legend")
-        .agg(F.try_divide(F.sum("part"), translate("panel", divisors, 1)).alias("value"))
+        by_tick(totals.select("service", "block", F.inline(entries)).repartition("service", "block"), ["track"])
+        .groupBy("service", "block", "tick", "panel", "legend")
+        .agg(F.try_divide(total, translate("panel", divisors, 1)).alias("value"))
     )

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwatch.functions import forecasters, sampling
-from wickwatch.functions.arrays import counting, last, mean
+from wickwatch.functions.arrays import last
 from wickwatch.functions.candles import VALUES
 from wickwatch.functions.clock import MINUTE, seconds
-from wickwatch.functions.columns import let, record
-from wickwatch.functions.numeric import clamp
+from wickwatch.functions.columns import record
+from wickwatch.functions.paths import averaged_paths, drawn_paths
 from wickwatch.operators.barrier import compute_once
 from wickwatch.operators.forecasting import forecast_candles, with_steps
 from wickwatch.operators.history import close_contexts, in_time_order, series_inputs
@@ -128,17 +128,23 @@ def sampling_distribution(
 def sampled_paths(
     spark: SparkSession, input_dir: str, *, paths: int = 5, settings: ForecastSettings = DEFAULT_FORECAST
 ) -> DataFrame:
-    """Draw random price paths from each series' own returns. The series and the seed decide every draw."""
-    samples = _return_distributions(spark, input_dir, settings).withColumn("sample_no", F.explode(counting(paths)))
-    drawn = compute_once(samples, bins=_draw_path(F.col("sample_no"), settings))
-    steps = F.arrays_zip("bins", sampling.growth(F.col("bins")).alias("growth"))
-    return drawn.select("series_id", "sample_no", "last_close", F.posexplode(steps).alias("pos", "entry")).select(
-        "series_id",
-        "sample_no",
-        (F.col("pos") + 1).alias("step"),
-        "last_close",
-        F.col("entry.bins").alias("bin"),
-        (F.col("last_close") * F.col("entry.growth")).alias("close"),
+    """Draw random price paths from each series' own returns. The series and the seed decide every draw.
+
+    Each step multiplies the close by exp(`bin` / 1000), for a bin drawn under the settings' sampling controls.
+    """
+    steps, position = settings.pred_len, F.col("position")
+    return (
+        _return_distributions(spark, input_dir, settings)
+        .withColumn("drawn", drawn_paths(F.col("distribution"), F.col("seed"), paths, steps))
+        .select("*", F.posexplode("drawn.bins").alias("position", "bin"))
+        .select(
+            "series_id",
+            (F.floor(position / steps) + 1).cast("int").alias("sample_no"),
+            (position % steps + 1).alias("step"),
+            "last_close",
+            "bin",
+            (F.col("last_close") * F.col("drawn.growth")[position]).alias("close"),
+        )
     )
 
 
@@ -146,24 +152,19 @@ def averaged_forecast(
     spark: SparkSession, input_dir: str, *, paths: int = 10, settings: ForecastSettings = DEFAULT_FORECAST
 ) -> DataFrame:
     """Average sampled paths into a steadier forecast, beside their range and the value that they tend to."""
-    series = compute_once(
-        _return_distributions(spark, input_dir, settings),
-        paths=F.transform(counting(paths), lambda sample_no: sampling.growth(_draw_path(sample_no, settings))),
-        factor=sampling.expected_factor(F.col("distribution")),
+    distribution, step, start = F.col("distribution"), F.col("step"), F.col("last_close")
+    series = _return_distributions(spark, input_dir, settings).withColumns(
+        {
+            "growth": averaged_paths(distribution, F.col("seed"), paths, settings.pred_len),
+            "factor": sampling.expected_factor(distribution),
+        }
     )
-    step, start, factors = F.col("step"), F.col("last_close"), F.col("factors")
-    lowest, highest = F.array_min(factors), F.array_max(factors)
-    return (
-        with_steps(series, settings.pred_len)
-        .withColumn("factors", F.transform("paths", lambda path: path[step - 1]))
-        .select(
-            "series_id",
-            "step",
-            (start * F.pow("factor", step)).alias("expected_close"),
-            (start * clamp(mean(factors), lowest, highest)).alias("mean_close"),
-            (start * lowest).alias("min_close"),
-            (start * highest).alias("max_close"),
-        )
+    closes = {"mean_close": "growth.mean", "min_close": "growth.least", "max_close": "growth.greatest"}
+    return with_steps(series, settings.pred_len).select(
+        "series_id",
+        "step",
+        (start * F.pow("factor", step)).alias("expected_close"),
+        *((start * F.col(growth)[step - 1]).alias(name) for name, growth in closes.items()),
     )
 
 
@@ -204,11 +205,7 @@ def _return_distributions(spark: SparkSession, input_dir: str, settings: Forecas
     controls = [F.lit(value) for value in (float(settings.temperature), settings.top_k, float(settings.top_p))]
     return compute_once(
         spread(close_contexts(read_history(spark, input_dir), settings.max_context).where(F.size(closes) > 1)),
-        distribution=let(sampling.ranked_bins(closes), lambda ranked: sampling.truncated(ranked, *controls)),
+        distribution=sampling.return_distribution(closes, *controls),
         last_close=last(closes),
-        stream=F.xxhash64(F.lit(settings.seed), "series_id"),
+        seed=F.xxhash64(F.lit(settings.seed), "series_id"),
     )
-
-
-def _draw_path(sample_no: Column, settings: ForecastSettings) -> Column:
-    return sampling.draw_bins(F.col("distribution"), settings.pred_len, F.col("stream"), sample_no)

@@ -14,7 +14,15 @@ from wickwatch.functions.columns import ascii_lower, is_true, let
 from wickwatch.operators.joins import asof_join
 from wickwatch.operators.ordered import Ordering, running_totals, with_neighbours
 from wickwatch.operators.sizing import spread
-from wickwatch.sources.logs import CLOSING_DELAY, CLOSING_MESSAGE, COLUMN_OF_KEY, LEVELS, is_record, may_say, parse_lines
+from wickwatch.sources.logs import (
+    CLOSING_DELAY,
+    CLOSING_MESSAGE,
+    COLUMN_OF_KEY,
+    LEVELS,
+    is_record,
+    may_say,
+    parse_lines,
+)
 from wickwatch.sources.sinks import OutputFolder, by_date, cached, materialise
 from wickwatch.sources.tables import read_documents, read_table
 
@@ -58,7 +66,7 @@ def log_search(
         lambda texts: F.filter(wanted, lambda phrase: F.exists(texts, lambda text: text.contains(ascii_lower(phrase)))),
     )
     return (
-        _delivered_records(spark, input_dir, may_say(*levels))
+        _delivered_records(spark, input_dir, may_say(*levels), "exc_info")
         .where(F.col("level").isin(*levels))
         .select("line_id", F.explode(found).alias("phrase"), "instance_id", "ts", "level", "message")
         .distinct()
@@ -72,8 +80,9 @@ def request_traces(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     keys, message = ["instance_id", "request_id"], F.col("message")
     is_closing = message == CLOSING_MESSAGE
+    promising = may_say(" prediction ", CLOSING_MESSAGE)
     records = materialise(
-        _delivered_records(spark, input_dir, may_say(" prediction ", CLOSING_MESSAGE))
+        _delivered_records(spark, input_dir, promising, "request_id", "status_code", "latency_ms")
         .where(F.col("request_id").isNotNull() & (is_closing | message.rlike(_PREDICTION_MESSAGE)))
         .select("line_id", *keys, "ts", "message", "status_code", "latency_ms")
         .distinct()
@@ -102,7 +111,7 @@ def error_patterns(spark: SparkSession, input_dir: str) -> DataFrame:
     error_type = F.coalesce(F.get(raised, 0), "error_type", F.lit(UNKNOWN))
     detail = F.when(raised.isNull(), F.coalesce("error_message", "message")).otherwise(F.coalesce(F.get(raised, 1), F.lit("")))
     return (
-        _delivered_records(spark, input_dir, may_say(*levels))
+        _delivered_records(spark, input_dir, may_say(*levels), "exc_info", "error_type", "error_message")
         .where(F.col("level").isin(*levels))
         .withColumns({"error_type": error_type, "pattern": F.regexp_replace(detail, "[0-9]+", "#")})
         .select("line_id", "service", "instance_id", "ts", "error_type", "pattern")
@@ -157,9 +166,9 @@ def startup_times(spark: SparkSession, input_dir: str, *, timeout: int = STARTUP
     )
 
 
-def _delivered_records(spark: SparkSession, input_dir: str, promising: Column) -> DataFrame:
+def _delivered_records(spark: SparkSession, input_dir: str, promising: Column, *keys: str) -> DataFrame:
     """The records among the `promising` lines, with copies: jobs drop those once the raw text is gone."""
-    return parse_lines(spread(read_table(spark, input_dir, "service_logs").where(promising))).where(is_record())
+    return parse_lines(spread(read_table(spark, input_dir, "service_logs").where(promising)), keys).where(is_record())
 
 
 def _time_range() -> list[Column]:

@@ -8,23 +8,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwatch.functions import metrics
-from wickwatch.functions.clock import MINUTE, tick_time
-from wickwatch.functions.columns import any_of
+from wickwatch.functions.clock import MINUTE, milliseconds, tick_time
+from wickwatch.functions.columns import ColumnOrName, any_of
 from wickwatch.functions.metrics import (
     Selector,
     bucket_bound,
-    collect_buckets,
-    histogram_quantile,
-    histogram_total,
+    is_counter,
     label,
     label_text,
     route_label,
     sorted_labels,
 )
-from wickwatch.operators.metric_windows import WINDOW, counter_points, points, series_windows, total_of
+from wickwatch.operators.grouping import gather
+from wickwatch.operators.metric_windows import (
+    WINDOW,
+    by_tick,
+    collect_buckets,
+    series_tracks,
+    series_windows,
+    total_of,
+    with_quantiles,
+)
 from wickwatch.operators.ordered import first_rows
 from wickwatch.operators.percentiles import STANDARD_PERCENTILES
-from wickwatch.operators.signals import described_points, increase
+from wickwatch.operators.signals import increase, subject_and_kind
 from wickwatch.sources.exposition import Relabeling, judge_scrapes, relabel, scraped_samples
 from wickwatch.sources.sinks import OutputFolder, by_date, cached
 from wickwatch.sources.tables import read_documents, read_table
@@ -49,23 +56,24 @@ def scrape_ingest(
         output.table("bad_scrapes").append_new(judged.where(F.col("reason").isNotNull()), ["scrape_id"])
         samples = relabel(scraped_samples(judged), relabeling)
         stored = output.table("scraped_samples", by_date("ts")).append_new(samples, ["scrape_id", "line_no"])
-    return stored.withColumn("labels", label_text(sorted_labels())).drop("service")
+    return stored.withColumn("labels", label_text()).drop("service")
 
 
 def counter_rates(spark: SparkSession, input_dir: str, *, window: int = WINDOW) -> DataFrame:
-    """Give every counter's increase and rate per second at each tick, unaffected by restarts."""
-    return (
-        series_windows(counter_points(read_table(spark, input_dir, "metric_samples")), window)
-        .where(F.col("increase").isNotNull())
-        .select(
-            "instance_id",
-            "name",
-            "labels",
-            _tick_time(),
-            "increase",
-            (F.col("increase") / window).alias("rate"),
-            F.col("resets").cast("int"),
-        )
+    """Give every counter's increase and rate per second at each tick, unaffected by restarts.
+
+    A tick needs two points in its window. A fall is a restart: it counts in `resets`, and all of the new value
+    counts as increase.
+    """
+    counters = _samples(spark, input_dir, is_counter())
+    return series_windows(counters, ["increase", "resets"], window, labels=label_text()).select(
+        "instance_id",
+        "name",
+        "labels",
+        _tick_time(),
+        "increase",
+        (F.col("increase") / window).alias("rate"),
+        F.col("resets").cast("int"),
     )
 
 
@@ -74,14 +82,14 @@ def failure_ratios(spark: SparkSession, input_dir: str, *, window: int = WINDOW)
 
     The counters' labels differ, so both sides of each ratio are summed to the route before dividing.
     """
-    counters = described_points(read_table(spark, input_dir, "metric_samples"), [metrics.REQUESTS, metrics.TIMEOUTS], "service")
+    counters = _samples(spark, input_dir, F.col("name").isin(metrics.REQUESTS, metrics.TIMEOUTS))
     requests = increase(metrics.REQUESTS)
 
     def ratio(part: Column) -> Column:
         return F.try_divide(F.coalesce(part, F.lit(0.0)), requests)
 
     return (
-        series_windows(counters, window)
+        series_windows(counters, ["increase"], window, ["service"], **subject_and_kind())
         .groupBy("service", F.col("subject").alias("route"), _tick_time())
         .agg(
             requests.alias("requests"),
@@ -94,43 +102,34 @@ def failure_ratios(spark: SparkSession, input_dir: str, *, window: int = WINDOW)
 
 
 def histogram_quantiles(spark: SparkSession, input_dir: str, *, window: int = WINDOW) -> DataFrame:
-    """Estimate p50, p95 and p99 of every scraped histogram per instance, route and tick."""
-    bucket_points = points(
-        _samples(spark, input_dir, F.col("name").endswith("_bucket")),
-        name=F.col("name"),
-        route=route_label(),
-        le=bucket_bound(),
-    )
-    buckets = F.col("buckets")
-    return (
-        series_windows(bucket_points, window)
-        .groupBy("instance_id", "name", "route", "tick")
-        .agg(collect_buckets(F.col("le"), F.col("increase")).alias("buckets"))
-        .select(
-            "instance_id",
-            _without_suffix(F.col("name")).alias("metric"),
-            "route",
-            _tick_time(),
-            histogram_total(buckets).alias("total"),
-            *(histogram_quantile(buckets, quantile).alias(name) for name, quantile in STANDARD_PERCENTILES.items()),
-        )
-        .where(F.col("total").isNotNull())
-    )
+    """Estimate p50, p95 and p99 of every scraped histogram per instance, route and tick.
+
+    The estimates interpolate between the buckets' increases over the window, of which `total` is the greatest.
+    They cannot exceed the largest finite bound.
+    """
+    keys = ["instance_id", "metric", "route"]
+    tracks = series_tracks(_samples(spark, input_dir, F.col("name").endswith("_bucket")), ["increase"], window)
+    buckets = tracks.withColumns({"metric": _without_suffix("name"), "route": route_label(), "le": bucket_bound()})
+    histograms = gather(buckets, [*keys, "block"], buckets=collect_buckets("le", "increase"))
+    measures = ["total", *STANDARD_PERCENTILES]
+    estimates = by_tick(with_quantiles(histograms, STANDARD_PERCENTILES, window), measures)
+    return estimates.select(*keys, _tick_time(), *measures)
 
 
 def histogram_means(spark: SparkSession, input_dir: str, *, window: int = WINDOW) -> DataFrame:
     """Give the mean of every histogram per service, route and tick, from instances with both sum and count."""
     name = F.col("name")
-    parts = points(
+    parts = series_windows(
         _samples(spark, input_dir, name.endswith("_sum") | name.endswith("_count")),
-        service=F.col("service"),
+        ["increase"],
+        window,
+        keep=["service"],
         metric=_without_suffix(name),
         name=F.substring_index(name, "_", -1),
         route=route_label(),
     )
     return (
-        series_windows(parts, window)
-        .groupBy("service", "metric", "route", "tick", "instance_id")
+        parts.groupBy("service", "metric", "route", "tick", "instance_id")
         .agg(total_of("increase", "sum").alias("total"), total_of("increase", "count").alias("observations"))
         .dropna(subset=["total", "observations"])
         .groupBy("service", "metric", "route", _tick_time())
@@ -144,19 +143,22 @@ def histogram_means(spark: SparkSession, input_dir: str, *, window: int = WINDOW
 def instant_values(
     spark: SparkSession, input_dir: str, *, selectors: Mapping[str, Selector] = DEFAULT_SELECTORS, window: int = WINDOW
 ) -> DataFrame:
-    """Read the latest value of each selected series at every tick. A series silent for a `window` vanishes."""
+    """Read the latest value of each selected series at every tick, with the time at which it was sampled.
+
+    A series that several selectors choose appears once for each. One that is silent for a `window` vanishes.
+    """
     conditions = {name: selector.condition() for name, selector in selectors.items()}
     matched = F.array(*(F.when(condition, name) for name, condition in conditions.items()))
-    selected = points(_samples(spark, input_dir, any_of(conditions.values())), matched=matched, labels=sorted_labels())
+    selected = _samples(spark, input_dir, any_of(conditions.values()))
     return (
-        series_windows(selected.withColumn("labels", label_text(F.col("labels"))), window)
+        series_windows(selected, ["latest", "age"], window, matched=matched, labels=label_text())
         .select(
             F.explode("matched").alias("selector"),
             "instance_id",
             "labels",
             _tick_time(),
             F.col("latest").alias("value"),
-            "sampled_at",
+            (tick_time("tick") - milliseconds(F.col("age") * 1000)).alias("sampled_at"),
         )
         .where(F.col("selector").isNotNull())
     )
@@ -166,21 +168,22 @@ def gauge_windows(
     spark: SparkSession, input_dir: str, *, name: str = metrics.CONCURRENT_REQUESTS, window: int = WINDOW
 ) -> DataFrame:
     """Give the rolling peak and mean of a gauge without labels, by default each instance's requests in progress."""
-    return series_windows(points(_samples(spark, input_dir, F.col("name") == name)), window).select(
-        "instance_id", _tick_time(), "points", "max_value", "avg_value", F.col("latest").alias("latest_value")
+    gauge = _samples(spark, input_dir, F.col("name") == name)
+    return series_windows(gauge, ["points", "max_value", "avg_value", "latest"], window).select(
+        "instance_id",
+        _tick_time(),
+        F.col("points").cast("long"),
+        "max_value",
+        "avg_value",
+        F.col("latest").alias("latest_value"),
     )
 
 
 def top_rate_limited(spark: SparkSession, input_dir: str, *, count: int = 5, window: int = 10 * MINUTE) -> DataFrame:
     """Rank the callers that hit each service's rate limit most, at every tick."""
-    hits = points(
-        _samples(spark, input_dir, F.col("name") == metrics.RATE_LIMIT_HITS),
-        service=F.col("service"),
-        container=label("container"),
-    )
+    hits = _samples(spark, input_dir, F.col("name") == metrics.RATE_LIMIT_HITS)
     by_caller = (
-        series_windows(hits, window)
-        .where(F.col("increase").isNotNull())
+        series_windows(hits, ["increase"], window, ["service"], container=label("container"))
         .groupBy("service", "tick", "container")
         .agg(F.sum("increase").alias("hits"))
     )
@@ -210,5 +213,5 @@ def _tick_time() -> Column:
     return tick_time("tick").alias("ts")
 
 
-def _without_suffix(name: Column) -> Column:
+def _without_suffix(name: ColumnOrName) -> Column:
     return F.left(name, F.length(name) - F.length(F.substring_index(name, "_", -1)) - 1)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from wickwatch.functions.candles import VALUES, cell_of, coarse_token, fine_token, scaled
 from wickwatch.functions.columns import aliased, record
 from wickwatch.functions.numeric import log_return
+from wickwatch.kernels.smoothing import best_smoothing
 from wickwatch.models.examples import RollingMedian, TokenModel
-from wickwatch.models.smoothing import best_smoothing
 from wickwatch.operators.history import contexts, in_time_order, series_inputs, with_series_moments
 from wickwatch.operators.learning import fit_centres, fit_linear, linear_prediction, version_of, with_nearest_centre
 from wickwatch.operators.ordered import numbered, with_distant_neighbours, with_neighbours

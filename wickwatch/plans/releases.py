@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from wickwatch.functions.calls import ERROR, answered
 from wickwatch.functions.clock import DAY, MINUTE, TICK, TICKS_PER_MINUTE, period, seconds, tick_time
-from wickwatch.functions.numeric import share
-from wickwatch.operators.alerting import Rule, firing_tick, holding_ticks, points_for
+from wickwatch.operators.alerting import Rule, firing_tick, holding_ticks
 from wickwatch.operators.joins import lookup
 from wickwatch.operators.metric_windows import WINDOW
 from wickwatch.operators.ordered import Ordering, with_neighbours
 from wickwatch.operators.percentiles import exact_percentiles
 from wickwatch.operators.spans import merge_spans
-from wickwatch.sources.inputs import read_predictions
+from wickwatch.sources.inputs import delivered_predictions, read_predictions
 from wickwatch.sources.sinks import materialise
 from wickwatch.sources.tables import read_table
 
@@ -59,7 +58,7 @@ def release_gate(spark: SparkSession, input_dir: str, *, rules: Sequence[Rule] =
     watched = [*rules, Rule("up_checks", "up", "==", 1)]
     first_check, last_check = GRACE_MINUTES * TICKS_PER_MINUTE + 1, TRIAL_MINUTES * TICKS_PER_MINUTE
     findings = (
-        holding_ticks(points_for(samples, watched), watched)
+        holding_ticks(samples, watched)
         .select("instance_id", "rule", "first_tick")
         .distinct()
         .join(instances, "instance_id")
@@ -80,7 +79,7 @@ def release_gate(spark: SparkSession, input_dir: str, *, rules: Sequence[Rule] =
 
 def rollback_triggers(spark: SparkSession, input_dir: str, *, rules: Sequence[Rule] = ROLLBACK_RULES) -> DataFrame:
     """Find when, and on which instance, each release first met each condition for an automatic rollback."""
-    holding = holding_ticks(points_for(read_table(spark, input_dir, "metric_samples"), rules), rules)
+    holding = holding_ticks(read_table(spark, input_dir, "metric_samples"), rules)
     return (
         merge_spans(holding.drop("subject").distinct(), ["instance_id", "rule"])
         .where(firing_tick(rules) <= F.col("last_tick"))
@@ -96,17 +95,10 @@ def rollback_triggers(spark: SparkSession, input_dir: str, *, rules: Sequence[Ru
 def canary_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare each release's canary with its stable instances by share of traffic, error rate and p95 latency."""
     keys = ["release_id", "variant"]
-    calls = lookup(
-        read_predictions(spark, input_dir, "instance_id", "status_code", "latency_ms"),
-        read_table(spark, input_dir, "instances").select("instance_id", *keys),
-        "instance_id",
-        "call_id",
-    ).dropna(subset=keys)
-    measures = (
-        calls.groupBy(*keys)
-        .agg(F.count("*").alias("calls"), share(answered(ERROR)).alias("error_rate"))
-        .unionByName(exact_percentiles(calls, keys, F.col("latency_ms"), {"p95_ms": 0.95}), allowMissingColumns=True)
-    )
+    instances = read_table(spark, input_dir, "instances").select("instance_id", *keys)
+    calls = lookup(delivered_predictions(spark, input_dir), instances, "instance_id", "call_id", "inner")
+    counts = {"calls": F.lit(True), "errors": answered(ERROR)}
+    measures = exact_percentiles(calls, keys, F.col("latency_ms"), {"p95_ms": 0.95}, counts, identity="call_id")
 
     def of(variant: str, measure: str) -> Column:
         return F.max(F.when(F.col("variant") == variant, F.col(measure)))
@@ -115,7 +107,8 @@ def canary_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
         return [of(variant, measure).alias(f"{variant}_{measure}") for variant in VARIANTS]
 
     return (
-        measures.groupBy("release_id")
+        measures.withColumn("error_rate", F.col("errors") / F.col("calls"))
+        .groupBy("release_id")
         .agg(
             *both("calls"),
             (of("canary", "calls") / (of("canary", "calls") + of("stable", "calls"))).alias("canary_share"),

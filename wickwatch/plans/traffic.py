@@ -2,20 +2,36 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wickwatch.functions import metrics
 from wickwatch.functions.arrays import last
-from wickwatch.functions.calls import ERROR, TIMEOUT, answered, is_prediction, lane, lane_reason, prediction_status, stated_caller
-from wickwatch.functions.clock import DAY, MINUTE, TICK, date_of, day_text, hour_text, milliseconds, period, period_ending, period_time, seconds, tick_of, tick_time
-from wickwatch.functions.columns import aliased, first_match, non_empty, record, translate
-from wickwatch.functions.metrics import cumulative_buckets, histogram_quantile
-from wickwatch.functions.numeric import service_level_band, share
+from wickwatch.functions.calls import ERROR, TIMEOUT, answered, lane, lane_reason, prediction_status, stated_caller
+from wickwatch.functions.clock import (
+    DAY,
+    MINUTE,
+    TICK,
+    date_of,
+    day_text,
+    hour_text,
+    milliseconds,
+    period,
+    period_ending,
+    period_time,
+    seconds,
+    tick_of,
+    tick_time,
+)
+from wickwatch.functions.columns import aliased, non_empty, record, translate
+from wickwatch.functions.metrics import bucket_quantile, cumulative_buckets
+from wickwatch.functions.numeric import service_level_band
 from wickwatch.operators.calls import count_in_flight
 from wickwatch.operators.ordered import Ordering, first_rows, numbered, running_totals
 from wickwatch.operators.percentiles import STANDARD_PERCENTILES, exact_percentiles
-from wickwatch.sources.inputs import read_calls, read_predictions
+from wickwatch.sources.inputs import delivered_predictions, read_calls, read_predictions
 from wickwatch.sources.sinks import OutputFolder, by_column, by_date, materialise
 from wickwatch.sources.tables import read_table
 
@@ -133,14 +149,18 @@ def requests_in_flight(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def latency_percentiles(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give exact latency percentiles in seconds per service and route, beside the p95 that the buckets suggest."""
+    """Give exact latency percentiles in seconds per service and route, beside the p95 that the buckets suggest.
+
+    The gap between `p95` and `bucket_p95` shows how far dashboards and alerts, which see only buckets, are off.
+    """
     keys, latency = ["service", "route"], F.col("latency_ms") / 1000
-    calls = read_predictions(spark, input_dir, "service", "path", "latency_ms").dropna().withColumnRenamed("path", "route")
-    counted = calls.groupBy(*keys).agg(
-        F.count("*").alias("calls"), cumulative_buckets(latency, metrics.DURATION_BOUNDS).alias("buckets")
-    )
-    return counted.join(exact_percentiles(calls, keys, latency, STANDARD_PERCENTILES), keys).select(
-        *keys, "calls", *STANDARD_PERCENTILES, histogram_quantile(F.col("buckets"), 0.95).alias("bucket_p95")
+    calls = delivered_predictions(spark, input_dir).where(latency.isNotNull()).withColumnRenamed("path", "route")
+    count_names = {bound: f"bucket_{number}" for number, bound in enumerate(metrics.DURATION_BOUNDS)}
+    count_names[math.inf] = "calls"
+    counts = {name: latency <= bound for bound, name in count_names.items()}
+    bucket_p95 = bucket_quantile(lambda bound: F.col(count_names[bound]), metrics.DURATION_BOUNDS, 0.95)
+    return exact_percentiles(calls, keys, latency, STANDARD_PERCENTILES, counts, identity="call_id").select(
+        *keys, "calls", *STANDARD_PERCENTILES, bucket_p95.alias("bucket_p95")
     )
 
 
@@ -258,14 +278,19 @@ def slo_report(
     Writes `slo_report`, replacing only the days that it computes: all in the input, or the one `day` (yyyy-MM-dd).
     """
     keys = ["service", "report_date"]
-    calls = read_predictions(spark, input_dir, "service", "started_at", "status_code", "latency_ms")
+    calls = delivered_predictions(spark, input_dir)
     if day is not None:
         start = F.lit(day).cast("timestamp_ntz")
         calls = calls.where((F.col("started_at") >= start) & (F.col("started_at") < start + seconds(DAY)))
     calls = calls.withColumn("report_date", date_of("started_at"))
-    rates = calls.groupBy(*keys).agg(share(answered(ERROR)).alias("error_rate"), share(answered(TIMEOUT)).alias("timeout_rate"))
-    latencies = exact_percentiles(calls, keys, F.col("latency_ms") / 1000, STANDARD_PERCENTILES)
-    indicators = rates.unpivot(keys, None, "indicator", "value").union(latencies.unpivot(keys, None, "indicator", "value"))
+    counts = {"calls": F.lit(True), "errors": answered(ERROR), "timeouts": answered(TIMEOUT)}
+    rates = {"error_rate": F.col("errors") / F.col("calls"), "timeout_rate": F.col("timeouts") / F.col("calls")}
+    indicators = (
+        exact_percentiles(calls, keys, F.col("latency_ms") / 1000, STANDARD_PERCENTILES, counts, identity="call_id")
+        .withColumns(rates)
+        .unpivot(keys, list(SERVICE_LEVELS), "indicator", "value")
+        .dropna()
+    )
     bands = {name: service_level_band(F.col("value"), *bounds) for name, bounds in SERVICE_LEVELS.items()}
     report = indicators.withColumn("band", translate("indicator", bands))
     return OutputFolder(spark, output_dir).table("slo_report", by_column("report_date")).overwrite_partitions(report)

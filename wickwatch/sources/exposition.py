@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwatch.functions import metrics
-from wickwatch.functions.columns import any_of, first_match, let
+from wickwatch.functions.columns import any_of, first_match
 from wickwatch.operators.barrier import compute_once
 
 # Possessive quantifiers keep matching linear and off the stack, however long a label is.
 _LABEL = r'(\w++)="((?:[^"\\]++|\\[\\"n])*+)"'
+_NEXT_LABEL = rf"\G[{{,]{_LABEL}"
 _VALUE = r"[+-]?\d++(?:\.\d*+)?(?:[eE][+-]?\d++)?|NaN|[+-]Inf"
 _READABLE_LINE = rf"\A(?:\z|#|\w++(?:\{{(?:{_LABEL}(?:,{_LABEL})*+)?\}})? (?:{_VALUE})\z)"
 
@@ -46,9 +47,12 @@ def scraped_samples(judged: DataFrame) -> DataFrame:
     good = F.col("reason").isNull()
     text = F.when(good, F.concat(F.lit(f"{metrics.UP} 1\n"), "body")).otherwise(f"{metrics.UP} 0")
     line = F.col("line")
+    from_brace = F.substring(line, F.nullif(F.instr(line, "{"), F.lit(0)), F.octet_length(line))
+    keys, texts = (F.coalesce(F.regexp_extract_all(from_brace, F.lit(_NEXT_LABEL), part), F.array()) for part in (1, 2))
     return (
         judged.select("*", F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
         .where((line != "") & ~line.startswith("#"))
+        .withColumns({"keys": keys, "texts": texts})
         .select(
             "scrape_id",
             "line_no",
@@ -56,31 +60,34 @@ def scraped_samples(judged: DataFrame) -> DataFrame:
             "service",
             F.col("scraped_at").alias("ts"),
             F.substring_index(F.substring_index(line, "{", 1), " ", 1).alias("name"),
-            _labels(line).alias("labels"),
+            _label_map(F.col("keys"), F.col("texts"), line).alias("labels"),
             F.substring_index(line, " ", -1).cast("double").alias("value"),
         )
     )
 
 
 def relabel(samples: DataFrame, rules: Relabeling) -> DataFrame:
+    """Drop the unwanted metrics, and set the rules' labels on the service's own, in place of any that they have."""
     name, labels = F.col("name"), F.col("labels")
     added = F.create_map(*(F.lit(text) for pair in rules.labels.items() for text in pair))
-    replaced = F.map_concat(F.map_filter(labels, lambda key, _: ~key.isin(list(rules.labels))), added)
+    clashes = any_of(F.map_contains_key(labels, key) for key in rules.labels)
+    others = F.when(clashes, F.map_filter(labels, lambda key, _: ~key.isin(list(rules.labels)))).otherwise(labels)
     return samples.where(~any_of(name.startswith(prefix) for prefix in rules.drop_prefixes)).withColumn(
-        "labels", F.when(name.startswith(rules.label_prefix), replaced).otherwise(labels)
+        "labels", F.when(name.startswith(rules.label_prefix), F.map_concat(others, added)).otherwise(labels)
     )
 
 
-def _labels(line: Column) -> Column:
-    """The label map of a sample line. Of a repeated key, which a map cannot hold, the last counts."""
+def _label_map(keys: Column, texts: Column, line: Column) -> Column:
+    """Pair a line's label keys with their texts. Of a repeated key, which a map cannot hold, the last counts."""
+    unique = F.array_distinct(keys)
 
-    def as_map(pairs: Column) -> Column:
-        keys = F.array_distinct(pairs["key"])
-        texts = F.transform(keys, lambda key: F.get(pairs, (F.array_position(pairs["key"], key) - 1).cast("int"))["text"])
-        return F.map_from_arrays(keys, F.transform(texts, _unescape))
+    def text_of(key: Column) -> Column:
+        return F.element_at(texts, -F.array_position(F.reverse(keys), key).cast("int"))
 
-    keys, texts = (F.regexp_extract_all(line, F.lit(_LABEL), group) for group in (1, 2))
-    return let(F.reverse(F.arrays_zip(keys.alias("key"), texts.alias("text"))), as_map)
+    as_written = (F.size(unique) == F.size(keys)) & ~line.contains("\\")
+    return F.when(as_written, F.map_from_arrays(keys, texts)).otherwise(
+        F.map_from_arrays(unique, F.transform(F.transform(unique, text_of), _unescape))
+    )
 
 
 def _unescape(text: Column) -> Column:

@@ -15,8 +15,7 @@ from wickwatch.sources.tables import read_distinct, read_documents, read_table
 
 def distinct_requests(spark: SparkSession, input_dir: str, route: str | None = None) -> DataFrame:
     """Every request once, for jobs whose output is as large as the bodies."""
-    requests = read_documents(spark, input_dir, "forecast_requests")
-    return requests.where(F.col("route") == route) if route else requests
+    return read_documents(spark, input_dir, "forecast_requests", F.col("route") == route if route else None)
 
 
 def delivered_requests(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -40,6 +39,11 @@ def read_calls(spark: SparkSession, input_dir: str, *columns: str) -> DataFrame:
     return read_distinct(spark, input_dir, "api_calls", *columns)
 
 
+def delivered_predictions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The calls that reached the model, with their copies."""
+    return read_table(spark, input_dir, "api_calls").where(is_prediction())
+
+
 def read_predictions(spark: SparkSession, input_dir: str, *columns: str) -> DataFrame:
     """Every call that reached the model once, with its id and the given columns."""
-    return read_table(spark, input_dir, "api_calls").where(is_prediction()).select("call_id", *columns).distinct()
+    return delivered_predictions(spark, input_dir).select("call_id", *columns).distinct()

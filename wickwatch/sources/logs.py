@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwatch.functions.columns import any_of, first_match
-from wickwatch.functions.documents import json_number, json_string, member, parse_object
+from wickwatch.functions.documents import is_whole, is_whole_object, json_integer, json_string, read_object
 from wickwatch.operators.barrier import compute_once
 
 # The declared schema of a record's optional keys. `timestamp`, `level` and `message` are required.
@@ -42,38 +44,39 @@ CLOSING_MESSAGE = "request completed"
 # A request's closing line follows its prediction's line within this many seconds.
 CLOSING_DELAY = 5
 
+# Whole numbers are read in a wider type first, since JSON may spell them with a point or an exponent.
+_READ_AS = {"int": "double", "bigint": "variant"}
 _TIMESTAMP = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3}\z"
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add `ts`, `level`, `message`, the optional keys, and the `reason` why a line is no record, or null.
-
-    A line is parsed once, and only the keys that a job goes on to use are taken out of it.
-    """
-    document = F.col("_document")
-    stamp = member(document, "timestamp", "string")
+def parse_lines(lines: DataFrame, keys: Collection[str] = tuple(OPTIONAL_KEYS)) -> DataFrame:
+    """Add `ts`, `level`, `message`, the wanted optional `keys`, and the `reason` why a line is no record, or null."""
+    line, document = F.col("line"), F.col("_document")
+    kinds = {key: OPTIONAL_KEYS[key] for key in keys}
+    fields = ["timestamp string", "level variant", "message variant"]
+    fields += [f"`{key}` {_READ_AS.get(kind, kind)}" for key, kind in kinds.items()]
+    stamp = document["timestamp"]
     required = compute_once(
-        compute_once(lines, _document=parse_object(F.col("line"))),
+        compute_once(lines, _document=read_object(line, ", ".join(fields))),
+        _whole=is_whole_object(document, line),
         ts=F.when(stamp.rlike(_TIMESTAMP), F.replace(stamp, F.lit(","), F.lit(".")).try_cast("timestamp_ntz")),
-        level=json_string(member(document, "level")),
-        message=json_string(member(document, "message")),
+        level=json_string(document["level"]),
+        message=json_string(document["message"]),
     )
     reason = first_match(
         {
-            "no_json_object": document.isNull(),
+            "no_json_object": ~F.col("_whole"),
             "no_level": F.col("level").isNull(),
             "no_message": F.col("message").isNull(),
             "no_timestamp": F.col("ts").isNull(),
         }
     )
-    optional = {
-        COLUMN_OF_KEY[key]: member(document, key, kind) if kind == "string" else json_number(member(document, key), kind)
-        for key, kind in OPTIONAL_KEYS.items()
-    }
-    return required.withColumns({**optional, "reason": reason}).drop("_document")
+    optional = {COLUMN_OF_KEY[key]: _typed(document[key], kind) for key, kind in kinds.items()}
+    return required.withColumns({**optional, "reason": reason}).drop("_document", "_whole")
 
 
 def is_record() -> Column:
+    """Whether a parsed line is one JSON object with a time, a level and a message."""
     return F.col("reason").isNull()
 
 
@@ -83,3 +86,9 @@ def may_say(*phrases: str) -> Column:
     JSON can hide such characters only behind a Unicode escape, so no line that says a phrase is missed.
     """
     return any_of(F.col("line").contains(text) for text in (*phrases, "\\u"))
+
+
+def _typed(value: Column, kind: str) -> Column:
+    if kind == "int":
+        return F.when(is_whole(value), value.try_cast("int"))
+    return json_integer(value) if kind == "bigint" else value

@@ -16,11 +16,13 @@ from wickwatch.functions.columns import is_true, let, record
 from wickwatch.functions.documents import (
     is_missing,
     is_whole,
+    is_whole_object,
     json_string,
     member,
     parse_object,
+    read_object,
     spelled_number,
-    spelled_time,
+    spelled_times,
 )
 from wickwatch.operators.barrier import compute_once
 from wickwatch.settings import BATCH_ROUTE, DEFAULT_FORECAST, PARAMETER_NAMES, WHOLE_PARAMETERS, ForecastSettings
@@ -35,23 +37,34 @@ ITEM_SCHEMA = {
     "overrides": "map<string,string>",
 }
 
+# The same for the usual item, all of whose candle values are JSON numbers.
+_PLAIN_ITEM = f"""
+    series_id variant, candles array<struct<{", ".join(f"{name} double" for name in VALUES)}>>,
+    timestamps array<string>, prediction_timestamps array<string>, overrides variant"""
+
+# A null volume or amount, or an escaped letter that might hide one.
+_NULL_SIZE = r'"(?:volume|amount)"\s*:\s*null|\\u00[67]'
+
 
 def parse_requests(
     requests: DataFrame, settings: ForecastSettings = DEFAULT_FORECAST, fill_null_overrides: bool = False
 ) -> DataFrame:
-    """Add `sent_items`, the items as JSON, and `items`, the same typed. Both are null for a malformed body.
+    """Add the typed `items` of each body; null for a malformed one.
 
     An item has `series_id`, `candles`, `timestamps`, `horizon`, `overridden`, `parameters`, and
     `header_valid` for its id and overrides. Without overrides its parameters come from `settings`. A null
     override stays null, as in the service, unless `fill_null_overrides` is set.
     """
-    body, document = F.col("body"), F.col("_document")
-    sent = F.when(is_batch(), member(document, "items", "array<variant>")).when(document.isNotNull(), F.array(document))
-    parsed = compute_once(requests, _document=parse_object(body), _plain=_plain_candles(body))
-    items = F.transform(
-        "sent_items", lambda item, pos: _typed_item(item, F.get("_plain", pos), settings, fill_null_overrides)
+    read = F.coalesce(_plain_items(), F.transform(sent_items(), _unusual_item))
+    return compute_once(requests, items=F.transform(read, lambda item: _typed_item(item, settings, fill_null_overrides)))
+
+
+def sent_items() -> Column:
+    """The items of a body as variants, exactly as sent; null for a malformed body."""
+    return let(
+        parse_object(F.col("body")),
+        lambda body: F.when(is_batch(), member(body, "items", "array<variant>")).when(body.isNotNull(), F.array(body)),
     )
-    return compute_once(parsed.withColumn("sent_items", sent), items=items).drop("_document", "_plain")
 
 
 def is_batch() -> Column:
@@ -78,11 +91,11 @@ def is_readable_override(name: Column, text: Column) -> Column:
     )
 
 
-def _typed_item(item: Column, plain_candles: Column, settings: ForecastSettings, fill_null_overrides: bool) -> Column:
-    sent_id = item_member(item, "series_id")
+def _typed_item(item: Column, settings: ForecastSettings, fill_null_overrides: bool) -> Column:
+    sent_id = item["series_id"]
     series_id = json_string(sent_id)
-    overrides = item_member(item, "overrides")
-    overridden = ~is_missing(member(item, "overrides"))
+    overrides = item["overrides"].try_cast(ITEM_SCHEMA["overrides"])
+    overridden = ~is_missing(item["overrides"])
     overrides_valid = F.forall(
         parameter_names(),
         lambda name: F.map_contains_key(overrides, name) & is_readable_override(name, overrides[name]),
@@ -95,34 +108,45 @@ def _typed_item(item: Column, plain_candles: Column, settings: ForecastSettings,
     parameters = record(**{name: override(name) for name in PARAMETER_NAMES})
     return record(
         series_id=series_id,
-        candles=F.coalesce(plain_candles, F.transform(item_member(item, "candles"), _typed_candle)),
-        timestamps=F.transform(item_member(item, "timestamps"), spelled_time),
-        horizon=F.transform(item_member(item, "prediction_timestamps"), spelled_time),
+        candles=item["candles"],
+        timestamps=spelled_times(item["timestamps"]),
+        horizon=spelled_times(item["prediction_timestamps"]),
         overridden=overridden,
         parameters=F.when(overridden, parameters).otherwise(default_parameters(settings)),
         header_valid=(series_id.isNotNull() | (is_missing(sent_id) & ~is_batch())) & (~overridden | overrides_valid),
     )
 
 
-def _plain_candles(body: Column) -> Column:
-    """Each item's candles, if all their values are plain numbers; else null.
+def _plain_items() -> Column:
+    """The items of a body that fits `_PLAIN_ITEM` and has no null size; null for any other.
 
-    Nearly all bodies are like that, and reading them straight into doubles halves the time to parse them.
-    In a body without any null, a size that has no value must be absent.
+    Nearly all bodies are like that, and reading them straight into doubles is several times faster.
     """
-    candles = f"candles: array<struct<{', '.join(f'{name}: double' for name in VALUES)}>>"
-    schema = f"struct<{candles}, items: array<struct<{candles}>>, unreadable: string>"
+    body = F.col("body")
 
     def with_sizes(candle: Column) -> Column:
         sizes = {name: F.coalesce(candle[name] + 0.0, F.lit(0.0)) for name in SIZES}
         return record(**{name: candle[name] for name in PRICES}, **sizes)
 
-    def per_item(typed: Column) -> Column:
-        lists = F.when(is_batch(), typed["items"]["candles"]).otherwise(F.array(typed["candles"]))
-        return F.when(typed["unreadable"].isNull(), F.transform(lists, lambda found: F.transform(found, with_sizes)))
+    def as_item(found: Column) -> Column:
+        return record(**{key: found[key] for key in ITEM_SCHEMA})
+
+    def items_of(document: Column) -> Column:
+        items = F.when(is_batch(), document["items"]).otherwise(F.array(as_item(document)))
+        return F.when(is_whole_object(document, body) & document["misfit"].isNull(), items)
+
+    items = let(read_object(body, f"{_PLAIN_ITEM}, items array<struct<{_PLAIN_ITEM}>>"), items_of)
+    return F.when(
+        ~(body.contains("null") & body.rlike(_NULL_SIZE)),
+        F.transform(items, lambda item: item.withField("candles", F.transform(item["candles"], with_sizes))),
+    )
+
 
-    typed = F.from_json(body, schema, {"columnNameOfCorruptRecord": "unreadable"})
-    return F.when(~body.contains("null"), let(typed, per_item))
+def _unusual_item(sent: Column) -> Column:
+    """Any item in the form that `_plain_items` gives."""
+    members = {key: item_member(sent, key) for key in ITEM_SCHEMA}
+    members |= {"candles": F.transform(members["candles"], _typed_candle), "overrides": member(sent, "overrides")}
+    return record(**members)
 
 
 def _typed_candle(candle: Column) -> Column:

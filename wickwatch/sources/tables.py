@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from wickwatch.operators.sizing import spread
 from wickwatch.sources.files import join_path
@@ -66,10 +66,14 @@ def read_distinct(spark: SparkSession, input_dir: str, name: str, *columns: str)
     return table.select(table.columns[0], *columns).distinct()
 
 
-def read_documents(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """A table of raw text with redelivered rows once, spread over the cores that will parse it."""
+def read_documents(spark: SparkSession, input_dir: str, name: str, wanted: Column | None = None) -> DataFrame:
+    """The `wanted` rows of a table of raw text, each once, spread over the cores that will parse them.
+
+    Only the ids are compared, which spares hashing the texts.
+    """
     table = read_table(spark, input_dir, name)
-    return spread(table, table.columns[0]).distinct()
+    key = table.columns[0]
+    return spread(table if wanted is None else table.where(wanted), key).dropDuplicates([key])
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]]) -> DataFrame:

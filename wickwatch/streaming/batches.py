@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from wickwatch.functions.clock import as_instant
+from wickwatch.sources import files
 from wickwatch.sources.sinks import OutputFolder, StoredTable
 
 EVENT_TIME = "event_time"
@@ -43,7 +44,7 @@ def append_batch(rows: DataFrame, output: OutputFolder, table: str, batch_id: in
 
 
 class CarriedState:
-    """A table that each micro-batch hands to the next.
+    """A table, and if need be a number, that each micro-batch hands to the next.
 
     Spark's per-key state functions run all of a key's rows through one Python task. State kept as a table can
     be combined with a batch by the batch operators instead, which spread a busy key over the cluster.
@@ -51,11 +52,24 @@ class CarriedState:
     """
 
     def __init__(self, output: OutputFolder, name: str) -> None:
+        self._spark = output.spark
         self._paths = [output.path_of("_state", name, turn) for turn in ("even", "odd")]
 
     def load(self, batch_id: int, like: DataFrame) -> DataFrame:
         """What the batch before left, with the columns of `like`."""
-        return StoredTable(like.sparkSession, self._paths[(batch_id - 1) % 2]).read(like)
+        return StoredTable(like.sparkSession, self._path(batch_id - 1)).read(like)
 
     def save(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        return StoredTable(rows.sparkSession, self._paths[batch_id % 2]).overwrite(rows)
+        """Leave these rows for the next batch, and read them back."""
+        return StoredTable(rows.sparkSession, self._path(batch_id)).overwrite(rows)
+
+    def load_number(self, batch_id: int) -> int:
+        """The number that the batch before left; 0 for the first batch."""
+        return int(files.read_note(self._spark, f"{self._path(batch_id - 1)}.number") or 0)
+
+    def save_number(self, batch_id: int, number: int) -> None:
+        """Leave a number, such as a position in time, for the next batch."""
+        files.write_note(self._spark, f"{self._path(batch_id)}.number", str(number))
+
+    def _path(self, batch_id: int) -> str:
+        return self._paths[batch_id % 2]

@@ -22,6 +22,7 @@ from wickwatch.operators.trades import roll_up, usable_trades
 from wickwatch.settings import DEFAULT_FORECAST, ForecastSettings
 from wickwatch.sources.loads import DEFAULT_LOADS
 from wickwatch.sources.sinks import OutputFolder, by_hash, by_hour, cached
+from wickwatch.sources.tables import read_table
 from wickwatch.streaming.batches import EVENT_TIME, CarriedState, append_batch, first_deliveries, for_each_batch
 from wickwatch.streaming.replay import replay
 
@@ -50,7 +51,8 @@ def stream_candles(
 ) -> DataFrame:
     """Build one-minute candles from trades as they arrive."""
     output = OutputFolder(spark, output_dir)
-    replay(maintain_candles, input_dir, "trade_ticks", "received_at", output, loads)
+    trades = read_table(spark, input_dir, "trade_ticks")
+    replay(maintain_candles, trades, "received_at", output, loads)
     return output.read("live_candles", _CANDLES)
 
 
@@ -91,7 +93,8 @@ def stream_candle_validation(
 ) -> DataFrame:
     """Give every candle of the feed a verdict as it arrives, with the time that it had to lie after."""
     output = OutputFolder(spark, output_dir)
-    replay(validate_feed, input_dir, "candles", "feed_seq", output, loads)
+    feed = read_table(spark, input_dir, "candles")
+    replay(validate_feed, feed, "feed_seq", output, loads)
     return output.read("clean_candles", _VERDICTS).union(output.read("refused_candles", _VERDICTS))
 
 
@@ -127,7 +130,8 @@ def stream_forecast_refresh(
 ) -> DataFrame:
     """Keep every series' forecast current as its candles, corrections and late rows arrive."""
     output = OutputFolder(spark, output_dir)
-    replay(partial(maintain_forecasts, settings=settings), input_dir, "candles", "received_at", output, loads)
+    feed = read_table(spark, input_dir, "candles")
+    replay(partial(maintain_forecasts, settings=settings), feed, "received_at", output, loads)
     return output.read("live_forecasts", _FORECASTS)
 
 

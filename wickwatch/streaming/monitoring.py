@@ -12,47 +12,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wickwatch.functions.clock import HOUR, TICK, period, tick_of, tick_time
-from wickwatch.functions.columns import record
-from wickwatch.functions.metrics import counter_step
-from wickwatch.operators.alerting import ALERT_RULES, Rule, firing_tick, holding_ticks, points_for
-from wickwatch.operators.metric_windows import WINDOW, counter_points
-from wickwatch.operators.ordered import Ordering, running_totals, with_neighbours
+from wickwatch.functions.clock import TICK, tick_of, tick_time
+from wickwatch.functions.metrics import is_counter
+from wickwatch.operators.alerting import ALERT_RULES, Rule, holding_ticks, state_changes
+from wickwatch.operators.counters import block_ends, counter_blocks, counter_steps, series_ends
+from wickwatch.operators.metric_windows import WINDOW
 from wickwatch.operators.spans import merge_spans
 from wickwatch.sources import files
 from wickwatch.sources.loads import DEFAULT_LOADS
 from wickwatch.sources.sinks import OutputFolder, cached
-from wickwatch.sources.tables import SCHEMAS
+from wickwatch.sources.tables import read_table
 from wickwatch.streaming.batches import CarriedState, append_batch, for_each_batch
 from wickwatch.streaming.replay import replay
 
-_END_OF_TIME = 2**62
-
 _STEPS = """
     instance_id bigint, name string, labels string, ts timestamp_ntz, delta double, was_reset boolean,
     running_increase double"""
+_RUNS = "instance_id bigint, rule string, subject string, first_tick bigint, last_tick bigint"
 _CHANGES = "instance_id bigint, rule string, subject string, ts timestamp_ntz, state string"
 
 
 def track_counters(samples: DataFrame, output: OutputFolder) -> DataStreamWriter:
-    """Append each counter's steps and its total so far to `counter_steps`. The state is each series' last point."""
-    state = CarriedState(output, "last_points")
-    series = ["series", "instance_id"]
+    """Append each counter's steps and its total so far to `counter_steps`. The state is one row per series."""
+    state = CarriedState(output, "series_ends")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        in_order = Ordering(keys=series, order=["ts"], block=period("ts", HOUR))
-        value, previous = F.col("value"), F.col("previous")
-        arrived = counter_points(batch).withColumn("running_increase", F.lit(0.0))
-        paired = with_neighbours(state.load(batch_id, arrived).union(arrived), in_order, previous=("value", -1))
-        with cached(paired.withColumn("delta", counter_step(value, previous))) as steps:
-            gain = F.coalesce("delta", "running_increase")
-            totals = running_totals(steps, in_order, running_increase=gain).where(previous.isNotNull())
-            columns = ["instance_id", "name", "labels", "ts", "delta", (value < previous).alias("was_reset"), "running_increase"]
-            append_batch(totals.select(*columns), output, "counter_steps", batch_id)
-            last_points = steps.groupBy(*series, "name", "labels").agg(
-                F.max("ts").alias("ts"), F.max_by(value, "ts").alias("value"), F.sum(gain).alias("running_increase")
-            )
-            state.save(batch_id, last_points)
+        with cached(counter_blocks(batch)) as blocks:
+            arrived = block_ends(blocks)
+            ends = state.load(batch_id, arrived).union(arrived)
+            append_batch(counter_steps(blocks, ends), output, "counter_steps", batch_id)
+            state.save(batch_id, series_ends(ends))
 
     return for_each_batch(samples, output, "counter_steps", handle)
 
@@ -62,7 +51,8 @@ def stream_counter_increase(
 ) -> DataFrame:
     """Turn arriving counter samples into steps, and into totals that carry on when a process restarts."""
     output = OutputFolder(spark, output_dir)
-    replay(track_counters, input_dir, "metric_samples", "ts", output, loads)
+    samples = read_table(spark, input_dir, "metric_samples").where(is_counter())
+    replay(track_counters, samples, "ts", output, loads)
     return output.read("counter_steps", _STEPS)
 
 
@@ -70,17 +60,26 @@ def track_alerts(samples: DataFrame, output: OutputFolder, rules: Sequence[Rule]
     """Append every change of an alert's state (pending, firing, resolved, cancelled) to `alert_changes`.
 
     The newest sample of the whole stream is the clock: every tick before it is settled, also for instances that
-    have fallen silent. The state is the last window of samples and the runs that are still open.
+    have fallen silent. The state is the last window of samples, and the runs as they would end if nothing more came.
     """
-    recent = CarriedState(output, "recent_samples")
+    recent, runs = CarriedState(output, "recent_samples"), CarriedState(output, "runs")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        carried = recent.load(batch_id, batch)
-        known = carried.union(batch)
-        first, unsettled = _newest_tick(carried), _newest_tick(known)
-        _settle(known, first, unsettled - 1, rules, output, batch_id)
+        start = runs.load_number(batch_id)
+        unsettled = max(start, batch.select(tick_of(F.max("ts"))).first()[0] or 0)
+        known = recent.load(batch_id, batch).union(batch)
+        holding = holding_ticks(known, rules).where(F.col("first_tick") >= start)
+        still_open = (
+            runs.load(batch_id, holding)
+            .where(F.lit(start - 1).between(F.col("first_tick"), F.col("last_tick")))
+            .withColumn("last_tick", F.lit(start - 1))
+        )
+        merged = runs.save(batch_id, merge_spans(holding.union(still_open), ["instance_id", "rule", "subject"]))
+        settled = state_changes(merged, rules).where(F.col("tick").between(start, unsettled - 1))
+        append_batch(settled.drop("tick"), output, "alert_changes", batch_id)
         recent.save(batch_id, known.where(F.col("ts") > tick_time(F.lit(unsettled - WINDOW // TICK))))
-        files.write_note(batch.sparkSession, output.path_of("_state", "alert_batches"), str(batch_id + 1))
+        runs.save_number(batch_id, unsettled)
+        files.write_note(output.spark, output.path_of("_state", "alert_batches"), str(batch_id + 1))
 
     return for_each_batch(samples, output, "alert_changes", handle)
 
@@ -91,9 +90,10 @@ def close_alerts(output: OutputFolder, rules: Sequence[Rule] = ALERT_RULES) -> N
     The changes are written in the place of the next batch, which replaces them should the stream go on.
     """
     batch_id = int(files.read_note(output.spark, output.path_of("_state", "alert_batches")) or 0)
-    no_samples = output.spark.read.schema(SCHEMAS["metric_samples"]).parquet()
-    carried = CarriedState(output, "recent_samples").load(batch_id, no_samples)
-    _settle(carried, _newest_tick(carried), _END_OF_TIME, rules, output, batch_id)
+    runs = CarriedState(output, "runs")
+    changes = state_changes(runs.load(batch_id, output.spark.read.schema(_RUNS).parquet()), rules)
+    remaining = changes.where(F.col("tick") >= runs.load_number(batch_id))
+    append_batch(remaining.drop("tick"), output, "alert_changes", batch_id)
 
 
 def stream_alert_state(
@@ -106,33 +106,7 @@ def stream_alert_state(
 ) -> DataFrame:
     """Run the alert rules over arriving samples and log each change of state, up to the end of the last alert."""
     output = OutputFolder(spark, output_dir)
-    replay(partial(track_alerts, rules=rules), input_dir, "metric_samples", "ts", output, loads)
+    samples = read_table(spark, input_dir, "metric_samples")
+    replay(partial(track_alerts, rules=rules), samples, "ts", output, loads)
     close_alerts(output, rules)
     return output.read("alert_changes", _CHANGES)
-
-
-def _newest_tick(samples: DataFrame) -> int:
-    return samples.select(tick_of(F.max("ts"))).first()[0] or 0
-
-
-def _settle(
-    samples: DataFrame, first: int, last: int, rules: Sequence[Rule], output: OutputFolder, batch_id: int
-) -> None:
-    """Evaluate the ticks from `first` to `last`, log the changes at them, and keep the runs that reach the last."""
-    open_runs = CarriedState(output, "open_runs")
-    holding = holding_ticks(points_for(samples, rules), rules).where(F.col("first_tick").between(first, last))
-    spans = open_runs.load(batch_id, holding).union(holding)
-    fired = firing_tick(rules) <= F.col("last_tick")
-    course = F.array(
-        record(tick=F.col("first_tick"), state=F.lit("pending")),
-        record(tick=F.when(fired, firing_tick(rules)), state=F.lit("firing")),
-        record(tick=F.col("last_tick") + 1, state=F.when(fired, "resolved").otherwise("cancelled")),
-    )
-    with cached(merge_spans(spans, ["instance_id", "rule", "subject"])) as runs:
-        changes = (
-            runs.select("instance_id", "rule", "subject", F.inline(course))
-            .where(F.col("tick").between(first, last))
-            .select("instance_id", "rule", "subject", tick_time("tick").alias("ts"), "state")
-        )
-        append_batch(changes, output, "alert_changes", batch_id)
-        open_runs.save(batch_id, runs.where(F.col("last_tick") == last))

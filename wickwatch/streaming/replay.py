@@ -2,44 +2,50 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from wickwatch.functions.columns import first_match
+from wickwatch.functions.numeric import MEGABYTE
+from wickwatch.operators.sizing import estimated_bytes
+from wickwatch.session import default_settings
 from wickwatch.sources import files
 from wickwatch.sources.loads import split_loads
 from wickwatch.sources.sinks import OutputFolder
-from wickwatch.sources.tables import SCHEMAS, read_table
+from wickwatch.sources.tables import SCHEMAS
 
 # Given a stream and where to write, describes the query. The caller chooses the trigger and starts it.
 StreamingJob = Callable[[DataFrame, OutputFolder], DataStreamWriter]
 
+_HEAP_STATE_INPUT_PER_CORE = 32 * MEGABYTE
+_ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The Parquet files that appear anywhere under a folder, as a stream with an input table's schema."""
-    return spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "true").parquet(folder)
+    """The Parquet files that appear anywhere under a folder, as a stream with an input table's declared schema."""
+    return _file_stream(spark, folder, SCHEMAS[table])
 
 
-def replay(job: StreamingJob, input_dir: str, table: str, arrival: str, output: OutputFolder, loads: int) -> None:
-    """Run a job over a table, delivered as `loads` micro-batches in order of its `arrival` column.
+def replay(job: StreamingJob, rows: DataFrame, arrival: str, output: OutputFolder, loads: int) -> None:
+    """Run a job over stored rows, delivered as `loads` micro-batches in order of their `arrival` column.
 
-    The table is copied once into a folder per load, and the folders are moved to the stream's inbox one by one.
+    The rows are copied once into a folder per load, and the folders are moved to the stream's inbox one by one.
     Called again with the same output folder, the replay resumes where it stopped.
     """
     spark = output.spark
     staged, inbox, status = (output.path_of("_replay", name) for name in ("staged", "inbox", "status"))
     if files.read_note(spark, status) != "staged":
-        rows = read_table(spark, input_dir, table)
         load = first_match(dict(enumerate(split_loads(rows, arrival, loads))))
         rows.withColumn("load", load).write.mode("overwrite").partitionBy("load").parquet(staged)
         files.make_folder(spark, inbox)
         files.write_note(spark, status, "staged")
-    waiting = sorted(int(name[5:]) for name in files.list_names(spark, staged) if name.startswith("load="))
-    with _state_partitions(spark):
-        query = job(read_stream(spark, inbox, table), output).start()
+    names = files.list_names(spark, staged)
+    waiting = sorted(int(name.removeprefix("load=")) for name in names if name.startswith("load="))
+    with default_settings(spark, _state_settings(rows)):
+        query = job(_file_stream(spark, inbox, rows.schema), output).start()
     try:
         query.processAllAvailable()
         for number in waiting:
@@ -49,18 +55,18 @@ def replay(job: StreamingJob, input_dir: str, table: str, arrival: str, output:
         query.stop()
 
 
-@contextmanager
-def _state_partitions(spark: SparkSession) -> Iterator[None]:
-    """Start a query with one state partition per core, unless the session has chosen a number.
+def _file_stream(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+
+
+def _state_settings(rows: DataFrame) -> dict[str, str]:
+    """How to keep the state of a query that will see these rows.
 
-    Adaptive execution cannot merge the partitions of a stateful query, and each costs files in every batch.
+    Adaptive execution cannot merge the partitions of a stateful query, and each costs files in every batch, so
+    there is one per core. State that might not fit the heap goes to RocksDB.
     """
-    setting = "spark.sql.shuffle.partitions"
-    if spark.conf.get(setting, None) is not None:
-        yield
-        return
-    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(setting)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    settings = {"spark.sql.shuffle.partitions": str(cores)}
+    if estimated_bytes(rows) > cores * _HEAP_STATE_INPUT_PER_CORE:
+        settings["spark.sql.streaming.stateStore.providerClass"] = _ROCKSDB_PROVIDER
+    return settings

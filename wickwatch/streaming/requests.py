@@ -22,6 +22,7 @@ from wickwatch.operators.validation import accepted_items, judge_requests, rejec
 from wickwatch.settings import DEFAULT_FORECAST, ForecastSettings
 from wickwatch.sources.loads import DEFAULT_LOADS
 from wickwatch.sources.sinks import OutputFolder, cached
+from wickwatch.sources.tables import read_table
 from wickwatch.streaming.batches import CarriedState, append_batch, first_deliveries, for_each_batch
 from wickwatch.streaming.replay import replay
 
@@ -59,7 +60,8 @@ def stream_predict_requests(
 ) -> DataFrame:
     """Validate and forecast requests of both routes as they arrive."""
     output = OutputFolder(spark, output_dir)
-    replay(partial(serve_requests, settings=settings), input_dir, "forecast_requests", "sent_at", output, loads)
+    requests = read_table(spark, input_dir, "forecast_requests")
+    replay(partial(serve_requests, settings=settings), requests, "sent_at", output, loads)
     return output.read("served_forecasts", _FORECASTS)
 
 
@@ -93,5 +95,6 @@ def stream_request_coalescing(
 ) -> DataFrame:
     """Pass on only the requests whose input was not passed on in the `lifetime` seconds before."""
     output = OutputFolder(spark, output_dir)
-    replay(partial(coalesce_requests, lifetime=lifetime), input_dir, "forecast_requests", "sent_at", output, loads)
+    requests = read_table(spark, input_dir, "forecast_requests")
+    replay(partial(coalesce_requests, lifetime=lifetime), requests, "sent_at", output, loads)
     return output.read("forecast_work", _WORK)

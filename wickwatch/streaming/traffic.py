@@ -19,6 +19,7 @@ from wickwatch.functions.metrics import DURATION_BOUNDS, cumulative_buckets
 from wickwatch.operators.calls import rate_limited_calls
 from wickwatch.operators.metric_windows import WINDOW
 from wickwatch.settings import DEFAULT_POLICY, ServicePolicy
+from wickwatch.sources.inputs import delivered_predictions
 from wickwatch.sources.loads import DEFAULT_LOADS
 from wickwatch.sources.logs import CLOSING_DELAY, CLOSING_MESSAGE, is_record, may_say, parse_lines
 from wickwatch.sources.sinks import OutputFolder, by_date, by_hour, cached
@@ -28,6 +29,10 @@ from wickwatch.streaming.replay import replay
 
 _COMPLETED_MESSAGES = ("single prediction completed", "batch prediction completed")
 
+# The columns of a call that the rates and the limits are computed from.
+_RATE_INPUT = ("call_id", "service", "path", "started_at", "status_code", "latency_ms")
+_LIMIT_INPUT = ("call_id", "service", "container", "client_host", "started_at")
+
 _RATES = """
     service string, route string, ts timestamp_ntz, calls bigint, rate double, errors bigint, timeouts bigint,
     buckets array<bigint>"""
@@ -39,7 +44,7 @@ def maintain_rates(calls: DataFrame, output: OutputFolder, max_lateness: str | N
     """Keep `live_rates` current: per service, route and tick, the last five minutes' calls, failures and latencies."""
     table = output.table("live_rates", by_hour("ts"))
     keys = ["service", "route", "ts"]
-    predictions = calls.where(is_prediction()).select("call_id", "service", "path", "started_at", "status_code", "latency_ms")
+    predictions = calls.where(is_prediction()).select(*_RATE_INPUT)
     # Spark's windows leave out their end. Timed at the tick that first sees it, a call falls into the right ones.
     distinct = first_deliveries(predictions, "call_id", tick_time(tick_of("started_at")), max_lateness)
     windows = (
@@ -62,7 +67,8 @@ def stream_request_rates(
 ) -> DataFrame:
     """Maintain sliding request rates, failure counts and latency buckets as calls arrive."""
     output = OutputFolder(spark, output_dir)
-    replay(maintain_rates, input_dir, "api_calls", "received_at", output, loads)
+    calls = delivered_predictions(spark, input_dir).select(*_RATE_INPUT, "received_at")
+    replay(maintain_rates, calls, "received_at", output, loads)
     return output.read("live_rates", _RATES)
 
 
@@ -98,7 +104,8 @@ def stream_rate_limit(
     """Watch arriving calls for callers who exceed their service's limit per minute."""
     output = OutputFolder(spark, output_dir)
     job = partial(watch_rate_limits, services=read_table(spark, input_dir, "services"), defaults=defaults)
-    replay(job, input_dir, "api_calls", "received_at", output, loads)
+    calls = read_table(spark, input_dir, "api_calls").select(*_LIMIT_INPUT, "received_at")
+    replay(job, calls, "received_at", output, loads)
     return output.read("limit_breaches", _BREACHES)
 
 
@@ -126,7 +133,7 @@ def match_traces(lines: DataFrame, output: OutputFolder, max_lateness: str | Non
         F.round(F.col("late.latency_ms") - F.col("early.latency_ms"), 2).alias("overhead_ms"),
     )
     # These are checked for copies against their table: a watermark on lines so rare would hold back the others.
-    unparsed = parse_lines(lines).where(~is_record()).select(*lines.columns, "reason")
+    unparsed = parse_lines(lines, keys=()).where(~is_record()).select(*lines.columns, "reason")
     quarantine = output.table("unparsed_lines", by_date("received_at"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -142,14 +149,15 @@ def stream_request_traces(
 ) -> DataFrame:
     """Match prediction lines with their requests' closing lines as the log arrives."""
     output = OutputFolder(spark, output_dir)
-    replay(match_traces, input_dir, "service_logs", "received_at", output, loads)
+    lines = read_table(spark, input_dir, "service_logs")
+    replay(match_traces, lines, "received_at", output, loads)
     return output.read("trace_pairs", _PAIRS)
 
 
 def _trace_records(lines: DataFrame, messages: Sequence[str], max_lateness: str | None) -> DataFrame:
     """Each record with one of the messages once, with the `slot` of time that it falls into."""
     records = (
-        parse_lines(lines.where(may_say(*messages)))
+        parse_lines(lines.where(may_say(*messages)), ["request_id", "latency_ms"])
         .where(is_record() & F.col("message").isin(*messages) & F.col("request_id").isNotNull())
         .select("line_id", "instance_id", "request_id", "ts", "latency_ms", period("ts", CLOSING_DELAY).alias("slot"))
     )
