@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wickwatch.catalog import jobs, result_sql
+from wickwatch.catalog import job_modules, jobs
 from wickwatch.functions.candles import VALUES
 from wickwatch.plans.candles_sql import HISTORY
 from wickwatch.settings import BATCH_ROUTE, SINGLE_ROUTE
@@ -45,6 +45,13 @@ def rows(frame, *columns):
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 
 
+def result_sql():
+    """For each job whose result SQL can state, the DuckDB query that is named after it in a `_sql` module."""
+    modules = [module for module in job_modules() if module.__name__.endswith("_sql")]
+    stated = {name: text for module in modules for name, text in vars(module).items()}
+    return {name: stated[name.upper()] for name in jobs() if name.upper() in stated}
+
+
 def run_sql(folder, query):
     with duckdb.connect() as connection:
         for name in SCHEMAS:
@@ -88,7 +95,9 @@ def assert_matches_sql(spark, folder, name, *arguments, **options):
 
 def _sort_key(row):
     """Exact values first, so that rounding differences cannot reorder rows."""
-    exact = [(value is not None, value) if not isinstance(value, (float, list, dict)) else (False, None) for value in row]
+    exact = [
+        (value is not None, value) if not isinstance(value, (float, list, dict)) else (False, None) for value in row
+    ]
     return exact, repr(row)
 
 
@@ -107,7 +116,9 @@ def bar(price=100.0, **changes):
 
 
 def candle(feed_seq, ts, price=100.0, series_id="A", **changes):
-    return {"feed_seq": feed_seq, "series_id": series_id, "ts": ts, "received_at": at(feed_seq), **bar(price), **changes}
+    return {
+        "feed_seq": feed_seq, "series_id": series_id, "ts": ts, "received_at": at(feed_seq), **bar(price), **changes
+    }
 
 
 def item(prices=(100.0, 101.0, 102.0), steps=2, **changes):
@@ -130,7 +141,9 @@ def request(request_no, body, **changes):
     batch = isinstance(body, list)
     text = json.dumps({"items": body} if batch else body) if isinstance(body, (list, dict)) else body
     route = BATCH_ROUTE if batch else SINGLE_ROUTE
-    return {"request_no": request_no, "service": "live", "sent_at": at(request_no), "route": route, "body": text, **changes}
+    return {
+        "request_no": request_no, "service": "live", "sent_at": at(request_no), "route": route, "body": text, **changes
+    }
 
 
 def call(call_id, seconds=0, **changes):

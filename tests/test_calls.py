@@ -74,12 +74,20 @@ def odd_dir(module_tables):
     module_tables.put(
         "services",
         [
-            {"service": "live", "container_whitelist": "\tweb , ,unknown,db ", "rate_limit_per_minute": 20, "max_request_size_mb": 5, "inference_timeout_s": 60},
+            {
+                "service": "live",
+                "container_whitelist": "\tweb , ,unknown,db ",
+                "rate_limit_per_minute": 20,
+                "max_request_size_mb": 5,
+                "inference_timeout_s": 60,
+            },
             {"service": "open", "security_enabled": False, "rate_limit_enabled": False, "rate_limit_per_minute": 1},
             {"service": "closed", "container_whitelist": "", "rate_limit_per_minute": 0},
         ],
     )
-    module_tables.put("dns_records", [{"ip": "10.0.0.1", "hostname": "db"}, {"ip": "10.0.0.2"}, {"ip": "::1", "hostname": "x"}])
+    module_tables.put(
+        "dns_records", [{"ip": "10.0.0.1", "hostname": "db"}, {"ip": "10.0.0.2"}, {"ip": "::1", "hostname": "x"}]
+    )
     module_tables.put(
         "instances",
         [
@@ -91,7 +99,9 @@ def odd_dir(module_tables):
             instance(5, release_id=5, service="open"),
         ],
     )
-    loads = [sample(CONCURRENT_REQUESTS, time, time % 7, instance_id=key) for key in (1, 2, 5) for time in (-270, 40, 1800)]
+    loads = [
+        sample(CONCURRENT_REQUESTS, time, time % 7, instance_id=key) for key in (1, 2, 5) for time in (-270, 40, 1800)
+    ]
     module_tables.put("metric_samples", loads)
     module_tables.put("health_reports", odd_reports(seed=2))
     return module_tables.put("api_calls", odd_calls(seed=1))
@@ -116,6 +126,8 @@ def odd_dir(module_tables):
         "canary_comparison",
         "release_error_shift",
         "latency_load_correlation",
+        "latency_by_concurrency",
+        "batching_opportunities",
         "health_status",
         "resource_slo_report",
         "memory_growth_trend",
@@ -131,7 +143,8 @@ def test_attempts_are_numbered_under_the_callers_id(spark, odd_dir):
     result = traffic.request_id_assignment(spark, odd_dir)
     expected = f"""
         WITH {CALLS}
-        SELECT call_id, request_id, false, row_number() OVER (same_id ORDER BY started_at, call_id), count(*) OVER same_id
+        SELECT call_id, request_id, false, row_number() OVER (same_id ORDER BY started_at, call_id),
+            count(*) OVER same_id
         FROM calls WHERE request_id <> '' WINDOW same_id AS (PARTITION BY request_id)"""
     assert rows(result.where("NOT id_created")) == sql_rows(odd_dir, expected)
     assert result.count() == 3000 and set(rows(result.where("id_created"), "attempt_no", "attempts")) == {(1, 1)}
@@ -160,7 +173,9 @@ def test_estimated_percentiles_keep_their_rank_error(spark, tables):
     for period, count, _, *estimates in result:
         ordered = sorted(periods[period])
         for quantile, estimate in zip((0.5, 0.95, 0.99), estimates):
-            low, high = max(math.floor((quantile - 0.005) * count), 1), min(math.ceil((quantile + 0.005) * count), count)
+            low, high = max(math.floor((quantile - 0.005) * count), 1), min(
+                math.ceil((quantile + 0.005) * count), count
+            )
             assert ordered[low - 1] <= estimate <= ordered[high - 1]
 
 
@@ -170,7 +185,8 @@ def test_estimated_distinct_counts_are_close_and_ignore_copies_and_order(spark,
     result = rows(traffic.distinct_callers_approx(spark, tables.put("api_calls", calls)))
     exact = f"""
         WITH {CALLS}
-        SELECT coalesce(service, '*'), coalesce(day, 'all'), count(DISTINCT caller), count(DISTINCT nullif(request_id, ''))
+        SELECT coalesce(service, '*'), coalesce(day, 'all'), count(DISTINCT caller),
+            count(DISTINCT nullif(request_id, ''))
         FROM (SELECT *, started_at::DATE::VARCHAR AS day FROM calls) GROUP BY CUBE (service, day)"""
     for estimated, true in zip(result, sql_rows(tables.path, exact), strict=True):
         assert estimated[:2] == true[:2] and estimated[2:] == pytest.approx(true[2:], rel=0.05, abs=2)

@@ -160,6 +160,25 @@ def test_odd_trades_agree_with_sql(spark, tables, name):
     assert assert_matches_sql(spark, tables.put("trade_ticks", ticks * 2), name)
 
 
+def test_accuracy_scores_each_method_on_the_held_out_closes(spark, tables):
+    prices = {
+        "line": [10.0 + n for n in range(40)],
+        "cycle": [10.0 + n % 24 for n in range(60)],
+        "no whole season": [5.0] * 13,
+        "too short": [5.0] * 12,
+    }
+    bars = [(key, at(minutes=n), price) for key, values in prices.items() for n, price in enumerate(values)]
+    feed = [candle(number, ts, price, key) for number, (key, ts, price) in enumerate(bars)]
+    feed += [candle(900, at(days=1), math.nan, "line"), *feed[::3]]
+    result = forecasts.forecast_accuracy(spark, tables.put("candles", feed), steps=3)
+    errors = {(key, method): mape for key, method, mape in rows(result, "series_id", "method", "mape")}
+    assert len(errors) == 17 and ("no whole season", "seasonal") not in errors
+    assert errors["line", "last"] == pytest.approx((1 / 47 + 2 / 48 + 3 / 49) / 3)
+    assert errors["line", "mean"] == pytest.approx(sum(1 - 36.5 / close for close in (47, 48, 49)) / 3)
+    winners = rows(result.where("best AND series_id <> 'no whole season'"), "series_id", "method", "right_direction")
+    assert {("cycle", "seasonal", True), ("line", "drift", True)} == set(winners) - {("line", "ar1", True)}
+
+
 def test_settings_are_checked(spark, tables):
     with pytest.raises(ValueError, match="pred_len"):
         ForecastSettings(pred_len=0)

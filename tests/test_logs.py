@@ -19,7 +19,9 @@ NO_RECORDS = {
     json.dumps({**RECORD, "timestamp": "2025-02-30 02:00:00,000"}): "no_timestamp",
     json.dumps({**RECORD, "timestamp": "2025-03-30 02:00:00"}): "no_timestamp",
 }
-CHAINED = "Traceback:\nKeyError: 1\n\nDuring handling, another exception occurred:\nOSError: Out Of Memory: 12 of 3456\n\n"
+CHAINED = (
+    "Traceback:\nKeyError: 1\n\nDuring handling, another exception occurred:\nOSError: Out Of Memory: 12 of 3456\n\n"
+)
 REFUSAL = "Unauthorized access attempt from container: {} (IP: {})"
 STARTING, READY, CLOSING = "initializing predictor manager", "predictor manager ready", "request completed"
 RECORDS = [
@@ -112,4 +114,6 @@ def test_refused_names_end_at_the_last_address(spark, log_dir):
 
 def test_a_start_is_ready_only_if_the_next_record_says_so(spark, log_dir):
     starts = assert_matches_sql(spark, log_dir, "startup_times")
-    assert [(row[2], *row[4:]) for row in starts] == [(1, 300.0, True), (2, None, False), (3, 300.001, False), (4, None, False)]
+    assert [(row[2], *row[4:]) for row in starts] == [
+        (1, 300.0, True), (2, None, False), (3, 300.001, False), (4, None, False)
+    ]

@@ -54,15 +54,19 @@ def dirty_samples(seed):
                 values.append((name, labels, totals[key]))
             scraped = time + chance.choice([0, 0, 0.000001, 1.5])
             for name, labels, value in values:
-                for shown in chance.choices([[value], [], [None], [math.nan, value], [math.inf], [value, value - 1]], [60, 1, 1, 1, 1, 2])[0]:
-                    found.append(sample(name, scraped, shown, chance.sample(sorted(labels.items()), len(labels)), instance_id))
+                deliveries = [[value], [], [None], [math.nan, value], [math.inf], [value, value - 1]]
+                for shown in chance.choices(deliveries, [60, 1, 1, 1, 1, 2])[0]:
+                    shuffled = chance.sample(sorted(labels.items()), len(labels))
+                    found.append(sample(name, scraped, shown, shuffled, instance_id))
     chance.shuffle(found)
     return found
 
 
 @pytest.fixture(scope="module")
 def dirty_dir(module_tables):
-    module_tables.put("instances", [instance(n, release_id=n // 2, started_at=at(162_000 + n * 1801.5)) for n in range(1, 5)])
+    module_tables.put(
+        "instances", [instance(n, release_id=n // 2, started_at=at(162_000 + n * 1801.5)) for n in range(1, 5)]
+    )
     return module_tables.put("metric_samples", dirty_samples(seed=1))
 
 
@@ -80,6 +84,7 @@ def dirty_dir(module_tables):
         "service_outages",
         "error_budget",
         "alert_notifications",
+        "alert_review",
         "dashboard_panels",
         "release_gate",
         "rollback_triggers",
@@ -105,6 +110,12 @@ def test_a_window_includes_its_end_only_and_survives_a_restart(spark, tables):
     ]
 
 
+def test_a_huge_value_does_not_swamp_later_increases(spark, tables):
+    values = [1e300, 1.0, 3.0, 0.5, 0.75] + [1.0] * 30
+    folder = tables.put("metric_samples", [sample("jobs_total", 3400 + 20 * n, v) for n, v in enumerate(values)])
+    assert {0.0, 0.5} <= {row[4] for row in assert_matches_sql(spark, folder, "counter_rates")}
+
+
 def test_quantiles_interpolate_and_stop_at_the_largest_bound(spark, tables):
     histograms = {
         "plain": {"1": 40, "2": 96, "+Inf": 100},
@@ -128,7 +139,9 @@ def test_quantiles_interpolate_and_stop_at_the_largest_bound(spark, tables):
 
 def test_selectors_match_whole_labels_and_may_overlap(spark, tables):
     samples = [sample("load", 0, 1.0, {"host": host}) for host in ("db1", "db12", "my-db1", "DB1")]
-    selectors = {"one": Selector("load", equal={"host": "db1"}), "short": Selector("load", matching={"host": r"db\d|x"})}
+    selectors = {
+        "one": Selector("load", equal={"host": "db1"}), "short": Selector("load", matching={"host": r"db\d|x"})
+    }
     result = metrics.instant_values(spark, tables.put("metric_samples", samples), selectors=selectors)
     assert rows(result.groupBy("selector", "labels").count()) == [("one", "host=db1", 10), ("short", "host=db1", 10)]
 
@@ -193,9 +206,25 @@ def test_scrapes_are_parsed_relabelled_and_loaded_once(spark, tables, output_dir
             f'note{{text="{"é" * 30_000}"}} NaN',
         ]
     )
-    answers = [(200, good), (200, good + "\nqueue many"), (200, 'cut{le="0.5'), (200, None), (502, "up 1"), (None, None), (200, "")]
+    answers = [
+        (200, good),
+        (200, good + "\nqueue many"),
+        (200, 'cut{le="0.5'),
+        (200, None),
+        (502, "up 1"),
+        (None, None),
+        (200, ""),
+    ]
     scrapes = [
-        {"scrape_id": n, "instance_id": 1, "service": "live", "scraped_at": at(n), "http_status": code, "duration_ms": 1.0, "body": body}
+        {
+            "scrape_id": n,
+            "instance_id": 1,
+            "service": "live",
+            "scraped_at": at(n),
+            "http_status": code,
+            "duration_ms": 1.0,
+            "body": body,
+        }
         for n, (code, body) in enumerate(answers)
     ]
     metrics.scrape_ingest(spark, tables.put("scrapes", scrapes[:3]), output_dir)
@@ -212,5 +241,6 @@ def test_scrapes_are_parsed_relabelled_and_loaded_once(spark, tables, output_dir
         (4, "http_error"),
         (5, "no_answer"),
     ]
+    assert [row[2:8] for row in assert_matches_sql(spark, tables.path, "scrape_health")] == [(7, 2, 1, 1, 1, 2)]
     repeated_key = metrics.scrape_ingest(spark, tables.put("scrapes", [{**scrapes[0], "body": 'x{a="1",a="2"} 3'}]))
     assert rows(repeated_key, "name", "labels") == [("up", ""), ("x", "a=2")]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, at, call, candle, histories, instance, rows, sql_rows
 from wickwatch.functions import sampling
 from wickwatch.functions.candles import VALUES
-from wickwatch.models.examples import truncate_rows
+from wickwatch.models.tokens import truncate_rows
 from wickwatch.plans import capacity, models
 from wickwatch.settings import ForecastSettings
 

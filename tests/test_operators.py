@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, rows
-from wickwatch.operators.joins import asof_join, lookup
+from wickwatch.operators.joins import asof_join, lookup, salted_join
 from wickwatch.operators.ordered import (
     Ordering,
     earlier_maximum,
@@ -119,6 +119,15 @@ def test_lookup_is_the_same_salted_or_broadcast(spark, limit):
     assert rows(result, "id", "found") == [(n, n % 3 + 10 if n < 90 and n % 3 < 2 else None) for n in range(100)]
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_salted_join_divides_a_heavy_key_and_keeps_every_row(spark, how):
+    key = F.when(F.col("id") < 600, 0).when(F.col("id") < 900, F.col("id"))
+    facts = spark.range(1000).select("id", key.alias("key"))
+    table = spark.range(800).select(F.col("id").alias("key"), (F.col("id") + 10).alias("found"))
+    result = salted_join(facts, table, ["key"], "id", how, rows_per_share=50)
+    assert rows(result) == rows(facts.join(table, "key", how))
+
+
 @pytest.mark.parametrize("forward", [False, True])
 def test_asof_join_takes_the_nearest_row_within_the_tolerance(spark, forward):
     chance = random.Random(3)
@@ -182,6 +191,14 @@ def test_exact_percentiles_agree_with_numpy(spark):
     assert_same_rows(rows(result), sorted([*expected, ("void", None, None, None, None)]))
 
 
+def test_exact_percentiles_count_copies_once_and_ties_each(spark):
+    values = [("k", 1, 1.0), ("k", 2, 1.0), ("k", 3, None), *[("k", 4, 9.0)] * 5]
+    frame = spark.createDataFrame(values, "key string, id int, x double")
+    counts = {"all": F.lit(True), "small": F.col("x") < 5}
+    result = exact_percentiles(frame, ["key"], F.col("x"), {"upper_quartile": 0.75}, counts, identity="id")
+    assert rows(result) == [("k", 4, 2, 5.0)]
+
+
 @pytest.mark.parametrize("walk_limit", [10, 10_000])
 def test_cache_replay_is_the_same_for_popular_and_ordinary_inputs(spark, walk_limit):
     chance = random.Random(7)

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_valid_candles, at, bar, item, overrides, request, rows, sql_rows
+from tests.support import assert_same_rows, assert_valid_candles, at, bar, item, overrides, request, rows, sql_rows
 from wickwatch.functions.candles import PRICES, VALUES
 from wickwatch.operators.forecasting import METHODS
 from wickwatch.operators.responses import check_one_forecast_per_item
@@ -119,6 +119,33 @@ def test_batches_are_answered_or_rejected_whole(spark, tables, output_dir):
     assert set(rows(lenient, "request_no")) == {(1,), (4,)}
 
 
+def test_a_model_is_called_once_per_input_and_fails_whole_requests(spark, tables, output_dir):
+    calls = spark.sparkContext.accumulator(0)
+
+    class Persistence:
+        def predict(self, context, times, horizon, parameters):
+            calls.add(1)
+            if parameters["top_k"] == 13 and len(context) == 2:
+                raise ValueError("unlucky")
+            return context[[-1] * len(horizon)]
+
+    unlucky = overrides(top_k=13)
+    sent = [
+        *(request(number, item(series_id=f"S{number}")) for number in range(30)),
+        request(30, [item([1.0, 5.0]), item()]),
+        request(31, [item([1.0, 5.0], overrides=unlucky), item(overrides=unlucky)]),
+        request(32, item(candles=[])),
+    ]
+    folder = tables.put("forecast_requests", sent * 2)
+    result = predictions.predict_with_model(spark, folder, output_dir, load_model=Persistence)
+    answers = [*((number, 0, f"S{number}", 102.0) for number in range(30)), (30, 0, "A", 5.0), (30, 1, "A", 102.0)]
+    assert_same_rows(rows(result, "request_no", "item_pos", "series_id", "close"), sorted(answers * 2))
+    assert calls.value == 4
+    failed = spark.read.parquet(f"{output_dir}/failed_items")
+    assert rows(failed, "request_no", "item_pos", "error") == [(31, 0, "ValueError: unlucky")]
+    assert rows(spark.read.parquet(f"{output_dir}/model_rejects"), "request_no", "outcome") == [(32, "invalid")]
+
+
 def test_response_documents_have_the_shape_of_the_service(spark, tables, output_dir):
     batch = [item([float(price)], series_id=name) for price, name in enumerate("ZYXWVUTSRQPO", start=1)]
     sent = [request(1, item(series_id=None, candles=[bar(), bar(), bar(5.0, volume=None)])), request(2, batch)]

@@ -6,9 +6,10 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import assert_matches_sql, at, bar, item, overrides, request, rows
+from tests.support import assert_matches_sql, at, bar, histories, item, overrides, request, rows
+from wickwatch.functions.candles import VALUES
 from wickwatch.plans import requests
-from wickwatch.settings import BATCH_ROUTE
+from wickwatch.settings import BATCH_ROUTE, ForecastSettings
 
 
 def without(mapping, key):
@@ -123,7 +124,9 @@ def test_violations_and_outcome(judged_cases, name):
 
 
 def test_violations_table_holds_value_and_constraint(spark, tables, output_dir):
-    requests.request_violations(spark, tables.put("forecast_requests", [request(1, with_candle(bar(volume=-3)))] * 2), output_dir)
+    requests.request_violations(
+        spark, tables.put("forecast_requests", [request(1, with_candle(bar(volume=-3)))] * 2), output_dir
+    )
     stored = spark.read.parquet(f"{output_dir}/request_violations")
     assert rows(stored, "field", "value", "constraint") == [("volume", "-3", "at least 0")]
 
@@ -150,6 +153,49 @@ def test_every_request_lands_in_exactly_one_table(spark, tables, output_dir):
     assert rows(quarantined, "request_no", "body") == [(entry["request_no"], entry["body"]) for entry in sent[1:]]
 
 
+def test_every_refused_request_gets_one_error_with_its_details(spark, tables, output_dir):
+    sent = [
+        request(1, item()),
+        request(2, [item(), with_candle(bar(volume=-3, open="n/a"))]),
+        request(3, [item(), item(overrides=overrides(top_p=0.5))]),
+        request(4, "{"),
+    ]
+    result = requests.error_responses(spark, tables.put("forecast_requests", sent * 2), output_dir)
+    assert rows(result, "request_no", "status_code", "error", "message") == [
+        (2, 422, "ValidationError", "1 of 2 items failed validation"),
+        (3, 500, "BatchError", "the items differ in top_p"),
+        (4, 422, "ValidationError", "the body is not a JSON object of the expected form"),
+    ]
+    documents = [json.loads(line) for (line,) in rows(spark.read.text(f"{output_dir}/error_documents"))]
+    assert [[tuple(detail.values())[:5] for detail in document["details"]] for document in documents] == [
+        [(1, 1, "open", "type", "n/a"), (1, 1, "volume", "range", "-3")],
+        [],
+        [(None, None, None, "malformed", None)],
+    ]
+
+
+def test_requests_built_from_candles_read_back_exactly(spark, data_root, output_dir):
+    folder = str(data_root / "sf0.001")
+    for _ in range(2):
+        requests.candles_to_requests(spark, folder, output_dir, settings=ForecastSettings(lookback=50, pred_len=7))
+    expected = [
+        (series_id, entry["ts"], *(entry[name] for name in VALUES))
+        for series_id, bars in histories(folder).items()
+        for entry in bars[-50:]
+    ]
+    assert rows(requests.request_candle_rows(spark, output_dir), "series_id", "ts", *VALUES) == sorted(expected)
+    assert set(rows(requests.resolved_parameters(spark, output_dir), "pred_len", "horizon_len")) == {(7, 7)}
+
+
+def test_a_null_size_is_noticed_however_its_key_is_spelled(spark, tables):
+    body = json.dumps(item([1.0], candles=[bar(volume=None)]))
+    sent = [
+        request(1, body), request(2, body.replace("volume", "v\\u006flume")), request(3, item([1.0], series_id=None))
+    ]
+    result = requests.request_candle_rows(spark, tables.put("forecast_requests", sent))
+    assert rows(result, "request_no", "volume", "amount") == [(1, None, 0.0), (2, None, 0.0), (3, 10.0, 0.0)]
+
+
 def test_candle_rows_keep_values_and_convert_times(spark, tables, output_dir):
     body = item(
         candles=[bar(1.0, high="Infinity", volume=None), bar(2.0, close="2.0", amount=7)],

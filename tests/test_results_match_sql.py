@@ -2,8 +2,8 @@
 
 import pytest
 
-from tests.support import assert_matches_sql
-from wickwatch.catalog import jobs, result_sql
+from tests.support import assert_matches_sql, result_sql
+from wickwatch.catalog import jobs
 
 
 @pytest.mark.parametrize("name", result_sql())

@@ -81,6 +81,8 @@ def test_lineage_is_cut_inside_the_shared_folder(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert files.shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "/shared"}, sparkContext=cluster)) == "/shared"
+    assert files.shared_folder(
+        SimpleNamespace(conf={"spark.checkpoint.dir": "/shared"}, sparkContext=cluster)
+    ) == "/shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         files.shared_folder(SimpleNamespace(conf={}, sparkContext=cluster))

@@ -57,7 +57,9 @@ def stored(spark, output_dir):
 
 
 def trade(tick_id, seconds, price):
-    return {"tick_id": tick_id, "series_id": "A", "ts": at(seconds), "price": price, "quantity": 1.0, "received_at": at()}
+    return {
+        "tick_id": tick_id, "series_id": "A", "ts": at(seconds), "price": price, "quantity": 1.0, "received_at": at()
+    }
 
 
 def test_candles_are_current_after_every_batch(deliver, stored):

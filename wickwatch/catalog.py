@@ -1,4 +1,4 @@
-"""All jobs by name, and the SQL that states their results."""
+"""All jobs by name."""
 
 from __future__ import annotations
 
@@ -17,16 +17,13 @@ Job = Callable[..., DataFrame]
 
 def jobs() -> dict[str, Job]:
     """The public functions of `plans` and `streaming` that start with `spark, input_dir`, module by module."""
-    return {name: member for module in _modules() for name, member in vars(module).items() if _is_job(member, module)}
+    return {
+        name: member for module in job_modules() for name, member in vars(module).items() if _is_job(member, module)
+    }
 
 
-def result_sql() -> dict[str, str]:
-    """For each job whose result SQL can state, the DuckDB query that is named after it in a `_sql` module."""
-    stated = {name: text for module in _modules() if module.__name__.endswith("_sql") for name, text in vars(module).items()}
-    return {name: stated[name.upper()] for name in jobs() if name.upper() in stated}
-
-
-def _modules() -> Iterator[ModuleType]:
+def job_modules() -> Iterator[ModuleType]:
+    """Every module of `plans` and `streaming`."""
     for package in (plans, streaming):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             yield importlib.import_module(entry.name)

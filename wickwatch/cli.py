@@ -16,6 +16,7 @@ from wickwatch.sources.sinks import OutputFolder
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """List the jobs, describe one, or run it."""
     available = jobs()
     parser = argparse.ArgumentParser(prog="wickwatch", description="Run one job, or list them all.")
     parser.add_argument("job", nargs="?", choices=available, metavar="JOB", help="leave out to list the jobs")

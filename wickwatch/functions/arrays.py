@@ -11,6 +11,7 @@ from wickwatch.functions.columns import let
 
 
 def last(values: Column) -> Column:
+    """The last element; null for an empty array."""
     return F.try_element_at(values, F.lit(-1))
 
 
@@ -41,7 +42,7 @@ def running_sums(values: Column) -> Column:
     """
 
     def add_earlier(sums: Column, reach: Column) -> Column:
-        return F.transform(sums, lambda total, index: F.when(index < reach, total).otherwise(total + sums[index - reach]))
+        return F.transform(sums, lambda total, index: F.coalesce(total + F.get(sums, index - reach), total))
 
     def scan(terms: Column) -> Column:
         passes = F.sequence(F.lit(0), F.log2(F.greatest(F.size(terms), F.lit(1))).cast("int"))

@@ -25,14 +25,17 @@ UNKNOWN = "unknown"
 
 
 def is_prediction() -> Column:
+    """Whether a call reached the model, which is what the request counters count."""
     return F.col("path").isin(SINGLE_ROUTE, BATCH_ROUTE) & F.col("status_code").isin(*PREDICTION_STATUSES)
 
 
 def prediction_status() -> Column:
+    """Success, error or timeout."""
     return translate("status_code", PREDICTION_STATUSES)
 
 
 def answered(code: int) -> Column:
+    """Whether a call got this status code; null if the caller hung up first."""
     return F.col("status_code") == code
 
 
@@ -54,4 +57,5 @@ def lane_reason() -> Column:
 
 
 def lane(reason: Column) -> Column:
+    """The lane, cpu or gpu, that follows from a `lane_reason`."""
     return translate(reason, {"header": F.lower("device_header"), "batch_path": "gpu"}, "cpu")

@@ -33,6 +33,7 @@ def is_price(value: Column) -> Column:
 
 
 def is_size(value: Column) -> Column:
+    """Null or at least 0, and not NaN."""
     return value.isNull() | value.between(0, math.inf)
 
 
@@ -84,6 +85,7 @@ def scaled(name: str, clip: float) -> Column:
 
 
 def unscaled(name: str, score: Column) -> Column:
+    """The inverse of `scaled`, apart from what clipping lost."""
     return F.col(f"mean_{name}") + score * (F.col(f"sd_{name}") + SCALE_EPSILON)
 
 
@@ -94,12 +96,15 @@ def cell_of(value: Column, cells_per_unit: int) -> Column:
 
 
 def cell_value(cell: Column, cells_per_unit: int) -> Column:
+    """The value at the centre of a cell."""
     return (cell - CENTRE_CELL) / cells_per_unit
 
 
 def coarse_token(cell: Column) -> Column:
+    """The first of a cell's two tokens: its stretch of the grid."""
     return F.floor(cell / TOKENS_PER_LEVEL).cast("int")
 
 
 def fine_token(cell: Column) -> Column:
+    """The second of a cell's two tokens: its place in that stretch."""
     return cell % TOKENS_PER_LEVEL

@@ -37,6 +37,7 @@ def milliseconds(duration: ColumnOrName) -> Column:
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The seconds from `start` to `end`, with their fraction."""
     return (as_column(end) - as_column(start)).cast("decimal(18,6)").cast("double")
 
 
@@ -66,6 +67,7 @@ def tick_of(ts: ColumnOrName) -> Column:
 
 
 def tick_time(tick: ColumnOrName) -> Column:
+    """The time of a numbered tick."""
     return period_time(tick, TICK)
 
 
@@ -75,10 +77,12 @@ def as_instant(ts: ColumnOrName) -> Column:
 
 
 def from_instant(instant: ColumnOrName) -> Column:
+    """The whole second of a zoned timestamp in UTC: the inverse of `as_instant`."""
     return period_time(F.unix_seconds(instant) + _SECONDS_TO_1970, 1)
 
 
 def date_of(ts: ColumnOrName) -> Column:
+    """The calendar day."""
     return as_column(ts).cast("date")
 
 

@@ -15,10 +15,12 @@ ColumnOrName = Column | str
 
 
 def as_column(column: ColumnOrName) -> Column:
+    """A column, given either itself or its name."""
     return F.col(column) if isinstance(column, str) else column
 
 
 def aliased(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns under the names that they are keyed by."""
     return [column.alias(name) for name, column in columns.items()]
 
 
@@ -28,10 +30,12 @@ def record(**fields: Column) -> Column:
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """The conjunction; true without conditions."""
     return reduce(and_, conditions, F.lit(True))
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
+    """The disjunction; false without conditions."""
     return reduce(or_, conditions, F.lit(False))
 
 

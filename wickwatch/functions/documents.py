@@ -100,7 +100,8 @@ def _sealed(text: Column) -> Column:
 
     The outermost object gets that key only if this brace closes it, and no text can bring its own checksum.
     """
-    as_bytes = F.substring(text.cast("binary"), F.lit(1), F.octet_length(text) - 1).cast("string")
-    unclosed = F.when(text.endswith("}"), as_bytes).otherwise(non_empty(F.regexp_extract(text, r"(?s)\A(.*)\}\s*\z", 1)))
+    before_last_byte = F.substring(text.cast("binary"), F.lit(1), F.octet_length(text) - 1).cast("string")
+    before_last_brace = non_empty(F.regexp_extract(text, r"(?s)\A(.*)\}\s*\z", 1))
+    unclosed = F.when(text.endswith("}"), before_last_byte).otherwise(before_last_brace)
     comma = F.when(text.contains('"'), ",").otherwise("")
     return F.concat(unclosed, comma, F.lit(f'"{_END_KEY}":'), F.xxhash64(text).cast("string"), F.lit("}"))

@@ -22,6 +22,7 @@ def drift(closes: Column, step: Column) -> Column:
 
 
 def recent_mean(values: Column, window: int = MEAN_WINDOW) -> Column:
+    """The mean of the last `window` values, or of all if there are fewer."""
     return mean(tail(values, window))
 
 

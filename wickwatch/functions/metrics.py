@@ -34,6 +34,7 @@ INPUT_SIZE_BOUNDS = (50, 100, 200, 400, 800, 1600)
 
 
 def label(key: str | Column) -> Column:
+    """The text of one of a sample's labels, or null."""
     return F.try_element_at(F.col("labels"), F.lit(key))
 
 
@@ -77,6 +78,7 @@ class Selector:
     matching: Mapping[str, str] = field(default_factory=dict)
 
     def condition(self) -> Column:
+        """Whether a sample belongs to a chosen series."""
         return (
             (F.col("name") == self.name)
             & all_of(label(key) == value for key, value in self.equal.items())

@@ -1,14 +1,11 @@
-"""Models that fit the `SeriesModel` interface."""
+"""A small model that shows the `SeriesModel` interface."""
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Mapping
 
 import numpy as np
 
-from wickwatch.functions.sampling import TOP_P_TOLERANCE
-from wickwatch.kernels.clustering import nearest_centres
 from wickwatch.settings import MIN_HISTORY
 
 
@@ -20,60 +17,10 @@ class RollingMedian:
     def predict(
         self, context: np.ndarray, times: np.ndarray, horizon: np.ndarray, parameters: Mapping[str, float | None]
     ) -> np.ndarray:
+        """See `SeriesModel.predict`."""
         if len(context) < MIN_HISTORY:
             raise ValueError(f"needs at least {MIN_HISTORY} candles, got {len(context)}")
         rows = np.vstack([context[-self.window :], np.empty((len(horizon), context.shape[1]))])
         for step in range(len(horizon)):
             rows[step + self.window] = np.sort(rows[step : step + self.window], axis=0)[self.window // 2]
         return rows[self.window :]
-
-
-class TokenModel:
-    """Tokenises a context with a codebook, samples the next codes one by one and decodes them.
-
-    Args:
-        centres: one row of six scaled values per code.
-        transitions: how often each code (row) was followed by each code (column) in training. The context's
-            own transitions are added, so that the model adapts to a series unlike those it was trained on.
-        seed: together with the context's tokens, decides every draw.
-    """
-
-    def __init__(self, centres: np.ndarray, transitions: np.ndarray, seed: int = 0) -> None:
-        self.centres = centres
-        self.transitions = transitions
-        self.seed = seed
-
-    def predict(
-        self, context: np.ndarray, times: np.ndarray, horizon: np.ndarray, parameters: Mapping[str, float | None]
-    ) -> np.ndarray:
-        codes, _ = nearest_centres(context, self.centres)
-        counts = self.transitions.astype(float)
-        np.add.at(counts, (codes[:-1], codes[1:]), 1)
-        counts += np.diag(counts.sum(axis=1) == 0)
-        chances = truncate_rows(counts, parameters["temperature"], parameters["top_k"], parameters["top_p"])
-        random = np.random.default_rng([self.seed % 2**32, zlib.crc32(codes.astype("<i4").tobytes())])
-        paths = max(int(parameters["sample_count"] or 1), 1)
-        # Only the number of paths at each code matters for their mean, so the cost is the same for any number.
-        occupancy = np.zeros((len(horizon) + 1, len(counts)), dtype=np.int64)
-        occupancy[0, codes[-1]] = paths
-        for step in range(len(horizon)):
-            present = occupancy[step] > 0
-            occupancy[step + 1] = random.multinomial(occupancy[step, present], chances[present]).sum(axis=0)
-        return occupancy[1:] @ self.centres / paths
-
-
-def truncate_rows(counts: np.ndarray, temperature: float | None, top_k: float | None, top_p: float | None) -> np.ndarray:
-    """Turn each row of counts into probabilities under the sampling controls of `sampling.truncated`."""
-    order = np.argsort(-counts, axis=1, kind="stable")
-    relative = np.take_along_axis(counts, order, axis=1) / counts.max(axis=1, keepdims=True)
-    temperature = 1.0 if temperature is None else temperature
-    weights = relative ** (1 / temperature) * (relative > 0) if temperature > 0 else np.zeros_like(relative)
-    weights[:, 0] = 1.0
-    if top_k is not None and top_k > 0:
-        weights[:, int(top_k) :] = 0.0
-    if top_p is not None:
-        reached = weights.cumsum(axis=1) / weights.sum(axis=1, keepdims=True) >= top_p - TOP_P_TOLERANCE
-        weights[:, 1:][reached[:, :-1]] = 0.0
-    chances = np.empty_like(weights)
-    np.put_along_axis(chances, order, weights / weights.sum(axis=1, keepdims=True), axis=1)
-    return chances

@@ -37,6 +37,7 @@ class Rule:
             raise ValueError(f"rule {self.name}: needs one of {', '.join(COMPARISONS)} and a hold of 0 or more")
 
     def holds(self) -> Column:
+        """The comparison, on a row that has the signal as a column."""
         return COMPARISONS[self.comparison](F.col(self.signal), self.threshold)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwatch.functions.calls import UNKNOWN, stated_caller
-from wickwatch.functions.clock import MINUTE, period, truncate
+from wickwatch.functions.clock import MINUTE, milliseconds, period, truncate
 from wickwatch.functions.columns import first_match, non_empty, record
 from wickwatch.operators.joins import lookup
 from wickwatch.settings import ServicePolicy
@@ -18,7 +18,7 @@ LOOPBACK_HOSTS = ("127.0.0.1", "::1", "localhost")
 UNGUARDED_PATHS = ("/v1/healthz", "/v1/readyz", "/metrics", "/v1/metrics")
 
 
-def with_policy(rows: DataFrame, services: DataFrame, defaults: ServicePolicy, names: Sequence[str], spread_by: str = "call_id") -> DataFrame:
+def with_policy(rows: DataFrame, services: DataFrame, defaults: ServicePolicy, names: Sequence[str]) -> DataFrame:
     """Add the named settings of each row's service, from `defaults` where it is unlisted or leaves them null.
 
     `container_whitelist` comes as an array of names. It is split once per service, not once per row.
@@ -28,7 +28,7 @@ def with_policy(rows: DataFrame, services: DataFrame, defaults: ServicePolicy, n
         return whitelist_names(value) if name == "container_whitelist" else value
 
     settings = services.select("service", *(parsed(name, F.col(name)).alias(name) for name in names))
-    return lookup(rows, settings, "service", spread_by).withColumns(
+    return lookup(rows, settings, "service", "call_id").withColumns(
         {name: F.coalesce(name, parsed(name, F.lit(getattr(defaults, name)))) for name in names}
     )
 
@@ -73,16 +73,24 @@ def rate_limited_calls(calls: DataFrame, services: DataFrame, defaults: ServiceP
     )
 
 
-def count_in_flight(calls: DataFrame, scopes: Mapping[str, Sequence[str]], block_seconds: int = 10) -> DataFrame:
-    """Per call (`call_id`, `started_at`, `ended_at`), how many were in flight at its start in each scope.
+def count_in_flight(
+    calls: DataFrame, scopes: Mapping[str, Sequence[str]], keep: Sequence[str], block_seconds: int = 10
+) -> DataFrame:
+    """Per call that took any time: the columns to `keep`, `started_at`, and how many were in flight then per scope.
 
+    A call is in flight from `started_at`, included, until `latency_ms` in whole microseconds later, excluded.
     A scope is named by its result column and given by the columns that calls must share; none means all calls.
     Starts count up and ends count down along the time line, which is cut into blocks. Each block is headed by
     rows that carry in what was in flight when it began, so even the widest scope is counted in parallel.
     """
     keys = sorted({key for columns in scopes.values() for key in columns})
-    changes = F.array(record(time=F.col("started_at"), change=F.lit(1)), record(time=F.col("ended_at"), change=F.lit(-1)))
-    events = calls.select("call_id", *keys, F.inline(changes)).withColumn("block", period("time", block_seconds))
+    start, end = F.col("started_at"), F.col("started_at") + milliseconds("latency_ms")
+    changes = F.array(record(time=start, change=F.lit(1)), record(time=end, change=F.lit(-1)))
+    events = (
+        calls.where(F.col("latency_ms") * 1000 >= 0.5)
+        .select(*keep, *keys, F.inline(changes))
+        .withColumn("block", period("time", block_seconds))
+    )
 
     def in_scope(name: str) -> Column:
         return record(scope=F.lit(name), **{key: F.when(F.lit(key in scopes[name]), F.col(key)) for key in keys})
@@ -105,5 +113,5 @@ def count_in_flight(calls: DataFrame, scopes: Mapping[str, Sequence[str]], block
         .repartition("block")
         .withColumns({name: level(name) for name in scopes})
         .where(F.col("scope").isNull() & (F.col("change") > 0))
-        .select("call_id", F.col("time").alias("started_at"), *scopes)
+        .select(*keep, F.col("time").alias("started_at"), *scopes)
     )

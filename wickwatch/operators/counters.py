@@ -14,17 +14,17 @@ _SERIES = ("instance_id", "name", "labels")
 
 
 def counter_blocks(samples: DataFrame) -> DataFrame:
-    """The `series_blocks` of all counters, with their labels sorted and what each has `gained` since its first point."""
-    values = F.col("values")
-    gained = F.when(F.sort_array(values) == values, F.transform(values, lambda value: value - values[0])).otherwise(
-        running_sums(F.array_prepend(neighbours(values, counter_step), 0.0))
-    )
-    points = F.col("points")
+    """Per counter and block: the `times` and `values` of its points, and what it has `gained` since the first."""
+    points, values = F.col("points"), F.col("values")
     greatest = F.filter(points, lambda point, index: ~point["ts"].eqNullSafe(F.get(points, index + 1)["ts"]))
-    blocks = compute_once(series_blocks(samples.where(is_counter())), greatest=greatest).withColumns({"times": F.col("greatest.ts"), "values": F.col("greatest.value")})
-    return compute_once(blocks, gained=gained).select(
-        "instance_id", "name", sorted_labels().alias("labels"), "block", "times", "values", "gained"
+    blocks = compute_once(series_blocks(samples.where(is_counter())), greatest=greatest).withColumns(
+        {"labels": sorted_labels(), "times": F.col("greatest.ts"), "values": F.col("greatest.value")}
+    )
+    never_falls = F.sort_array(values) == values
+    gained = F.when(never_falls, F.transform(values, lambda value: value - values[0])).otherwise(
+        running_sums(F.array_prepend(neighbours(values, counter_step), 0.0))
     )
+    return compute_once(blocks, gained=gained).select(*_SERIES, "block", "times", "values", "gained")
 
 
 def block_ends(blocks: DataFrame) -> DataFrame:

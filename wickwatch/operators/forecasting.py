@@ -34,54 +34,52 @@ MAX_DRAWN_PATHS = 512
 _SMALLEST_PRICE = 5e-324
 _LARGEST_VALUE = sys.float_info.max
 
-# Turns (closes, steps, parameters, seed) into the array of closes at steps 1 to `steps`.
-Method = Callable[[Column, Column, Column, int], Column]
 
-
-def _last(closes: Column, steps: Column, parameters: Column, seed: int) -> Column:
-    return F.array_repeat(last(closes), steps)
-
-
-def _mean(closes: Column, steps: Column, parameters: Column, seed: int) -> Column:
-    return F.array_repeat(forecasters.recent_mean(closes), steps)
-
-
-def _drift(closes: Column, steps: Column, parameters: Column, seed: int) -> Column:
-    return F.transform(counting(steps), lambda step: forecasters.drift(closes, step))
-
-
-def _seasonal(closes: Column, steps: Column, parameters: Column, seed: int) -> Column:
-    return F.transform(counting(steps), lambda step: forecasters.seasonal(closes, step))
-
-
-def _ar1(closes: Column, steps: Column, parameters: Column, seed: int) -> Column:
+def _ar1(closes: Column, steps: Column) -> Column:
     return let(
         forecasters.fit_ar1(closes),
         lambda model: F.transform(counting(steps), lambda step: forecasters.ar1(model, last(closes), step)),
     )
 
 
-def _sampled(closes: Column, steps: Column, parameters: Column, seed: int) -> Column:
-    """The mean of `sample_count` paths. They are seeded by the closes, so equal inputs get equal forecasts."""
-    distribution = F.col("distribution")
+# Each turns an array of closes and a number of steps into the array of the closes at those steps.
+_CLOSED_FORMS: dict[str, Callable[[Column, Column], Column]] = {
+    "last": lambda closes, steps: F.array_repeat(last(closes), steps),
+    "mean": lambda closes, steps: F.array_repeat(forecasters.recent_mean(closes), steps),
+    "drift": lambda closes, steps: F.transform(counting(steps), lambda step: forecasters.drift(closes, step)),
+    "seasonal": lambda closes, steps: F.transform(counting(steps), lambda step: forecasters.seasonal(closes, step)),
+    "ar1": _ar1,
+}
+METHODS = (*_CLOSED_FORMS, "sampled")
+
+
+def forecast_closes(series: DataFrame, name: str, method: str, steps: Column, seed: int) -> DataFrame:
+    """From the columns `closes` and `parameters`, add the array `name` of the next `steps` closes.
+
+    An entry is null where the method has no answer. `sampled` gives the mean of `sample_count` random paths,
+    which are seeded by the closes, so that equal inputs get equal forecasts.
+    """
+    if method not in METHODS:
+        raise ValueError(f"unknown forecast method {method!r}; choose from {', '.join(METHODS)}")
+    closes, parameters, distribution = F.col("closes"), F.col("parameters"), F.col("_distribution")
+    if method in _CLOSED_FORMS:
+        return series.withColumn(name, _CLOSED_FORMS[method](closes, steps))
+
+    controls = [F.coalesce(parameters["temperature"], F.lit(1.0)), parameters["top_k"], parameters["top_p"]]
     paths = F.greatest(parameters["sample_count"], F.lit(1.0))
     many = paths > MAX_DRAWN_PATHS
-    drawn = averaged_paths(distribution, F.xxhash64(F.lit(seed), closes), F.when(many, 1).otherwise(paths.cast("int")), steps)
+    drawn_count = F.when(many, 1).otherwise(paths.cast("int"))
+    drawn = averaged_paths(distribution, F.xxhash64(F.lit(seed), closes), drawn_count, steps)
     expected = let(
         sampling.expected_factor(distribution),
         lambda factor: F.transform(counting(steps), lambda step: F.pow(factor, step)),
     )
-    return F.transform(F.when(many, expected).otherwise(drawn["mean"]), lambda growth: last(closes) * growth)
-
-
-METHODS: dict[str, Method] = {
-    "last": _last,
-    "mean": _mean,
-    "drift": _drift,
-    "seasonal": _seasonal,
-    "ar1": _ar1,
-    "sampled": _sampled,
-}
+    growth = F.when(many, expected).otherwise(drawn["mean"])
+    return (
+        compute_once(series, _distribution=sampling.return_distribution(closes, *controls))
+        .withColumn(name, F.transform(growth, lambda factor: last(closes) * factor))
+        .drop("_distribution")
+    )
 
 
 def forecast_candles(inputs: DataFrame, keep: Sequence[str], settings: ForecastSettings) -> DataFrame:
@@ -90,19 +88,16 @@ def forecast_candles(inputs: DataFrame, keep: Sequence[str], settings: ForecastS
     The method forecasts the closes; where it has no answer the last close stands in. Each candle opens at the
     close before it and has the context's mean wicks, volume and amount of late.
     """
-    if settings.method not in METHODS:
-        raise ValueError(f"unknown forecast method {settings.method!r}; choose from {', '.join(METHODS)}")
     context = tail(F.col("candles"), settings.max_context)
     recent = tail(context, forecasters.MEAN_WINDOW)
 
     def mean_ratio(ratio: Callable[[Column], Column]) -> Column:
-        return mean(F.transform(F.transform(recent, ratio), lambda value: F.when(is_finite(value), value).otherwise(1.0)))
+        ratios = F.transform(recent, ratio)
+        return mean(F.transform(ratios, lambda value: F.when(is_finite(value), value).otherwise(1.0)))
 
     def mean_size(name: str) -> Column:
         return clamp(mean(F.transform(recent[name], lambda size: F.coalesce(size, F.lit(0.0)))), 0.0, _LARGEST_VALUE)
 
-    closes, parameters = F.col("closes"), F.col("parameters")
-    controls = [F.coalesce(parameters["temperature"], F.lit(1.0)), parameters["top_k"], parameters["top_p"]]
     described = compute_once(
         inputs,
         closes=context["close"],
@@ -110,11 +105,10 @@ def forecast_candles(inputs: DataFrame, keep: Sequence[str], settings: ForecastS
         lower=mean_ratio(lambda candle: candle["low"] / F.least(candle["open"], candle["close"])),
         **{name: mean_size(name) for name in SIZES},
     )
-    if settings.method == "sampled":
-        described = compute_once(described, distribution=sampling.return_distribution(closes, *controls))
-    forecast = METHODS[settings.method](closes, F.size("horizon"), parameters, settings.seed)
-    path = F.concat(F.array(last(closes)), forecast)
-    shaped = described.withColumn("path", F.transform(path, lambda close: _as_price(F.coalesce(close, last(closes)))))
+    start = last(F.col("closes"))
+    path = F.transform(F.concat(F.array(start), "forecast"), lambda close: _as_price(F.coalesce(close, start)))
+    forecast = forecast_closes(described, "forecast", settings.method, F.size("horizon"), settings.seed)
+    shaped = forecast.withColumn("path", path)
     position = F.col("pos")
     opening, closing = F.col("path")[position], F.col("path")[position + 1]
     top, bottom = F.greatest(opening, closing), F.least(opening, closing)

@@ -8,11 +8,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwatch.functions.clock import period, seconds
+from wickwatch.functions.columns import any_of
 from wickwatch.functions.numeric import MEGABYTE
 from wickwatch.operators.sizing import estimated_bytes
+from wickwatch.sources.sinks import materialise
 
 BROADCAST_LIMIT_BYTES = 16 * MEGABYTE
-LOOKUP_SALTS = 32
+
+# A key with more rows than this is divided. At most this many keys are, which bounds the list that is broadcast.
+ROWS_PER_SHARE = 1_000_000
+MAX_DIVIDED_KEYS = 10_000
 
 
 def lookup(
@@ -25,15 +30,45 @@ def lookup(
 ) -> DataFrame:
     """Join (`left` or `inner`) a table that has at most one row per key.
 
-    The table is broadcast if its files prove it small. Otherwise it is repeated for a number of salts, and
-    each key's facts are divided among these by the hash of their `spread_by` column.
+    The table is broadcast if its files prove it small, and otherwise shuffled by `salted_join`.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if estimated_bytes(table) <= broadcast_limit:
         return facts.join(F.broadcast(table), keys, how)
-    salted_facts = facts.withColumn("_salt", F.pmod(F.hash(spread_by), LOOKUP_SALTS))
-    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))
-    return salted_facts.join(salted_table, [*keys, "_salt"], how).drop("_salt")
+    if facts.isStreaming:
+        return facts.join(table, keys, how)
+    return salted_join(facts, table, keys, spread_by, how)
+
+
+def salted_join(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    rows_per_share: int = ROWS_PER_SHARE,
+) -> DataFrame:
+    """Join (`left` or `inner`) two large sides, of which only the facts have heavy keys.
+
+    The facts are counted first. Those of a heavy key are divided into shares by the hash of their `spread_by`
+    column, and only that key's rows of the table are repeated for each share.
+    """
+    heavy = F.broadcast(
+        materialise(
+            facts.groupBy(*keys)
+            .agg(F.ceil(F.count("*") / rows_per_share).alias("_shares"))
+            .where(F.col("_shares") > 1)
+            .orderBy(F.desc("_shares"))
+            .limit(MAX_DIVIDED_KEYS)
+        )
+    )
+    shares = F.coalesce("_shares", F.lit(1))
+    # Facts without a key match nothing, so they can go anywhere.
+    keyless = any_of(F.col(key).isNull() for key in keys)
+    share = F.when(keyless, F.xxhash64(spread_by)).otherwise(F.pmod(F.xxhash64(spread_by), shares))
+    divided = facts.join(heavy, list(keys), "left").withColumn("_share", share)
+    repeated = table.join(heavy, list(keys), "left").withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return divided.drop("_shares").join(repeated.drop("_shares"), [*keys, "_share"], how).drop("_share")
 
 
 def asof_join(

@@ -74,16 +74,20 @@ def fit_linear(examples: DataFrame, features: Sequence[str], target: str) -> dic
 
 
 def linear_prediction(coefficients: dict[str, float]) -> Column:
+    """Apply the result of `fit_linear` to columns named like its features."""
     terms = (F.col(name) * weight for name, weight in coefficients.items() if name != "intercept")
     return sum(terms, F.lit(coefficients["intercept"]))
 
 
-def version_of(kind: str, parameters: Sequence) -> str:
-    """A version that names a model by its numbers: equal models get equal versions."""
-    return f"{kind}-{hashlib.sha256(np.asarray(parameters, dtype='<f8').tobytes()).hexdigest()[:12]}"
+def version_of(kind: str, parameters: Sequence | bytes) -> str:
+    """A version that names a model by its numbers or its file: equal models get equal versions."""
+    content = parameters if isinstance(parameters, bytes) else np.asarray(parameters, dtype="<f8").tobytes()
+    return f"{kind}-{hashlib.sha256(content).hexdigest()[:12]}"
 
 
-def _lloyd_pass(vectors: DataFrame, features: Sequence[str], centres: np.ndarray, size: int) -> tuple[np.ndarray, float]:
+def _lloyd_pass(
+    vectors: DataFrame, features: Sequence[str], centres: np.ndarray, size: int
+) -> tuple[np.ndarray, float]:
     """The means of the clusters, and the share of the error that moving there removes.
 
     Codes that are spare, because the sample lacked variety or a cluster emptied, go to the worst-served vectors.
@@ -103,10 +107,13 @@ def _lloyd_pass(vectors: DataFrame, features: Sequence[str], centres: np.ndarray
     clusters.sort(key=lambda cluster: cluster.code)
     error = sum(cluster.error for cluster in clusters)
     gain = sum(cluster.members * ((centres[cluster.code] - cluster.mean) ** 2).sum() for cluster in clusters)
-    served_worst = sorted((cluster for cluster in clusters if cluster.worst_error > 1e-12), key=lambda c: -c.worst_error)
+    served_worst = [cluster for cluster in clusters if cluster.worst_error > 1e-12]
+    served_worst.sort(key=lambda cluster: -cluster.worst_error)
     added = [cluster.worst for cluster in served_worst[: size - len(clusters)]]
     moved = _steady(np.array([cluster.mean for cluster in clusters] + added))
-    return moved, 1.0 if added else gain / error if served_worst else 0.0
+    if added:
+        return moved, 1.0
+    return moved, gain / error if served_worst else 0.0
 
 
 def _steady(values: np.ndarray) -> np.ndarray:

@@ -46,7 +46,8 @@ def series_blocks(samples: DataFrame, window: int | None = None, keep: Sequence[
         located = located.withColumn("lent", F.window("ts", f"{window} seconds")["end"] == F.col("period.end"))
         block = F.explode(F.when(F.col("lent"), F.array(block, "period.end")).otherwise(F.array(block)))
     keys = ["instance_id", *keep, "name", "labels", "block"]
-    packed = gather(located.withColumn("block", block), keys, points=F.sort_array(F.collect_set(F.struct("ts", "value"))))
+    points = F.sort_array(F.collect_set(F.struct("ts", "value")))
+    packed = gather(located.withColumn("block", block), keys, points=points)
     return packed.withColumn("labels", F.map_from_entries("labels"))
 
 

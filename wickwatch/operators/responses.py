@@ -1,4 +1,4 @@
-"""From flat forecast rows back to the nested responses of the service."""
+"""From flat forecast and violation rows back to the nested responses of the service."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwatch.functions.candles import VALUES
-from wickwatch.functions.columns import record
+from wickwatch.functions.columns import record, translate
 from wickwatch.sources.requests import is_batch
 from wickwatch.sources.sinks import json_text
 
@@ -38,6 +38,29 @@ def response_documents(responses: DataFrame) -> DataFrame:
     )
 
 
+def assemble_errors(refused: DataFrame, violations: DataFrame) -> DataFrame:
+    """One row per refused request: its `status_code`, a kind of `error`, a `message`, and its violations as `details`.
+
+    A group holds the violations of one body, which the service's size limit bounds.
+    """
+    detail = F.struct("item_pos", "idx", "field", "rule", "value", "constraint")
+    details = violations.groupBy("request_no").agg(F.sort_array(F.collect_list(detail)).alias("details"))
+    messages = {
+        "malformed": F.lit("the body is not a JSON object of the expected form"),
+        "invalid": F.format_string("%d of %d items failed validation", "bad_items", "item_count"),
+        "empty_batch": F.lit("the batch has no items"),
+        "mixed_parameters": F.concat(F.lit("the items differ in "), "differing"),
+    }
+    return refused.join(details, "request_no", "left").select(
+        "request_no",
+        "status_code",
+        F.when(F.col("details").isNull(), "BatchError").otherwise("ValidationError").alias("error"),
+        translate("outcome", messages).alias("message"),
+        F.coalesce("details", F.array()).alias("details"),
+        F.col("sent_at").alias("timestamp"),
+    )
+
+
 def check_one_forecast_per_item(items: DataFrame, forecasts: DataFrame, points: Column) -> None:
     """Raise unless every item got exactly as many points as its horizon has, and nothing else got any.
 

@@ -104,6 +104,6 @@ def _leap(arrivals: DataFrame, lifetime: int) -> DataFrame:
     while not pointers.isEmpty():
         reached = misses.join(pointers, keys).select("input", F.col("target").alias("sent_at"))
         misses = materialise(misses.union(reached).distinct())
-        onward = pointers.toDF("input", "target", "beyond")
-        pointers = materialise(pointers.join(onward, ["input", "target"]).select(*keys, F.col("beyond").alias("target")))
+        onward = pointers.join(pointers.toDF("input", "target", "beyond"), ["input", "target"])
+        pointers = materialise(onward.select(*keys, F.col("beyond").alias("target")))
     return arrivals.join(misses, keys, "left_semi")

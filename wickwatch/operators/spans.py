@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwatch.functions.clock import TICKS_PER_DAY
 from wickwatch.functions.columns import record
 
 
+def span_length() -> Column:
+    """The number of ticks in a span."""
+    return F.col("last_tick") - F.col("first_tick") + 1
+
+
 def merge_spans(spans: DataFrame, keys: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
     """Join each key's spans, which must not overlap, into maximal runs, adding up the columns in `sums`.
 
@@ -55,7 +60,7 @@ def coverage(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _join_adjacent(spans: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
     """The number of uncovered ticks before a span is the same throughout a run, and so names it."""
     in_order = Window.partitionBy(*keys, "_group").orderBy("first_tick")
-    covered = F.sum(F.col("last_tick") - F.col("first_tick") + 1).over(in_order)
+    covered = F.sum(span_length()).over(in_order)
     return (
         spans.withColumn("_run", F.col("last_tick") - covered)
         .groupBy(*keys, "_group", "_run")

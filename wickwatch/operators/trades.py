@@ -13,6 +13,7 @@ from wickwatch.functions.numeric import is_finite
 
 
 def usable_trades(trades: DataFrame) -> DataFrame:
+    """The trades with a finite price above 0 and a quantity that is null, or finite and not negative."""
     return trades.where(_has_price() & _has_quantity())
 
 

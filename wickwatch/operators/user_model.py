@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
@@ -17,6 +17,11 @@ from wickwatch.settings import ForecastSettings
 ModelLoader = Callable[[], SeriesModel]
 
 
+def model_input_digest(settings: ForecastSettings) -> Column:
+    """A digest of all that `run_model` hands to a model. Rows with equal digests need only one call."""
+    return F.unhex(F.sha2(F.struct(*_context(settings), "horizon", "parameters").cast("string"), 256))
+
+
 def run_model(inputs: DataFrame, keep: Sequence[str], load_model: ModelLoader, settings: ForecastSettings) -> DataFrame:
     """Per input row: the columns to `keep`, its `horizon`, and the model's `forecast` or else its `error`.
 
@@ -33,12 +38,11 @@ def run_model(inputs: DataFrame, keep: Sequence[str], load_model: ModelLoader, s
                 model = load_model()
             yield pa.record_batch({**{name: batch[name] for name in passed}, **score_batch(batch, model, clip)})
 
-    context = [tail(F.col(name), settings.max_context).alias(name) for name in ("candles", "timestamps")]
     candle = StructType([StructField(name, DoubleType()) for name in VALUES])
     schema = StructType(
         [*inputs.select(*passed).schema, StructField("forecast", ArrayType(candle)), StructField("error", StringType())]
     )
-    return inputs.select(*passed, *context, "parameters").mapInArrow(score, schema)
+    return inputs.select(*passed, *_context(settings), "parameters").mapInArrow(score, schema)
 
 
 def forecast_rows(scored: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -49,3 +53,7 @@ def forecast_rows(scored: DataFrame, keep: Sequence[str]) -> DataFrame:
         .select(*keep, points)
         .select(*keep, (F.col("pos") + 1).alias("step"), F.col("point.horizon").alias("ts"), "point.forecast.*")
     )
+
+
+def _context(settings: ForecastSettings) -> list[Column]:
+    return [tail(F.col(name), settings.max_context).alias(name) for name in ("candles", "timestamps")]

@@ -70,12 +70,14 @@ def is_valid_item(item: Column) -> Column:
 
 
 def is_accepted() -> Column:
+    """Whether a judged request would be forecast."""
     return F.col("outcome") == "accepted"
 
 
 def without_accepted_bodies(judged: DataFrame) -> DataFrame:
     """What is worth caching: the typed items of accepted requests and the bodies of the others."""
-    return judged.withColumn("body", F.when(~is_accepted(), F.col("body"))).select(*REQUEST_COLUMNS, *VERDICT_COLUMNS, "items")
+    body = F.when(~is_accepted(), F.col("body"))
+    return judged.withColumn("body", body).select(*REQUEST_COLUMNS, *VERDICT_COLUMNS, "items")
 
 
 def rejected(judged: DataFrame) -> DataFrame:
@@ -91,6 +93,7 @@ def explode_items(judged: DataFrame, *keep: str) -> DataFrame:
 
 
 def accepted_items(judged: DataFrame, *keep: str) -> DataFrame:
+    """`explode_items` for the accepted requests alone."""
     return explode_items(judged.where(is_accepted()), *keep)
 
 

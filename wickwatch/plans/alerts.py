@@ -1,30 +1,18 @@
-"""Jobs that say when the service was in trouble: alerts, notifications, outages and the error budget."""
+"""Jobs that run the alert rules over stored samples: episodes, notifications and a review of the rules."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickwatch.functions import metrics
-from wickwatch.functions.clock import (
-    HOUR,
-    TICK,
-    TICKS_PER_DAY,
-    TICKS_PER_MINUTE,
-    date_of,
-    period,
-    seconds,
-    tick_of,
-    tick_time,
-)
-from wickwatch.functions.columns import translate
-from wickwatch.functions.numeric import is_finite
+from wickwatch.functions.clock import HOUR, TICK, TICKS_PER_DAY, TICKS_PER_MINUTE, seconds, tick_of, tick_time
+from wickwatch.functions.columns import aliased, translate
 from wickwatch.operators.alerting import ALERT_RULES, Rule, firing_tick, holding_ticks
 from wickwatch.operators.ordered import Ordering, with_neighbours
 from wickwatch.operators.spans import coverage, merge_spans
-from wickwatch.sources.sinks import OutputFolder
+from wickwatch.sources.sinks import OutputFolder, materialise
 from wickwatch.sources.tables import read_table
 
 # Where alerts of each severity are sent, how long a new group waits, and how often it is announced again.
@@ -33,10 +21,6 @@ DEFAULT_RECEIVER = "default"
 GROUP_WAIT = 10
 REPEAT_INTERVAL = 12 * HOUR
 
-# The availability promise: at most one tick in this many is down, which leaves this many minutes a month.
-TICKS_PER_ALLOWED_DOWN = 1000
-MONTHLY_BUDGET_MINUTES = 43
-
 
 def alert_evaluation(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, rules: Sequence[Rule] = ALERT_RULES
@@ -98,79 +82,34 @@ def alert_notifications(
     return output.table("notification_outbox").overwrite(notifications)
 
 
-def service_outages(spark: SparkSession, input_dir: str, *, min_minutes: int = 1) -> DataFrame:
-    """List each instance's outages. A scrape that is missing counts as much as one that failed.
-
-    A silence is carried as one span, not tick by tick, so its length costs nothing.
-    """
-    in_order = Ordering(keys=["instance_id"], order=["tick"], block=F.floor(F.col("tick") / TICKS_PER_DAY))
-    scraped = with_neighbours(_scraped_ticks(spark, input_dir), in_order, next_tick=("tick", 1), next_on_tick=("on_tick", 1), later_tick=("tick", 2))
-    tick, next_tick, failed = F.col("tick"), F.col("next_tick"), F.col("failed")
-    watched = next_tick.isNotNull() | F.col("on_tick")
-    next_watched = F.col("later_tick").isNotNull() | F.col("next_on_tick").eqNullSafe(True)
-    down = (
-        scraped.where(watched)
-        .select(
-            "instance_id",
-            F.when(failed, tick).otherwise(tick + 1).alias("first_tick"),
-            F.coalesce(next_tick - 1, tick).alias("last_tick"),
-            failed.cast("long").alias("failed_ticks"),
-            (~next_watched).cast("long").alias("ends_watch"),
-        )
-        .where(F.col("first_tick") <= F.col("last_tick"))
-    )
-    length = F.col("last_tick") - F.col("first_tick")
-    return (
-        merge_spans(down, ["instance_id"], sums=["failed_ticks", "ends_watch"])
-        .where(length >= min_minutes * TICKS_PER_MINUTE)
-        .select(
-            "instance_id",
-            tick_time("first_tick").alias("down_from"),
-            tick_time("last_tick").alias("down_to"),
-            "failed_ticks",
-            (length + 1 - F.col("failed_ticks")).alias("absent_ticks"),
-            (F.col("ends_watch") == 0).alias("recovered"),
-        )
-    )
-
-
-def error_budget(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Report each service's monthly availability and what is left of its downtime budget.
+def alert_review(
+    spark: SparkSession, input_dir: str, *, rules: Sequence[Rule] = ALERT_RULES, flap_minutes: int = 10
+) -> DataFrame:
+    """Show how each rule behaved in each service, to tune thresholds and hold times.
 
-    A service is watched while any instance is, and down at a tick at which none of those is available.
+    Of the `runs` in which a rule held, those that ended within its hold time were `suppressed` and the others
+    `fired`. `flaps` counts runs that began at most `flap_minutes` after the same alert last held: a sign of a
+    threshold too close to normal. Try other `rules` to see what they would have done.
     """
-    scraped = _scraped_ticks(spark, input_dir, "service")
-    tick, available = F.col("tick"), (~F.col("failed")).cast("long")
-    instances = scraped.groupBy("service", "instance_id").agg(
-        F.min(tick).alias("first_tick"),
-        F.max(F.when(F.col("on_tick"), tick).otherwise(tick - 1)).alias("last_tick"),
-        F.max(tick).alias("tick"),
-        F.max_by(available, tick).alias("available"),
-    )
-    # An instance's last scrape may fall before a tick that its watch no longer reaches. That vote is taken back.
-    unwatched = instances.where(tick > F.col("last_tick")).select("service", "tick", -F.col("available"))
-    up_ticks = (
-        scraped.select("service", "tick", available.alias("available"))
-        .union(unwatched)
-        .groupBy("service", "tick")
-        .agg(F.sum("available").alias("available"))
-        .where(F.col("available") > 0)
-        .select("service", "tick", F.lit(0).alias("watched"), F.lit(1).alias("up"))
-    )
-    watched_ticks = coverage(instances.where(F.col("first_tick") <= F.col("last_tick")), ["service"]).select(
-        "service", "first_tick", F.col("last_tick") - F.col("first_tick") + 1, F.lit(0)
-    )
-    watched, down = F.sum("watched"), F.sum("watched") - F.sum("up")
+    samples = read_table(spark, input_dir, "metric_samples")
+    alert = ["instance_id", "rule", "subject"]
+    in_order = Ordering(keys=alert, order=["first_tick"], block=F.floor(F.col("first_tick") / TICKS_PER_DAY))
+    runs = materialise(merge_spans(holding_ticks(samples, rules), alert))
+    firing_ticks = F.greatest(F.col("last_tick") - firing_tick(rules) + 1, F.lit(0))
+    totals = {
+        "runs": F.count("*"),
+        "suppressed": F.count_if(firing_ticks == 0),
+        "fired": F.count_if(firing_ticks > 0),
+        "firing_minutes": F.sum(firing_ticks) / TICKS_PER_MINUTE,
+        "flaps": F.count_if(F.col("first_tick") - F.col("held_until") <= flap_minutes * TICKS_PER_MINUTE),
+    }
     return (
-        up_ticks.union(watched_ticks)
-        .groupBy("service", F.trunc(date_of(tick_time(tick)), "month").alias("month_start"))
-        .agg(
-            (watched / TICKS_PER_MINUTE).alias("watched_minutes"),
-            (down / TICKS_PER_MINUTE).alias("down_minutes"),
-            (1 - down / watched).alias("availability"),
-            (MONTHLY_BUDGET_MINUTES - down / TICKS_PER_MINUTE).alias("budget_left_minutes"),
-            (down * TICKS_PER_ALLOWED_DOWN <= watched).alias("target_met"),
-        )
+        with_neighbours(runs, in_order, held_until=("last_tick", -1))
+        .groupBy("instance_id", "rule")
+        .agg(*aliased(totals))
+        .join(_instance_services(samples), "instance_id")
+        .groupBy("service", "rule")
+        .agg(F.count("*").alias("instances"), *(F.sum(name).alias(name) for name in totals))
     )
 
 
@@ -182,17 +121,3 @@ def _instance_services(samples: DataFrame) -> DataFrame:
         .groupBy("instance_id")
         .agg(F.max(F.struct("count", "service"))["service"].alias("service"))
     )
-
-
-def _scraped_ticks(spark: SparkSession, input_dir: str, *keep: str) -> DataFrame:
-    """Per instance and tick that ends a half minute with a scrape: whether the last one `failed` or fell `on_tick`."""
-    samples = read_table(spark, input_dir, "metric_samples").where((F.col("name") == metrics.UP) & is_finite("value"))
-    ts, value, newest = F.col("ts"), F.col("value"), F.max("ts")
-
-    def at_newest(condition: Column) -> Column:
-        return F.max(F.when(condition, ts)).eqNullSafe(newest)
-
-    return samples.groupBy(*keep, "instance_id", tick_of(ts).alias("tick")).agg(
-        (at_newest(value == 0) & ~at_newest(value > 0)).alias("failed"),
-        (period(newest, TICK) == tick_of(newest)).alias("on_tick"),
-    )

@@ -1,11 +1,12 @@
-"""What the alert and availability jobs return, stated in plain DuckDB SQL for the tests to compare with."""
+"""What the alert jobs return, stated in plain DuckDB SQL for the tests to compare with."""
 
-from wickwatch.plans.metrics_sql import FIVE_MINUTES, POINTS, QUANTILES
+from wickwatch.plans.metrics_sql import FIVE_MINUTES, QUANTILES
 
 ALERT_RUNS = f"""{FIVE_MINUTES}, {QUANTILES.format(owner="instance_id")},
 routes AS (
     SELECT instance_id, labels['route'] AS route, ts, sum(increase) AS requests,
-        sum(increase) FILTER (labels['status'] = 'error') AS errors, sum(latest) FILTER (labels['status'] = 'error') AS error_count
+        sum(increase) FILTER (labels['status'] = 'error') AS errors,
+        sum(latest) FILTER (labels['status'] = 'error') AS error_count
     FROM windows WHERE name = 'api_requests_total' GROUP BY ALL),
 memory AS (
     SELECT instance_id, u.labels['name'] AS container, ts, u.latest / nullif(l.latest, 0) AS used
@@ -32,16 +33,21 @@ holding(instance_id, ts, rule, subject, hold, severity) AS (
         FROM quantiles WHERE name = 'api_model_inference_seconds_bucket' AND level = 'p95' AND value > 3
     UNION ALL SELECT instance_id, ts, 'low_throughput', route, 15, 'info' FROM routes WHERE requests / 300 < 0.1
     UNION ALL SELECT instance_id, ts, 'security_events', labels['container'], 5, 'info'
-        FROM windows WHERE name = 'api_security_events_total' AND labels['event'] = 'unauthorized' AND increase / 300 > 0.1),
+        FROM windows WHERE name = 'api_security_events_total' AND labels['event'] = 'unauthorized'
+            AND increase / 300 > 0.1),
 runs AS (
-    SELECT instance_id, rule, subject, severity, min(ts) AS pending_at, min(ts) + to_minutes(hold) AS firing_at, max(ts) AS last_at
-    FROM (SELECT *, epoch(ts) / 30 - row_number() OVER (PARTITION BY instance_id, rule, subject ORDER BY ts) AS run FROM holding)
+    SELECT instance_id, rule, subject, severity, min(ts) AS pending_at, min(ts) + to_minutes(hold) AS firing_at,
+        max(ts) AS last_at
+    FROM (SELECT *, epoch(ts) / 30 - row_number() OVER (PARTITION BY instance_id, rule, subject ORDER BY ts) AS run
+        FROM holding)
     GROUP BY instance_id, rule, subject, severity, hold, run)"""
 
+_SERVICES = "SELECT instance_id, mode(service) AS service FROM points GROUP BY ALL"
+
 ALERT_EVALUATION = f"""
 WITH {ALERT_RUNS}
 SELECT instance_id, rule, subject, pending_at, service, severity, firing_at, last_at
-FROM runs JOIN (SELECT instance_id, mode(service) AS service FROM points GROUP BY ALL) USING (instance_id) WHERE firing_at <= last_at"""
+FROM runs JOIN ({_SERVICES}) USING (instance_id) WHERE firing_at <= last_at"""
 
 ALERT_NOTIFICATIONS = f"""
 WITH firing AS (
@@ -51,33 +57,17 @@ WITH firing AS (
     GROUP BY service, rule, severity, ts),
 aged AS (SELECT *, epoch(ts - min(ts) OVER (PARTITION BY service, rule, run)) AS age FROM firing)
 SELECT service, rule, ts + INTERVAL 10 SECOND AS notify_at,
-    CASE severity WHEN 'info' THEN 'default' ELSE severity || '-alerts' END AS receiver, (age / 43200)::INT AS repeat_no, alerts
+    CASE severity WHEN 'info' THEN 'default' ELSE severity || '-alerts' END AS receiver,
+    (age / 43200)::INT AS repeat_no, alerts
 FROM aged WHERE age % 43200 = 0"""
 
-_WATCHED_TICKS = f"""{POINTS},
-ups AS (SELECT * FROM points WHERE name = 'up'),
-grid AS (
-    SELECT instance_id, service, min(ts) AS since,
-        unnest(generate_series(time_bucket(INTERVAL 30 SECOND, min(ts)), max(ts), INTERVAL 30 SECOND)) AS tick
-    FROM ups GROUP BY instance_id, service),
-watched AS (
-    SELECT g.instance_id, g.service, tick, CASE WHEN u.ts > tick - INTERVAL 30 SECOND THEN u.value END AS value,
-        max(tick) OVER (PARTITION BY g.instance_id) AS watched_until
-    FROM grid g ASOF JOIN ups u ON u.instance_id = g.instance_id AND u.ts <= tick WHERE tick >= since)"""
-
-SERVICE_OUTAGES = f"""
-WITH {_WATCHED_TICKS}
-SELECT instance_id, min(tick) AS down_from, max(tick) AS down_to, count(value) AS failed_ticks,
-    count(*) - count(value) AS absent_ticks, max(tick) < max(watched_until) AS recovered
-FROM (
-    SELECT *, epoch(tick) / 30 - row_number() OVER (PARTITION BY instance_id ORDER BY tick) AS run
-    FROM watched WHERE coalesce(value, 0) = 0)
-GROUP BY instance_id, run HAVING count(*) >= 3"""
-
-ERROR_BUDGET = f"""
-WITH {_WATCHED_TICKS}
-SELECT service, date_trunc('month', tick)::DATE AS month_start, count(*) / 2 AS watched_minutes,
-    count(*) FILTER (down) / 2 AS down_minutes, 1 - down_minutes / watched_minutes AS availability,
-    43 - down_minutes AS budget_left_minutes, down_minutes * 1000 <= watched_minutes AS target_met
-FROM (SELECT service, tick, bool_and(coalesce(value, 0) = 0) AS down FROM watched GROUP BY ALL)
-GROUP BY service, month_start"""
+ALERT_REVIEW = f"""
+WITH {ALERT_RUNS},
+spaced AS (
+    SELECT *, pending_at - lag(last_at) OVER (PARTITION BY instance_id, rule, subject ORDER BY pending_at) AS pause
+    FROM runs)
+SELECT service, rule, count(DISTINCT instance_id) AS instances, count(*) AS runs,
+    count(*) FILTER (firing_at > last_at) AS suppressed, count(*) FILTER (firing_at <= last_at) AS fired,
+    coalesce(sum(epoch(last_at - firing_at) + 30) FILTER (firing_at <= last_at), 0) / 60 AS firing_minutes,
+    count(*) FILTER (pause <= INTERVAL 10 MINUTE) AS flaps
+FROM spaced JOIN ({_SERVICES}) USING (instance_id) GROUP BY ALL"""

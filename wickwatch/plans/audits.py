@@ -75,7 +75,11 @@ def rate_limit_audit(
 
 
 def timeout_audit(spark: SparkSession, input_dir: str, *, defaults: ServicePolicy = DEFAULT_POLICY) -> DataFrame:
-    """Count timeouts per endpoint, beside the calls that outlasted today's limit and the timeouts that came sooner."""
+    """Count timeouts per endpoint, beside the calls that outlasted today's limit and the timeouts that came sooner.
+
+    Calls `over_limit` ran longer than the service now allows, and timeouts `cut_early` ended before that limit.
+    Either means that the limit in force was not the configured one.
+    """
     calls = read_predictions(spark, input_dir, "service", "path", "status_code", "latency_ms")
     latency, limit_ms = F.col("latency_ms"), F.col("inference_timeout_s") * 1000.0
     return (

@@ -14,7 +14,8 @@ gate AS (
 SELECT call_id, service, coalesce(identity, 'unknown') AS caller, CASE
         WHEN NOT security_enabled THEN 'disabled'
         WHEN path IN ('/v1/healthz', '/v1/readyz', '/metrics', '/v1/metrics') THEN 'bypass'
-        WHEN list_contains([regexp_replace(entry, '^\s+|\s+$', '', 'g') FOR entry IN entries], identity) THEN 'authorized'
+        WHEN list_contains([regexp_replace(entry, '^\s+|\s+$', '', 'g') FOR entry IN entries], identity)
+            THEN 'authorized'
         ELSE 'unauthorized' END AS decision,
     (decision = 'unauthorized') <> (status_code = 403) AS mismatch
 FROM gate"""
@@ -29,7 +30,8 @@ FROM calls LEFT JOIN services USING (service) WHERE rate_limit_enabled IS NOT fa
 TIMEOUT_AUDIT = f"""
 WITH {CALLS}
 SELECT service, path AS endpoint, limit_seconds, count(*) AS calls, count(*) FILTER (status = 'timeout') AS timeouts,
-    100 * avg((status = 'timeout')::INT) AS timeout_percent, count(*) FILTER (latency_ms > 1000 * limit_seconds) AS over_limit,
+    100 * avg((status = 'timeout')::INT) AS timeout_percent,
+    count(*) FILTER (latency_ms > 1000 * limit_seconds) AS over_limit,
     count(*) FILTER (status = 'timeout' AND latency_ms < 1000 * limit_seconds) AS cut_early
 FROM (SELECT *, coalesce(inference_timeout_s, 240) AS limit_seconds FROM predictions LEFT JOIN services USING (service))
 GROUP BY ALL"""

@@ -35,7 +35,11 @@ def bench_report(spark: SparkSession, input_dir: str, output_dir: str | None = N
     output = OutputFolder(spark, output_dir)
     runs = _read_runs(spark, input_dir)
     elapsed = F.col("elapsed")
-    performance = {"elapsed": elapsed, "time_per_point": elapsed / F.col("pred_length"), "throughput": F.col("pred_length") / elapsed}
+    performance = {
+        "elapsed": elapsed,
+        "time_per_point": elapsed / F.col("pred_length"),
+        "throughput": F.col("pred_length") / elapsed,
+    }
     reports = runs.dropna(subset="elapsed").select(
         "run_id",
         "suite_id",
@@ -64,7 +68,11 @@ def bench_report(spark: SparkSession, input_dir: str, output_dir: str | None = N
 def bench_grid_coverage(
     spark: SparkSession, input_dir: str, *, grid: Mapping[str, Sequence[int]] = STANDARD_GRID
 ) -> DataFrame:
-    """Show which cells of the grid each suite and device measured through the service, failed or skipped."""
+    """Show which cells of the grid each suite and device measured through the service, failed or skipped.
+
+    Suites can be compared only on cells that both measured. A cell has `failed` if it was run but never timed, and
+    is `missing` if it was not run at all.
+    """
 
     def cell(sizes: Mapping[str, int]) -> Column:
         inside = (F.col("call_mode") == "service") & all_of(F.col(name) == size for name, size in sizes.items())
@@ -93,6 +101,7 @@ def bench_device_speedup(spark: SparkSession, input_dir: str, output_dir: str |
     on_cpu, seconds = F.col("device") == "cpu", F.col("device_seconds")
     same_setup = Window.partitionBy("suite_id", "call_mode", *CONFIGURATION)
     speedup = F.round("speedup", 6)
+    verdicts = {"strong": speedup > STRONG_SPEEDUP, "clear": speedup > CLEAR_SPEEDUP, "limited": speedup.isNotNull()}
     comparisons = (
         _read_runs(spark, input_dir)
         .dropna(subset="elapsed")
@@ -102,10 +111,7 @@ def bench_device_speedup(spark: SparkSession, input_dir: str, output_dir: str |
         .withColumn("cpu_seconds", F.max(F.when(on_cpu, seconds)).over(same_setup))
         .where(~on_cpu)
         .withColumn("speedup", F.col("cpu_seconds") / seconds)
-        .withColumn(
-            "verdict",
-            first_match({"strong": speedup > STRONG_SPEEDUP, "clear": speedup > CLEAR_SPEEDUP, "limited": speedup.isNotNull()}),
-        )
+        .withColumn("verdict", first_match(verdicts))
     )
     documents = comparisons.select(
         "suite_id",
@@ -116,8 +122,14 @@ def bench_device_speedup(spark: SparkSession, input_dir: str, output_dir: str |
     return comparisons
 
 
-def bench_service_overhead(spark: SparkSession, input_dir: str, *, call_counts: Sequence[int] = (1, 10, 100)) -> DataFrame:
-    """Weigh what the service adds to each call against what it saves by loading the model only once."""
+def bench_service_overhead(
+    spark: SparkSession, input_dir: str, *, call_counts: Sequence[int] = (1, 10, 100)
+) -> DataFrame:
+    """Weigh what the service adds to each call against what it saves by loading the model only once.
+
+    For each configuration timed both ways and each number of `calls`, `reload_total` is the time of that many
+    direct runs that each load the model, and `preload_total` that of one load and as many calls to the service.
+    """
 
     def mean_seconds(mode: str) -> Column:
         return F.avg(F.when(F.col("call_mode") == mode, F.col("elapsed"))).alias(f"{mode}_seconds")
@@ -149,7 +161,11 @@ def bench_service_overhead(spark: SparkSession, input_dir: str, *, call_counts:
 
 
 def bench_cost_fit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Fit time to work per suite and device, and project how long the default request would take there."""
+    """Fit time to work per suite and device, and project how long the default request would take there.
+
+    Work is (input + horizon) * horizon * samples. The line is fitted by least squares to timed runs through the
+    service, and `r_squared` says how far the formula can be trusted on that machine.
+    """
     work = work_units(*CONFIGURATION)
     per_unit = slope("elapsed", work)
     fixed = F.avg("elapsed") - per_unit * F.avg(work)

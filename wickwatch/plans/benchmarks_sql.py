@@ -1,6 +1,8 @@
 """What the benchmark jobs return, stated in plain DuckDB SQL for the tests to compare with."""
 
-_RUNS = "runs AS (SELECT *, CASE WHEN status = 'success' AND elapsed_time > 0 THEN elapsed_time END AS seconds FROM bench_runs)"
+_RUNS = """
+runs AS (SELECT *, CASE WHEN status = 'success' AND elapsed_time > 0 THEN elapsed_time END AS seconds
+    FROM bench_runs)"""
 
 BENCH_REPORT = f"""
 WITH {_RUNS}
@@ -20,7 +22,8 @@ cells AS (
 SELECT suite_id, device, input_length, pred_length, sample_count, count(run_id) AS runs, min(seconds) AS best_elapsed,
     CASE WHEN count(seconds) > 0 THEN 'measured' WHEN count(run_id) > 0 THEN 'failed' ELSE 'missing' END AS state
 FROM cells
-LEFT JOIN (SELECT * FROM runs WHERE call_mode = 'service') USING (suite_id, device, input_length, pred_length, sample_count)
+LEFT JOIN (SELECT * FROM runs WHERE call_mode = 'service')
+    USING (suite_id, device, input_length, pred_length, sample_count)
 GROUP BY ALL"""
 
 BENCH_DEVICE_SPEEDUP = f"""
@@ -30,16 +33,19 @@ means AS (
     FROM runs WHERE seconds IS NOT NULL GROUP BY ALL)
 SELECT d.*, d.pred_length / d.device_seconds AS throughput, c.device_seconds AS cpu_seconds,
     c.device_seconds / d.device_seconds AS speedup,
-    CASE WHEN round(speedup, 6) > 5 THEN 'strong' WHEN round(speedup, 6) > 2 THEN 'clear' WHEN speedup > 0 THEN 'limited' END AS verdict
+    CASE WHEN round(speedup, 6) > 5 THEN 'strong' WHEN round(speedup, 6) > 2 THEN 'clear'
+        WHEN speedup > 0 THEN 'limited' END AS verdict
 FROM means d
-LEFT JOIN (SELECT * FROM means WHERE device = 'cpu') c USING (suite_id, call_mode, input_length, pred_length, sample_count)
+LEFT JOIN (SELECT * FROM means WHERE device = 'cpu') c
+    USING (suite_id, call_mode, input_length, pred_length, sample_count)
 WHERE d.device <> 'cpu'"""
 
 BENCH_SERVICE_OVERHEAD = f"""
 WITH {_RUNS},
 modes AS (
     SELECT suite_id, device, input_length, pred_length, sample_count, unnest([1, 10, 100]) AS calls,
-        avg(seconds) FILTER (call_mode = 'direct') AS direct_seconds, avg(seconds) FILTER (call_mode = 'service') AS service_seconds,
+        avg(seconds) FILTER (call_mode = 'direct') AS direct_seconds,
+        avg(seconds) FILTER (call_mode = 'service') AS service_seconds,
         coalesce(avg(model_load_time), 60) AS loading
     FROM runs WHERE seconds IS NOT NULL GROUP BY suite_id, device, input_length, pred_length, sample_count)
 SELECT * EXCLUDE (loading), 100 * (service_seconds / direct_seconds - 1) AS overhead_percent,

@@ -66,7 +66,11 @@ def quarantine_candles(feed: DataFrame, output: OutputFolder) -> DataFrame:
 
 
 def candle_feed_quality(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Profile each series of the feed: copies, broken rules, corrections, gaps, and whether it can be forecast."""
+    """Profile each series of the feed: copies, broken rules, corrections, gaps, and whether it can be forecast.
+
+    `delivered` and `redelivered` count rows as they came; the other counts take each `feed_seq` once. `superseded`
+    counts usable candles that a correction replaced, and a series is `ready` with `MIN_HISTORY` candles left.
+    """
     broken = broken_rules()
     valid = is_true(is_valid())
     findings = {
@@ -124,7 +128,10 @@ def normalised_context(
 
 
 def candle_tokens(spark: SparkSession, input_dir: str, *, settings: ForecastSettings = DEFAULT_FORECAST) -> DataFrame:
-    """Encode every close as a coarse and a fine token of its z-score, and decode it to show what is lost."""
+    """Encode every close as a coarse and a fine token of its z-score, and decode it to show what is lost.
+
+    The z-score is taken over the series' whole history, clipped, and rounded to hundredths.
+    """
     cell = F.col("cell")
     return (
         with_series_moments(read_history(spark, input_dir), ["close"])
@@ -140,7 +147,11 @@ def candle_tokens(spark: SparkSession, input_dir: str, *, settings: ForecastSett
 
 
 def candle_resample(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Bring series of any bar width to hourly and daily candles. Days are rolled up from the hours."""
+    """Bring series of any bar width to hourly and daily candles. Days are rolled up from the hours.
+
+    Wider bars let a model with a fixed context look further back and ahead. A candle belongs wholly to the period
+    in which it starts, and `bars` counts a period's candles.
+    """
     hours = resample(read_history(spark, input_dir).withColumn("bars", F.lit(1)), HOUR)
 
     def labelled(bars: DataFrame, width: str) -> DataFrame:
@@ -157,4 +168,5 @@ def ticks_to_candles(
     Writes `trade_candles`, divided by date, and `unusable_trades`.
     """
     output = OutputFolder(spark, output_dir)
-    return output.table("trade_candles", by_date("ts")).overwrite(roll_up(clean_trades(spark, input_dir, output), width))
+    candles = roll_up(clean_trades(spark, input_dir, output), width)
+    return output.table("trade_candles", by_date("ts")).overwrite(candles)

@@ -27,7 +27,8 @@ WITH {HISTORY},
 gaps AS (SELECT series_id, epoch(ts - lag(ts) OVER (PARTITION BY series_id ORDER BY ts)) AS gap FROM history)
 SELECT series_id, delivered, delivered - count(*) AS redelivered,
     count(*) FILTER (bad_price) AS bad_price, count(*) FILTER (bad_size) AS bad_size,
-    count(*) FILTER (NOT (bad_price OR bad_size OR valid)) AS bad_shape, count(*) FILTER (valid AND infinite) AS infinite,
+    count(*) FILTER (NOT (bad_price OR bad_size OR valid)) AS bad_shape,
+    count(*) FILTER (valid AND infinite) AS infinite,
     coalesce(kept, 0) AS history_rows, count(*) FILTER (valid AND NOT infinite) - history_rows AS superseded,
     max_gap_seconds, history_rows >= 10 AS ready
 FROM checked
@@ -52,7 +53,8 @@ WITH {HISTORY},
 scored AS (
     SELECT series_id, ts, avg(close) OVER s AS mean, stddev_pop(close) OVER s AS sd, {_Z_SCORE.format("close")}
     FROM history WINDOW s AS (PARTITION BY series_id))
-SELECT series_id, ts, cell // 32 AS coarse, cell % 32 AS fine, mean + (cell - 512) / 100 * (sd + 0.00001) AS decoded_close
+SELECT series_id, ts, cell // 32 AS coarse, cell % 32 AS fine,
+    mean + (cell - 512) / 100 * (sd + 0.00001) AS decoded_close
 FROM (SELECT *, 512 + round(100 * z_close)::INT AS cell FROM scored)"""
 
 CANDLE_RESAMPLE = f"""

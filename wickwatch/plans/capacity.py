@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwatch.functions import metrics
-from wickwatch.functions.calls import SUCCESS, UNKNOWN, answered
+from wickwatch.functions.calls import SUCCESS, UNKNOWN, answered, stated_caller
 from wickwatch.functions.clock import HOUR, date_of, period, seconds
 from wickwatch.functions.columns import aliased, all_of, first_match
 from wickwatch.functions.numeric import (
@@ -19,9 +21,12 @@ from wickwatch.functions.numeric import (
     slope,
     work_units,
 )
+from wickwatch.operators.calls import count_in_flight
 from wickwatch.operators.joins import asof_join, lookup
 from wickwatch.operators.metric_windows import WINDOW
 from wickwatch.operators.ordered import Ordering, with_neighbours
+from wickwatch.operators.percentiles import STANDARD_PERCENTILES, exact_percentiles
+from wickwatch.settings import SINGLE_ROUTE
 from wickwatch.sources.inputs import read_calls, read_predictions
 from wickwatch.sources.sinks import OutputFolder, materialise
 from wickwatch.sources.tables import read_distinct, read_table
@@ -34,12 +39,19 @@ CPU_TARGET = (70, 90)
 CPU_ACCEPTABLE = (50, 95)
 CPU_CRITICAL = 98
 
+# The most calls in flight on an instance for each level of load; more is an overload.
+LOAD_LEVELS = {"alone": 1, "light": 10, "heavy": 20}
+
 # One call in this many is held out of the training of the inference time model.
 HOLD_OUT_EVERY = 5
 
 
 def health_status(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give the service's health verdicts for each host reading. Memory and disk warn once 90% is used."""
+    """Give the service's health verdicts for each host reading. Memory and disk warn once 90% is used.
+
+    The overall `status` depends on the model alone: it is degraded until that has loaded. A verdict is null where
+    the reading lacks its numbers.
+    """
     loaded = F.col("model_loaded")
 
     def headroom(free: str, total: str) -> Column:
@@ -60,11 +72,19 @@ def health_status(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def resource_slo_report(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Grade each instance's daily peak memory and mean processor use against the production targets."""
+    """Grade each instance's daily peak memory and mean processor use against the production targets.
+
+    Each band is target, acceptable, degraded or critical. An idle processor misses the target as a saturated one
+    does, since it is capacity that is paid for and not used.
+    """
     memory, cpu = F.max("process_bytes") / GIGABYTE, F.avg("cpu_percent")
     level = F.round(cpu, 6)
     cpu_band = first_match(
-        {"target": level.between(*CPU_TARGET), "acceptable": level.between(*CPU_ACCEPTABLE), "critical": level > CPU_CRITICAL},
+        {
+            "target": level.between(*CPU_TARGET),
+            "acceptable": level.between(*CPU_ACCEPTABLE),
+            "critical": level > CPU_CRITICAL,
+        },
         otherwise="degraded",
     )
     return (
@@ -81,7 +101,11 @@ def resource_slo_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def memory_growth_trend(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find memory leaks: how many MB each instance gains per hour of uptime, and how steadily."""
+    """Find memory leaks: how many MB each instance gains per hour of uptime, and how steadily.
+
+    `mb_per_hour` is a least-squares slope. Readings from before and after `restarts` are pooled by their uptime, so
+    a leak stays visible even if it keeps crashing the process.
+    """
     reports = _read_reports(spark, input_dir, "uptime_seconds", "memory.process_bytes").dropna(subset="process_bytes")
     in_order = Ordering(keys=["instance_id"], order=["ts", "report_id"], block=period("ts", HOUR))
     memory, uptime = F.col("process_bytes") / MEGABYTE, F.col("uptime_seconds") / HOUR
@@ -100,7 +124,11 @@ def memory_growth_trend(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def latency_load_correlation(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Tell a lack of capacity from heavy inputs: correlate latency with the load just before and with input size."""
+    """Tell a lack of capacity from heavy inputs: correlate latency with the load just before and with input size.
+
+    A call's load is the last number of concurrent requests scraped from its instance in the five minutes up to its
+    start; `matched` counts the calls that have one. There is one row per service.
+    """
     calls = read_predictions(spark, input_dir, "instance_id", "service", "started_at", "latency_ms", "input_rows")
     loads = (
         read_table(spark, input_dir, "metric_samples")
@@ -123,6 +151,52 @@ def latency_load_correlation(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def latency_by_concurrency(
+    spark: SparkSession, input_dir: str, *, levels: Mapping[str, int] = LOAD_LEVELS
+) -> DataFrame:
+    """Show from real traffic what a load test would: latency and failures per device as concurrent calls rise.
+
+    A call's `load` is the first of the `levels` that covers the calls in flight on its instance when it began,
+    or `overload`. Percentiles are exact and in seconds; `failure_rate` counts errors and timeouts.
+    """
+    calls = read_predictions(spark, input_dir, "instance_id", "started_at", "latency_ms", "status_code")
+    counted = count_in_flight(
+        _with_device(calls, read_table(spark, input_dir, "instances")),
+        {"in_flight": ["instance_id"]},
+        keep=["device", "latency_ms", "status_code"],
+    )
+    load = first_match({name: F.col("in_flight") <= most for name, most in levels.items()}, otherwise="overload")
+    loaded = materialise(counted.select("device", load.alias("load"), "latency_ms", "status_code"))
+    keys, counts = ["device", "load"], {"calls": F.lit(True), "failures": ~answered(SUCCESS)}
+    return exact_percentiles(loaded, keys, F.col("latency_ms") / 1000, STANDARD_PERCENTILES, counts).select(
+        *keys, "calls", (F.col("failures") / F.col("calls")).alias("failure_rate"), *STANDARD_PERCENTILES
+    )
+
+
+def batching_opportunities(spark: SparkSession, input_dir: str, *, wait: int = 5, batch_size: int = 10) -> DataFrame:
+    """Find callers whose single predictions would have fitted into batches, which the model serves in one call.
+
+    Successful calls of one caller can share a batch if they began in the same period of `wait` seconds and agree in
+    `pred_len` and `sample_count`. `saved_calls` is how many fewer calls batches of `batch_size` would have taken.
+    """
+    together = F.col("count")
+    return (
+        read_table(spark, input_dir, "api_calls")
+        .where((F.col("path") == SINGLE_ROUTE) & answered(SUCCESS))
+        .select("call_id", "service", stated_caller().alias("caller"), "started_at", "pred_len", "sample_count")
+        .distinct()
+        .groupBy("service", "caller", period("started_at", wait), "pred_len", "sample_count")
+        .count()
+        .groupBy("service", "caller")
+        .agg(
+            F.sum(together).alias("single_calls"),
+            F.sum(together - F.ceil(together / batch_size)).alias("saved_calls"),
+            F.max(together).alias("largest_burst"),
+        )
+        .where(F.col("saved_calls") > 0)
+    )
+
+
 def inference_time_model(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn inference time as a power of a request's work, per device, and predict it for every successful call.
 
@@ -134,8 +208,9 @@ def inference_time_model(spark: SparkSession, input_dir: str, output_dir: str |
     log_work, log_time = (F.when(~F.col("held_out"), value) for value in (F.col("log_work"), F.ln("actual_ms")))
 
     def line(exponent: float, intercept: float) -> list[Column]:
-        fitted = F.coalesce(slope(log_time, log_work), F.lit(exponent))
-        through_means = F.avg(log_time) - fitted * F.avg(log_work)
+        # The last digits depend on the order in which partial sums arrive, and would make reruns differ.
+        fitted = F.coalesce(F.round(slope(log_time, log_work), 9), F.lit(exponent))
+        through_means = F.round(F.avg(log_time) - fitted * F.avg(log_work), 9)
         return [fitted.alias("exponent"), F.coalesce(through_means, F.lit(intercept)).alias("intercept")]
 
     pooled = examples.agg(*line(0.0, 0.0)).first()
@@ -157,6 +232,11 @@ def _read_reports(spark: SparkSession, input_dir: str, *columns: str) -> DataFra
     return read_distinct(spark, input_dir, "health_reports", "instance_id", "ts", *columns)
 
 
+def _with_device(calls: DataFrame, instances: DataFrame) -> DataFrame:
+    devices = instances.select("instance_id", "device")
+    return lookup(calls, devices, "instance_id", "call_id").fillna({"device": UNKNOWN})
+
+
 def _inference_examples(spark: SparkSession, input_dir: str) -> DataFrame:
     sizes = ["model_inference_ms", "input_rows", "pred_len", "sample_count", "series_count"]
     calls = (
@@ -164,10 +244,9 @@ def _inference_examples(spark: SparkSession, input_dir: str) -> DataFrame:
         .fillna({"series_count": 1})
         .where(answered(SUCCESS) & all_of(F.col(name) > 0 for name in sizes))
     )
-    devices = read_table(spark, input_dir, "instances").select("instance_id", "device")
-    return lookup(calls, devices, "instance_id", "call_id").select(
+    return _with_device(calls, read_table(spark, input_dir, "instances")).select(
         "call_id",
-        F.coalesce("device", F.lit(UNKNOWN)).alias("device"),
+        "device",
         (F.col("call_id") % HOLD_OUT_EVERY == 0).alias("held_out"),
         F.col("model_inference_ms").alias("actual_ms"),
         F.ln(work_units("input_rows", "pred_len", "sample_count") * F.col("series_count")).alias("log_work"),

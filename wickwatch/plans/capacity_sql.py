@@ -1,7 +1,7 @@
 """What the capacity jobs return, stated in plain DuckDB SQL for the tests to compare with."""
 
 from wickwatch.plans.metrics_sql import POINTS
-from wickwatch.plans.traffic_sql import CALLS
+from wickwatch.plans.traffic_sql import CALLS, REQUESTS_IN_FLIGHT
 
 HEALTH_STATUS = """
 SELECT DISTINCT report_id, instance_id, ts, if(model_loaded, 'healthy', 'degraded') AS status,
@@ -16,11 +16,13 @@ SELECT DISTINCT report_id, instance_id, ts, if(model_loaded, 'healthy', 'degrade
 FROM health_reports"""
 
 RESOURCE_SLO_REPORT = """
-SELECT instance_id, ts::DATE AS report_date, count(*) AS reports, max(memory.process_bytes) / 1073741824 AS peak_memory_gb,
+SELECT instance_id, ts::DATE AS report_date, count(*) AS reports,
+    max(memory.process_bytes) / 1073741824 AS peak_memory_gb,
     CASE WHEN peak_memory_gb < 3 THEN 'target' WHEN peak_memory_gb < 4 THEN 'acceptable'
         WHEN peak_memory_gb <= 4.5 THEN 'degraded' WHEN peak_memory_gb > 4.5 THEN 'critical' END AS memory_band,
     avg(cpu_percent) AS mean_cpu,
-    CASE WHEN round(mean_cpu, 6) BETWEEN 70 AND 90 THEN 'target' WHEN round(mean_cpu, 6) BETWEEN 50 AND 95 THEN 'acceptable'
+    CASE WHEN round(mean_cpu, 6) BETWEEN 70 AND 90 THEN 'target'
+        WHEN round(mean_cpu, 6) BETWEEN 50 AND 95 THEN 'acceptable'
         WHEN round(mean_cpu, 6) > 98 THEN 'critical' WHEN mean_cpu IS NOT NULL THEN 'degraded' END AS cpu_band
 FROM (SELECT DISTINCT * FROM health_reports) GROUP BY instance_id, report_date"""
 
@@ -30,7 +32,8 @@ WITH readings AS (
         uptime_seconds < lag(uptime_seconds) OVER (PARTITION BY instance_id ORDER BY ts, report_id) AS restarted
     FROM (SELECT DISTINCT * FROM health_reports) WHERE mb IS NOT NULL)
 SELECT instance_id, count(*) AS reports, regr_slope(mb, hours) AS mb_per_hour,
-    CASE WHEN min(mb) < max(mb) THEN corr(mb, hours) END AS correlation, max(mb) AS peak_mb, count(*) FILTER (restarted) AS restarts
+    CASE WHEN min(mb) < max(mb) THEN corr(mb, hours) END AS correlation, max(mb) AS peak_mb,
+    count(*) FILTER (restarted) AS restarts
 FROM readings GROUP BY instance_id HAVING count(DISTINCT hours) >= 2"""
 
 LATENCY_LOAD_CORRELATION = f"""
@@ -42,5 +45,26 @@ loaded AS (
         ON p.instance_id = c.instance_id AND p.ts <= started_at
     WHERE latency_ms IS NOT NULL)
 SELECT service, count(*) AS calls, count(level) AS matched, avg(level) AS mean_load,
-    nullif(corr(latency_ms, level), 'NaN') AS load_correlation, nullif(corr(latency_ms, input_rows), 'NaN') AS size_correlation
+    nullif(corr(latency_ms, level), 'NaN') AS load_correlation,
+    nullif(corr(latency_ms, input_rows), 'NaN') AS size_correlation
 FROM loaded GROUP BY service"""
+
+LATENCY_BY_CONCURRENCY = f"""
+WITH {CALLS}
+SELECT coalesce(device, 'unknown') AS device, CASE
+        WHEN on_instance = 1 THEN 'alone' WHEN on_instance <= 10 THEN 'light'
+        WHEN on_instance <= 20 THEN 'heavy' ELSE 'overload' END AS load,
+    count(*) AS calls, avg((status <> 'success')::INT) AS failure_rate, quantile_cont(latency_ms / 1000, 0.5) AS p50,
+    quantile_cont(latency_ms / 1000, 0.95) AS p95, quantile_cont(latency_ms / 1000, 0.99) AS p99
+FROM predictions JOIN ({REQUESTS_IN_FLIGHT}) USING (call_id) LEFT JOIN instances USING (instance_id)
+GROUP BY ALL"""
+
+BATCHING_OPPORTUNITIES = f"""
+WITH {CALLS},
+queued AS (
+    SELECT service, caller, row_number() OVER burst AS place
+    FROM predictions WHERE route = '/v1/predict/single' AND status = 'success'
+    WINDOW burst AS (PARTITION BY service, caller, time_bucket(INTERVAL 5 SECOND, started_at), pred_len, sample_count))
+SELECT service, caller, count(*) AS single_calls, count(*) FILTER (place % 10 <> 1) AS saved_calls,
+    max(place) AS largest_burst
+FROM queued GROUP BY ALL HAVING saved_calls > 0"""

@@ -74,10 +74,11 @@ def _service_totals(samples: DataFrame) -> DataFrame:
         keep=["service"],
         shorter_increases={"last_minute": MINUTE},
     )
+    track_of = {measure: F.col(measure) for measure in ("increase", "latest", "last_minute")}
     needed = (
         tracks.withColumns({**subject_and_kind(), "le": bucket_bound()})
         .withColumn("measure", F.explode(translate("name", {name: F.lit(found) for name, found in _MEASURES.items()})))
-        .withColumn("track", translate("measure", {name: F.col(name) for name in ("increase", "latest", "last_minute")}))
+        .withColumn("track", translate("measure", track_of))
     )
     totals = gather(
         sum_tracks(needed, [*keys, "le"], "track"),
@@ -108,7 +109,9 @@ def _lines(totals: DataFrame) -> DataFrame:
         ],
         metrics.TIMEOUTS: [line("failures", "timeout", subject)],
         metrics.CONCURRENT_REQUESTS: [line("concurrency", "total")],
-        metrics.DURATION_BUCKETS: [line("p95_latency", subject, source="p95"), *quantiles("latency", "p50", "p95", "p99")],
+        metrics.DURATION_BUCKETS: [
+            line("p95_latency", subject, source="p95"), *quantiles("latency", "p50", "p95", "p99")
+        ],
         metrics.INFERENCE_BUCKETS: quantiles("inference", "p50", "p95"),
         metrics.INPUT_SIZE_BUCKETS: quantiles("input_size", "p95"),
         metrics.SECURITY_EVENTS: [line("security", kind, subject)],
@@ -119,8 +122,8 @@ def _lines(totals: DataFrame) -> DataFrame:
         translate("name", {name: F.array(*lines) for name, lines in lines_of.items()})
     )
     total = F.sum(F.when(F.col("above"), track).otherwise(0.0))
-    requests = F.sum(F.when(F.col("below"), track))
-    divisors = {"request_rate": MINUTE, "total_rate": MINUTE, "security": WINDOW, "failures": F.greatest(requests, F.lit(0))}
+    requests = F.sum(F.when(F.col("below"), track).otherwise(0.0))
+    divisors = {"request_rate": MINUTE, "total_rate": MINUTE, "security": WINDOW, "failures": requests}
     return (
         by_tick(totals.select("service", "block", F.inline(entries)).repartition("service", "block"), ["track"])
         .groupBy("service", "block", "tick", "panel", "legend")

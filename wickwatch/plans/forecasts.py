@@ -4,23 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wickwatch.functions import forecasters, sampling
-from wickwatch.functions.arrays import last
+from wickwatch.functions.arrays import last, mean, tail
 from wickwatch.functions.candles import VALUES
 from wickwatch.functions.clock import MINUTE, seconds
 from wickwatch.functions.columns import record
 from wickwatch.functions.paths import averaged_paths, drawn_paths
 from wickwatch.operators.barrier import compute_once
-from wickwatch.operators.forecasting import forecast_candles, with_steps
+from wickwatch.operators.forecasting import METHODS, forecast_candles, forecast_closes, with_steps
 from wickwatch.operators.history import close_contexts, in_time_order, series_inputs
 from wickwatch.operators.ordered import numbered, with_distant_neighbours
 from wickwatch.operators.sizing import spread
 from wickwatch.operators.trades import roll_up
-from wickwatch.settings import DEFAULT_FORECAST, ForecastSettings
+from wickwatch.settings import DEFAULT_FORECAST, MIN_HISTORY, ForecastSettings
 from wickwatch.sources.inputs import clean_trades, read_history
+from wickwatch.sources.requests import default_parameters
 from wickwatch.sources.sinks import OutputFolder, by_date
 
 # Temperature, top-k and top-p of the settings that `sampling_distribution` compares.
@@ -76,7 +77,11 @@ def ticks_to_forecast(
 def forecast_baselines(
     spark: SparkSession, input_dir: str, *, settings: ForecastSettings = DEFAULT_FORECAST
 ) -> DataFrame:
-    """Forecast closes by four simple methods side by side: the yardsticks that any model has to beat."""
+    """Forecast closes by four simple methods side by side: the yardsticks that any model has to beat.
+
+    From each series' last `lookback` closes: the last one repeated, the line through the first and last continued,
+    the mean of the last 20, and the last 24 repeated in order.
+    """
     closes, step = F.col("closes"), F.col("step")
     series = close_contexts(read_history(spark, input_dir), settings.lookback)
     return with_steps(series.withColumn("mean_close", forecasters.recent_mean(closes)), settings.pred_len).select(
@@ -90,7 +95,11 @@ def forecast_baselines(
 
 
 def forecast_ar1(spark: SparkSession, input_dir: str, *, settings: ForecastSettings = DEFAULT_FORECAST) -> DataFrame:
-    """Fit a first-order autoregression to each series' closes and follow it over the horizon."""
+    """Fit a first-order autoregression to each series' closes and follow it over the horizon.
+
+    Each close is `intercept` + `phi` times the one before. A `phi` below 1 pulls the forecast back to the series'
+    mean; a series too short or too flat for a fit stays at its last close.
+    """
     closes = F.col("closes")
     series = close_contexts(read_history(spark, input_dir), settings.lookback)
     return with_steps(compute_once(series, model=forecasters.fit_ar1(closes)), settings.pred_len).select(
@@ -105,7 +114,11 @@ def sampling_distribution(
     presets: Mapping[str, tuple[float, int, float]] = SAMPLING_PRESETS,
     settings: ForecastSettings = DEFAULT_FORECAST,
 ) -> DataFrame:
-    """Show which of a series' returns can be drawn, and how likely, under several sampling settings."""
+    """Show which of a series' returns can be drawn, and how likely, under several sampling settings.
+
+    Log returns are counted in bins of 0.1%. Each preset of temperature, top-k and top-p gives one row per bin that
+    it keeps, so the effect of the controls can be seen before anything is drawn.
+    """
     series = close_contexts(read_history(spark, input_dir), settings.max_context)
     controls = F.array(
         *(
@@ -151,7 +164,10 @@ def sampled_paths(
 def averaged_forecast(
     spark: SparkSession, input_dir: str, *, paths: int = 10, settings: ForecastSettings = DEFAULT_FORECAST
 ) -> DataFrame:
-    """Average sampled paths into a steadier forecast, beside their range and the value that they tend to."""
+    """Average sampled paths into a steadier forecast, beside their range and the value that they tend to.
+
+    It shows what a `sample_count` buys: the more `paths`, the closer `mean_close` comes to `expected_close`.
+    """
     distribution, step, start = F.col("distribution"), F.col("step"), F.col("last_close")
     series = _return_distributions(spark, input_dir, settings).withColumns(
         {
@@ -175,7 +191,12 @@ def lookback_backtest(
     lookbacks: Sequence[int] = (50, 100, 400),
     horizons: Sequence[int] = (1, 10, 50, 120),
 ) -> DataFrame:
-    """Forecast from every past origin and report the mean relative error by series, lookback and horizon."""
+    """Forecast from every past origin and report the mean relative error by series, lookback and horizon.
+
+    `drift_mape` belongs to the drift over that many closes and `last_mape` to repeating the last close. Where the
+    former is no lower, the lookback holds no usable trend. Every position with enough closes on both sides is an
+    origin.
+    """
     closes = read_history(spark, input_dir).select("series_id", "ts", "close")
     positioned = numbered(closes, in_time_order(), "position", "length").where(F.col("length") > min(lookbacks))
     shifts = {f"first_{lookback}": ("close", 1 - lookback) for lookback in lookbacks}
@@ -199,6 +220,41 @@ def lookback_backtest(
     )
 
 
+def forecast_accuracy(
+    spark: SparkSession, input_dir: str, *, steps: int = 20, settings: ForecastSettings = DEFAULT_FORECAST
+) -> DataFrame:
+    """Hold out each series' last `steps` closes and score every forecast method on them, to choose one per series.
+
+    `mape` is the mean error relative to the true closes, and `best` marks the methods with the least.
+    `right_direction` says whether the last step lies on the true side of the last known close. A series needs
+    `MIN_HISTORY` closes before those held out, and a method without an answer gives no row.
+    """
+    known, actual, forecast = F.col("closes"), F.col("actual"), F.col("forecast")
+    context_rows = F.size("whole") - steps
+    series = compute_once(
+        spread(close_contexts(read_history(spark, input_dir), settings.lookback + steps))
+        .withColumnRenamed("closes", "whole")
+        .where(context_rows >= min(MIN_HISTORY, settings.lookback)),
+        closes=F.slice("whole", 1, context_rows),
+        actual=tail(F.col("whole"), steps),
+        parameters=default_parameters(settings),
+    )
+    for method in METHODS:
+        series = forecast_closes(series, method, method, F.lit(steps), settings.seed)
+    forecasts = F.array(*(record(method=F.lit(method), forecast=F.col(method)) for method in METHODS))
+    scores = {
+        "context_rows": F.size(known),
+        "mape": mean(F.zip_with(forecast, actual, lambda guess, truth: F.abs(guess - truth) / truth)),
+        "right_direction": F.signum(last(forecast) - last(known)) == F.signum(last(actual) - last(known)),
+    }
+    return (
+        compute_once(series.select("series_id", known, actual, F.inline(forecasts)), **scores)
+        .select("series_id", "method", *scores)
+        .where(F.col("mape").isNotNull())
+        .withColumn("best", F.col("mape") == F.min("mape").over(Window.partitionBy("series_id")))
+    )
+
+
 def _return_distributions(spark: SparkSession, input_dir: str, settings: ForecastSettings) -> DataFrame:
     """The `distribution` to draw from and the `last_close` of every series that has a return."""
     closes = F.col("closes")

@@ -48,12 +48,14 @@ weighted AS (
 kept AS (
     SELECT * FROM weighted WHERE top_k = 0 OR bin_rank <= top_k WINDOW s AS (PARTITION BY series_id, setting)
     QUALIFY (sum(weight) OVER (s ORDER BY bin_rank) - weight) / sum(weight) OVER s < top_p - 1e-9)
-SELECT series_id, setting, bin, observed, bin_rank, weight / sum(weight) OVER (PARTITION BY series_id, setting) AS probability
+SELECT series_id, setting, bin, observed, bin_rank,
+    weight / sum(weight) OVER (PARTITION BY series_id, setting) AS probability
 FROM kept"""
 
 LOOKBACK_BACKTEST = f"""
 WITH {HISTORY},
-origins AS (SELECT *, unnest([1, 10, 50, 120]) AS horizon FROM (SELECT *, unnest([50, 100, 400]) AS lookback FROM history))
+origins AS (SELECT *, unnest([1, 10, 50, 120]) AS horizon
+    FROM (SELECT *, unnest([50, 100, 400]) AS lookback FROM history))
 SELECT o.series_id, lookback, horizon, count(*) AS origins,
     avg(abs(o.close + horizon * (o.close - f.close) / (lookback - 1) - a.close) / a.close) AS drift_mape,
     avg(abs(o.close - a.close) / a.close) AS last_mape

@@ -44,19 +44,22 @@ def log_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = Non
     """
     output = OutputFolder(spark, output_dir)
     lines = read_documents(spark, input_dir, "service_logs")
-    details = [name for name in COLUMN_OF_KEY.values() if name != "logger"]
+    columns = dict.fromkeys(["line_id", "instance_id", "ts", "level", "logger", "message", *COLUMN_OF_KEY.values()])
     parsed = parse_lines(lines).withColumn("line", F.when(~is_record(), F.col("line")))
     with cached(parsed):
         unparsed = parsed.where(~is_record()).select(*lines.columns, "reason")
         output.table("unparsed_lines").append_new(unparsed, ["line_id"])
-        records = parsed.where(is_record()).select("line_id", "instance_id", "ts", "level", "logger", "message", *details)
+        records = parsed.where(is_record()).select(*columns)
         return output.table("log_records", by_date("ts")).append_new(records, ["line_id"])
 
 
 def log_search(
     spark: SparkSession, input_dir: str, *, level: str = "WARNING", phrases: Sequence[str] = TROUBLE_PHRASES
 ) -> DataFrame:
-    """Find the records of `level` or above whose message or traceback holds a phrase, in any ASCII case."""
+    """Find the records of `level` or above whose message or traceback holds a phrase, in any ASCII case.
+
+    Phrases are plain text, not patterns. A record gives one row for each phrase that it holds.
+    """
     if level.upper() not in LEVELS:
         raise ValueError(f"level must be one of {', '.join(LEVELS)}, not {level!r}")
     levels = LEVELS[LEVELS.index(level.upper()) :]
@@ -88,7 +91,8 @@ def request_traces(spark: SparkSession, input_dir: str) -> DataFrame:
         .distinct()
     )
     closings = records.where(is_closing).drop("message")
-    return asof_join(records.where(~is_closing), closings, keys, "ts", ["ts", "line_id"], CLOSING_DELAY, forward=True).select(
+    traces = asof_join(records.where(~is_closing), closings, keys, "ts", ["ts", "line_id"], CLOSING_DELAY, forward=True)
+    return traces.select(
         "line_id",
         "request_id",
         F.substring_index(message, " ", 1).alias("kind"),
@@ -109,7 +113,8 @@ def error_patterns(spark: SparkSession, input_dir: str) -> DataFrame:
     levels = LEVELS[LEVELS.index("ERROR") :]
     raised = F.split(last(F.array_remove(F.split("exc_info", "\n"), "")), ": ", 2)
     error_type = F.coalesce(F.get(raised, 0), "error_type", F.lit(UNKNOWN))
-    detail = F.when(raised.isNull(), F.coalesce("error_message", "message")).otherwise(F.coalesce(F.get(raised, 1), F.lit("")))
+    stated = F.coalesce("error_message", "message")
+    detail = F.when(raised.isNull(), stated).otherwise(F.coalesce(F.get(raised, 1), F.lit("")))
     return (
         _delivered_records(spark, input_dir, may_say(*levels), "exc_info", "error_type", "error_message")
         .where(F.col("level").isin(*levels))
@@ -122,7 +127,11 @@ def error_patterns(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def unauthorized_sources(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List who was refused access, from which address, and on how many services and instances they tried."""
+    """List who was refused access, from which address, and on how many services and instances they tried.
+
+    The access gate logs a refusal as a sentence, so name and address are cut out of the message. One instance
+    suggests a missing whitelist entry; many suggest a scan.
+    """
     container, ip = (F.regexp_extract("message", _REFUSAL_MESSAGE, group) for group in (1, 2))
     return (
         _delivered_records(spark, input_dir, may_say(_REFUSAL))
@@ -140,7 +149,11 @@ def unauthorized_sources(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def startup_times(spark: SparkSession, input_dir: str, *, timeout: int = STARTUP_TIMEOUT) -> DataFrame:
-    """Measure how long the model took to load at each start, and find starts not ready within `timeout` seconds."""
+    """Measure how long the model took to load at each start, and find starts not ready within `timeout` seconds.
+
+    A start is ready if the instance's next start-up record says so. If it is another start, or there is none, the
+    process died while loading and `load_seconds` is null.
+    """
     message = F.col("message")
     records = materialise(
         _delivered_records(spark, input_dir, may_say(STARTING_MESSAGE, READY_MESSAGE))

@@ -31,7 +31,8 @@ LOG_SEARCH = f"""
 WITH {RECORDS}
 SELECT line_id, phrase, instance_id, ts, level, message
 FROM (SELECT *, unnest(['timeout', 'rate limit', 'unauthorized access', 'out of memory']) AS phrase FROM records)
-WHERE level IN ('WARNING', 'ERROR', 'CRITICAL') AND (contains(lower(message), phrase) OR contains(lower(exc_info), phrase))"""
+WHERE level IN ('WARNING', 'ERROR', 'CRITICAL')
+    AND (contains(lower(message), phrase) OR contains(lower(exc_info), phrase))"""
 
 REQUEST_TRACES = f"""
 WITH {RECORDS}
@@ -61,13 +62,15 @@ refusals AS (
     SELECT service, instance_id, ts, string_split(message[45:-2], ' (IP: ') AS parts
     FROM records WHERE message LIKE 'Unauthorized access attempt from container: % (IP: %)')
 SELECT array_to_string(parts[:-2], ' (IP: ') AS container, parts[-1] AS ip, count(*) AS attempts,
-    count(DISTINCT service) AS services, count(DISTINCT instance_id) AS instances, min(ts) AS first_seen, max(ts) AS last_seen
+    count(DISTINCT service) AS services, count(DISTINCT instance_id) AS instances, min(ts) AS first_seen,
+    max(ts) AS last_seen
 FROM refusals GROUP BY ALL"""
 
 STARTUP_TIMES = f"""
 WITH {RECORDS},
 steps AS (
-    SELECT *, CASE WHEN lead(message) OVER later = 'predictor manager ready' THEN epoch(lead(ts) OVER later - ts) END AS load_seconds
+    SELECT *, CASE WHEN lead(message) OVER later = 'predictor manager ready' THEN epoch(lead(ts) OVER later - ts) END
+        AS load_seconds
     FROM records WHERE message IN ('initializing predictor manager', 'predictor manager ready')
     WINDOW later AS (PARTITION BY instance_id ORDER BY ts, line_id))
 SELECT line_id, instance_id, row_number() OVER (PARTITION BY instance_id ORDER BY ts, line_id)::INT AS start_no,

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwatch.functions import metrics
-from wickwatch.functions.clock import MINUTE, milliseconds, tick_time
+from wickwatch.functions.clock import MINUTE, date_of, milliseconds, tick_time
 from wickwatch.functions.columns import ColumnOrName, any_of
 from wickwatch.functions.metrics import (
     Selector,
@@ -32,10 +32,14 @@ from wickwatch.operators.metric_windows import (
 from wickwatch.operators.ordered import first_rows
 from wickwatch.operators.percentiles import STANDARD_PERCENTILES
 from wickwatch.operators.signals import increase, subject_and_kind
-from wickwatch.sources.exposition import Relabeling, judge_scrapes, relabel, scraped_samples
+from wickwatch.operators.sizing import spread
+from wickwatch.sources.exposition import SCRAPE_FAULTS, Relabeling, judge_scrapes, relabel, scraped_samples
 from wickwatch.sources.sinks import OutputFolder, by_date, cached
 from wickwatch.sources.tables import read_documents, read_table
 
+# Seconds after which a scrape is given up.
+SCRAPE_TIMEOUT = 10
+
 DEFAULT_RELABELING = Relabeling()
 DEFAULT_SELECTORS = {
     "errors": Selector(metrics.REQUESTS, equal={"status": "error"}),
@@ -59,6 +63,28 @@ def scrape_ingest(
     return stored.withColumn("labels", label_text()).drop("service")
 
 
+def scrape_health(spark: SparkSession, input_dir: str, *, timeout: int = SCRAPE_TIMEOUT) -> DataFrame:
+    """Say per instance and day why scrapes failed and how long they took, to explain gaps in its metrics.
+
+    Every scrape is `good` or counts under one reason. `timed_out` counts those that took `timeout` seconds or more.
+    """
+    reason, duration = F.col("reason"), F.col("duration_ms")
+    return (
+        judge_scrapes(spread(read_table(spark, input_dir, "scrapes")))
+        .select("scrape_id", "instance_id", "scraped_at", duration, reason)
+        .distinct()
+        .groupBy("instance_id", date_of("scraped_at").alias("report_date"))
+        .agg(
+            F.count("*").alias("scrapes"),
+            F.count_if(reason.isNull()).alias("good"),
+            *(F.count_if(reason == name).alias(name) for name in SCRAPE_FAULTS),
+            F.count_if(duration >= timeout * 1000).alias("timed_out"),
+            F.avg(duration).alias("mean_duration_ms"),
+            F.max(duration).alias("max_duration_ms"),
+        )
+    )
+
+
 def counter_rates(spark: SparkSession, input_dir: str, *, window: int = WINDOW) -> DataFrame:
     """Give every counter's increase and rate per second at each tick, unaffected by restarts.
 
@@ -117,7 +143,11 @@ def histogram_quantiles(spark: SparkSession, input_dir: str, *, window: int = WI
 
 
 def histogram_means(spark: SparkSession, input_dir: str, *, window: int = WINDOW) -> DataFrame:
-    """Give the mean of every histogram per service, route and tick, from instances with both sum and count."""
+    """Give the mean of every histogram per service, route and tick, from instances with both sum and count.
+
+    The mean is the increase of the sum over that of the count, which is given as `observations`. Unlike a quantile
+    it is exact, and not limited by the buckets.
+    """
     name = F.col("name")
     parts = series_windows(
         _samples(spark, input_dir, name.endswith("_sum") | name.endswith("_count")),
@@ -167,7 +197,10 @@ def instant_values(
 def gauge_windows(
     spark: SparkSession, input_dir: str, *, name: str = metrics.CONCURRENT_REQUESTS, window: int = WINDOW
 ) -> DataFrame:
-    """Give the rolling peak and mean of a gauge without labels, by default each instance's requests in progress."""
+    """Give the rolling peak and mean of a gauge without labels, by default each instance's requests in progress.
+
+    There is a row for each tick with a point in its window. The mean is over the `points`, not weighted by time.
+    """
     gauge = _samples(spark, input_dir, F.col("name") == name)
     return series_windows(gauge, ["points", "max_value", "avg_value", "latest"], window).select(
         "instance_id",
@@ -180,7 +213,10 @@ def gauge_windows(
 
 
 def top_rate_limited(spark: SparkSession, input_dir: str, *, count: int = 5, window: int = 10 * MINUTE) -> DataFrame:
-    """Rank the callers that hit each service's rate limit most, at every tick."""
+    """Rank the callers that hit each service's rate limit most, at every tick.
+
+    Hits are summed over the service's instances, and `rate` is per second of the window. Ties go by name.
+    """
     hits = _samples(spark, input_dir, F.col("name") == metrics.RATE_LIMIT_HITS)
     by_caller = (
         series_windows(hits, ["increase"], window, ["service"], container=label("container"))
@@ -193,7 +229,10 @@ def top_rate_limited(spark: SparkSession, input_dir: str, *, count: int = 5, win
 
 
 def label_values(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List each label's values per metric with the series that carry them, to spot labels that multiply series."""
+    """List each label's values per metric with the series that carry them, to spot labels that multiply series.
+
+    The values also serve as the choices of a dashboard's filters. Every sample counts, even one without a value.
+    """
     seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
     return (
         read_table(spark, input_dir, "metric_samples")

@@ -17,7 +17,8 @@ WINDOWS = """
     FROM (
         SELECT *, lag(value) OVER (PARTITION BY instance_id, name, label_text, tick ORDER BY ts) AS previous
         FROM (
-            SELECT *, unnest(range(time_bucket(INTERVAL 30 SECOND, ts), ts + INTERVAL {minutes} MINUTE, INTERVAL 30 SECOND)) AS tick
+            SELECT *, unnest(range(time_bucket(INTERVAL 30 SECOND, ts), ts + INTERVAL {minutes} MINUTE,
+                INTERVAL 30 SECOND)) AS tick
             FROM points)
         WHERE tick >= ts) p
     GROUP BY ALL)"""
@@ -38,7 +39,8 @@ raised AS (
     QUALIFY total > 0 AND isinf(max(le) OVER h) AND isfinite(min(le) OVER h)),
 quantiles AS (
     SELECT {owner}, name, route, ts, total, level,
-        arg_min(CASE WHEN isinf(le) THEN lower ELSE lower + (le - lower) * (q * total - below) / (up_to - below) END, le) AS value
+        arg_min(CASE WHEN isinf(le) THEN lower ELSE lower + (le - lower) * (q * total - below) / (up_to - below) END,
+            le) AS value
     FROM (SELECT *, unnest(['p50', 'p95', 'p99']) AS level, unnest([0.5, 0.95, 0.99]::DOUBLE[]) AS q FROM raised)
     WHERE up_to >= q * total GROUP BY ALL)"""
 
@@ -53,23 +55,37 @@ judged AS (
             line,
             '\w+(\{(\w+="([^"\\]|\\[\\"n])*"(,\w+="([^"\\]|\\[\\"n])*")*)?\})? '
                 || '([+-]?\d+(\.\d*)?([eE][+-]?\d+)?|NaN|[+-]Inf)') AS is_sample,
-        coalesce(answered, false) AND bool_and(is_sample OR line = '' OR line ^@ '#') OVER (PARTITION BY scrape_id) AS good
+        coalesce(answered, false)
+            AND bool_and(is_sample OR line = '' OR line ^@ '#') OVER (PARTITION BY scrape_id) AS good
     FROM lines),
 samples AS (SELECT * FROM judged WHERE good AND is_sample AND NOT (name ^@ 'process_' OR name ^@ 'python_')),
 pairs AS (
     SELECT scrape_id, line_no, key, array_to_string(
-        [CASE piece WHEN '\n' THEN chr(10) ELSE piece[-1] END FOR piece IN regexp_extract_all(text, '\\?.')], '') AS text
+        [CASE piece WHEN '\n' THEN chr(10) ELSE piece[-1] END FOR piece IN regexp_extract_all(text, '\\?.')], '')
+            AS text
     FROM (
         SELECT *, unnest(regexp_extract_all(line, '(\w+)="((?:[^"\\]|\\.)*)"', 1)) AS key,
             unnest(regexp_extract_all(line, '(\w+)="((?:[^"\\]|\\.)*)"', 2)) AS text
         FROM samples)
     WHERE NOT (key = 'team' AND name ^@ 'api_')
     UNION ALL SELECT scrape_id, line_no, 'team', 'ml-platform' FROM samples WHERE name ^@ 'api_')
-SELECT scrape_id, line_no, instance_id, ts, name, coalesce(string_agg(key || '=' || text, ',' ORDER BY key), '') AS labels,
+SELECT scrape_id, line_no, instance_id, ts, name,
+    coalesce(string_agg(key || '=' || text, ',' ORDER BY key), '') AS labels,
     string_split(line, ' ')[-1]::DOUBLE AS value
 FROM samples LEFT JOIN pairs USING (scrape_id, line_no) GROUP BY ALL
 UNION ALL SELECT scrape_id, 0, instance_id, ts, 'up', '', good::DOUBLE FROM judged WHERE line_no = 1"""
 
+SCRAPE_HEALTH = f"""
+SELECT instance_id, scraped_at::DATE AS report_date, count(*) AS scrapes, count(*) FILTER (up) AS good,
+    count(*) - count(http_status) AS no_answer, count(*) FILTER (http_status <> 200) AS http_error,
+    count(*) FILTER (http_status = 200 AND body IS NULL) AS no_body,
+    count(body) FILTER (http_status = 200 AND NOT up) AS unreadable_line,
+    count(*) FILTER (duration_ms >= 10000) AS timed_out, avg(duration_ms) AS mean_duration_ms,
+    max(duration_ms) AS max_duration_ms
+FROM (SELECT DISTINCT * FROM scrapes)
+JOIN (SELECT scrape_id, value = 1 AS up FROM ({SCRAPE_INGEST}) WHERE line_no = 0) USING (scrape_id)
+GROUP BY ALL"""
+
 COUNTER_RATES = f"""
 WITH {FIVE_MINUTES}
 SELECT instance_id, name, label_text AS labels, ts, increase, increase / 300 AS rate, resets::INT AS resets
@@ -95,7 +111,8 @@ WITH {FIVE_MINUTES}
 SELECT s.service, s.name[:-5] AS metric, coalesce(s.labels['route'], s.labels['endpoint']) AS route, s.ts,
     sum(c.increase) AS observations, sum(s.increase) / nullif(sum(c.increase), 0) AS mean_value
 FROM windows s
-JOIN windows c ON c.instance_id = s.instance_id AND c.label_text = s.label_text AND c.ts = s.ts AND c.name = s.name[:-5] || '_count'
+JOIN windows c ON c.instance_id = s.instance_id AND c.label_text = s.label_text AND c.ts = s.ts
+    AND c.name = s.name[:-5] || '_count'
 WHERE suffix(s.name, '_sum') AND s.points >= 2 AND c.points >= 2 GROUP BY ALL"""
 
 INSTANT_VALUES = f"""
@@ -103,13 +120,15 @@ WITH {FIVE_MINUTES}
 SELECT CASE
         WHEN name = 'api_requests_total' AND w.labels['status'] = 'error' THEN 'errors'
         WHEN name = 'api_security_events_total' AND w.labels['event'] = 'unauthorized' THEN 'intruders'
-        WHEN name = 'container_memory_usage_bytes' AND w.labels['name'] LIKE '%forecast-api%' THEN 'api_memory' END AS selector,
+        WHEN name = 'container_memory_usage_bytes'
+            AND w.labels['name'] LIKE '%forecast-api%' THEN 'api_memory' END AS selector,
     instance_id, label_text AS labels, ts, latest AS value, sampled_at
 FROM windows w WHERE selector IS NOT NULL"""
 
 GAUGE_WINDOWS = f"""
 WITH {FIVE_MINUTES}
-SELECT instance_id, ts, points, max_value, avg_value, latest AS latest_value FROM windows WHERE name = 'api_concurrent_requests'"""
+SELECT instance_id, ts, points, max_value, avg_value, latest AS latest_value FROM windows
+WHERE name = 'api_concurrent_requests'"""
 
 TOP_RATE_LIMITED = f"""
 WITH {POINTS}, {WINDOWS.format(name="windows", minutes=10)},

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,13 +9,14 @@ from wickwatch.functions.candles import VALUES, cell_of, coarse_token, fine_toke
 from wickwatch.functions.columns import aliased, record
 from wickwatch.functions.numeric import log_return
 from wickwatch.kernels.smoothing import best_smoothing
-from wickwatch.models.examples import RollingMedian, TokenModel
+from wickwatch.models.examples import RollingMedian
 from wickwatch.operators.history import contexts, in_time_order, series_inputs, with_series_moments
 from wickwatch.operators.learning import fit_centres, fit_linear, linear_prediction, version_of, with_nearest_centre
 from wickwatch.operators.ordered import numbered, with_distant_neighbours, with_neighbours
 from wickwatch.operators.user_model import ModelLoader, forecast_rows, run_model
 from wickwatch.settings import DEFAULT_FORECAST, MIN_HISTORY, ForecastSettings
 from wickwatch.sources.inputs import read_history
+from wickwatch.sources.saved_models import read_model
 from wickwatch.sources.sinks import OutputFolder, by_column, cached, materialise
 from wickwatch.sources.tables import literal_rows
 
@@ -56,25 +54,18 @@ def pretrained_model_forecast(
 ) -> DataFrame:
     """Score every series with a saved tokenizer and autoregressive model: scale, clip, encode, sample, decode.
 
-    `model_dir` is the output folder of `token_model_training`. This package ships no weights, so without one
-    the model is first trained on the same feed. Writes `model_forecasts` and `failed_series`.
+    `model_dir` holds a `codebook` with a `network.onnx`, or is the output folder of `token_model_training`.
+    This package ships no weights, so without a folder that stand-in is first trained on the same feed.
+
+    Writes `model_forecasts` and `failed_series`.
     """
     output = OutputFolder(spark, output_dir)
     if model_dir is None:
         model_dir = output.path
         token_model_training(spark, input_dir, model_dir, settings=settings)
-    saved = OutputFolder(spark, model_dir)
-    codebook = sorted(spark.read.parquet(saved.path_of("codebook")).collect(), key=lambda entry: entry.code)
-    centres = np.array([[entry[name] for name in VALUES] for entry in codebook])
-    transitions = np.zeros((len(centres), len(centres)))
-    for pair in spark.read.parquet(saved.path_of("code_transitions")).collect():
-        transitions[pair.code, pair.next_code] = pair.observed
-    load_model = partial(TokenModel, centres, transitions, settings.seed)
-    return _score_series(spark, input_dir, output, load_model, settings).withColumns(
-        {
-            "model_version": F.lit(version_of("code-transitions", transitions)),
-            "tokenizer_version": F.lit(codebook[0].tokenizer_version),
-        }
+    model = read_model(spark, model_dir, settings)
+    return _score_series(spark, input_dir, output, model.load, settings).withColumns(
+        {"model_version": F.lit(model.model_version), "tokenizer_version": F.lit(model.tokenizer_version)}
     )
 
 
@@ -129,7 +120,11 @@ def candle_codebook(
 
 
 def smoothing_fit(spark: SparkSession, input_dir: str, *, settings: ForecastSettings = DEFAULT_FORECAST) -> DataFrame:
-    """Find the smoothing weight that best predicts each series' next volume, and the volume that it predicts."""
+    """Find the smoothing weight that best predicts each series' next volume, and the volume that it predicts.
+
+    Exponential smoothing is tried on the last `lookback` volumes with every `alpha` from 0.01 to 1 in hundredths,
+    and the least sum of squared one-step errors, `sse`, wins. A series needs `MIN_HISTORY` volumes.
+    """
     fit = F.arrow_udf(best_smoothing, "alpha double, sse double, level double")
     return (
         contexts(read_history(spark, input_dir), settings.lookback, ["volume"])
@@ -153,7 +148,10 @@ def pooled_return_model(spark: SparkSession, input_dir: str, output_dir: str | N
     output.table("return_model").overwrite(literal_rows(spark, [{"model_version": version, **coefficients}]))
     actual, predicted = F.col("actual_return"), F.col("predicted_return")
     scored = examples.where(~F.col("training")).select(
-        "series_id", "ts", F.col("return_0").alias("actual_return"), linear_prediction(coefficients).alias("predicted_return")
+        "series_id",
+        "ts",
+        F.col("return_0").alias("actual_return"),
+        linear_prediction(coefficients).alias("predicted_return"),
     )
     errors = scored.select(
         F.lit(version).alias("model_version"),
@@ -179,6 +177,7 @@ def next_token_model(
         record(stage=F.lit("coarse"), given_token=coarse_token(earlier), next_token=coarse_token(cell)),
         record(stage=F.lit("fine"), given_token=coarse_token(cell), next_token=fine_token(cell)),
     )
+    same_given = Window.partitionBy("stage", "given_token")
     tables = (
         triples.select(
             cell_of(log_return(F.col("close"), F.col("previous")), CELLS_PER_RETURN).alias("cell"),
@@ -188,7 +187,7 @@ def next_token_model(
         .dropna()
         .groupBy("stage", "given_token", "next_token")
         .agg(F.count("*").alias("observed"))
-        .withColumn("probability", F.col("observed") / F.sum("observed").over(Window.partitionBy("stage", "given_token")))
+        .withColumn("probability", F.col("observed") / F.sum("observed").over(same_given))
         .withColumn("model_version", F.lit(model_version))
     )
     stored = OutputFolder(spark, output_dir).table("next_token_tables", by_column("stage")).overwrite(tables)

@@ -10,6 +10,7 @@ cells AS (
 seen AS (
     SELECT 'fine' AS stage, cell // 32 AS given_token, cell % 32 AS next_token FROM cells
     UNION ALL
-    SELECT 'coarse', p.cell // 32, c.cell // 32 FROM cells c JOIN cells p ON p.series_id = c.series_id AND p.i = c.i - 1)
+    SELECT 'coarse', p.cell // 32, c.cell // 32 FROM cells c
+    JOIN cells p ON p.series_id = c.series_id AND p.i = c.i - 1)
 SELECT *, count(*) AS observed, count(*) / sum(count(*)) OVER (PARTITION BY stage, given_token) AS probability
 FROM seen GROUP BY stage, given_token, next_token"""

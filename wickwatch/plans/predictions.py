@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from wickwatch.functions.arrays import last
 from wickwatch.functions.candles import VALUES
+from wickwatch.models.examples import RollingMedian
 from wickwatch.operators.forecasting import forecast_candles, with_horizon_steps
+from wickwatch.operators.joins import lookup
 from wickwatch.operators.responses import assemble_responses, check_one_forecast_per_item, response_documents
+from wickwatch.operators.user_model import ModelLoader, forecast_rows, model_input_digest, run_model
 from wickwatch.operators.validation import accepted_items, judge_requests, rejected, without_accepted_bodies
 from wickwatch.settings import BATCH_ROUTE, DEFAULT_FORECAST, SINGLE_ROUTE, ForecastSettings
 from wickwatch.sources.inputs import distinct_requests
-from wickwatch.sources.sinks import OutputFolder, by_date, cached
+from wickwatch.sources.sinks import OutputFolder, by_date, cached, materialise
 
 _FORECAST_COLUMNS = ("step", "series_id", "ts", *VALUES, "model_version", "tokenizer_version")
 
@@ -49,6 +52,35 @@ def predict_batch(
     return forecasts.select("request_no", "item_pos", *_FORECAST_COLUMNS)
 
 
+def predict_with_model(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    load_model: ModelLoader = RollingMedian,
+    settings: ForecastSettings = DEFAULT_FORECAST,
+) -> DataFrame:
+    """Answer the requests of both routes with a `SeriesModel` of your own, calling it once per different input.
+
+    A model call costs far more than a join, so items with equal context, horizon and parameters share one.
+    As in the service, an item on which the model fails takes its whole request with it.
+
+    Writes `model_answers`, divided by the date of the request, `model_rejects`, and `failed_items` with the errors.
+    """
+    output = OutputFolder(spark, output_dir)
+    identity = ["request_no", "item_pos", "series_id", "sent_at"]
+    with cached(without_accepted_bodies(judge_requests(distinct_requests(spark, input_dir), settings))) as judged:
+        output.table("model_rejects").overwrite(rejected(judged))
+        items = accepted_items(judged, "sent_at").withColumn("input", model_input_digest(settings))
+        asked = materialise(items.select(*identity, "input"))
+        scored = materialise(run_model(items.dropDuplicates(["input"]), ["input"], load_model, settings))
+    failures = lookup(asked, scored.select("input", "error").dropna(), "input", "request_no", "inner")
+    failed = output.table("failed_items").overwrite(failures.drop("input"))
+    answers = lookup(asked.join(failed, "request_no", "left_anti"), scored, "input", "request_no", "inner")
+    stored = output.table("model_answers", by_date("sent_at")).overwrite(forecast_rows(answers, identity))
+    return stored.select("request_no", "item_pos", "step", "series_id", "ts", *VALUES)
+
+
 def forecast_responses(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every accepted item the service's nested response, with its last candle repeated as the forecast.
 

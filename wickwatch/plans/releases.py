@@ -78,7 +78,11 @@ def release_gate(spark: SparkSession, input_dir: str, *, rules: Sequence[Rule] =
 
 
 def rollback_triggers(spark: SparkSession, input_dir: str, *, rules: Sequence[Rule] = ROLLBACK_RULES) -> DataFrame:
-    """Find when, and on which instance, each release first met each condition for an automatic rollback."""
+    """Find when, and on which instance, each release first met each condition for an automatic rollback.
+
+    A condition is met once it has held on one instance, for any of its routes or containers, throughout its hold
+    time. Of instances that meet it at the same tick, the one with the least id is named.
+    """
     holding = holding_ticks(read_table(spark, input_dir, "metric_samples"), rules)
     return (
         merge_spans(holding.drop("subject").distinct(), ["instance_id", "rule"])
@@ -93,7 +97,10 @@ def rollback_triggers(spark: SparkSession, input_dir: str, *, rules: Sequence[Ru
 
 
 def canary_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Compare each release's canary with its stable instances by share of traffic, error rate and p95 latency."""
+    """Compare each release's canary with its stable instances by share of traffic, error rate and p95 latency.
+
+    Only releases with predictions on both variants appear. `canary_worse` compares the error rates alone.
+    """
     keys = ["release_id", "variant"]
     instances = read_table(spark, input_dir, "instances").select("instance_id", *keys)
     calls = lookup(delivered_predictions(spark, input_dir), instances, "instance_id", "call_id", "inner")
@@ -121,7 +128,11 @@ def canary_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def release_error_shift(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Compare the error rate early in each release with that of the service's previous release until then."""
+    """Compare the error rate early in each release with that of the service's previous release until then.
+
+    Early means the first `TRIAL_MINUTES` after the release's first instance started. It is a `spike` if that rate
+    reaches `SPIKE_ERROR_RATE` and exceeds the earlier one; without calls on either side the question stays open.
+    """
     keys = ["service", "release_id"]
     instances = read_table(spark, input_dir, "instances")
     releases = materialise(

@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from wickwatch.functions.arrays import last
 from wickwatch.functions.clock import seconds_between
+from wickwatch.functions.columns import record
 from wickwatch.functions.numeric import uniform, work_units
+from wickwatch.operators.barrier import compute_once
+from wickwatch.operators.history import series_inputs
+from wickwatch.operators.responses import assemble_errors
 from wickwatch.operators.result_cache import CACHE_SECONDS, cache_misses, fingerprinted, with_serving_miss
 from wickwatch.operators.validation import (
     REQUEST_COLUMNS,
@@ -20,9 +24,9 @@ from wickwatch.operators.validation import (
     rejected,
 )
 from wickwatch.operators.violations import list_violations
-from wickwatch.settings import DEFAULT_FORECAST, PARAMETER_NAMES, WHOLE_PARAMETERS, ForecastSettings
-from wickwatch.sources.inputs import delivered_requests, distinct_requests
-from wickwatch.sources.sinks import OutputFolder, by_column, by_date, cached, materialise
+from wickwatch.settings import DEFAULT_FORECAST, PARAMETER_NAMES, SINGLE_ROUTE, WHOLE_PARAMETERS, ForecastSettings
+from wickwatch.sources.inputs import delivered_requests, distinct_requests, read_history
+from wickwatch.sources.sinks import OutputFolder, by_column, by_date, cached, json_text, materialise
 
 
 def request_quarantine(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -48,6 +52,20 @@ def request_violations(spark: SparkSession, input_dir: str, output_dir: str | No
     return stored.drop("value", "constraint")
 
 
+def error_responses(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give every refused request a structured error that tells its sender what to fix.
+
+    It is the counterpart of `forecast_responses`: a kind of error, a message, and each violation as a detail.
+    Writes the table `error_responses`, and `error_documents` with one line of JSON per request.
+    """
+    output = OutputFolder(spark, output_dir)
+    judged = judge_requests(delivered_requests(spark, input_dir))
+    with cached(judged.where(~is_accepted()).dropDuplicates(["request_no"])) as refused:
+        errors = output.table("error_responses").overwrite(assemble_errors(refused, list_violations(refused)))
+    output.write_json("error_documents", errors)
+    return errors
+
+
 def request_candle_rows(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten the candles of accepted requests into a typed table, so that SQL can be run on them.
 
@@ -59,6 +77,39 @@ def request_candle_rows(spark: SparkSession, input_dir: str, output_dir: str | N
         return output.table("request_candles").overwrite(candle_rows(items))
 
 
+def candles_to_requests(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    service: str = "replay",
+    settings: ForecastSettings = DEFAULT_FORECAST,
+) -> DataFrame:
+    """Build the request body that a client would send for each series, to try a deployment on real market data.
+
+    A body has the series' last `lookback` candles, the next `pred_len` times and all five overrides. It counts as
+    sent at its last candle's time, and its number is a hash of it, so a rerun adds nothing.
+
+    Adds to `forecast_requests.parquet`, so the output folder can be the input folder of any request job.
+    """
+    body = record(
+        series_id=F.col("series_id"),
+        candles=F.transform("candles", lambda candle: candle.dropFields("ts")),
+        timestamps=F.col("timestamps"),
+        prediction_timestamps=F.col("horizon"),
+        overrides=record(**{name: F.lit(getattr(settings, name)) for name in PARAMETER_NAMES}),
+    )
+    series = series_inputs(read_history(spark, input_dir), settings.lookback, settings)
+    requests = compute_once(series, body=json_text(body)).select(
+        F.xxhash64("body").alias("request_no"),
+        F.lit(service).alias("service"),
+        F.col("origin_ts").alias("sent_at"),
+        F.lit(SINGLE_ROUTE).alias("route"),
+        "body",
+    )
+    return OutputFolder(spark, output_dir).table("forecast_requests.parquet").append_new(requests, ["request_no"])
+
+
 def resolved_parameters(
     spark: SparkSession,
     input_dir: str,
@@ -95,7 +146,10 @@ def resolved_parameters(
 def request_input_summary(
     spark: SparkSession, input_dir: str, *, settings: ForecastSettings = DEFAULT_FORECAST
 ) -> DataFrame:
-    """Describe each accepted item by size, time range and price range, so that audits need no raw prices."""
+    """Describe each accepted item by size, time range and price range, so that audits need no raw prices.
+
+    `unused_rows` counts the candles that were sent beyond the model's context and had no effect.
+    """
     input_rows = F.size("candles")
     return (
         accepted_items(judge_requests(delivered_requests(spark, input_dir), settings))
@@ -140,7 +194,7 @@ def canary_split(
 
     A request's variant follows from its number and the seed alone. Writes `replay_requests`, a folder per variant.
     """
-    is_canary = uniform(F.lit(seed), "request_no") < canary_share
-    assigned = distinct_requests(spark, input_dir).withColumn("variant", F.when(is_canary, "canary").otherwise("stable"))
+    variant = F.when(uniform(F.lit(seed), "request_no") < canary_share, "canary").otherwise("stable")
+    assigned = distinct_requests(spark, input_dir).withColumn("variant", variant)
     stored = OutputFolder(spark, output_dir).table("replay_requests", by_column("variant")).overwrite(assigned)
     return stored.select("request_no", "service", "route", "variant")

@@ -124,10 +124,12 @@ CACHE_REPLAY = f"""{PARSED_REQUESTS},
 arrivals AS (
     SELECT request_no, service, route, sent_at,
         dense_rank() OVER (ORDER BY service, route, candles, horizon, parameters) AS input,
-        row_number() OVER (PARTITION BY service, route, candles, horizon, parameters ORDER BY sent_at, request_no) AS turn
+        row_number() OVER (PARTITION BY service, route, candles, horizon, parameters ORDER BY sent_at, request_no)
+            AS turn
     FROM verdicts
     JOIN (
-        SELECT request_no, list((item_pos, ts, open, high, low, close, volume, amount) ORDER BY item_pos, pos)::VARCHAR AS candles
+        SELECT request_no,
+            list((item_pos, ts, open, high, low, close, volume, amount) ORDER BY item_pos, pos)::VARCHAR AS candles
         FROM inputs GROUP BY ALL) USING (request_no)
     JOIN (
         SELECT request_no, list((item_pos, ts) ORDER BY item_pos, step)::VARCHAR AS horizon
@@ -148,7 +150,8 @@ REQUEST_VIOLATIONS = f"WITH {PARSED_REQUESTS} SELECT * FROM violations"
 REQUEST_QUARANTINE = f"""
 WITH {PARSED_REQUESTS}
 SELECT request_no, outcome,
-    CASE WHEN outcome = 'accepted' THEN 200 WHEN outcome IN ('malformed', 'invalid') THEN 422 ELSE 500 END AS status_code,
+    CASE WHEN outcome = 'accepted' THEN 200
+        WHEN outcome IN ('malformed', 'invalid') THEN 422 ELSE 500 END AS status_code,
     item_count, bad_items, differing
 FROM verdicts"""
 
@@ -158,7 +161,8 @@ RESOLVED_PARAMETERS = f"""
 WITH {PARSED_REQUESTS},
 resolved AS (
     SELECT request_no, item_pos, overridden,
-        max(number) FILTER (name = 'pred_len')::INT AS pred_len, max(number) FILTER (name = 'temperature') AS temperature,
+        max(number) FILTER (name = 'pred_len')::INT AS pred_len,
+        max(number) FILTER (name = 'temperature') AS temperature,
         max(number) FILTER (name = 'top_k')::INT AS top_k, max(number) FILTER (name = 'top_p') AS top_p,
         max(number) FILTER (name = 'sample_count')::INT AS sample_count
     FROM overrides ANTI JOIN violations USING (request_no) GROUP BY ALL)
@@ -177,4 +181,5 @@ GROUP BY ALL"""
 
 REQUEST_CACHE_HITS = f"""
 WITH RECURSIVE {CACHE_REPLAY}
-SELECT request_no, served_by <> request_no AS cache_hit, served_by, epoch(sent_at - served_at) AS age_seconds FROM served"""
+SELECT request_no, served_by <> request_no AS cache_hit, served_by, epoch(sent_at - served_at) AS age_seconds
+FROM served"""

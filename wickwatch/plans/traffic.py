@@ -56,10 +56,17 @@ def request_metrics(spark: SparkSession, input_dir: str, output_dir: str | None
     Writes them as `request_samples`, in the shape of scraped samples, and the final `request_totals`.
     """
     output = OutputFolder(spark, output_dir)
-    calls = read_predictions(spark, input_dir, "instance_id", "service", "path", "status_code", "started_at", "latency_ms")
+    calls = read_predictions(
+        spark, input_dir, "instance_id", "service", "path", "status_code", "started_at", "latency_ms"
+    )
     latency = F.coalesce("latency_ms", F.lit(0.0))
     scrape = period_ending(F.col("started_at") + milliseconds(latency), SCRAPE_INTERVAL)
-    series = {"instance_id": F.col("instance_id"), "service": F.col("service"), "route": F.col("path"), "status": prediction_status()}
+    series = {
+        "instance_id": F.col("instance_id"),
+        "service": F.col("service"),
+        "route": F.col("path"),
+        "status": prediction_status(),
+    }
     seen = calls.groupBy(*aliased(series), period_time(scrape, SCRAPE_INTERVAL).alias("ts")).agg(
         F.count("*").alias("new_calls"), (F.sum(latency) / 1000).alias("new_seconds")
     )
@@ -84,7 +91,11 @@ def request_metrics(spark: SparkSession, input_dir: str, output_dir: str | None
 
 
 def request_histograms(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Build the cumulative histograms of latency, inference time and input size per service and route."""
+    """Build the cumulative histograms of latency, inference time and input size per service and route.
+
+    They have the bounds of the service's own histograms, so the two can be compared. Each row counts the
+    observations at or below `le`, which is in seconds or candles.
+    """
     observed = {
         "duration": (F.col("latency_ms") / 1000, metrics.DURATION_BOUNDS),
         "inference": (F.col("model_inference_ms") / 1000, metrics.INFERENCE_BOUNDS),
@@ -139,13 +150,13 @@ def request_rates(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def requests_in_flight(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count the predictions under way when each one began: on its instance, in its service and in the fleet."""
-    calls = (
-        read_predictions(spark, input_dir, "instance_id", "service", "started_at", "latency_ms")
-        .withColumn("ended_at", F.col("started_at") + milliseconds("latency_ms"))
-        .where(F.col("ended_at") > F.col("started_at"))
-    )
-    return count_in_flight(calls, {"on_instance": ["instance_id"], "in_service": ["service"], "in_fleet": []})
+    """Count the predictions under way when each one began: on its instance, in its service and in the fleet.
+
+    Unlike the scraped gauge, this misses no burst between two scrapes. A call counts itself.
+    """
+    calls = read_predictions(spark, input_dir, "instance_id", "service", "started_at", "latency_ms")
+    scopes = {"on_instance": ["instance_id"], "in_service": ["service"], "in_fleet": []}
+    return count_in_flight(calls, scopes, keep=["call_id"])
 
 
 def latency_percentiles(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -165,7 +176,11 @@ def latency_percentiles(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def latency_percentiles_approx(spark: SparkSession, input_dir: str, *, rank_error: float = 0.001) -> DataFrame:
-    """Estimate latency percentiles by hour, by day and overall from mergeable sketches of bounded size."""
+    """Estimate latency percentiles by hour, by day and overall from mergeable sketches of bounded size.
+
+    An estimate's rank is off by about `rank_error` of the calls at most; `calls` and `max_ms` are exact. It takes
+    one pass, where `latency_percentiles` takes two.
+    """
     periods = F.array(hour_text("started_at"), day_text("started_at"), F.lit("all"))
     estimates = F.percentile_approx("latency_ms", list(STANDARD_PERCENTILES.values()), round(1 / rank_error))
     return (
@@ -205,7 +220,10 @@ def distinct_callers_approx(spark: SparkSession, input_dir: str, *, sketch_bits:
 
 
 def status_code_profile(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count the answers on every path by status code, including the refusals that no request counter sees."""
+    """Count the answers on every path by status code, including the refusals that no request counter sees.
+
+    There is a column for each code that the service uses. `no_status` counts callers that hung up first.
+    """
     code = F.col("status_code")
     return (
         read_calls(spark, input_dir, "service", "path", "status_code")
@@ -220,16 +238,24 @@ def status_code_profile(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def slowest_requests(spark: SparkSession, input_dir: str, *, count: int = 20) -> DataFrame:
-    """List each service's slowest predictions and how much of their time went to the model."""
+    """List each service's slowest predictions and how much of their time went to the model.
+
+    Queue time and input size stand beside each of the `count` calls, to tell waiting from heavy work.
+    """
     details = ["path", "status_code", "latency_ms", "queue_time_ms", "model_inference_ms", "input_rows"]
     calls = read_predictions(spark, input_dir, "service", *details).where(F.col("latency_ms").isNotNull())
-    return first_rows(calls, ["service"], [F.desc("latency_ms"), F.asc("call_id")], count).select(
-        "service", "place", "call_id", *details, F.try_divide("model_inference_ms", "latency_ms").alias("inference_share")
+    return (
+        first_rows(calls, ["service"], [F.desc("latency_ms"), F.asc("call_id")], count)
+        .select("service", "place", "call_id", *details)
+        .withColumn("inference_share", F.try_divide("model_inference_ms", "latency_ms"))
     )
 
 
 def lane_attribution(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Report how many of each service's calls the proxy sends to the CPU and the GPU lane, and why."""
+    """Report how many of each service's calls the proxy sends to the CPU and the GPU lane, and why.
+
+    Probes always take the CPU lane. Otherwise a device header decides, then the batch path, which takes the GPU.
+    """
     return (
         read_calls(spark, input_dir, "service", "path", "device_header", "latency_ms")
         .withColumn("reason", lane_reason())

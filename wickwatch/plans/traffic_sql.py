@@ -1,9 +1,11 @@
 """What the traffic jobs return, stated in plain DuckDB SQL for the tests to compare with."""
 
 CALLS = """
-calls AS (SELECT DISTINCT *, coalesce(nullif(container, ''), nullif(client_host, ''), 'unknown') AS caller FROM api_calls),
+calls AS (SELECT DISTINCT *, coalesce(nullif(container, ''), nullif(client_host, ''), 'unknown') AS caller
+    FROM api_calls),
 predictions AS (
-    SELECT *, path AS route, CASE status_code WHEN 200 THEN 'success' WHEN 500 THEN 'error' ELSE 'timeout' END AS status,
+    SELECT *, path AS route, CASE status_code WHEN 200 THEN 'success'
+    WHEN 500 THEN 'error' ELSE 'timeout' END AS status,
         started_at + to_microseconds(round(coalesce(latency_ms, 0) * 1000)::BIGINT) AS ended_at
     FROM calls WHERE path IN ('/v1/predict/single', '/v1/predict/batch') AND status_code IN (200, 500, 504))"""
 
@@ -23,16 +25,19 @@ observed AS (
         unnest('[0.05, 0.1, 0.5, 1, 2, 5, 10, inf]'::DOUBLE[]) FROM predictions
     UNION ALL SELECT service, route, 'input_size', input_rows,
         unnest('[50, 100, 200, 400, 800, 1600, inf]'::DOUBLE[]) FROM predictions)
-SELECT service, route, metric, le, count(*) FILTER (value <= le) AS cumulative, count(*) AS observations, sum(value) AS value_sum
+SELECT service, route, metric, le, count(*) FILTER (value <= le) AS cumulative, count(*) AS observations,
+    sum(value) AS value_sum
 FROM observed WHERE value IS NOT NULL GROUP BY ALL"""
 
 REQUEST_RATES = f"""
 WITH {CALLS},
-counted AS (SELECT service, route, status, started_at FROM predictions UNION ALL SELECT service, 'all', 'all', started_at FROM predictions)
+counted AS (SELECT service, route, status, started_at
+    FROM predictions UNION ALL SELECT service, 'all', 'all', started_at FROM predictions)
 SELECT service, route, status, ts, count(*) FILTER (started_at > ts - INTERVAL 1 MINUTE) / 60 AS rate_1m,
     count(*) FILTER (started_at > ts - INTERVAL 5 MINUTE) / 300 AS rate_5m, count(*) / 600 AS rate_10m
 FROM (
-    SELECT *, unnest(range(time_bucket(INTERVAL 30 SECOND, started_at), started_at + INTERVAL 10 MINUTE, INTERVAL 30 SECOND)) AS ts
+    SELECT *, unnest(range(time_bucket(INTERVAL 30 SECOND, started_at), started_at + INTERVAL 10 MINUTE,
+        INTERVAL 30 SECOND)) AS ts
     FROM counted)
 WHERE ts >= started_at GROUP BY ALL"""
 
@@ -50,7 +55,8 @@ steps AS (
     FROM ({REQUEST_HISTOGRAMS}) WHERE metric = 'duration' WINDOW h AS (PARTITION BY service, route ORDER BY le)),
 estimates AS (
     SELECT service, route,
-        arg_min(CASE WHEN isinf(le) THEN 10 ELSE lower + (le - lower) * (rank - below) / (cumulative - below) END, le) AS bucket_p95
+        arg_min(CASE WHEN isinf(le) THEN 10 ELSE lower + (le - lower) * (rank - below) / (cumulative - below) END, le)
+            AS bucket_p95
     FROM steps WHERE cumulative >= rank GROUP BY ALL)
 SELECT service, route, count(latency_ms) AS calls, quantile_cont(latency_ms / 1000, 0.5) AS p50,
     quantile_cont(latency_ms / 1000, 0.95) AS p95, quantile_cont(latency_ms / 1000, 0.99) AS p99, bucket_p95

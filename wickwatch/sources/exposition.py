@@ -12,6 +12,9 @@ from wickwatch.functions import metrics
 from wickwatch.functions.columns import any_of, first_match
 from wickwatch.operators.barrier import compute_once
 
+# Why a scrape cannot be used, in the order in which this is checked.
+SCRAPE_FAULTS = ("no_answer", "http_error", "no_body", "unreadable_line")
+
 # Possessive quantifiers keep matching linear and off the stack, however long a label is.
 _LABEL = r'(\w++)="((?:[^"\\]++|\\[\\"n])*+)"'
 _NEXT_LABEL = rf"\G[{{,]{_LABEL}"
@@ -31,14 +34,8 @@ class Relabeling:
 def judge_scrapes(scrapes: DataFrame) -> DataFrame:
     """Add the `reason` why a scrape cannot be used, or null. One unreadable line spoils all of it."""
     unreadable = F.exists(F.split("body", "\n"), lambda line: ~line.rlike(_READABLE_LINE))
-    reason = first_match(
-        {
-            "no_answer": F.col("http_status").isNull(),
-            "http_error": F.col("http_status") != 200,
-            "no_body": F.col("body").isNull(),
-            "unreadable_line": unreadable,
-        }
-    )
+    status = F.col("http_status")
+    reason = first_match(dict(zip(SCRAPE_FAULTS, (status.isNull(), status != 200, F.col("body").isNull(), unreadable))))
     return compute_once(scrapes, reason=reason)
 
 

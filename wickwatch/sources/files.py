@@ -8,8 +8,11 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_NOTE_LIMIT = 4096
+
 
 def join_path(folder: str, *names: str) -> str:
+    """Join with slashes, which also suits URIs."""
     return "/".join([str(folder).rstrip("/"), *names])
 
 
@@ -38,22 +41,26 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and its parents unless they exist."""
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder; raise if that fails."""
     file_system, location = _locate(spark, source)
     if not file_system.rename(location, _locate(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the entries directly inside a folder."""
     file_system, location = _locate(spark, folder)
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
@@ -67,11 +74,17 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 
 def read_note(spark: SparkSession, path: str) -> str:
     """What `write_note` last wrote; empty if it never did."""
+    return read_bytes(spark, path, _NOTE_LIMIT).decode() if exists(spark, path) else ""
+
+
+def read_bytes(spark: SparkSession, path: str, limit: int) -> bytes:
+    """A whole file, which must not be larger than `limit` bytes."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return ""
+    size = file_system.getFileStatus(location).getLen()
+    if size > limit:
+        raise ValueError(f"{path} has {size} bytes, more than the limit of {limit}")
     with closing(file_system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
 
 
 def _locate(spark: SparkSession, path: str):

@@ -24,6 +24,7 @@ def delivered_requests(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def read_history(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The `history` of every series in the candle feed."""
     return history(read_table(spark, input_dir, "candles"))
 
 

@@ -56,7 +56,8 @@ def parse_requests(
     override stays null, as in the service, unless `fill_null_overrides` is set.
     """
     read = F.coalesce(_plain_items(), F.transform(sent_items(), _unusual_item))
-    return compute_once(requests, items=F.transform(read, lambda item: _typed_item(item, settings, fill_null_overrides)))
+    items = F.transform(read, lambda item: _typed_item(item, settings, fill_null_overrides))
+    return compute_once(requests, items=items)
 
 
 def sent_items() -> Column:
@@ -68,18 +69,22 @@ def sent_items() -> Column:
 
 
 def is_batch() -> Column:
+    """Whether a request was sent to the batch route."""
     return F.col("route") == BATCH_ROUTE
 
 
 def item_member(item: Column, key: str) -> Column:
+    """A key of an item as sent, in its type from `ITEM_SCHEMA`."""
     return member(item, key, ITEM_SCHEMA[key])
 
 
 def default_parameters(settings: ForecastSettings) -> Column:
+    """The parameters of an item without overrides."""
     return record(**{name: F.lit(float(getattr(settings, name))) for name in PARAMETER_NAMES})
 
 
 def parameter_names() -> Column:
+    """The keys that overrides must have, as an array."""
     return F.lit(list(PARAMETER_NAMES))
 
 

@@ -29,18 +29,22 @@ class Partitioning:
 
 
 def by_date(ts: str, gather: bool = False) -> Partitioning:
+    """A folder per day of a time column."""
     return Partitioning("date", date_of(ts), gather)
 
 
 def by_hour(ts: str) -> Partitioning:
+    """A folder per hour of a time column."""
     return Partitioning("hour", hour_text(ts, "T"), gather=True)
 
 
 def by_hash(name: str, buckets: int) -> Partitioning:
+    """A fixed number of folders, chosen by the hash of a column."""
     return Partitioning("bucket", F.pmod(F.xxhash64(name), buckets), gather=True)
 
 
 def by_column(name: str) -> Partitioning:
+    """A folder per value of a column that has few."""
     return Partitioning(name, F.col(name))
 
 
@@ -66,13 +70,16 @@ class StoredTable:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         return self.read(rows)
 
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add rows that the caller knows to be new, and read the table back."""
+        self._writer(rows).mode("append").parquet(self.path)
+        return self.read(rows)
+
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add the rows whose key is not stored yet, and read the table back. A key has a fixed partition."""
-        new_rows = rows
-        if self._exists():
-            new_rows = rows.join(self._partitions_of(rows), list(keys), "left_anti").select(*rows.columns)
-        self._writer(new_rows).mode("append").parquet(self.path)
-        return self.read(rows)
+        if not self._exists():
+            return self.append(rows)
+        return self.append(rows.join(self._partitions_of(rows), list(keys), "left_anti").select(*rows.columns))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put `rows` in place of the stored rows with the same key. A key has a fixed partition."""
@@ -150,9 +157,11 @@ class OutputFolder:
         self.path = str(path) if path else files.scratch_folder(spark)
 
     def path_of(self, *names: str) -> str:
+        """The path of something inside this folder."""
         return files.join_path(self.path, *names)
 
     def table(self, name: str, partitioning: Partitioning | None = None) -> StoredTable:
+        """A table of this folder, whether or not it has been written yet."""
         return StoredTable(self.spark, self.path_of(name), partitioning)
 
     def read(self, name: str, schema: str) -> DataFrame:
@@ -165,6 +174,7 @@ class OutputFolder:
         self.write_lines(name, rows.select(json_text(F.struct("*"))))
 
     def write_lines(self, name: str, lines: DataFrame) -> None:
+        """Replace a folder of text files with the rows of a single text column."""
         lines.write.mode("overwrite").text(self.path_of(name))
 
 

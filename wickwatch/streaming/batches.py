@@ -6,14 +6,14 @@ addressed by that id and overwritten, so nothing is lost and nothing is doubled.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from wickwatch.functions.clock import as_instant
 from wickwatch.sources import files
-from wickwatch.sources.sinks import OutputFolder, StoredTable
+from wickwatch.sources.sinks import OutputFolder, Partitioning, StoredTable
 
 EVENT_TIME = "event_time"
 
@@ -38,6 +38,14 @@ def for_each_batch(
     return stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
 
 
+def keep_current(
+    aggregates: DataFrame, output: OutputFolder, name: str, keys: Sequence[str], partitioning: Partitioning
+) -> DataStreamWriter:
+    """A query that puts each micro-batch's changed aggregates in place of those with the same keys in a table."""
+    table = output.table(name, partitioning)
+    return for_each_batch(aggregates, output, name, lambda rows, _: table.upsert(rows, keys), "update")
+
+
 def append_batch(rows: DataFrame, output: OutputFolder, table: str, batch_id: int) -> DataFrame:
     """Add a batch's rows to a table as the partition `batch`, and read these rows back."""
     return StoredTable(rows.sparkSession, output.path_of(table, f"batch={batch_id}")).overwrite(rows)

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from wickwatch.functions.arrays import last
 from wickwatch.functions.candles import first_broken_rule, is_valid
 from wickwatch.functions.clock import MINUTE, truncate
+from wickwatch.functions.columns import is_true
 from wickwatch.functions.forecasters import drift
 from wickwatch.operators.forecasting import with_horizon_steps
 from wickwatch.operators.history import close_contexts, latest_candles, newest_candles, usable_candles, with_horizon
@@ -23,7 +24,14 @@ from wickwatch.settings import DEFAULT_FORECAST, ForecastSettings
 from wickwatch.sources.loads import DEFAULT_LOADS
 from wickwatch.sources.sinks import OutputFolder, by_hash, by_hour, cached
 from wickwatch.sources.tables import read_table
-from wickwatch.streaming.batches import EVENT_TIME, CarriedState, append_batch, first_deliveries, for_each_batch
+from wickwatch.streaming.batches import (
+    EVENT_TIME,
+    CarriedState,
+    append_batch,
+    first_deliveries,
+    for_each_batch,
+    keep_current,
+)
 from wickwatch.streaming.replay import replay
 
 FORECAST_BUCKETS = 8
@@ -40,16 +48,18 @@ _FORECASTS = "series_id string, step int, origin_ts timestamp_ntz, ts timestamp_
 
 def maintain_candles(trades: DataFrame, output: OutputFolder, max_lateness: str | None = None) -> DataStreamWriter:
     """Keep `live_candles` current from a stream of trades. A late trade revises its minute; a copy counts once."""
-    table = output.table("live_candles", by_hour("ts"))
     distinct = first_deliveries(usable_trades(trades), "tick_id", truncate("ts", MINUTE), max_lateness)
     candles = roll_up(distinct, keep=[EVENT_TIME]).drop(EVENT_TIME)
-    return for_each_batch(candles, output, "live_candles", lambda rows, _: table.upsert(rows, ["series_id", "ts"]), "update")
+    return keep_current(candles, output, "live_candles", ["series_id", "ts"], by_hour("ts"))
 
 
 def stream_candles(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, loads: int = DEFAULT_LOADS
 ) -> DataFrame:
-    """Build one-minute candles from trades as they arrive."""
+    """Build one-minute candles from trades as they arrive.
+
+    The result equals that of `ticks_to_candles`, however late a trade came. Keeps `live_candles` current.
+    """
     output = OutputFolder(spark, output_dir)
     trades = read_table(spark, input_dir, "trade_ticks")
     replay(maintain_candles, trades, "received_at", output, loads)
@@ -60,26 +70,15 @@ def validate_feed(feed: DataFrame, output: OutputFolder) -> DataStreamWriter:
     """Sort a feed that arrives in order of `feed_seq` into `clean_candles` and `refused_candles`.
 
     A candle is clean if it keeps the rules and lies after its series' last clean one, however long ago that was.
+    The state is that time and the last feed number judged, per series.
     """
     state = CarriedState(output, "feed_positions")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lowest, highest = batch.select(F.min("feed_seq"), F.max("feed_seq")).first()
-        rows = batch.distinct().withColumns({"last_ts": F.when(is_valid(), F.col("ts")), "judged_seq": F.col("feed_seq")})
-        positions = rows.select("series_id", "last_ts", "judged_seq")
+        marked = batch.withColumns({"last_ts": F.when(is_valid(), F.col("ts")), "judged_seq": F.col("feed_seq")})
+        positions = marked.select("series_id", "last_ts", "judged_seq")
         carried = state.load(batch_id, positions)
-        # The carried rows have no feed number, which puts them first.
-        block = F.floor(F.col("feed_seq") / (((highest or 0) - (lowest or 0)) // _FEED_BLOCKS + 1))
-        compared = earlier_maximum(
-            rows.unionByName(carried, allowMissingColumns=True),
-            Ordering(keys=["series_id"], order=["feed_seq"], block=block),
-            last_ts=F.col("last_ts"),
-            judged_seq=F.col("judged_seq"),
-        )
-        is_new = F.col("feed_seq").isNotNull() & (F.col("judged_seq").isNull() | (F.col("feed_seq") > F.col("judged_seq")))
-        in_order = F.when(F.col("ts") <= F.col("last_ts"), "not_ascending").otherwise("ok")
-        judged = compared.where(is_new).withColumn("verdict", F.coalesce(first_broken_rule(), in_order))
-        with cached(judged.drop("judged_seq")) as verdicts:
+        with cached(_feed_verdicts(marked, carried)) as verdicts:
             append_batch(verdicts.where(F.col("verdict") == "ok"), output, "clean_candles", batch_id)
             append_batch(verdicts.where(F.col("verdict") != "ok"), output, "refused_candles", batch_id)
         reached = (F.max(name).alias(name) for name in ("last_ts", "judged_seq"))
@@ -91,7 +90,11 @@ def validate_feed(feed: DataFrame, output: OutputFolder) -> DataStreamWriter:
 def stream_candle_validation(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, loads: int = DEFAULT_LOADS
 ) -> DataFrame:
-    """Give every candle of the feed a verdict as it arrives, with the time that it had to lie after."""
+    """Give every candle of the feed a verdict as it arrives, with the time that it had to lie after.
+
+    The verdict is `ok`, the first rule that the candle breaks, or `not_ascending` for corrections and late rows.
+    Adds to `clean_candles` and `refused_candles`.
+    """
     output = OutputFolder(spark, output_dir)
     feed = read_table(spark, input_dir, "candles")
     replay(validate_feed, feed, "feed_seq", output, loads)
@@ -99,7 +102,10 @@ def stream_candle_validation(
 
 
 def maintain_forecasts(
-    feed: DataFrame, output: OutputFolder, settings: ForecastSettings = DEFAULT_FORECAST, buckets: int = FORECAST_BUCKETS
+    feed: DataFrame,
+    output: OutputFolder,
+    settings: ForecastSettings = DEFAULT_FORECAST,
+    buckets: int = FORECAST_BUCKETS,
 ) -> DataStreamWriter:
     """Keep `live_forecasts` current: after each batch, forecast the series that it touched anew, by drift.
 
@@ -128,13 +134,36 @@ def stream_forecast_refresh(
     loads: int = DEFAULT_LOADS,
     settings: ForecastSettings = DEFAULT_FORECAST,
 ) -> DataFrame:
-    """Keep every series' forecast current as its candles, corrections and late rows arrive."""
+    """Keep every series' forecast current as its candles, corrections and late rows arrive.
+
+    Closes are forecast by drift, at the smallest gap between the series' candles. Keeps `live_forecasts` current.
+    """
     output = OutputFolder(spark, output_dir)
     feed = read_table(spark, input_dir, "candles")
     replay(partial(maintain_forecasts, settings=settings), feed, "received_at", output, loads)
     return output.read("live_forecasts", _FORECASTS)
 
 
+def _feed_verdicts(marked: DataFrame, carried: DataFrame) -> DataFrame:
+    """The batch's candles that were not judged before, each once, with its `verdict` and the `last_ts` before it."""
+    number, judged = F.col("feed_seq"), F.col("judged_seq")
+    lowest, highest = marked.select(F.min(number), F.max(number)).first()
+    block = F.floor(number / (((highest or 0) - (lowest or 0)) // _FEED_BLOCKS + 1))
+    # The carried rows have no feed number, which puts them first.
+    compared = earlier_maximum(
+        marked.distinct().unionByName(carried, allowMissingColumns=True),
+        Ordering(keys=["series_id"], order=["feed_seq"], block=block),
+        last_ts=F.col("last_ts"),
+        judged_seq=judged,
+    )
+    in_order = F.when(F.col("ts") <= F.col("last_ts"), "not_ascending").otherwise("ok")
+    return (
+        compared.where(number.isNotNull() & ~is_true(number <= judged))
+        .withColumn("verdict", F.coalesce(first_broken_rule(), in_order))
+        .drop("judged_seq")
+    )
+
+
 def _drift_forecasts(candles: DataFrame, settings: ForecastSettings) -> DataFrame:
     series = with_horizon(close_contexts(candles, settings.lookback), settings.pred_len)
     return with_horizon_steps(series).select(

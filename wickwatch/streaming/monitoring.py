@@ -49,7 +49,11 @@ def track_counters(samples: DataFrame, output: OutputFolder) -> DataStreamWriter
 def stream_counter_increase(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, loads: int = DEFAULT_LOADS
 ) -> DataFrame:
-    """Turn arriving counter samples into steps, and into totals that carry on when a process restarts."""
+    """Turn arriving counter samples into steps, and into totals that carry on when a process restarts.
+
+    Every point but a series' first gives a row. Where the counter fell, it `was_reset` and its whole value is the
+    `delta`. Adds to `counter_steps`.
+    """
     output = OutputFolder(spark, output_dir)
     samples = read_table(spark, input_dir, "metric_samples").where(is_counter())
     replay(track_counters, samples, "ts", output, loads)
@@ -104,7 +108,10 @@ def stream_alert_state(
     loads: int = DEFAULT_LOADS,
     rules: Sequence[Rule] = ALERT_RULES,
 ) -> DataFrame:
-    """Run the alert rules over arriving samples and log each change of state, up to the end of the last alert."""
+    """Run the alert rules over arriving samples and log each change of state, up to the end of the last alert.
+
+    Unlike `alert_evaluation` it also shows the alerts that were pending and never fired. Adds to `alert_changes`.
+    """
     output = OutputFolder(spark, output_dir)
     samples = read_table(spark, input_dir, "metric_samples")
     replay(partial(track_alerts, rules=rules), samples, "ts", output, loads)

@@ -41,9 +41,8 @@ def serve_requests(
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(without_accepted_bodies(judge_requests(batch, settings))) as judged:
             items = compute_once(accepted_items(judged), closes=tail(F.col("candles.close"), settings.max_context))
-            forecasts = with_horizon_steps(items).select(
-                "request_no", "item_pos", "step", "series_id", "ts", drift(F.col("closes"), F.col("step")).alias("close")
-            )
+            steps = with_horizon_steps(items).withColumn("close", drift(F.col("closes"), F.col("step")))
+            forecasts = steps.select("request_no", "item_pos", "step", "series_id", "ts", "close")
             append_batch(forecasts, output, "served_forecasts", batch_id)
             append_batch(rejected(judged), output, "refused_requests", batch_id)
 
@@ -58,7 +57,11 @@ def stream_predict_requests(
     loads: int = DEFAULT_LOADS,
     settings: ForecastSettings = DEFAULT_FORECAST,
 ) -> DataFrame:
-    """Validate and forecast requests of both routes as they arrive."""
+    """Validate and forecast requests of both routes as they arrive.
+
+    Each accepted item gets one close per prediction timestamp, by drift. Adds to `served_forecasts` and
+    `refused_requests`.
+    """
     output = OutputFolder(spark, output_dir)
     requests = read_table(spark, input_dir, "forecast_requests")
     replay(partial(serve_requests, settings=settings), requests, "sent_at", output, loads)
@@ -93,7 +96,10 @@ def stream_request_coalescing(
     loads: int = DEFAULT_LOADS,
     lifetime: int = CACHE_SECONDS,
 ) -> DataFrame:
-    """Pass on only the requests whose input was not passed on in the `lifetime` seconds before."""
+    """Pass on only the requests whose input was not passed on in the `lifetime` seconds before.
+
+    These are the misses of `request_cache_hits`: the work that a model has to do. Adds to `forecast_work`.
+    """
     output = OutputFolder(spark, output_dir)
     requests = read_table(spark, input_dir, "forecast_requests")
     replay(partial(coalesce_requests, lifetime=lifetime), requests, "sent_at", output, loads)

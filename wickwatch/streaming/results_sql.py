@@ -25,7 +25,8 @@ WITH {HISTORY},
 contexts AS (
     SELECT series_id, max(ts) AS origin_ts, coalesce(min(gap), 60000000) AS gap, list(close ORDER BY ts) AS c,
         unnest(range(1, 121))::INT AS step
-    FROM (SELECT *, epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY series_id ORDER BY ts)) AS gap FROM history WHERE i > n - 400)
+    FROM (SELECT *, epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY series_id ORDER BY ts)) AS gap FROM history
+        WHERE i > n - 400)
     GROUP BY series_id)
 SELECT series_id, step, origin_ts, origin_ts + to_microseconds(step * gap) AS ts, len(c)::INT AS context_rows,
     c[-1] + step * (c[-1] - c[1]) / greatest(len(c) - 1, 1) AS close
@@ -34,9 +35,11 @@ FROM contexts"""
 STREAM_PREDICT_REQUESTS = f"""
 WITH {PARSED_REQUESTS}
 SELECT horizons.*,
-    CASE WHEN isfinite(c[1]) AND isfinite(c[-1]) THEN c[-1] + step * (c[-1] - c[1]) / greatest(len(c) - 1, 1) END AS close
+    CASE WHEN isfinite(c[1])
+        AND isfinite(c[-1]) THEN c[-1] + step * (c[-1] - c[1]) / greatest(len(c) - 1, 1) END AS close
 FROM horizons
-JOIN (SELECT request_no, item_pos, list(close ORDER BY pos)[-512:] AS c FROM inputs GROUP BY ALL) USING (request_no, item_pos)"""
+JOIN (SELECT request_no, item_pos, list(close ORDER BY pos)[-512:] AS c FROM inputs GROUP BY ALL)
+    USING (request_no, item_pos)"""
 
 STREAM_REQUEST_COALESCING = f"""
 WITH RECURSIVE {CACHE_REPLAY}
@@ -48,11 +51,13 @@ windows AS (
     SELECT service, route, ts, count(*) AS calls, count(*) / 300 AS rate, count(*) FILTER (status = 'error') AS errors,
         count(*) FILTER (status = 'timeout') AS timeouts, list(latency_ms) AS latencies
     FROM (
-        SELECT *, unnest(range(time_bucket(INTERVAL 30 SECOND, started_at), started_at + INTERVAL 5 MINUTE, INTERVAL 30 SECOND)) AS ts
+        SELECT *, unnest(range(time_bucket(INTERVAL 30 SECOND, started_at), started_at + INTERVAL 5 MINUTE,
+            INTERVAL 30 SECOND)) AS ts
         FROM predictions)
     WHERE ts >= started_at GROUP BY ALL)
 SELECT * EXCLUDE (latencies),
-    [len([ms FOR ms IN latencies IF ms <= le]) FOR le IN '[50, 100, 250, 500, 1000, 2000, 5000, 10000, inf]'::DOUBLE[]] AS buckets
+    [len([ms FOR ms IN latencies IF ms <= le]) FOR le IN '[50, 100, 250, 500, 1000, 2000, 5000, 10000, inf]'::DOUBLE[]]
+        AS buckets
 FROM windows"""
 
 STREAM_RATE_LIMIT = f"""
@@ -81,4 +86,5 @@ STREAM_ALERT_STATE = f"""
 WITH {ALERT_RUNS}
 SELECT instance_id, rule, subject, pending_at AS ts, 'pending' AS state FROM runs
 UNION ALL SELECT instance_id, rule, subject, firing_at, 'firing' FROM runs WHERE firing_at <= last_at
-UNION ALL SELECT instance_id, rule, subject, last_at + INTERVAL 30 SECOND, if(firing_at <= last_at, 'resolved', 'cancelled') FROM runs"""
+UNION ALL SELECT instance_id, rule, subject, last_at + INTERVAL 30 SECOND,
+    if(firing_at <= last_at, 'resolved', 'cancelled') FROM runs"""

@@ -24,7 +24,7 @@ from wickwatch.sources.loads import DEFAULT_LOADS
 from wickwatch.sources.logs import CLOSING_DELAY, CLOSING_MESSAGE, is_record, may_say, parse_lines
 from wickwatch.sources.sinks import OutputFolder, by_date, by_hour, cached
 from wickwatch.sources.tables import read_table
-from wickwatch.streaming.batches import EVENT_TIME, append_batch, first_deliveries, for_each_batch
+from wickwatch.streaming.batches import EVENT_TIME, append_batch, first_deliveries, for_each_batch, keep_current
 from wickwatch.streaming.replay import replay
 
 _COMPLETED_MESSAGES = ("single prediction completed", "batch prediction completed")
@@ -42,13 +42,12 @@ _PAIRS = "prediction_line_id bigint, closing_line_id bigint, request_id string,
 
 def maintain_rates(calls: DataFrame, output: OutputFolder, max_lateness: str | None = None) -> DataStreamWriter:
     """Keep `live_rates` current: per service, route and tick, the last five minutes' calls, failures and latencies."""
-    table = output.table("live_rates", by_hour("ts"))
-    keys = ["service", "route", "ts"]
+    window = F.window(EVENT_TIME, f"{WINDOW} seconds", f"{TICK} seconds")
     predictions = calls.where(is_prediction()).select(*_RATE_INPUT)
     # Spark's windows leave out their end. Timed at the tick that first sees it, a call falls into the right ones.
     distinct = first_deliveries(predictions, "call_id", tick_time(tick_of("started_at")), max_lateness)
     windows = (
-        distinct.groupBy("service", F.col("path").alias("route"), F.window(EVENT_TIME, f"{WINDOW} seconds", f"{TICK} seconds"))
+        distinct.groupBy("service", F.col("path").alias("route"), window)
         .agg(
             F.count("*").alias("calls"),
             (F.count("*") / WINDOW).alias("rate"),
@@ -59,13 +58,17 @@ def maintain_rates(calls: DataFrame, output: OutputFolder, max_lateness: str | N
         .withColumn("ts", from_instant("window.end") - seconds(TICK))
         .drop("window")
     )
-    return for_each_batch(windows, output, "live_rates", lambda rows, _: table.upsert(rows, keys), "update")
+    return keep_current(windows, output, "live_rates", ["service", "route", "ts"], by_hour("ts"))
 
 
 def stream_request_rates(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, loads: int = DEFAULT_LOADS
 ) -> DataFrame:
-    """Maintain sliding request rates, failure counts and latency buckets as calls arrive."""
+    """Maintain sliding request rates, failure counts and latency buckets as calls arrive.
+
+    A row covers the five minutes up to its tick. `buckets` has the cumulative counts at the bounds of the duration
+    histogram. Keeps `live_rates` current.
+    """
     output = OutputFolder(spark, output_dir)
     calls = delivered_predictions(spark, input_dir).select(*_RATE_INPUT, "received_at")
     replay(maintain_rates, calls, "received_at", output, loads)
@@ -80,7 +83,6 @@ def watch_rate_limits(
     max_lateness: str | None = None,
 ) -> DataStreamWriter:
     """Keep `limit_breaches` current: the minutes in which a caller exceeded its service's limit, and by how much."""
-    table = output.table("limit_breaches", by_hour("minute_start"))
     keys = ["service", "caller", "minute_start"]
     limited = rate_limited_calls(calls, services, defaults).select("call_id", *keys, "call_limit")
     breaches = (
@@ -90,7 +92,7 @@ def watch_rate_limits(
         .select(*keys, "calls", "call_limit", (F.col("calls") - F.col("call_limit")).alias("excess"))
         .where(F.col("excess") > 0)
     )
-    return for_each_batch(breaches, output, "limit_breaches", lambda rows, _: table.upsert(rows, keys), "update")
+    return keep_current(breaches, output, "limit_breaches", keys, by_hour("minute_start"))
 
 
 def stream_rate_limit(
@@ -101,7 +103,11 @@ def stream_rate_limit(
     loads: int = DEFAULT_LOADS,
     defaults: ServicePolicy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Watch arriving calls for callers who exceed their service's limit per minute."""
+    """Watch arriving calls for callers who exceed their service's limit per minute.
+
+    A late call counts in the minute in which it began, and may be the one that tips it over. Keeps `limit_breaches`
+    current.
+    """
     output = OutputFolder(spark, output_dir)
     job = partial(watch_rate_limits, services=read_table(spark, input_dir, "services"), defaults=defaults)
     calls = read_table(spark, input_dir, "api_calls").select(*_LIMIT_INPUT, "received_at")
@@ -147,7 +153,11 @@ def match_traces(lines: DataFrame, output: OutputFolder, max_lateness: str | Non
 def stream_request_traces(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, loads: int = DEFAULT_LOADS
 ) -> DataFrame:
-    """Match prediction lines with their requests' closing lines as the log arrives."""
+    """Match prediction lines with their requests' closing lines as the log arrives.
+
+    `overhead_ms` is the time that the service spent around the prediction. Adds to `trace_pairs` and
+    `unparsed_lines`.
+    """
     output = OutputFolder(spark, output_dir)
     lines = read_table(spark, input_dir, "service_logs")
     replay(match_traces, lines, "received_at", output, loads)
