@@ -96,6 +96,15 @@ def test_dirty_samples_agree_with_sql(spark, dirty_dir, name):
     assert assert_matches_sql(spark, dirty_dir, name)
 
 
+@pytest.mark.parametrize(
+    "name, limit", [("counter_rates", 300), ("gauge_windows", 100), ("instant_values", 100), ("dashboard_panels", 300)]
+)
+def test_series_too_dense_for_an_array_give_the_same_results(spark, dirty_dir, monkeypatch, name, limit):
+    monkeypatch.setattr("wickwatch.operators.metric_windows.CHECKED_INPUT_BYTES", 0)
+    monkeypatch.setattr("wickwatch.operators.metric_windows.MAX_PACKED_SAMPLES", limit)
+    assert assert_matches_sql(spark, dirty_dir, name)
+
+
 def test_every_rule_fires_on_the_dirty_samples(spark, dirty_dir):
     episodes = assert_matches_sql(spark, dirty_dir, "alert_evaluation")
     assert {episode[1] for episode in episodes} == {rule.name for rule in ALERT_RULES}

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, rows
-from wickwatch.operators.joins import asof_join, lookup, salted_join
+from wickwatch.operators.joins import asof_join, divide_heavy_keys, lookup, salted_join
 from wickwatch.operators.ordered import (
     Ordering,
     earlier_maximum,
@@ -44,6 +44,13 @@ def ordering(spark):
     return Ordering(keys=["key"], order=["time"], block=F.floor(F.col("time") / 10))
 
 
+@pytest.fixture
+def small_shares(monkeypatch):
+    """Makes keys of a few rows count as heavy."""
+    monkeypatch.setattr("wickwatch.operators.joins.ROWS_PER_SHARE", 5)
+    monkeypatch.setattr("wickwatch.operators.joins.HEAVY_BLOCK_MIN_BYTES", 0)
+
+
 def value_at(entries, index):
     return entries[index][1] if 0 <= index < len(entries) else None
 
@@ -120,22 +127,25 @@ def test_lookup_is_the_same_salted_or_broadcast(spark, limit):
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_salted_join_divides_a_heavy_key_and_keeps_every_row(spark, how):
+def test_salted_join_divides_a_heavy_key_and_keeps_every_row(spark, small_shares, how):
     key = F.when(F.col("id") < 600, 0).when(F.col("id") < 900, F.col("id"))
     facts = spark.range(1000).select("id", key.alias("key"))
     table = spark.range(800).select(F.col("id").alias("key"), (F.col("id") + 10).alias("found"))
-    result = salted_join(facts, table, ["key"], "id", how, rows_per_share=50)
+    result = salted_join(facts, table, ["key"], "id", how)
     assert rows(result) == rows(facts.join(table, "key", how))
+    divided, repeated = divide_heavy_keys(facts, table, ["key"], "id")
+    assert max(rows(divided.groupBy("key", "_share").count(), "count")) < (20,) and repeated.count() == 799 + 120
 
 
 @pytest.mark.parametrize("forward", [False, True])
-def test_asof_join_takes_the_nearest_row_within_the_tolerance(spark, forward):
+@pytest.mark.parametrize("spread_by", [None, "number"])
+def test_asof_join_takes_the_nearest_row_within_the_tolerance(spark, small_shares, forward, spread_by):
     chance = random.Random(3)
     left = [(chance.choice("ab"), number, chance.randrange(400)) for number in range(300)]
     right = [(chance.choice("ac"), number, chance.randrange(400)) for number in range(120)]
     schema = "key string, number long, ts timestamp_ntz"
     frames = (spark.createDataFrame([(k, n, at(t)) for k, n, t in side], schema) for side in (left, right))
-    result = asof_join(*frames, ["key"], "ts", ["ts", "number"], tolerance=5, forward=forward)
+    result = asof_join(*frames, ["key"], "ts", ["ts", "number"], tolerance=5, forward=forward, spread_by=spread_by)
 
     def nearest(key, time):
         near = [(t, n) for k, n, t in right if k == key and 0 <= (t - time if forward else time - t) <= 5]

@@ -49,14 +49,18 @@ def bucket_bound() -> Column:
 
 
 def sorted_labels() -> Column:
-    """The label set in a form that can be compared and grouped by."""
-    return F.sort_array(F.map_entries("labels"))
-
-
-def label_text() -> Column:
-    """The labels as `key=value` pairs, sorted by key and joined by commas, for display."""
-    pairs = F.transform(sorted_labels(), lambda entry: F.concat_ws("=", entry["key"], entry["value"]))
-    return F.array_join(pairs, ",")
+    """The label set in a form that can be compared and grouped by. Most sets are too small to need a sort."""
+    keys, entries = F.map_keys("labels"), F.map_entries("labels")
+    return (
+        F.when(F.size(keys) > 2, F.sort_array(entries))
+        .when(F.get(keys, 0) > F.get(keys, 1), F.reverse(entries))
+        .otherwise(entries)
+    )
+
+
+def label_text(entries: Column) -> Column:
+    """`sorted_labels` as `key=value` pairs joined by commas, for display."""
+    return F.array_join(F.transform(entries, lambda entry: F.concat_ws("=", entry["key"], entry["value"])), ",")
 
 
 def is_counter() -> Column:

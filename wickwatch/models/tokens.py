@@ -11,6 +11,9 @@ import pandas as pd
 from wickwatch.functions.sampling import TOP_P_TOLERANCE
 from wickwatch.kernels.clustering import nearest_centres
 
+# A request for more paths than this fails, so that it cannot hold up a task.
+MAX_SAMPLE_COUNT = 4096
+
 
 class TokenModel:
     """Tokenises a context with a codebook, samples the next codes one by one and decodes them.
@@ -37,13 +40,10 @@ class TokenModel:
         counts += np.diag(counts.sum(axis=1) == 0)
         chances = truncate_rows(counts, parameters["temperature"], parameters["top_k"], parameters["top_p"])
         random, paths = _generator(self.seed, codes), _path_count(parameters)
-        # Only the number of paths at each code matters for their mean, so the cost is the same for any number.
-        occupancy = np.zeros((len(horizon) + 1, len(counts)), dtype=np.int64)
-        occupancy[0, codes[-1]] = paths
-        for step in range(len(horizon)):
-            present = occupancy[step] > 0
-            occupancy[step + 1] = random.multinomial(occupancy[step, present], chances[present]).sum(axis=0)
-        return occupancy[1:] @ self.centres / paths
+        bounds, drawn = chances.cumsum(axis=1), [np.full(paths, codes[-1])]
+        for _ in horizon:
+            drawn.append(_draw(bounds[drawn[-1]], random))
+        return self.centres[np.array(drawn[1:])].mean(axis=1)
 
 
 class NetworkModel:
@@ -101,7 +101,7 @@ class NetworkModel:
         logits = self.session.run(None, {name: offered[name] for name in self.inputs})[0].astype(float)
         weights = np.exp(logits - logits.max(axis=1, keepdims=True))
         chances = truncate_rows(weights, parameters["temperature"], parameters["top_k"], parameters["top_p"])
-        return random.multinomial(1, chances).argmax(axis=1)
+        return _draw(chances.cumsum(axis=1), random)
 
 
 def truncate_rows(
@@ -128,7 +128,15 @@ def _generator(seed: int, codes: np.ndarray) -> np.random.Generator:
 
 
 def _path_count(parameters: Mapping[str, float | None]) -> int:
-    return max(int(parameters["sample_count"] or 1), 1)
+    paths = max(int(parameters["sample_count"] or 1), 1)
+    if paths > MAX_SAMPLE_COUNT:
+        raise ValueError(f"sample_count must not exceed {MAX_SAMPLE_COUNT}")
+    return paths
+
+
+def _draw(bounds: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """One code per row of cumulative probabilities."""
+    return (bounds > random.random((len(bounds), 1)) * bounds[:, -1:]).argmax(axis=1)
 
 
 def _calendar(times: np.ndarray) -> np.ndarray:

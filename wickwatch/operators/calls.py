@@ -17,6 +17,9 @@ from wickwatch.settings import ServicePolicy
 LOOPBACK_HOSTS = ("127.0.0.1", "::1", "localhost")
 UNGUARDED_PATHS = ("/v1/healthz", "/v1/readyz", "/metrics", "/v1/metrics")
 
+# Calls are put in order in blocks this long. Even those of the whole fleet in one block fit a task.
+CALL_BLOCK_SECONDS = 10
+
 
 def with_policy(rows: DataFrame, services: DataFrame, defaults: ServicePolicy, names: Sequence[str]) -> DataFrame:
     """Add the named settings of each row's service, from `defaults` where it is unlisted or leaves them null.
@@ -73,9 +76,7 @@ def rate_limited_calls(calls: DataFrame, services: DataFrame, defaults: ServiceP
     )
 
 
-def count_in_flight(
-    calls: DataFrame, scopes: Mapping[str, Sequence[str]], keep: Sequence[str], block_seconds: int = 10
-) -> DataFrame:
+def count_in_flight(calls: DataFrame, scopes: Mapping[str, Sequence[str]], keep: Sequence[str]) -> DataFrame:
     """Per call that took any time: the columns to `keep`, `started_at`, and how many were in flight then per scope.
 
     A call is in flight from `started_at`, included, until `latency_ms` in whole microseconds later, excluded.
@@ -89,7 +90,7 @@ def count_in_flight(
     events = (
         calls.where(F.col("latency_ms") * 1000 >= 0.5)
         .select(*keep, *keys, F.inline(changes))
-        .withColumn("block", period("time", block_seconds))
+        .withColumn("block", period("time", CALL_BLOCK_SECONDS))
     )
 
     def in_scope(name: str) -> Column:

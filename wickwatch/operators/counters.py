@@ -1,91 +1,82 @@
-"""The steps of counters from point to point, and their totals across restarts."""
+"""The steps of counters from point to point, and their totals across restarts.
+
+Points are ordered within blocks of time. Only one summary per block meets the rest of its series.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickwatch.functions.arrays import last, neighbours, running_sums
-from wickwatch.functions.metrics import counter_step, is_counter, label_text, sorted_labels
-from wickwatch.operators.barrier import compute_once
-from wickwatch.operators.metric_windows import series_blocks
+from wickwatch.functions.clock import MINUTE, period
+from wickwatch.functions.metrics import counter_step, is_counter, label_text
+from wickwatch.operators.points import SERIES_KEY, series_points
 
-_SERIES = ("instance_id", "name", "labels")
+_BLOCK_SECONDS = 10 * MINUTE
 
 
 def counter_blocks(samples: DataFrame) -> DataFrame:
-    """Per counter and block: the `times` and `values` of its points, and what it has `gained` since the first."""
-    points, values = F.col("points"), F.col("values")
-    greatest = F.filter(points, lambda point, index: ~point["ts"].eqNullSafe(F.get(points, index + 1)["ts"]))
-    blocks = compute_once(series_blocks(samples.where(is_counter())), greatest=greatest).withColumns(
-        {"labels": sorted_labels(), "times": F.col("greatest.ts"), "values": F.col("greatest.value")}
-    )
-    never_falls = F.sort_array(values) == values
-    gained = F.when(never_falls, F.transform(values, lambda value: value - values[0])).otherwise(
-        running_sums(F.array_prepend(neighbours(values, counter_step), 0.0))
+    """The points of all counters, with the `previous` value in their `block` and what they have `gained` in it."""
+    in_block = Window.partitionBy(*SERIES_KEY, "block").orderBy("ts")
+    gained = F.sum(counter_step(F.col("value"), F.col("previous"))).over(in_block)
+    return (
+        series_points(samples.where(is_counter()))
+        .withColumns({"labels": label_text(F.col("labels")), "block": period("ts", _BLOCK_SECONDS)})
+        .withColumn("previous", F.lag("value").over(in_block))
+        .withColumn("gained", F.coalesce(gained, F.lit(0.0)))
     )
-    return compute_once(blocks, gained=gained).select(*_SERIES, "block", "times", "values", "gained")
 
 
 def block_ends(blocks: DataFrame) -> DataFrame:
     """Each of the `counter_blocks` reduced to its `first_value`, its `last_value` and the `gain` between the two."""
-    values = F.col("values")
-    return blocks.select(
-        *_SERIES,
-        "block",
-        values[0].alias("first_value"),
-        last(values).alias("last_value"),
-        last(F.col("gained")).alias("gain"),
+    return blocks.groupBy(*SERIES_KEY, "block").agg(
+        F.min_by("value", "ts").alias("first_value"),
+        F.max_by("value", "ts").alias("last_value"),
+        F.max_by("gained", "ts").alias("gain"),
     )
 
 
 def series_ends(ends: DataFrame) -> DataFrame:
-    """Join all `block_ends` of each series into one that has no block number, and so comes before any later ones."""
+    """Join all `block_ends` of each series into one, numbered so that it comes before any later block."""
     return (
         _linked(ends)
-        .withColumn("_place", F.row_number().over(_in_order()))
-        .groupBy(*_SERIES)
+        .groupBy(*SERIES_KEY)
         .agg(
-            F.lit(None).cast("timestamp_ntz").alias("block"),
-            F.min_by("first_value", "_place").alias("first_value"),
-            F.max_by("last_value", "_place").alias("last_value"),
-            F.max_by(F.col("gained_before") + F.col("gain"), "_place").alias("gain"),
+            F.min_by("first_value", "block").alias("first_value"),
+            F.max_by("last_value", "block").alias("last_value"),
+            F.max_by(F.col("gained_before") + F.col("gain"), "block").alias("gain"),
         )
+        .withColumn("block", F.lit(-1).cast("long"))
     )
 
 
 def counter_steps(blocks: DataFrame, ends: DataFrame) -> DataFrame:
     """One row per point that has a predecessor: its `delta`, whether it `was_reset`, and the `running_increase`.
 
-    `ends` are the `block_ends` of these blocks and of everything before them. Only they meet in a series' window.
+    `ends` are the `block_ends` of these blocks and of everything before them.
     """
-    links = _linked(ends).select(*_SERIES, "block", "value_before", "gained_before")
-    position, value = F.col("position"), F.col("value")
-    previous = F.coalesce(F.get("values", position - 1), "value_before")
+    links = _linked(ends).select(*SERIES_KEY, "block", "value_before", "gained_before")
+    value, previous = F.col("value"), F.coalesce("previous", "value_before")
     return (
-        blocks.join(links, [*_SERIES, "block"])
-        .withColumn("labels", F.map_from_entries("labels"))
-        .withColumn("labels", label_text())
-        .select("*", F.posexplode("values").alias("position", "value"))
+        blocks.join(links, [*SERIES_KEY, "block"])
         .where(previous.isNotNull())
         .select(
-            *_SERIES,
-            F.col("times")[position].alias("ts"),
+            "instance_id",
+            "name",
+            "labels",
+            "ts",
             counter_step(value, previous).alias("delta"),
             (value < previous).alias("was_reset"),
-            (F.col("gained_before") + F.col("gained")[position]).alias("running_increase"),
+            (F.col("gained_before") + F.col("gained")).alias("running_increase"),
         )
     )
 
 
-def _in_order() -> WindowSpec:
-    return Window.partitionBy(*_SERIES).orderBy(F.asc_nulls_first("block"))
-
-
 def _linked(ends: DataFrame) -> DataFrame:
     """Add the `value_before` each block, and what its series had `gained_before`, up to the block's first point."""
-    before = F.lag("last_value").over(_in_order())
-    since_last_block = F.lag("gain").over(_in_order()) + counter_step(F.col("first_value"), before)
+    in_order = Window.partitionBy(*SERIES_KEY).orderBy("block")
+    before = F.lag("last_value").over(in_order)
+    since_last_block = F.lag("gain").over(in_order) + counter_step(F.col("first_value"), before)
     return ends.withColumns({"value_before": before, "gained_before": since_last_block}).withColumn(
-        "gained_before", F.coalesce(F.sum("gained_before").over(_in_order()), F.lit(0.0))
+        "gained_before", F.coalesce(F.sum("gained_before").over(in_order), F.lit(0.0))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wickwatch.functions.clock import period, seconds
 from wickwatch.functions.columns import any_of
-from wickwatch.functions.numeric import MEGABYTE
+from wickwatch.functions.numeric import GIGABYTE, MEGABYTE
 from wickwatch.operators.sizing import estimated_bytes
 from wickwatch.sources.sinks import materialise
 
@@ -17,7 +17,10 @@ BROADCAST_LIMIT_BYTES = 16 * MEGABYTE
 
 # A key with more rows than this is divided. At most this many keys are, which bounds the list that is broadcast.
 ROWS_PER_SHARE = 1_000_000
-MAX_DIVIDED_KEYS = 10_000
+MAX_DIVIDED_KEYS = 100_000
+
+# In less than this, no block of time can be heavy enough to repay a pass that looks for it.
+HEAVY_BLOCK_MIN_BYTES = 4 * GIGABYTE
 
 
 def lookup(
@@ -41,34 +44,35 @@ def lookup(
 
 
 def salted_join(
-    facts: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    spread_by: str,
-    how: str = "left",
-    rows_per_share: int = ROWS_PER_SHARE,
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
 ) -> DataFrame:
-    """Join (`left` or `inner`) two large sides, of which only the facts have heavy keys.
+    """Join (`left` or `inner`) two large sides, of which only the facts have heavy keys; see `divide_heavy_keys`."""
+    divided, repeated = divide_heavy_keys(facts, table, keys, spread_by)
+    return divided.join(repeated.hint("merge"), [*keys, "_share"], how).drop("_share")
+
+
+def divide_heavy_keys(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give both sides a column `_share` that, added to the keys, keeps every group of facts small.
 
     The facts are counted first. Those of a heavy key are divided into shares by the hash of their `spread_by`
     column, and only that key's rows of the table are repeated for each share.
     """
-    heavy = F.broadcast(
-        materialise(
-            facts.groupBy(*keys)
-            .agg(F.ceil(F.count("*") / rows_per_share).alias("_shares"))
-            .where(F.col("_shares") > 1)
-            .orderBy(F.desc("_shares"))
-            .limit(MAX_DIVIDED_KEYS)
-        )
+    keys = list(keys)
+    heavy = materialise(
+        facts.groupBy(*keys)
+        .agg(F.ceil(F.count("*") / ROWS_PER_SHARE).alias("_shares"))
+        .where(F.col("_shares") > 1)
     )
     shares = F.coalesce("_shares", F.lit(1))
     # Facts without a key match nothing, so they can go anywhere.
     keyless = any_of(F.col(key).isNull() for key in keys)
     share = F.when(keyless, F.xxhash64(spread_by)).otherwise(F.pmod(F.xxhash64(spread_by), shares))
-    divided = facts.join(heavy, list(keys), "left").withColumn("_share", share)
-    repeated = table.join(heavy, list(keys), "left").withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
-    return divided.drop("_shares").join(repeated.drop("_shares"), [*keys, "_share"], how).drop("_share")
+    heaviest = F.broadcast(heavy.orderBy(F.desc("_shares"), *keys).limit(MAX_DIVIDED_KEYS))
+    divided = facts.join(heaviest, keys, "left").withColumn("_share", share)
+    repeated = table.join(heaviest, keys, "left").withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return divided.drop("_shares"), repeated.drop("_shares")
 
 
 def asof_join(
@@ -79,6 +83,7 @@ def asof_join(
     right_order: Sequence[str],
     tolerance: int,
     forward: bool = False,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Give each left row the nearest right row of its key as a struct `match`, or null.
 
@@ -86,7 +91,8 @@ def asof_join(
     it, and at most `tolerance` seconds away. `right_order` is the right time followed by any tie-breakers.
 
     No pairs are formed. Both sides are sorted together in blocks of time, and a right row near the end of
-    its block is lent to the next one.
+    its block is lent to the next one. Where the left side is much the denser, name a column of it to `spread_by`,
+    and its heavy blocks are divided further.
     """
     width = 4 * tolerance
     right_time = F.col(right_order[0])
@@ -101,9 +107,13 @@ def asof_join(
     seekers = left.withColumns(
         {"_time": F.col(left_time), "_offer": F.lit(False), "_block": period(left_time, width)}
     )
+    group = [*keys, "_block"]
+    if spread_by and estimated_bytes(left) >= HEAVY_BLOCK_MIN_BYTES:
+        seekers, offers = divide_heavy_keys(seekers, offers, group, spread_by)
+        group.append("_share")
     direction = F.desc if forward else F.asc
     passed = (
-        Window.partitionBy(*keys, "_block")
+        Window.partitionBy(*group)
         .orderBy(direction("_time"), F.desc("_offer"), *(direction(f"match.{name}") for name in right_order[1:]))
         .rowsBetween(Window.unboundedPreceding, 0)
     )

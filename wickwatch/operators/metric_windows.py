@@ -8,7 +8,8 @@ there. Samples pass through three shapes:
 * windows: one row per series and `tick`.
 
 Names and labels are thus shuffled and interpreted once per block instead of once per sample, and a series of any
-length spreads over as many tasks as it has blocks. The scrape interval bounds the size of a block.
+length spreads over as many tasks as it has blocks. A block usually has a few hundred points. Where a count shows
+that one could be too large for an array, its series get the same tracks from plain windows and aggregates.
 """
 
 from __future__ import annotations
@@ -19,36 +20,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwatch.functions.clock import MINUTE, TICK, tick_of
+from wickwatch.functions.clock import MINUTE, TICK, tick_of, tick_time
 from wickwatch.functions.columns import record
 from wickwatch.functions.metrics import sorted_labels
-from wickwatch.functions.numeric import is_finite
+from wickwatch.functions.numeric import MEGABYTE, is_finite
 from wickwatch.kernels.tracks import MEASURES, quantile_tracks, window_tracks
 from wickwatch.operators.grouping import gather
+from wickwatch.operators.joins import lookup
+from wickwatch.operators.points import point_windows, series_points
+from wickwatch.operators.sizing import estimated_bytes
+from wickwatch.sources.sinks import materialise
 
 WINDOW = 5 * MINUTE
 
 # A block is this many windows long, so one point in this many is also lent to the next block.
 _WINDOWS_PER_BLOCK = 12
 
-
-def series_blocks(samples: DataFrame, window: int | None = None, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per series and `block`, which is the time it starts, with its samples as sorted `points` (ts, value).
-
-    With a `window` in seconds, a block also holds that much of the one before. Repeated rows merge before the
-    shuffle. Columns to `keep` become part of what identifies a series.
-    """
-    located = samples.where(is_finite("value")).withColumns(
-        {"labels": sorted_labels(), "period": F.window("ts", f"{(window or WINDOW) * _WINDOWS_PER_BLOCK} seconds")}
-    )
-    block = F.col("period.start")
-    if window:
-        located = located.withColumn("lent", F.window("ts", f"{window} seconds")["end"] == F.col("period.end"))
-        block = F.explode(F.when(F.col("lent"), F.array(block, "period.end")).otherwise(F.array(block)))
-    keys = ["instance_id", *keep, "name", "labels", "block"]
-    points = F.sort_array(F.collect_set(F.struct("ts", "value")))
-    packed = gather(located.withColumn("block", block), keys, points=points)
-    return packed.withColumn("labels", F.map_from_entries("labels"))
+# The most samples of one instance, metric and block that are packed into arrays, and the size of input from which
+# on this is checked.
+MAX_PACKED_SAMPLES = 500_000
+CHECKED_INPUT_BYTES = 16 * MEGABYTE
 
 
 def series_tracks(
@@ -70,14 +61,12 @@ def series_tracks(
     if not measures or not set(measures) <= set(MEASURES):
         raise ValueError(f"choose measures from {', '.join(MEASURES)}")
     wanted = {name: (name if name in measures else "increase", length // TICK) for name, length in lengths.items()}
-    ticks = _ticks_per_block(window)
-
-    @F.arrow_udf(_tracks_type(wanted))
-    def slide(points: pa.Array, block: pa.Array) -> pa.Array:
-        return window_tracks(points, block, ticks, wanted)
-
-    blocks = series_blocks(samples, window, keep).withColumn("tracks", slide("points", "block"))
-    return blocks.select("instance_id", *keep, "name", "labels", "block", "tracks.*")
+    dense = _dense_metrics(samples, window)
+    if estimated_bytes(samples) < CHECKED_INPUT_BYTES or dense.isEmpty():
+        return _packed_tracks(samples, wanted, window, keep)
+    marked = lookup(samples, materialise(dense), ["instance_id", "name"], "ts")
+    usual = _packed_tracks(marked.where(F.col("dense").isNull()), wanted, window, keep)
+    return usual.unionByName(_dense_tracks(marked.where("dense"), wanted, window, keep))
 
 
 def sum_tracks(tracks: DataFrame, keys: Sequence[str], measure: str, window: int = WINDOW) -> DataFrame:
@@ -135,6 +124,65 @@ def total_of(measure: str, name: str, condition: Column | None = None) -> Column
     return F.sum(F.when(chosen if condition is None else chosen & condition, F.col(measure)))
 
 
+def _dense_metrics(samples: DataFrame, window: int) -> DataFrame:
+    return (
+        samples.groupBy("instance_id", "name", _block_period(window))
+        .count()
+        .where(F.col("count") > MAX_PACKED_SAMPLES)
+        .select("instance_id", "name", F.lit(True).alias("dense"))
+        .distinct()
+    )
+
+
+def _packed_tracks(
+    samples: DataFrame, wanted: Mapping[str, tuple[str, int]], window: int, keep: Sequence[str]
+) -> DataFrame:
+    """Gather each block's points with the last window of the block before, and slide over the array.
+
+    Repeated rows merge before the shuffle.
+    """
+    keys, ticks = ["instance_id", *keep, "name", "labels", "block"], _ticks_per_block(window)
+
+    @F.arrow_udf(_tracks_type(wanted))
+    def slide(points: pa.Array, block: pa.Array) -> pa.Array:
+        return window_tracks(points, block, ticks, wanted)
+
+    blocks = F.when(F.col("lent"), F.array("period.start", "period.end")).otherwise(F.array("period.start"))
+    located = (
+        samples.where(is_finite("value"))
+        .withColumns({"labels": sorted_labels(), "period": _block_period(window)})
+        .withColumn("lent", F.window("ts", f"{window} seconds")["end"] == F.col("period.end"))
+        .withColumn("block", F.explode(blocks))
+    )
+    return (
+        gather(located, keys, points=F.sort_array(F.collect_set(F.struct("ts", "value"))))
+        .withColumns({"labels": F.map_from_entries("labels"), "tracks": slide("points", "block")})
+        .select(*keys, "tracks.*")
+    )
+
+
+def _dense_tracks(
+    samples: DataFrame, wanted: Mapping[str, tuple[str, int]], window: int, keep: Sequence[str]
+) -> DataFrame:
+    """Measure the windows first, and gather only their results, of which a block has one per tick."""
+    keys, ticks = ["instance_id", *keep, "name", "labels", "block"], _ticks_per_block(window)
+    position = F.col("tick") % ticks
+    windows = point_windows(series_points(samples, keep), wanted).withColumn(
+        "block", tick_time(F.col("tick") - position)
+    )
+    by_position = F.map_from_entries(F.collect_list(F.struct(position, F.struct(*wanted))))
+    in_order = F.transform(F.sequence(F.lit(0), F.lit(ticks - 1)), lambda place: F.try_element_at("found", place))
+    return (
+        gather(windows, keys, found=by_position)
+        .withColumns({"labels": F.map_from_entries("labels"), "found": in_order})
+        .select(*keys, *(f"found.{name}" for name in wanted))
+    )
+
+
+def _block_period(window: int) -> Column:
+    return F.window("ts", f"{window * _WINDOWS_PER_BLOCK} seconds")
+
+
 def _ticks_per_block(window: int) -> int:
     return window * _WINDOWS_PER_BLOCK // TICK
 

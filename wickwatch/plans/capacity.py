@@ -130,6 +130,7 @@ def latency_load_correlation(spark: SparkSession, input_dir: str) -> DataFrame:
     start; `matched` counts the calls that have one. There is one row per service.
     """
     calls = read_predictions(spark, input_dir, "instance_id", "service", "started_at", "latency_ms", "input_rows")
+    timed = calls.dropna(subset="latency_ms")
     loads = (
         read_table(spark, input_dir, "metric_samples")
         .where((F.col("name") == metrics.CONCURRENT_REQUESTS) & is_finite("value"))
@@ -138,7 +139,7 @@ def latency_load_correlation(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     load = F.when(F.col("match.ts") > F.col("started_at") - seconds(WINDOW), F.col("match.value"))
     return (
-        asof_join(calls.dropna(subset="latency_ms"), loads, ["instance_id"], "started_at", ["ts"], WINDOW)
+        asof_join(timed, loads, ["instance_id"], "started_at", ["ts"], WINDOW, spread_by="call_id")
         .withColumn("load", load)
         .groupBy("service")
         .agg(

@@ -60,7 +60,7 @@ def scrape_ingest(
         output.table("bad_scrapes").append_new(judged.where(F.col("reason").isNotNull()), ["scrape_id"])
         samples = relabel(scraped_samples(judged), relabeling)
         stored = output.table("scraped_samples", by_date("ts")).append_new(samples, ["scrape_id", "line_no"])
-    return stored.withColumn("labels", label_text()).drop("service")
+    return stored.withColumn("labels", label_text(sorted_labels())).drop("service")
 
 
 def scrape_health(spark: SparkSession, input_dir: str, *, timeout: int = SCRAPE_TIMEOUT) -> DataFrame:
@@ -92,7 +92,7 @@ def counter_rates(spark: SparkSession, input_dir: str, *, window: int = WINDOW)
     counts as increase.
     """
     counters = _samples(spark, input_dir, is_counter())
-    return series_windows(counters, ["increase", "resets"], window, labels=label_text()).select(
+    return series_windows(counters, ["increase", "resets"], window, labels=label_text(sorted_labels())).select(
         "instance_id",
         "name",
         "labels",
@@ -181,7 +181,7 @@ def instant_values(
     matched = F.array(*(F.when(condition, name) for name, condition in conditions.items()))
     selected = _samples(spark, input_dir, any_of(conditions.values()))
     return (
-        series_windows(selected, ["latest", "age"], window, matched=matched, labels=label_text())
+        series_windows(selected, ["latest", "age"], window, matched=matched, labels=label_text(sorted_labels()))
         .select(
             F.explode("matched").alias("selector"),
             "instance_id",

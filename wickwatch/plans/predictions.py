@@ -9,7 +9,7 @@ from wickwatch.functions.arrays import last
 from wickwatch.functions.candles import VALUES
 from wickwatch.models.examples import RollingMedian
 from wickwatch.operators.forecasting import forecast_candles, with_horizon_steps
-from wickwatch.operators.joins import lookup
+from wickwatch.operators.joins import lookup, salted_join
 from wickwatch.operators.responses import assemble_responses, check_one_forecast_per_item, response_documents
 from wickwatch.operators.user_model import ModelLoader, forecast_rows, model_input_digest, run_model
 from wickwatch.operators.validation import accepted_items, judge_requests, rejected, without_accepted_bodies
@@ -76,7 +76,7 @@ def predict_with_model(
         scored = materialise(run_model(items.dropDuplicates(["input"]), ["input"], load_model, settings))
     failures = lookup(asked, scored.select("input", "error").dropna(), "input", "request_no", "inner")
     failed = output.table("failed_items").overwrite(failures.drop("input"))
-    answers = lookup(asked.join(failed, "request_no", "left_anti"), scored, "input", "request_no", "inner")
+    answers = salted_join(asked.join(failed, "request_no", "left_anti"), scored, ["input"], "request_no", "inner")
     stored = output.table("model_answers", by_date("sent_at")).overwrite(forecast_rows(answers, identity))
     return stored.select("request_no", "item_pos", "step", "series_id", "ts", *VALUES)
 

@@ -28,7 +28,7 @@ from wickwatch.functions.clock import (
 from wickwatch.functions.columns import aliased, non_empty, record, translate
 from wickwatch.functions.metrics import bucket_quantile, cumulative_buckets
 from wickwatch.functions.numeric import service_level_band
-from wickwatch.operators.calls import count_in_flight
+from wickwatch.operators.calls import CALL_BLOCK_SECONDS, count_in_flight
 from wickwatch.operators.ordered import Ordering, first_rows, numbered, running_totals
 from wickwatch.operators.percentiles import STANDARD_PERCENTILES, exact_percentiles
 from wickwatch.sources.inputs import delivered_predictions, read_calls, read_predictions
@@ -276,7 +276,9 @@ def request_id_assignment(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     calls = read_calls(spark, input_dir, "request_id", "started_at").withColumn("trace_id", non_empty("request_id"))
     trace_id = F.col("trace_id")
-    in_order = Ordering(keys=["trace_id"], order=["started_at", "call_id"], block=period("started_at", 10 * MINUTE))
+    in_order = Ordering(
+        keys=["trace_id"], order=["started_at", "call_id"], block=period("started_at", CALL_BLOCK_SECONDS)
+    )
     kept = numbered(calls.where(trace_id.isNotNull()), in_order, "attempt_no", "attempts").select(
         "call_id", "trace_id", F.lit(False).alias("id_created"), "attempt_no", "attempts"
     )

@@ -80,6 +80,11 @@ def is_record() -> Column:
     return F.col("reason").isNull()
 
 
+def unparsed_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are no records, as they came and with the `reason`."""
+    return parse_lines(lines, keys=()).where(~is_record()).select(*lines.columns, "reason")
+
+
 def may_say(*phrases: str) -> Column:
     """A cheap test on the raw line that spares parsing most lines, for phrases of letters and spaces.
 

@@ -21,7 +21,7 @@ from wickwatch.operators.metric_windows import WINDOW
 from wickwatch.settings import DEFAULT_POLICY, ServicePolicy
 from wickwatch.sources.inputs import delivered_predictions
 from wickwatch.sources.loads import DEFAULT_LOADS
-from wickwatch.sources.logs import CLOSING_DELAY, CLOSING_MESSAGE, is_record, may_say, parse_lines
+from wickwatch.sources.logs import CLOSING_DELAY, CLOSING_MESSAGE, is_record, may_say, parse_lines, unparsed_lines
 from wickwatch.sources.sinks import OutputFolder, by_date, by_hour, cached
 from wickwatch.sources.tables import read_table
 from wickwatch.streaming.batches import EVENT_TIME, append_batch, first_deliveries, for_each_batch, keep_current
@@ -139,7 +139,7 @@ def match_traces(lines: DataFrame, output: OutputFolder, max_lateness: str | Non
         F.round(F.col("late.latency_ms") - F.col("early.latency_ms"), 2).alias("overhead_ms"),
     )
     # These are checked for copies against their table: a watermark on lines so rare would hold back the others.
-    unparsed = parse_lines(lines, keys=()).where(~is_record()).select(*lines.columns, "reason")
+    unparsed = unparsed_lines(lines)
     quarantine = output.table("unparsed_lines", by_date("received_at"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
