@@ -6,6 +6,9 @@ import pytest
 from tests.support import Tables
 from wickwatch.session import build_session
 
+# On a local disk, the default manager of stream checkpoints starts several processes for every file that it renames.
+LOCAL_CHECKPOINTS = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Europe/Berlin",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
+            "spark.sql.streaming.checkpointFileManagerClass": LOCAL_CHECKPOINTS,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

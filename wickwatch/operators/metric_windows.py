@@ -125,6 +125,7 @@ def total_of(measure: str, name: str, condition: Column | None = None) -> Column
 
 
 def _dense_metrics(samples: DataFrame, window: int) -> DataFrame:
+    """The instances' metrics that have too many samples in some block. Labels and values are not read."""
     return (
         samples.groupBy("instance_id", "name", _block_period(window))
         .count()
@@ -166,11 +167,12 @@ def _dense_tracks(
 ) -> DataFrame:
     """Measure the windows first, and gather only their results, of which a block has one per tick."""
     keys, ticks = ["instance_id", *keep, "name", "labels", "block"], _ticks_per_block(window)
-    position = F.col("tick") % ticks
-    windows = point_windows(series_points(samples, keep), wanted).withColumn(
-        "block", tick_time(F.col("tick") - position)
+    windows = (
+        point_windows(series_points(samples, keep), wanted)
+        .withColumn("ts", tick_time("tick"))
+        .withColumn("block", _block_period(window)["start"])
     )
-    by_position = F.map_from_entries(F.collect_list(F.struct(position, F.struct(*wanted))))
+    by_position = F.map_from_entries(F.collect_list(F.struct(F.col("tick") - tick_of("block"), F.struct(*wanted))))
     in_order = F.transform(F.sequence(F.lit(0), F.lit(ticks - 1)), lambda place: F.try_element_at("found", place))
     return (
         gather(windows, keys, found=by_position)

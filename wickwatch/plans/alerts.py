@@ -1,4 +1,4 @@
-"""Jobs that run the alert rules over stored samples: episodes, notifications and a review of the rules."""
+"""Jobs that run the alert rules over stored samples: episodes, notifications and how the rules behaved."""
 
 from __future__ import annotations
 

@@ -54,7 +54,7 @@ def load_candles(load: DataFrame, output: OutputFolder) -> DataFrame:
     The greatest `feed_seq` wins whichever side it is on, so loads may come in any order or twice.
     """
     store = output.table("candle_store", by_date("ts", gather=True))
-    updates = newest_candles(load.where(is_valid()))
+    updates = load.where(is_valid()).select("series_id", "ts", *VALUES, "feed_seq")
     store.merge(updates, lambda stored: newest_candles(stored.unionByName(updates)))
     return store.read(updates)
 

@@ -46,6 +46,9 @@ def dashboard_panels(
 ) -> DataFrame:
     """Compute every line of the nine panels per service and tick, in one pass over the samples.
 
+    The panels show request rates over a minute, and over five minutes latency, failures, inference time, input size
+    and security events, beside the requests in progress. The two gauges also get the colour `band` to draw.
+
     `routes` narrows the metrics that have a route. Writes `dashboard`, a folder per panel, replacing earlier rows.
     """
     samples = read_table(spark, input_dir, "metric_samples")
@@ -110,7 +113,8 @@ def _lines(totals: DataFrame) -> DataFrame:
         metrics.TIMEOUTS: [line("failures", "timeout", subject)],
         metrics.CONCURRENT_REQUESTS: [line("concurrency", "total")],
         metrics.DURATION_BUCKETS: [
-            line("p95_latency", subject, source="p95"), *quantiles("latency", "p50", "p95", "p99")
+            line("p95_latency", subject, source="p95"),
+            *quantiles("latency", "p50", "p95", "p99"),
         ],
         metrics.INFERENCE_BUCKETS: quantiles("inference", "p50", "p95"),
         metrics.INPUT_SIZE_BUCKETS: quantiles("input_size", "p95"),

@@ -83,16 +83,19 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put `rows` in place of the stored rows with the same key. A key has a fixed partition."""
-        self.merge(rows, lambda stored: stored.join(rows, list(keys), "left_anti").unionByName(rows))
+        if not self._exists():
+            self.overwrite_partitions(rows)
+            return
+        with cached(rows):
+            self.merge(rows, lambda stored: stored.join(rows, list(keys), "left_anti").unionByName(rows))
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that `rows` fall into as `combine(their stored rows)`; others are not read."""
         self._recover(rows, self.overwrite_partitions)
         if not self._exists():
-            self.overwrite_partitions(rows)
+            self.overwrite_partitions(combine(rows.limit(0)))
             return
-        with cached(rows):
-            self._stage(combine(self._partitions_of(rows)))
+        self._stage(combine(self._partitions_of(rows)))
         self._publish(rows, self.overwrite_partitions)
 
     def replace_groups(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

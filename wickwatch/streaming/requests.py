@@ -17,7 +17,6 @@ from wickwatch.functions.forecasters import drift
 from wickwatch.operators.barrier import compute_once
 from wickwatch.operators.forecasting import with_horizon_steps
 from wickwatch.operators.result_cache import CACHE_SECONDS, cache_misses, fingerprinted
-from wickwatch.operators.sizing import spread
 from wickwatch.operators.validation import accepted_items, judge_requests, rejected, without_accepted_bodies
 from wickwatch.settings import DEFAULT_FORECAST, ForecastSettings
 from wickwatch.sources.loads import DEFAULT_LOADS
@@ -39,14 +38,15 @@ def serve_requests(
     """Answer each request once: drift closes go to `served_forecasts`, rejects with a reason to `refused_requests`."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(without_accepted_bodies(judge_requests(batch, settings))) as judged:
+        with cached(batch) as judged:
             items = compute_once(accepted_items(judged), closes=tail(F.col("candles.close"), settings.max_context))
             steps = with_horizon_steps(items).withColumn("close", drift(F.col("closes"), F.col("step")))
             forecasts = steps.select("request_no", "item_pos", "step", "series_id", "ts", "close")
             append_batch(forecasts, output, "served_forecasts", batch_id)
             append_batch(rejected(judged), output, "refused_requests", batch_id)
 
-    return for_each_batch(first_deliveries(requests, "request_no", "sent_at", max_lateness), output, "serving", handle)
+    distinct = first_deliveries(requests, "request_no", "sent_at", max_lateness)
+    return for_each_batch(without_accepted_bodies(judge_requests(distinct, settings)), output, "serving", handle)
 
 
 def stream_predict_requests(
@@ -76,16 +76,16 @@ def coalesce_requests(requests: DataFrame, output: OutputFolder, lifetime: int =
     state = CarriedState(output, "recent_inputs")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(fingerprinted(judge_requests(spread(batch))).distinct()) as accepted:
+        with cached(batch.distinct()) as accepted:
             arrived = accepted.select("input", "sent_at", "request_no")
             recent = state.load(batch_id, arrived)
             misses = cache_misses(recent.union(arrived), lifetime).join(recent, "request_no", "left_anti")
             passed = append_batch(accepted.join(misses, "request_no", "left_semi"), output, "forecast_work", batch_id)
-        now = F.lit(batch.select(F.max("sent_at").cast("string")).first()[0]).cast("timestamp_ntz")
+            now = F.lit(accepted.select(F.max("sent_at").cast("string")).first()[0]).cast("timestamp_ntz")
         known = recent.union(passed.select(*recent.columns))
         state.save(batch_id, known.where(now.isNull() | (F.col("sent_at") > now - seconds(lifetime))))
 
-    return for_each_batch(requests, output, "coalescing", handle)
+    return for_each_batch(fingerprinted(judge_requests(requests)), output, "coalescing", handle)
 
 
 def stream_request_coalescing(
