@@ -34,6 +34,13 @@ def test_a_batch_that_was_written_but_not_committed_is_not_doubled(spark, data_r
     assert assert_matches_sql(spark, folder, name, output_dir, loads=4)
 
 
+def test_a_large_replay_keeps_its_state_off_the_heap(spark, data_root, output_dir, monkeypatch):
+    monkeypatch.setattr("wickwatch.streaming.replay._HEAP_STATE_INPUT_PER_CORE", 0)
+    assert assert_matches_sql(spark, str(data_root / "sf0.001"), "stream_candles", output_dir, loads=2)
+    assert "RocksDB" in Path(output_dir, "_checkpoints/live_candles/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 @pytest.fixture
 def deliver(spark, tables, tmp_path, output_dir):
     """Start a job afresh, give it some rows as one batch, and return the rows that its state stores then hold."""

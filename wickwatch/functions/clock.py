@@ -36,9 +36,14 @@ def milliseconds(duration: ColumnOrName) -> Column:
     return seconds(1e-6) * F.round(as_column(duration) * 1000).cast("long")
 
 
+def in_seconds(interval: Column) -> Column:
+    """An interval as a number of seconds, with their fraction."""
+    return interval.cast("decimal(18,6)").cast("double")
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """The seconds from `start` to `end`, with their fraction."""
-    return (as_column(end) - as_column(start)).cast("decimal(18,6)").cast("double")
+    """The seconds from `start` to `end`."""
+    return in_seconds(as_column(end) - as_column(start))
 
 
 def period(ts: ColumnOrName, width: int) -> Column:

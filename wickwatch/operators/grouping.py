@@ -1,4 +1,4 @@
-"""Collecting bounded groups into arrays."""
+"""Collecting groups into arrays and sketches."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from wickwatch.functions.columns import aliased
 
 
 def gather(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
-    """`groupBy(keys).agg(...)` for aggregates that collect arrays. The caller must know each group to be bounded.
+    """`groupBy(keys).agg(...)` for aggregates that build sketches, or arrays of groups known to be bounded.
 
     Spark sorts the rows for such aggregates, and a sort is quick only if its first key tells the groups apart.
     A hash of all keys therefore goes first.

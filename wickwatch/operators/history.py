@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwatch.functions.arrays import counting, last, neighbours
-from wickwatch.functions.candles import SIZES, VALUES, holds_infinity, is_valid, moments
-from wickwatch.functions.clock import DAY, MINUTE, period, seconds, truncate
-from wickwatch.functions.columns import let
+from wickwatch.functions.candles import SIZES, VALUES, broken_rules, holds_infinity, is_valid, moments
+from wickwatch.functions.clock import DAY, MINUTE, date_of, period, seconds, truncate
+from wickwatch.functions.columns import aliased, is_true, let
 from wickwatch.operators.barrier import compute_once
 from wickwatch.operators.ordered import Ordering, first_rows
 from wickwatch.operators.sizing import spread
@@ -40,6 +40,36 @@ def history(feed: DataFrame) -> DataFrame:
     return newest_candles(usable_candles(feed))
 
 
+def daily_feed_profile(feed: DataFrame) -> DataFrame:
+    """Per series and `day`: counts of copies, faults and corrections, and the time range and gaps of its history."""
+    broken, valid = broken_rules(), is_true(is_valid())
+    faults = {
+        "bad_price": broken["bad_price"],
+        "bad_size": broken["bad_size"],
+        "bad_shape": ~(broken["bad_price"] | broken["bad_size"] | valid),
+        "infinite": valid & holds_infinity(),
+    }
+    columns = {"day": date_of("ts"), "usable_ts": F.when(valid & ~holds_infinity(), F.col("ts")), **faults}
+    ts, gap = F.col("usable_ts"), F.col("gap")
+    superseded = F.count_if(gap == seconds(0))
+    return (
+        feed.groupBy("series_id", "feed_seq", *aliased(columns))
+        .count()
+        .withColumn("gap", ts - F.lag(ts).over(Window.partitionBy("series_id", "day").orderBy(ts)))
+        .groupBy("series_id", "day")
+        .agg(
+            F.sum("count").alias("delivered"),
+            F.sum(F.col("count") - 1).alias("redelivered"),
+            *(F.count_if(name).alias(name) for name in faults),
+            (F.count(ts) - superseded).alias("history_rows"),
+            superseded.alias("superseded"),
+            F.min(ts).alias("first_ts"),
+            F.max(ts).alias("last_ts"),
+            F.max(F.when(gap > seconds(0), gap)).alias("max_gap"),
+        )
+    )
+
+
 def latest_candles(candles: DataFrame, count: int) -> DataFrame:
     """The last `count` candles of each series, with `place` 1 for the newest."""
     return first_rows(candles, ["series_id"], [F.desc("ts")], count)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwatch.functions.arrays import last, neighbours
-from wickwatch.functions.candles import PRICES, VALUES, broken_rules, is_price, is_size
+from wickwatch.functions.candles import PRICES, VALUES, broken_rules, is_price, is_size, is_valid
 from wickwatch.functions.columns import let, record
 from wickwatch.functions.documents import is_missing, is_object, member
 from wickwatch.operators.barrier import compute_once
@@ -55,7 +55,7 @@ def _fault(
 
 def _field_faults(sent: Column, item: Column) -> Column:
     def candle_faults(texts: Column, idx: Column) -> Column:
-        return _candle_faults(texts, item["candles"][idx], idx)
+        return let(item["candles"][idx], lambda candle: _candle_faults(texts, candle, idx))
 
     def time_faults(key: str, times: Column) -> Callable[[Column, Column], Column]:
         return lambda text, idx: F.array(F.when(times[idx].isNull(), _fault("type", key, "an ISO time", text, idx)))
@@ -84,16 +84,20 @@ def _list_faults(
     sent: Column, key: str, longest: int | None, entry_faults: Callable[[Column, Column], Column]
 ) -> Column:
     """A list that is missing, no list or of a wrong size has one fault, and its entries go unchecked."""
-    value, entries = member(sent, key), item_member(sent, key)
-    length = F.size(entries)
-    fits = length.between(1, longest) if longest else length >= 1
+    value = member(sent, key)
+    absent = F.when(is_missing(value), _fault("required", key, "given")).otherwise(_fault("type", key, "a list", value))
     size_rule = f"1 to {longest} entries" if longest else "at least 1 entry"
-    return (
-        F.when(is_missing(value), F.array(_fault("required", key, "given")))
-        .when(entries.isNull(), F.array(_fault("type", key, "a list", value)))
-        .when(~fits, F.array(_fault("size", key, size_rule, length)))
-        .otherwise(F.flatten(F.transform(entries, entry_faults)))
-    )
+
+    def faults_of(entries: Column) -> Column:
+        length = F.size(entries)
+        fits = length.between(1, longest) if longest else length >= 1
+        return (
+            F.when(entries.isNull(), F.array(absent))
+            .when(~fits, F.array(_fault("size", key, size_rule, length)))
+            .otherwise(F.flatten(F.transform(entries, entry_faults)))
+        )
+
+    return let(item_member(sent, key), faults_of)
 
 
 def _candle_faults(texts: Column, candle: Column, idx: Column) -> Column:
@@ -113,8 +117,10 @@ def _candle_faults(texts: Column, candle: Column, idx: Column) -> Column:
     ).when(broken["high_too_low"], _fault("ohlc", "high", "at least open and close", candle["high"], idx))
     numbers = F.array(*(candle[name] for name in VALUES))
     value_faults = F.array_compact(F.zip_with(F.lit(list(VALUES)), numbers, value_fault))
-    return F.when(texts.isNull(), F.array(_fault("type", "candles", "an object", idx=idx))).otherwise(
-        let(value_faults, lambda faults: F.when(F.size(faults) > 0, faults).otherwise(F.array(shape_fault)))
+    return (
+        F.when(is_valid(candle.getField), F.array())
+        .when(texts.isNull(), F.array(_fault("type", "candles", "an object", idx=idx)))
+        .otherwise(let(value_faults, lambda faults: F.when(F.size(faults) > 0, faults).otherwise(F.array(shape_fault))))
     )
 
 

@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wickwatch.functions.candles import (
     VALUES,
-    broken_rules,
     cell_of,
     cell_value,
     coarse_token,
     fine_token,
     first_broken_rule,
-    holds_infinity,
     is_valid,
     scaled,
     unscaled,
 )
-from wickwatch.functions.clock import DAY, HOUR, MINUTE, calendar_features, seconds_between
-from wickwatch.functions.columns import aliased, is_true
-from wickwatch.operators.history import contexts, in_time_order, newest_candles, resample, with_series_moments
-from wickwatch.operators.ordered import with_neighbours
+from wickwatch.functions.clock import DAY, HOUR, MINUTE, calendar_features, in_seconds
+from wickwatch.functions.columns import aliased
+from wickwatch.operators.history import contexts, daily_feed_profile, newest_candles, resample, with_series_moments
 from wickwatch.operators.trades import roll_up
 from wickwatch.settings import DEFAULT_FORECAST, MIN_HISTORY, ForecastSettings
 from wickwatch.sources.inputs import clean_trades, read_history
@@ -71,40 +68,20 @@ def candle_feed_quality(spark: SparkSession, input_dir: str) -> DataFrame:
     `delivered` and `redelivered` count rows as they came; the other counts take each `feed_seq` once. `superseded`
     counts usable candles that a correction replaced, and a series is `ready` with `MIN_HISTORY` candles left.
     """
-    broken = broken_rules()
-    valid = is_true(is_valid())
-    findings = {
-        "bad_price": broken["bad_price"],
-        "bad_size": broken["bad_size"],
-        "bad_shape": ~(broken["bad_price"] | broken["bad_size"] | valid),
-        "infinite": valid & holds_infinity(),
-        "usable": valid & ~holds_infinity(),
-    }
-    feed = read_table(spark, input_dir, "candles").select("series_id", "ts", "feed_seq", *aliased(findings))
-    deliveries = (
-        feed.groupBy("series_id", "feed_seq", *findings)
-        .count()
+    counts = [
+        "delivered", "redelivered", "bad_price", "bad_size", "bad_shape", "infinite", "history_rows", "superseded"
+    ]
+    earlier_days = Window.partitionBy("series_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        daily_feed_profile(read_table(spark, input_dir, "candles"))
+        .withColumn("gap_before", F.col("first_ts") - F.max("last_ts").over(earlier_days))
         .groupBy("series_id")
         .agg(
-            F.sum("count").alias("delivered"),
-            F.sum(F.col("count") - 1).alias("redelivered"),
-            *(F.count_if(name).alias(name) for name in findings),
+            *(F.sum(name).alias(name) for name in counts),
+            in_seconds(F.max(F.greatest("max_gap", "gap_before"))).alias("max_gap_seconds"),
+            (F.sum("history_rows") >= MIN_HISTORY).alias("ready"),
         )
     )
-    times = feed.where("usable").select("series_id", "ts").distinct()
-    histories = (
-        with_neighbours(times, in_time_order(), previous=("ts", -1))
-        .groupBy("series_id")
-        .agg(F.count("*").alias("times"), F.max(seconds_between("previous", "ts")).alias("max_gap_seconds"))
-    )
-    history_rows = F.coalesce("times", F.lit(0))
-    return deliveries.join(histories, "series_id", "left").select(
-        *deliveries.drop("usable").columns,
-        history_rows.alias("history_rows"),
-        (F.col("usable") - history_rows).alias("superseded"),
-        "max_gap_seconds",
-        (history_rows >= MIN_HISTORY).alias("ready"),
-    )
 
 
 def normalised_context(

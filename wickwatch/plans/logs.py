@@ -50,8 +50,9 @@ def log_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = Non
     unparsed = unparsed_lines(spread(read_table(spark, input_dir, "service_logs"))).distinct()
     output.table("unparsed_lines").append_new(unparsed, ["line_id"])
     columns = dict.fromkeys(["line_id", "instance_id", "ts", "level", "logger", "message", *COLUMN_OF_KEY.values()])
-    records = parse_lines(read_documents(spark, input_dir, "service_logs")).where(is_record()).select(*columns)
-    return output.table("log_records", by_date("ts")).append_new(records, ["line_id"])
+    records = parse_lines(read_documents(spark, input_dir, "service_logs")).where(is_record())
+    stored = output.table("log_records", by_date("ts")).append_new(records.select(*columns, "service"), ["line_id"])
+    return stored.drop("service")
 
 
 def log_search(

@@ -29,6 +29,7 @@ from wickwatch.functions.columns import aliased, non_empty, record, translate
 from wickwatch.functions.metrics import bucket_quantile, cumulative_buckets
 from wickwatch.functions.numeric import service_level_band
 from wickwatch.operators.calls import CALL_BLOCK_SECONDS, count_in_flight
+from wickwatch.operators.grouping import gather
 from wickwatch.operators.ordered import Ordering, first_rows, numbered, running_totals
 from wickwatch.operators.percentiles import STANDARD_PERCENTILES, exact_percentiles
 from wickwatch.sources.inputs import delivered_predictions, read_calls, read_predictions
@@ -182,17 +183,18 @@ def latency_percentiles_approx(spark: SparkSession, input_dir: str, *, rank_erro
     one pass, where `latency_percentiles` takes two.
     """
     periods = F.array(hour_text("started_at"), day_text("started_at"), F.lit("all"))
-    estimates = F.percentile_approx("latency_ms", list(STANDARD_PERCENTILES.values()), round(1 / rank_error))
-    return (
+    calls = (
         read_predictions(spark, input_dir, "service", "path", "started_at", "latency_ms")
         .dropna()
-        .withColumn("period", F.explode(periods))
-        .groupBy("service", F.col("path").alias("route"), "period")
-        .agg(
-            F.count("*").alias("calls"),
-            F.max("latency_ms").alias("max_ms"),
-            *(estimates[index].alias(f"{name}_ms") for index, name in enumerate(STANDARD_PERCENTILES)),
-        )
+        .withColumns({"route": F.col("path"), "period": F.explode(periods)})
+    )
+    estimates = F.percentile_approx("latency_ms", list(STANDARD_PERCENTILES.values()), round(1 / rank_error))
+    return gather(
+        calls,
+        ["service", "route", "period"],
+        calls=F.count("*"),
+        max_ms=F.max("latency_ms"),
+        **{f"{name}_ms": estimates[index] for index, name in enumerate(STANDARD_PERCENTILES)},
     )
 
 
