@@ -7,9 +7,11 @@ from datetime import timedelta
 import pytest
 
 from tests.support import assert_matches_sql, assert_valid_candles, at, candle, histories, rows, sql_rows
+from wickwatch.operators.history import history
 from wickwatch.plans import forecasts
 from wickwatch.plans.forecasts_sql import SAMPLING_DISTRIBUTION
 from wickwatch.settings import ForecastSettings
+from wickwatch.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -160,6 +162,23 @@ def test_odd_trades_agree_with_sql(spark, tables, name):
     assert assert_matches_sql(spark, tables.put("trade_ticks", ticks * 2), name)
 
 
+def test_old_days_are_dropped_early_without_changing_a_context(spark, tables, monkeypatch):
+    monkeypatch.setattr("wickwatch.operators.history.TRIMMED_FEED_BYTES", 0)
+    times = {
+        "dense": [at(minutes=10 * n) for n in range(3000)],
+        "daily": [at(days=n) for n in range(450)],
+        "corrected again and again": [at(days=min(n, 30)) for n in range(900)],
+        "lone": [at()],
+    }
+    bars = [(key, ts) for key, found in times.items() for ts in found]
+    feed = [candle(number, ts, 100.0 + number % 17, key) for number, (key, ts) in enumerate(bars)]
+    feed += [candle(9000 + n, at(days=500, minutes=n), -1.0, "daily") for n in range(500)]
+    folder = tables.put("candles", feed + feed[::2])
+    assert assert_matches_sql(spark, folder, "forecast_baselines")
+    kept = dict(rows(history(read_table(spark, folder, "candles"), latest=400).groupBy("series_id").count()))
+    assert kept["daily"] == 400 and 400 <= kept["dense"] < 1500 and kept["corrected again and again"] == 31
+
+
 def test_accuracy_scores_each_method_on_the_held_out_closes(spark, tables):
     prices = {
         "line": [10.0 + n for n in range(40)],

@@ -11,12 +11,18 @@ from wickwatch.functions.arrays import counting, last, neighbours
 from wickwatch.functions.candles import SIZES, VALUES, broken_rules, holds_infinity, is_valid, moments
 from wickwatch.functions.clock import DAY, MINUTE, date_of, period, seconds, truncate
 from wickwatch.functions.columns import aliased, is_true, let
+from wickwatch.functions.numeric import GIGABYTE
 from wickwatch.operators.barrier import compute_once
+from wickwatch.operators.joins import broadcast_heaviest
 from wickwatch.operators.ordered import Ordering, first_rows
-from wickwatch.operators.sizing import spread
+from wickwatch.operators.sizing import estimated_bytes, spread
 from wickwatch.settings import ForecastSettings
 from wickwatch.sources.requests import default_parameters
 
+# Old candles are dropped ahead of the shuffle in feeds of this size or more, for at most this many series.
+TRIMMED_FEED_BYTES = 4 * GIGABYTE
+MAX_TRIMMED_SERIES = 500_000
+
 
 def in_time_order() -> Ordering:
     """The order of a history, worked on a day at a time."""
@@ -35,9 +41,15 @@ def usable_candles(feed: DataFrame) -> DataFrame:
     return feed.where(is_valid() & ~holds_infinity()).fillna(0.0, list(SIZES))
 
 
-def history(feed: DataFrame) -> DataFrame:
-    """Each series' newest usable candle per time. An invalid correction leaves the earlier candle standing."""
-    return newest_candles(usable_candles(feed))
+def history(feed: DataFrame, latest: int | None = None) -> DataFrame:
+    """Each series' newest usable candle per time. An invalid correction leaves the earlier candle standing.
+
+    If only the `latest` so many of each series are needed, older ones may be left out.
+    """
+    usable = usable_candles(feed)
+    if latest is not None and estimated_bytes(feed) >= TRIMMED_FEED_BYTES:
+        usable = _without_old_days(usable, latest)
+    return newest_candles(usable)
 
 
 def daily_feed_profile(feed: DataFrame) -> DataFrame:
@@ -146,3 +158,24 @@ def resample(bars: DataFrame, width: int) -> DataFrame:
         )
         .withColumnRenamed("period", "ts")
     )
+
+
+def _without_old_days(usable: DataFrame, latest: int) -> DataFrame:
+    """Drop the days of a series after which it certainly has `latest` more candles, without shuffling any candle.
+
+    Each time sets one of 64 bits of its day, so the set bits never outnumber the different times, whatever the
+    copies. Only the series with the most to drop are trimmed, which bounds the list that is broadcast.
+    """
+    later_days = Window.partitionBy("series_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    certain_times = F.bit_count(F.bit_or(F.expr("shiftleft(1L, hash(ts) & 63)")))
+    cuts = (
+        usable.groupBy("series_id", date_of("ts").alias("day"))
+        .agg(F.count("*").alias("rows"), certain_times.alias("times"))
+        .withColumn("later_times", F.sum("times").over(later_days))
+        .where(F.col("later_times") >= latest)
+        .groupBy("series_id")
+        .agg(F.max("day").alias("_last_old_day"), F.sum("rows").alias("rows"))
+    )
+    largest = broadcast_heaviest(cuts, "rows", MAX_TRIMMED_SERIES).drop("rows")
+    is_old = is_true(date_of("ts") <= F.col("_last_old_day"))
+    return usable.join(largest, "series_id", "left").where(~is_old).drop("_last_old_day")

@@ -60,21 +60,24 @@ def divide_heavy_keys(
     column, and only that key's rows of the table are repeated for each share.
     """
     keys = list(keys)
-    heavy = materialise(
-        facts.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / ROWS_PER_SHARE).alias("_shares"))
-        .where(F.col("_shares") > 1)
-    )
+    counted = facts.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SHARE).alias("_shares"))
+    heaviest = broadcast_heaviest(counted.where(F.col("_shares") > 1), "_shares", MAX_DIVIDED_KEYS)
     shares = F.coalesce("_shares", F.lit(1))
     # Facts without a key match nothing, so they can go anywhere.
     keyless = any_of(F.col(key).isNull() for key in keys)
     share = F.when(keyless, F.xxhash64(spread_by)).otherwise(F.pmod(F.xxhash64(spread_by), shares))
-    heaviest = F.broadcast(heavy.orderBy(F.desc("_shares"), *keys).limit(MAX_DIVIDED_KEYS))
     divided = facts.join(heaviest, keys, "left").withColumn("_share", share)
     repeated = table.join(heaviest, keys, "left").withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
     return divided.drop("_shares"), repeated.drop("_shares")
 
 
+def broadcast_heaviest(rows: DataFrame, weight: str, most: int) -> DataFrame:
+    """For a broadcast, the rows with at least one part in `most` of a positive weight. There cannot be more of them."""
+    stored = materialise(rows)
+    total = stored.select(F.sum(weight)).first()[0] or 0
+    return F.broadcast(stored.where(F.col(weight) >= total / most))
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,

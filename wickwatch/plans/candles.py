@@ -18,10 +18,10 @@ from wickwatch.functions.candles import (
 )
 from wickwatch.functions.clock import DAY, HOUR, MINUTE, calendar_features, in_seconds
 from wickwatch.functions.columns import aliased
-from wickwatch.operators.history import contexts, daily_feed_profile, newest_candles, resample, with_series_moments
+from wickwatch.operators.history import daily_feed_profile, newest_candles, resample, with_series_moments
 from wickwatch.operators.trades import roll_up
 from wickwatch.settings import DEFAULT_FORECAST, MIN_HISTORY, ForecastSettings
-from wickwatch.sources.inputs import clean_trades, read_history
+from wickwatch.sources.inputs import clean_trades, read_contexts, read_history
 from wickwatch.sources.loads import DEFAULT_LOADS, split_loads
 from wickwatch.sources.sinks import OutputFolder, by_date, cached
 from wickwatch.sources.tables import read_table
@@ -96,7 +96,7 @@ def normalised_context(
     Writes it as `normalised_context`, and `context_scales` with what it takes to scale a forecast back.
     """
     output = OutputFolder(spark, output_dir)
-    with cached(contexts(read_history(spark, input_dir), settings.max_context)) as series:
+    with cached(read_contexts(spark, input_dir, settings.max_context)) as series:
         output.table("context_scales").overwrite(series.drop("candles"))
         rows = series.select("*", F.posexplode("candles").alias("pos", "candle")).select("*", "candle.*")
         scores = {f"z_{name}": scaled(name, settings.clip) for name in VALUES}

@@ -15,12 +15,12 @@ from wickwatch.functions.columns import record
 from wickwatch.functions.paths import averaged_paths, drawn_paths
 from wickwatch.operators.barrier import compute_once
 from wickwatch.operators.forecasting import METHODS, forecast_candles, forecast_closes, with_steps
-from wickwatch.operators.history import close_contexts, in_time_order, series_inputs
+from wickwatch.operators.history import close_contexts, in_time_order
 from wickwatch.operators.ordered import numbered, with_distant_neighbours
 from wickwatch.operators.sizing import spread
 from wickwatch.operators.trades import roll_up
 from wickwatch.settings import DEFAULT_FORECAST, MIN_HISTORY, ForecastSettings
-from wickwatch.sources.inputs import clean_trades, read_history
+from wickwatch.sources.inputs import clean_trades, read_close_contexts, read_history, read_series_inputs
 from wickwatch.sources.requests import default_parameters
 from wickwatch.sources.sinks import OutputFolder, by_date
 
@@ -40,7 +40,7 @@ def forecast_table_refresh(
     `settings` gives the method, the lookback and the horizon (`pred_len`). Writes `series_forecasts`, divided
     by the date of the origin. A series in the feed loses its earlier forecast; other series keep theirs.
     """
-    inputs = series_inputs(read_history(spark, input_dir), settings.lookback, settings)
+    inputs = read_series_inputs(spark, input_dir, settings.lookback, settings)
     keep = ["series_id", "origin_ts", "context_rows"]
     forecasts = forecast_candles(inputs, keep, settings).select(
         "series_id", "step", "origin_ts", "ts", "context_rows", *VALUES, "model_version"
@@ -83,7 +83,7 @@ def forecast_baselines(
     the mean of the last 20, and the last 24 repeated in order.
     """
     closes, step = F.col("closes"), F.col("step")
-    series = close_contexts(read_history(spark, input_dir), settings.lookback)
+    series = read_close_contexts(spark, input_dir, settings.lookback)
     return with_steps(series.withColumn("mean_close", forecasters.recent_mean(closes)), settings.pred_len).select(
         "series_id",
         "step",
@@ -101,7 +101,7 @@ def forecast_ar1(spark: SparkSession, input_dir: str, *, settings: ForecastSetti
     mean; a series too short or too flat for a fit stays at its last close.
     """
     closes = F.col("closes")
-    series = close_contexts(read_history(spark, input_dir), settings.lookback)
+    series = read_close_contexts(spark, input_dir, settings.lookback)
     return with_steps(compute_once(series, model=forecasters.fit_ar1(closes)), settings.pred_len).select(
         "series_id", "step", "model.*", forecasters.ar1(F.col("model"), last(closes), F.col("step")).alias("close")
     )
@@ -119,7 +119,7 @@ def sampling_distribution(
     Log returns are counted in bins of 0.1%. Each preset of temperature, top-k and top-p gives one row per bin that
     it keeps, so the effect of the controls can be seen before anything is drawn.
     """
-    series = close_contexts(read_history(spark, input_dir), settings.max_context)
+    series = read_close_contexts(spark, input_dir, settings.max_context)
     controls = F.array(
         *(
             record(setting=F.lit(name), temperature=F.lit(float(heat)), top_k=F.lit(top_k), top_p=F.lit(float(top_p)))
@@ -232,7 +232,7 @@ def forecast_accuracy(
     known, actual, forecast = F.col("closes"), F.col("actual"), F.col("forecast")
     context_rows = F.size("whole") - steps
     series = compute_once(
-        spread(close_contexts(read_history(spark, input_dir), settings.lookback + steps))
+        spread(read_close_contexts(spark, input_dir, settings.lookback + steps))
         .withColumnRenamed("closes", "whole")
         .where(context_rows >= min(MIN_HISTORY, settings.lookback)),
         closes=F.slice("whole", 1, context_rows),
@@ -260,7 +260,7 @@ def _return_distributions(spark: SparkSession, input_dir: str, settings: Forecas
     closes = F.col("closes")
     controls = [F.lit(value) for value in (float(settings.temperature), settings.top_k, float(settings.top_p))]
     return compute_once(
-        spread(close_contexts(read_history(spark, input_dir), settings.max_context).where(F.size(closes) > 1)),
+        spread(read_close_contexts(spark, input_dir, settings.max_context).where(F.size(closes) > 1)),
         distribution=sampling.return_distribution(closes, *controls),
         last_close=last(closes),
         seed=F.xxhash64(F.lit(settings.seed), "series_id"),

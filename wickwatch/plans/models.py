@@ -10,12 +10,12 @@ from wickwatch.functions.columns import aliased, record
 from wickwatch.functions.numeric import log_return
 from wickwatch.kernels.smoothing import best_smoothing
 from wickwatch.models.examples import RollingMedian
-from wickwatch.operators.history import contexts, in_time_order, series_inputs, with_series_moments
+from wickwatch.operators.history import in_time_order, with_series_moments
 from wickwatch.operators.learning import fit_centres, fit_linear, linear_prediction, version_of, with_nearest_centre
 from wickwatch.operators.ordered import numbered, with_distant_neighbours, with_neighbours
 from wickwatch.operators.user_model import ModelLoader, forecast_rows, run_model
 from wickwatch.settings import DEFAULT_FORECAST, MIN_HISTORY, ForecastSettings
-from wickwatch.sources.inputs import read_history
+from wickwatch.sources.inputs import read_contexts, read_history, read_series_inputs
 from wickwatch.sources.saved_models import read_model
 from wickwatch.sources.sinks import OutputFolder, by_column, cached, materialise
 from wickwatch.sources.tables import literal_rows
@@ -127,7 +127,7 @@ def smoothing_fit(spark: SparkSession, input_dir: str, *, settings: ForecastSett
     """
     fit = F.arrow_udf(best_smoothing, "alpha double, sse double, level double")
     return (
-        contexts(read_history(spark, input_dir), settings.lookback, ["volume"])
+        read_contexts(spark, input_dir, settings.lookback, ["volume"])
         .withColumn("context_rows", F.size("candles"))
         .where(F.col("context_rows") >= MIN_HISTORY)
         .withColumn("fit", fit("candles.volume"))
@@ -197,7 +197,7 @@ def next_token_model(
 def _score_series(
     spark: SparkSession, input_dir: str, output: OutputFolder, load_model: ModelLoader, settings: ForecastSettings
 ) -> DataFrame:
-    inputs = series_inputs(read_history(spark, input_dir), settings.max_context, settings)
+    inputs = read_series_inputs(spark, input_dir, settings.max_context, settings)
     with cached(run_model(inputs, ["series_id"], load_model, settings)) as scored:
         output.table("failed_series").overwrite(scored.select("series_id", "error").dropna())
         return output.table("model_forecasts").overwrite(forecast_rows(scored, ["series_id"]))

@@ -10,7 +10,6 @@ from wickwatch.functions.clock import seconds_between
 from wickwatch.functions.columns import record
 from wickwatch.functions.numeric import uniform, work_units
 from wickwatch.operators.barrier import compute_once
-from wickwatch.operators.history import series_inputs
 from wickwatch.operators.responses import assemble_errors
 from wickwatch.operators.result_cache import CACHE_SECONDS, cache_misses, fingerprinted, with_serving_miss
 from wickwatch.operators.validation import (
@@ -25,7 +24,7 @@ from wickwatch.operators.validation import (
 )
 from wickwatch.operators.violations import list_violations
 from wickwatch.settings import DEFAULT_FORECAST, PARAMETER_NAMES, SINGLE_ROUTE, WHOLE_PARAMETERS, ForecastSettings
-from wickwatch.sources.inputs import delivered_requests, distinct_requests, read_history
+from wickwatch.sources.inputs import delivered_requests, distinct_requests, read_series_inputs
 from wickwatch.sources.sinks import OutputFolder, by_column, by_date, cached, json_text, materialise
 
 
@@ -99,7 +98,7 @@ def candles_to_requests(
         prediction_timestamps=F.col("horizon"),
         overrides=record(**{name: F.lit(getattr(settings, name)) for name in PARAMETER_NAMES}),
     )
-    series = series_inputs(read_history(spark, input_dir), settings.lookback, settings)
+    series = read_series_inputs(spark, input_dir, settings.lookback, settings)
     requests = compute_once(series, body=json_text(body)).select(
         F.xxhash64("body").alias("request_no"),
         F.lit(service).alias("service"),

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwatch.functions.calls import is_prediction
-from wickwatch.operators.history import history
+from wickwatch.functions.candles import VALUES
+from wickwatch.operators.history import close_contexts, contexts, history, series_inputs
 from wickwatch.operators.sizing import spread
 from wickwatch.operators.trades import unusable_trades, usable_trades
+from wickwatch.settings import ForecastSettings
 from wickwatch.sources.sinks import OutputFolder
 from wickwatch.sources.tables import read_distinct, read_documents, read_table
 
@@ -28,6 +32,21 @@ def read_history(spark: SparkSession, input_dir: str) -> DataFrame:
     return history(read_table(spark, input_dir, "candles"))
 
 
+def read_contexts(spark: SparkSession, input_dir: str, count: int, values: Sequence[str] = VALUES) -> DataFrame:
+    """The `contexts` of `count` candles of every series in the feed."""
+    return contexts(history(read_table(spark, input_dir, "candles"), count), count, values)
+
+
+def read_close_contexts(spark: SparkSession, input_dir: str, count: int) -> DataFrame:
+    """The `close_contexts` of `count` candles of every series in the feed."""
+    return close_contexts(history(read_table(spark, input_dir, "candles"), count), count)
+
+
+def read_series_inputs(spark: SparkSession, input_dir: str, count: int, settings: ForecastSettings) -> DataFrame:
+    """The `series_inputs` of `count` candles of every series in the feed."""
+    return series_inputs(history(read_table(spark, input_dir, "candles"), count), count, settings)
+
+
 def clean_trades(spark: SparkSession, input_dir: str, output: OutputFolder) -> DataFrame:
     """Every usable trade once. The others are written to `unusable_trades` with the reason."""
     trades = read_distinct(spark, input_dir, "trade_ticks", "series_id", "ts", "price", "quantity")
