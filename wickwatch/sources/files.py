@@ -53,6 +53,12 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
         file_system.cancelDeleteOnExit(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a whole URI, with the scheme and authority of the default file system where it has none."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)
