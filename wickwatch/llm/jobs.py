@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickwatch.llm import chat, licenses, mixing, urls
+from wickwatch.llm import chat, decontamination, embeddings, jaccard, licenses, mixing, quality, repeats, urls
+from wickwatch.llm.kernels.encoding import checksums
 from wickwatch.llm.tables import read_corpus
+from wickwatch.llm.token_store import TokenStore
+from wickwatch.sources.sinks import OutputFolder
 
 SOURCE_WEIGHTS = (1, 2, 3)
 
+TOKENIZER_NAME = "word_bpe_49k.json"
+END_ID = 2
+
 URL_RULES = (
     urls.UrlRule(urls.ALLOW, "org", "/"),
     urls.UrlRule(urls.BLOCK, "example.org", "/es/"),
@@ -26,6 +33,53 @@ def license_scan(spark: SparkSession, input_dir: str) -> DataFrame:
     return licenses.scan_licenses(read_corpus(spark, input_dir, "documents"), licenses.known_licenses(spark))
 
 
+def quality_grades(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's expected grade and its probability of being clean, by a model learned from `labels`."""
+    documents = read_corpus(spark, input_dir, "documents")
+    ratings = quality.grades_from_labels(read_corpus(spark, input_dir, "labels"))
+    return quality.score_quality(documents, quality.fit_quality_model(documents, ratings))
+
+
+def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Whether each document holds an item of `benchmark`, how many it holds, and the edits of the closest."""
+    documents, items = read_corpus(spark, input_dir, "documents"), read_corpus(spark, input_dir, "benchmark")
+    return decontamination.find_contamination(documents, items).select(
+        "doc_id",
+        (F.size("matches") > 0).alias("contaminated"),
+        F.size("matches").cast("long").alias("n_items"),
+        F.array_min("matches.edits").alias("least_edits"),
+    )
+
+
+def embedding_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, its class, and whether it is the one that the class keeps."""
+    return embeddings.embedding_classes(read_corpus(spark, input_dir, "embeddings"))
+
+
+def shingle_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's class under a Jaccard similarity of 0.75 or more on shingles of five words."""
+    return jaccard.near_duplicate_classes(read_corpus(spark, input_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What each document loses when all repeated strings of 400 bytes are removed, and a digest of the rest."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return repeats.remove_repeats(read_corpus(spark, input_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def token_files(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Write the token ids of all documents, and read each one's place, length and checksum back."""
+    return write_and_audit_tokens(read_corpus(spark, input_dir, "documents"), output_dir, tokenizer_file)
+
+
 def source_mix(spark: SparkSession, input_dir: str, weights: Sequence[float] = SOURCE_WEIGHTS) -> DataFrame:
     """How many words of each document a mix of the corpus' own size takes; `weights` repeat over the sources."""
     documents = read_corpus(spark, input_dir, "documents")
@@ -38,6 +92,20 @@ def url_verdicts(spark: SparkSession, input_dir: str, rules: Sequence[urls.UrlRu
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def write_and_audit_tokens(
+    documents: DataFrame, output_dir: str | None = None, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Write `token_store` in the output folder, and return doc_id, start, n_tokens and ids_crc32 from its files.
+
+    The tokenizer defaults to `TOKENIZER_NAME` in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    spark = documents.sparkSession
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+    store = TokenStore(spark, OutputFolder(spark, output_dir).path_of("token_store"))
+    stored = store.write(documents, tokenizer_file, END_ID).read()
+    return stored.select("doc_id", "start", "n_tokens", F.arrow_udf(checksums, "bigint")("ids").alias("ids_crc32"))
+
+
 def chat_digests(turns: DataFrame, template: chat.ChatTemplate = chat.ChatTemplate()) -> DataFrame:
     """Format conversations, then read the turns and the text under the loss mask back, as counts and digests.
 

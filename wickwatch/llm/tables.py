@@ -6,17 +6,23 @@ import itertools
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickwatch.operators.sizing import spread
 from wickwatch.session import default_settings
 from wickwatch.sources import files
 
 Store = Callable[[DataFrame], DataFrame]
 
-# Nothing reads the shuffles behind a table once it is written, so they need not wait for a garbage collection.
-RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+WRITE_SETTINGS = {
+    # Nothing reads the shuffles behind a table once it is written, so they need not wait for a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Split the heavy partitions of a join even where the next step must then shuffle again.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def read_corpus(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -42,18 +48,26 @@ def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(amount / per_task))
 
 
-def is_key(rows: DataFrame, name: str) -> bool:
-    """Whether a column is never null and never repeated. Only that column is read."""
-    counts = rows.groupBy(F.col(name).alias("id")).count()
-    return counts.where(F.col("id").isNull() | (F.col("count") > 1)).count() == 0
+class KeyedTexts(NamedTuple):
+    """Documents as `rows` (doc_id, key, text), and as `distinct` rows (key, text). `key` is the column's expression."""
 
+    rows: DataFrame
+    distinct: DataFrame
+    key: Column
+    ids_are_keys: bool
 
-def document_key(ids_are_keys: bool) -> Column:
-    """A number that tells different documents apart: `doc_id` where that is a key, else a hash of id and text."""
-    return F.col("doc_id").cast("long") if ids_are_keys else F.xxhash64("doc_id", "text")
+
+def keyed_texts(documents: DataFrame) -> KeyedTexts:
+    """Tell documents apart by doc_id or, if any id is null or repeated, by a hash of id and text."""
+    doc_id = F.col("doc_id").cast("long")
+    ids_are_keys = documents.groupBy("doc_id").count().where(doc_id.isNull() | (F.col("count") > 1)).count() == 0
+    key = doc_id if ids_are_keys else F.xxhash64("doc_id", "text")
+    rows = spread(documents.select(doc_id.alias("doc_id"), key.alias("key"), F.col("text").cast("string")))
+    texts = rows.drop("doc_id")
+    return KeyedTexts(rows, texts if ids_are_keys else texts.distinct(), key, ids_are_keys)
 
 
 def _write(rows: DataFrame, path: str) -> DataFrame:
-    with default_settings(rows.sparkSession, RELEASE_SHUFFLES):
+    with default_settings(rows.sparkSession, WRITE_SETTINGS):
         rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
