@@ -60,7 +60,7 @@ def _runs(data: np.ndarray, begin: int, limits: np.ndarray, length: int, anchor_
     # With the place in the low bits, the minimum names the leftmost of the least hashes.
     low_bits = np.uint64((1 << (_STRIDE + length).bit_length()) - 1)
     ranked = hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)
-    least = _widen(ranked, anchor_length, length, np.minimum)
+    least = _widen(ranked, 1, length - anchor_length + 1, np.minimum)
     changes = np.append(True, least[1:] != least[:-1])
     changes[limits[slice(*np.searchsorted(limits, [begin, begin + len(least)]))] - begin] = True
     starts = np.flatnonzero(changes)
@@ -69,7 +69,7 @@ def _runs(data: np.ndarray, begin: int, limits: np.ndarray, length: int, anchor_
 
 
 def _widen(values: np.ndarray, span: int, wanted: int, combine: Callable) -> np.ndarray:
-    """From a value for every `span` bytes to one for every `wanted` bytes, by doubling."""
+    """From a value for every run of `span` places to one for every run of `wanted` places, by doubling."""
     while span < wanted:
         step = min(span, wanted - span)
         values, span = combine(values[:-step], values[step:]), span + step
