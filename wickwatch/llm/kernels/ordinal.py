@@ -8,12 +8,14 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from wickwatch.llm.kernels.arrays import offsets_of, runs
 from wickwatch.llm.kernels.batches import chunked, text_bytes, text_chunks
-from wickwatch.llm.kernels.words import plain, word_hashes
+from wickwatch.llm.kernels.words import plain, split_words, string_hashes
 
 _WORD_BITS = 20
+_STEM_LETTERS = 6
 
 # Kinds of bytes whose pairs describe the layout of a text. Kind 0 is the rest: lower-case and non-ASCII letters.
 _KINDS = (string.ascii_uppercase, string.digits, " ", "\t", "\r\n", ".", ",;:", "!?", "'\"`", "()[]{}<>", "-_", "|/\\")
@@ -29,12 +31,15 @@ FEATURES = _VARIETY + 16 * 11
 
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A sparse matrix as rows, columns and values. Values are roots of shares, so they do not grow with a text."""
-    owners, hashes = word_hashes(plain(texts))
-    cells = np.sort(owners << _WORD_BITS | (hashes >> np.uint64(64 - _WORD_BITS)).view(np.int64))
-    starts, counts = runs(cells)
-    rows = cells[starts] >> _WORD_BITS
+    owners, codes, vocabulary = split_words(plain(texts))
     lengths = np.bincount(owners, minlength=len(texts))
-    words = rows, cells[starts] & (_LAYOUT - 1), np.sqrt(counts / lengths[rows])
+    words = _hashed_shares(owners, string_hashes(vocabulary).take(codes), lengths)
+
+    # Long words also count by their beginning, which carries what is learned over to their other forms.
+    beginnings = pc.utf8_slice_codeunits(vocabulary, 0, _STEM_LETTERS).dictionary_encode()
+    stem_hashes = ~string_hashes(beginnings.dictionary).take(beginnings.indices.to_numpy())
+    long = (pc.utf8_length(vocabulary).to_numpy() > _STEM_LETTERS).take(codes)
+    stems = _hashed_shares(owners[long], stem_hashes.take(codes[long]), lengths)
 
     data, offsets = text_bytes(texts)
     kinds = np.frombuffer(data.tobytes().translate(_KIND_OF), np.uint8)
@@ -44,10 +49,10 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     layout = with_pair, _LAYOUT + pair, np.sqrt(tallies[with_pair, pair] / np.diff(offsets)[with_pair])
 
     every, ones, magnitude = np.arange(len(texts)), np.ones(len(texts)), np.log2(lengths + 1).astype(np.int64)
-    tenths_different = 10 * np.bincount(rows, minlength=len(texts)) // np.maximum(lengths, 1)
+    tenths_different = 10 * np.bincount(words[0], minlength=len(texts)) // np.maximum(lengths, 1)
     length = every, _LENGTH + magnitude, ones / 4
     variety = every, _VARIETY + magnitude // 2 * 11 + tenths_different, ones / 4
-    return tuple(map(np.concatenate, zip(words, layout, length, variety)))
+    return tuple(map(np.concatenate, zip(words, stems, layout, length, variety)))
 
 
 def scores(texts: pa.Array, weights: np.ndarray) -> pa.Array:
@@ -72,37 +77,54 @@ def feature_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit(examples: pa.Table, ranks: np.ndarray, penalty: float, iterations: int) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ascending thresholds such that P(rank <= k) = sigmoid(threshold[k] - score).
 
-    The ridge penalty of a feature falls with the chi-square between its presence and the rank. That lets a few rare,
-    telling words outweigh the many that only happen to occur in the examples.
+    The ridge penalty of a feature falls as its association with the rank rises. That lets a few telling words
+    outweigh the many that only happen to occur in the examples.
     """
     lists = examples["columns"].combine_chunks()
     rows = lists.value_parent_indices().to_numpy()
     used, columns = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-    shares = np.bincount(ranks) / len(ranks)
-    observed = np.bincount(columns * len(shares) + ranks[rows], minlength=len(used) * len(shares)).reshape(len(used), -1)
-    expected = observed.sum(axis=1, keepdims=True) * shares
-    scales = np.sqrt(((observed - expected) ** 2 / (expected + 1)).sum(axis=1))
-    values = examples["values"].combine_chunks().flatten().to_numpy() * scales[columns]
+    values = examples["values"].combine_chunks().flatten().to_numpy()
+    means = np.bincount(columns, values) / len(ranks)
+    high = values > means[columns]
+    scales = np.sqrt(_chi_squares(ranks, rows[high], columns[high], len(used)))
+    values, means = values * scales[columns], means * scales
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, thresholds = np.split(point, [len(used)])
         if (np.diff(thresholds) <= 0).any():
             return np.inf, point
         edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
-        score = np.bincount(rows, weights[columns] * values)
+        score = np.bincount(rows, weights[columns] * values) - weights @ means
         below, above, width = edges[ranks] - score, edges[ranks + 1] - score, np.diff(edges)[ranks]
         too_low, too_high = np.logaddexp(0, below), np.logaddexp(0, -above)
         loss = (too_low + too_high - np.log1p(-np.exp(-width))).sum() + penalty / 2 * weights @ weights
         by_below, by_above = 1 / np.expm1(width) - np.expm1(-too_low), np.expm1(-too_high) - 1 / np.expm1(width)
         by_edge = np.bincount(ranks, by_below, len(edges)) + np.bincount(ranks + 1, by_above, len(edges))
-        by_weight = penalty * weights - np.bincount(columns, (by_below + by_above)[rows] * values)
+        by_score = -(by_below + by_above)
+        by_weight = np.bincount(columns, by_score[rows] * values) - by_score.sum() * means + penalty * weights
         return loss, np.concatenate([by_weight, by_edge[1:-1]])
 
-    cumulative = np.cumsum(shares)[:-1]
+    cumulative = np.cumsum(np.bincount(ranks))[:-1] / len(ranks)
     best = _minimise(objective, np.append(np.zeros(len(used)), np.log(cumulative / (1 - cumulative))), iterations)
     weights = np.zeros(FEATURES, np.float32)
     weights[used] = best[: len(used)] * scales
-    return weights, best[len(used) :]
+    # Scores were centred only to help the search converge.
+    return weights, best[len(used) :] + best[: len(used)] @ means
+
+
+def _hashed_shares(owners: np.ndarray, hashes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    cells = np.sort(owners << _WORD_BITS | (hashes >> np.uint64(64 - _WORD_BITS)).view(np.int64))
+    starts, counts = runs(cells)
+    rows = cells[starts] >> _WORD_BITS
+    return rows, cells[starts] & (_LAYOUT - 1), np.sqrt(counts / lengths[rows])
+
+
+def _chi_squares(ranks: np.ndarray, rows: np.ndarray, columns: np.ndarray, features: int) -> np.ndarray:
+    """Per feature, how unevenly the rows listed for it fall on the ranks. Small counts weigh less."""
+    shares = np.bincount(ranks) / len(ranks)
+    observed = np.bincount(columns * len(shares) + ranks[rows], minlength=features * len(shares)).reshape(features, -1)
+    expected = observed.sum(axis=1, keepdims=True) * shares
+    return ((observed - expected) ** 2 / (expected + 1)).sum(axis=1)
 
 
 def _minimise(objective: Callable, point: np.ndarray, iterations: int) -> np.ndarray:

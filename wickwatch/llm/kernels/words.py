@@ -26,11 +26,16 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return pc.list_parent_indices(split).to_numpy()[real], codes[real], words.dictionary
 
 
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """The 64-bit hash of each string."""
+    spellings = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's text number and 64-bit hash."""
+    """Each word's text number and hash."""
     owners, codes, vocabulary = split_words(texts)
-    spellings = vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return owners, np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings)).take(codes)
+    return owners, string_hashes(vocabulary).take(codes)
 
 
 def phrase_hashes(words: np.ndarray, longest: int) -> Iterator[np.ndarray]:
