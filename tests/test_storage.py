@@ -8,6 +8,8 @@ import pytest
 
 from tests.support import at, candle, rows
 from wickwatch.plans.candles import candle_store_upsert, load_candles
+from wickwatch.plans.forecasts import forecast_table_refresh
+from wickwatch.settings import ForecastSettings
 from wickwatch.sources import files
 from wickwatch.sources.loads import split_loads
 from wickwatch.sources.sinks import OutputFolder, StoredTable, materialise
@@ -57,6 +59,32 @@ def test_a_load_stopped_while_replacing_a_partition_loses_nothing(spark, feed, o
     assert rows(load_candles(feed.where("feed_seq > 3"), output), "ts", "feed_seq") == STORED
 
 
+def test_a_refresh_rewrites_only_the_dates_that_a_series_leaves_and_enters(spark, tables, output_dir, monkeypatch):
+    def refresh(*feed):
+        settings = ForecastSettings(method="last", pred_len=1)
+        return forecast_table_refresh(spark, tables.put("candles", feed), output_dir, settings=settings)
+
+    def stop(*_):
+        raise InterruptedError
+
+    refresh(*(candle(n, at(days=day), series_id=key) for n, (key, day) in enumerate(zip("ABCD", (0, 1, 1, 2)))))
+    untouched = Path(output_dir, "series_forecasts", "date=2025-04-01")
+    before = sorted(untouched.iterdir())
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredTable, "overwrite_partitions", stop)
+        refresh(candle(5, at(days=3), series_id="A"))
+    stored = refresh(candle(6, at(days=3), series_id="B"))
+    assert rows(stored, "series_id", "origin_ts") == [(key, at(days=day)) for key, day in zip("ABCD", (3, 3, 1, 2))]
+    assert sorted(untouched.iterdir()) == before
+    assert spark.read.parquet(f"{output_dir}/series_forecasts.staged").count() == 0
+
+
+def test_temporary_tables_end_with_their_scope(spark):
+    with files.scratch_scope(spark):
+        written = materialise(spark.range(3)).inputFiles()
+    assert written and not any(files.exists(spark, path) for path in written)
+
+
 def test_invalid_rows_are_quarantined_once_and_other_files_stay(spark, tables, output_dir):
     Path(output_dir).mkdir()
     Path(output_dir, "notes.txt").write_text("mine")

@@ -142,8 +142,9 @@ def ticks_to_candles(
 ) -> DataFrame:
     """Roll raw trades up to candles of `width` seconds.
 
-    Writes `trade_candles`, divided by date, and `unusable_trades`.
+    Adds to `trade_candles`, divided by date, and to `unusable_trades`. A candle that is made again replaces the stored
+    one, so the input should hold all trades of the periods that it touches.
     """
     output = OutputFolder(spark, output_dir)
     candles = roll_up(clean_trades(spark, input_dir, output), width)
-    return output.table("trade_candles", by_date("ts")).overwrite(candles)
+    return output.table("trade_candles", by_date("ts")).upsert(candles, ["series_id", "ts"])

@@ -31,13 +31,14 @@ from wickwatch.sources.sinks import OutputFolder, by_column, by_date, cached, js
 def request_quarantine(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sort every request into accepted or quarantined, with the answer that the service would give.
 
-    Writes `accepted_requests` and `quarantined_requests`, both with the bodies.
+    Adds to `accepted_requests` and `quarantined_requests`, both with the bodies, and returns all that they hold.
     """
     output = OutputFolder(spark, output_dir)
     judged = judge_requests(distinct_requests(spark, input_dir)).select(*REQUEST_COLUMNS, *VERDICT_COLUMNS)
     with cached(judged):
-        accepted = output.table("accepted_requests", by_date("sent_at")).overwrite(judged.where(is_accepted()))
-        quarantined = output.table("quarantined_requests", by_date("sent_at")).overwrite(rejected(judged))
+        days, key = by_date("sent_at"), ["request_no"]
+        accepted = output.table("accepted_requests", days).upsert(judged.where(is_accepted()), key)
+        quarantined = output.table("quarantined_requests", days).upsert(rejected(judged), key)
     return accepted.unionByName(quarantined).select("request_no", *VERDICT_COLUMNS)
 
 

@@ -6,10 +6,13 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
-_NOTE_LIMIT = 4096
+_NOTE_LIMIT = 1 << 24
+
+_SCOPE_FOLDER: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -33,11 +36,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder inside the shared one. It is removed when the application ends."""
-    folder = join_path(shared_folder(spark), f"wickwatch-{uuid.uuid4().hex}")
+    """Make a new, empty folder inside the shared one. It lasts until the application or the `scratch_scope` ends."""
+    scope = _SCOPE_FOLDER.get()
+    folder = join_path(scope or shared_folder(spark), f"wickwatch-{uuid.uuid4().hex}")
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    if not scope:
+        file_system.deleteOnExit(location)
     return folder
 
 
@@ -53,6 +58,17 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
         file_system.cancelDeleteOnExit(location)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the scratch folders that this thread made inside it."""
+    with temporary_folder(spark) as folder:
+        outer = _SCOPE_FOLDER.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE_FOLDER.reset(outer)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as a whole URI, with the scheme and authority of the default file system where it has none."""
     file_system, location = _locate(spark, path)

@@ -48,9 +48,9 @@ def read_series_inputs(spark: SparkSession, input_dir: str, count: int, settings
 
 
 def clean_trades(spark: SparkSession, input_dir: str, output: OutputFolder) -> DataFrame:
-    """Every usable trade once. The others are written to `unusable_trades` with the reason."""
+    """Every usable trade once. The others are added to `unusable_trades` with the reason."""
     trades = read_distinct(spark, input_dir, "trade_ticks", "series_id", "ts", "price", "quantity")
-    output.table("unusable_trades").overwrite(unusable_trades(trades))
+    output.table("unusable_trades").append_new(unusable_trades(trades), ["tick_id"])
     return usable_trades(trades)
 
 

@@ -79,50 +79,76 @@ class StoredTable:
         """Add the rows whose key is not stored yet, and read the table back. A key has a fixed partition."""
         if not self._exists():
             return self.append(rows)
-        return self.append(rows.join(self._partitions_of(rows), list(keys), "left_anti").select(*rows.columns))
+        return self.append(_without_keys_of(rows, self.partitions_of(rows), keys))
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Put `rows` in place of the stored rows with the same key. A key has a fixed partition."""
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Put `rows` in place of the stored rows with the same key, and read the table back.
+
+        A key has a fixed partition, and only the partitions that `rows` fall into are rewritten.
+        """
+        self._recover(rows)
         if not self._exists():
-            self.overwrite_partitions(rows)
-            return
+            return self.overwrite(rows)
         with cached(rows):
-            self.merge(rows, lambda stored: stored.join(rows, list(keys), "left_anti").unionByName(rows))
+            self.merge(rows, lambda stored: _without_keys_of(stored, rows, keys).unionByName(rows))
+        return self.read(rows)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that `rows` fall into as `combine(their stored rows)`; others are not read."""
-        self._recover(rows, self.overwrite_partitions)
-        if not self._exists():
-            self.overwrite_partitions(combine(rows.limit(0)))
-            return
-        self._stage(combine(self._partitions_of(rows)))
-        self._publish(rows, self.overwrite_partitions)
+        self._recover(rows)
+        if self._exists():
+            self.replace_partitions(combine(self.partitions_of(rows)))
+        else:
+            self.overwrite(combine(rows.limit(0)))
 
     def replace_groups(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Like `upsert` for groups that move between partitions, which takes rewriting the whole table."""
-        self._recover(rows, self.overwrite)
+        """Like `upsert` for groups that move between partitions. Those that they leave and enter are rewritten."""
+        self._recover(rows)
         if not self._exists():
             return self.overwrite(rows)
         with cached(rows):
-            kept = self.read(rows).join(rows.select(*keys).distinct(), list(keys), "left_anti")
-            self._stage(kept.unionByName(rows))
-        self._publish(rows, self.overwrite)
+            replaced = self.read(rows).join(rows.select(*keys).distinct(), list(keys), "left_semi")
+            touched = self.partition_names(rows.unionByName(replaced))
+            kept = _without_keys_of(self._named_partitions(rows, touched), rows, keys)
+            return self.replace_partitions(rows.unionByName(kept), touched)
+
+    def replace_partitions(self, rows: DataFrame, names: Sequence[str] = ()) -> DataFrame:
+        """Like `overwrite_partitions`, but `rows` may come from this table, and named partitions may end up empty.
+
+        Overwriting is not atomic: stopped halfway, it would lose stored rows that the input cannot bring back.
+        So the rows are staged first, and a note says while the staged copy is the one that counts.
+        """
+        self._recover(rows)
+        if not self._exists():
+            return self.overwrite(rows)
+        rows.write.mode("overwrite").parquet(f"{self.path}.staged")
+        files.write_note(self.spark, f"{self.path}.status", " ".join([*names, "publishing"]))
+        self._recover(rows)
         return self.read(rows)
 
-    # Overwriting is not atomic: stopped halfway, it would lose stored rows that the input cannot bring back.
-    # Merged rows are therefore staged first, and a note says while the staged copy is the one that counts.
-
-    def _stage(self, merged: DataFrame) -> None:
-        merged.write.mode("overwrite").parquet(f"{self.path}.staged")
-
-    def _publish(self, like: DataFrame, write: Callable[[DataFrame], DataFrame]) -> None:
-        files.write_note(self.spark, f"{self.path}.status", "publishing")
-        write(self.spark.read.schema(like.schema).parquet(f"{self.path}.staged"))
+    def partition_names(self, rows: DataFrame) -> list[str]:
+        """The partitions that `rows` fall into."""
+        return [name for (name,) in rows.select(self.partitioning.value.cast("string")).distinct().collect()]
+
+    def partitions_of(self, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+        """The stored rows in the partitions that `rows` fall into, with the columns of `like` or else of `rows`."""
+        like = rows if like is None else like
+        if self.partitioning and self._exists():
+            return self._named_partitions(like, self.partition_names(rows))
+        return self.read(like)
+
+    def _recover(self, like: DataFrame) -> None:
+        """Publish the staged rows if the note says so, and leave no copy of them."""
+        *names, status = files.read_note(self.spark, f"{self.path}.status").split(" ")
+        if status != "publishing":
+            return
+        reader = self.spark.read.schema(like.schema)
+        staged, nothing = reader.parquet(f"{self.path}.staged"), reader.parquet().write.mode("overwrite")
+        self.overwrite_partitions(staged)
+        for name in set(names).difference(self.partition_names(staged)) if names else ():
+            nothing.parquet(files.join_path(self.path, f"{self.partitioning.name}={name}"))
         files.write_note(self.spark, f"{self.path}.status", "published")
-
-    def _recover(self, like: DataFrame, write: Callable[[DataFrame], DataFrame]) -> None:
-        if files.read_note(self.spark, f"{self.path}.status") == "publishing":
-            self._publish(like, write)
+        nothing.parquet(f"{self.path}.staged")
 
     def _exists(self) -> bool:
         return files.exists(self.spark, self.path)
@@ -133,12 +159,8 @@ class StoredTable:
     def _scan(self, like: DataFrame) -> DataFrame:
         return _read_if_written(self.spark, self.path, self._with_partition(like).schema)
 
-    def _partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows in the partitions that `rows` fall into. Only the partitions' names are collected."""
-        if not self.partitioning:
-            return self.read(rows)
-        names = [row[0] for row in rows.select(self.partitioning.value).distinct().collect()]
-        return self._scan(rows).where(F.col(self.partitioning.name).isin(names)).select(*rows.columns)
+    def _named_partitions(self, like: DataFrame, names: Sequence[str]) -> DataFrame:
+        return self._scan(like).where(F.col(self.partitioning.name).cast("string").isin(*names)).select(*like.columns)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if not self.partitioning:
@@ -201,5 +223,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.join(others.select(*keys).distinct(), list(keys), "left_anti").select(*rows.columns)
+
+
 def _read_if_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     return spark.read.schema(schema).parquet(*([path] if files.exists(spark, path) else []))
