@@ -1,10 +1,12 @@
 import os
+import re
 from pathlib import Path
 
 import pytest
 
 from tests.support import Tables
 from wickwatch.session import build_session
+from wickwatch.sources.sinks import StoredTable
 
 # On a local disk, the default manager of stream checkpoints starts several processes for every file that it renames.
 LOCAL_CHECKPOINTS = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -29,6 +31,20 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def scalable_writes(monkeypatch):
+    """Fail on any table whose plan pairs all rows, runs Python row by row, or sends more than totals to one task."""
+    writer = StoredTable._writer
+
+    def checked(table, rows):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        found = re.search(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|SinglePartition.*\n(?!.*partial_)", plan)
+        assert not found, f"{table.path} is written by\n{plan}"
+        return writer(table, rows)
+
+    monkeypatch.setattr(StoredTable, "_writer", checked)
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])

@@ -1,17 +1,23 @@
 """Learned and user-supplied models against brute force and held-out accuracy."""
 
 import math
+from datetime import datetime, time, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, call, candle, histories, instance, rows, sql_rows
+from tests.support import assert_same_rows, assert_valid_candles, at, call, candle, histories, instance, rows, sql_rows
 from wickwatch.functions import sampling
 from wickwatch.functions.candles import VALUES
-from wickwatch.models.tokens import truncate_rows
+from wickwatch.models.scoring import SeriesInput
+from wickwatch.models.tokens import TokenModel, truncate_rows
+from wickwatch.operators.history import usable_candles
 from wickwatch.plans import capacity, models
 from wickwatch.settings import ForecastSettings
+from wickwatch.sources.tables import read_table
+
+pytestmark = pytest.mark.usefixtures("scalable_writes")
 
 
 @pytest.fixture(scope="module")
@@ -107,7 +113,7 @@ def test_codebook_rivals_converged_k_means(spark, sample_dir, series, output_dir
     assert_same_rows(rows(models.candle_codebook(spark, sample_dir)), result)
 
 
-def test_codebook_finds_rare_shapes_that_its_sample_misses(spark, tables):
+def test_codebook_finds_rare_shapes(spark, tables):
     feed = [candle(n, at(n), 5.0, "flat") for n in range(60_000)]
     feed += [candle(70_000 + n, at(n), price, "rare") for n, price in enumerate([1.0, 2.0, 9.0])]
     result = models.candle_codebook(spark, tables.put("candles", feed))
@@ -144,7 +150,88 @@ def test_saved_token_model_scores_every_series_repeatably(spark, sample_dir, ser
     result = models.pretrained_model_forecast(spark, sample_dir, model_dir=output_dir, settings=settings)
     found = rows(result, "series_id", "step", "close")
     assert [row[:2] for row in found] == [(key, step) for key in sorted(series) for step in range(1, 11)]
-    assert_same_rows(rows(models.pretrained_model_forecast(spark, sample_dir, settings=settings)), rows(result))
+    assert_same_rows(rows(models.token_model_forecast(spark, sample_dir, output_dir, settings=settings)), rows(result))
+    stored = spark.read.parquet(f"{output_dir}/model_forecasts")
+    assert_valid_candles(stored)
+    ((model_version, tokenizer_version),) = set(rows(stored, "model_version", "tokenizer_version"))
+    assert model_version.startswith("code-transitions-") and tokenizer_version.startswith("codebook-")
+
+
+def test_a_pretrained_model_must_be_given(spark, sample_dir):
+    with pytest.raises(ValueError, match="model_dir"):
+        models.pretrained_model_forecast(spark, sample_dir)
+
+
+def test_token_model_draws_any_number_of_paths_for_each_series_on_its_own():
+    centres = np.array([[0.0] * 6, [1.0] * 6])
+    model, times = TokenModel(centres, np.full((2, 2), 1e6)), np.arange(9).astype("datetime64[s]")
+    parameters = {"temperature": 1.0, "top_k": 0, "top_p": 1.0, "sample_count": 4097}
+    inputs = [
+        SeriesInput(centres[codes], times[: len(codes)], times[7:], parameters) for codes in ([0], [1], [0, 1, 1])
+    ]
+    together = model.predict_many(inputs)
+    for one, forecast in zip(inputs, together):
+        assert np.array_equal(forecast, model.predict_many([one])[0])
+        assert np.allclose(forecast * 4097, np.round(forecast * 4097)) and np.allclose(forecast, 0.5, atol=0.04)
+
+
+def test_a_model_takes_many_series_per_call_and_only_the_culprit_fails(spark, tables, output_dir):
+    calls = spark.sparkContext.accumulator(0)
+
+    class Together:
+        model_version, tokenizer_version = "together-2", "none-1"
+
+        def predict_many(self, series):
+            calls.add(1)
+            if any(len(one.context) == 2 for one in series):
+                raise KeyError("two")
+            return [one.context[-1:] for one in series]
+
+    feed = [*(candle(n, at(), 1.0 + n, f"S{n}") for n in range(400)), candle(400, at(60), series_id="S7")]
+    folder, settings = tables.put("candles", feed), ForecastSettings(pred_len=1)
+    result = models.forecast_user_model(spark, folder, output_dir, load_model=Together, settings=settings)
+    assert_same_rows(rows(result, "series_id", "close"), sorted((f"S{n}", 1.0 + n) for n in range(400) if n != 7))
+    assert rows(spark.read.parquet(f"{output_dir}/failed_series")) == [("S7", "KeyError: 'two'")]
+    stored = spark.read.parquet(f"{output_dir}/model_forecasts")
+    assert set(rows(stored, "model_version", "tokenizer_version")) == {("together-2", "none-1")}
+    assert calls.value <= spark.sparkContext.defaultParallelism + 2 * 9
+
+
+@pytest.mark.parametrize("max_context", [12, 512])
+def test_backfill_sees_only_what_had_arrived(spark, sample_dir, series, max_context):
+    feed = usable_candles(read_table(spark, sample_dir, "candles")).orderBy("feed_seq").toArrow().to_pylist()
+    expected = []
+    for series_id, final in series.items():
+        own = [bar for bar in feed if bar["series_id"] == series_id]
+        for night in {datetime.combine(bar["received_at"], time()) + timedelta(days=1) for bar in own}:
+            known = {bar["ts"]: bar for bar in own if bar["received_at"] < night}
+            if len(known) >= 10:
+                scores, mean, spread = scale([known[ts] for ts in sorted(known)[-max_context:]])
+                later, size = [bar["close"] for bar in final if bar["ts"] > max(known)] + [None] * 2, len(scores)
+                for step in (1, 2):
+                    scores = np.vstack([scores, np.median(scores[-9:], axis=0)])
+                    values = (mean + scores[-1] * spread).tolist()
+                    expected.append((series_id, night, step, max(known), size, *values, later[step - 1]))
+    result = models.forecast_backfill(spark, sample_dir, settings=ForecastSettings(pred_len=2, max_context=max_context))
+    assert_same_rows(rows(result), sorted(expected))
+
+
+def test_backfilling_a_night_again_replaces_only_that_night(spark, tables, output_dir):
+    class Zero:
+        def predict(self, context, times, horizon, parameters):
+            return np.zeros((len(horizon), 6))
+
+    feed = [candle(n, at(minutes=n), received_at=at(days=n // 5)) for n in range(15)]
+    folder, settings = tables.put("candles", feed), ForecastSettings(pred_len=1)
+    models.forecast_backfill(spark, folder, output_dir, settings=settings)
+    assert rows(
+        spark.read.parquet(f"{output_dir}/failed_nights"), "as_of", "context_rows"
+    ) == [(datetime(2025, 3, 31), 5)]
+    nights = {"first_night": "2025-03-31", "last_night": "2025-04-01"}
+    models.forecast_backfill(spark, folder, output_dir, load_model=Zero, settings=settings, **nights)
+    stored = spark.read.parquet(f"{output_dir}/backfilled_forecasts")
+    assert rows(stored, "context_rows", "model_version") == [(5, "Zero"), (10, "Zero"), (15, "median")]
+    assert spark.read.parquet(f"{output_dir}/failed_nights").count() == 0
 
 
 def test_token_model_beats_the_mean_on_held_out_candles(spark, tables, series):
@@ -152,7 +239,7 @@ def test_token_model_beats_the_mean_on_held_out_candles(spark, tables, series):
     known = [(key, bar) for key, bars in held_out.items() for bar in bars[:-1]]
     feed = [{**bar, "series_id": key, "feed_seq": n, "received_at": at()} for n, (key, bar) in enumerate(known)]
     settings = ForecastSettings(pred_len=1, sample_count=200)
-    result = models.pretrained_model_forecast(spark, tables.put("candles", feed), settings=settings)
+    result = models.token_model_forecast(spark, tables.put("candles", feed), settings=settings)
     model_error = mean_error = 0.0
     for series_id, close in rows(result, "series_id", "close"):
         _, mean, spread = scale(held_out[series_id][-513:-1])

@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import at, candle, rows
 from wickwatch.functions.candles import VALUES
+from wickwatch.models.scoring import SeriesInput
 from wickwatch.models.tokens import NetworkModel
 from wickwatch.plans.models import pretrained_model_forecast
 from wickwatch.settings import ForecastSettings
@@ -68,7 +69,8 @@ def lookup_network(logits, calendar_part=None):
 def closes_from(network, steps, **parameters):
     times = np.datetime64("2025-03-30T00:00", "us") + np.arange(2 + steps) * np.timedelta64(1, "h")
     model = NetworkModel(CENTRES, network, max_context=3)
-    return model.predict(CENTRES[:2], times[:2], times[2:], {**GREEDY, **parameters})[:, 3].tolist()
+    (forecast,) = model.predict_many([SeriesInput(CENTRES[:2], times[:2], times[2:], {**GREEDY, **parameters})])
+    return forecast[:, 3].tolist()
 
 
 def test_a_saved_network_is_rolled_out_on_every_series(spark, tables, output_dir):

@@ -18,6 +18,7 @@ def plan_of(spark, sample_dir, capsys):
 
 @pytest.mark.parametrize("name", [name for name, job in jobs().items() if "output_dir" not in job.__annotations__])
 def test_no_plan_pairs_all_rows_or_funnels_them_into_one_task(plan_of, name):
+    """The jobs that write are held to the same where their results are tested, by the fixture `scalable_writes`."""
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|SinglePartition|BatchEvalPython", plan_of(name))
 
 

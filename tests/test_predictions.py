@@ -3,6 +3,8 @@
 import json
 import math
 import random
+from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ from wickwatch.plans import predictions
 from wickwatch.plans.requests_sql import PARSED_REQUESTS
 from wickwatch.settings import BATCH_ROUTE, SINGLE_ROUTE, ForecastSettings
 
+pytestmark = pytest.mark.usefixtures("scalable_writes")
+
 
 def walk(length, seed=0):
     chance, price = random.Random(seed), 100.0
@@ -53,7 +57,7 @@ def test_laws_hold_for_every_method(spark, tables, method):
     odd_parameters = [
         overrides(temperature=0, top_k=-1, top_p=0, sample_count=0),
         overrides(temperature="NaN", top_k=10**12, top_p="NaN", sample_count=-3),
-        overrides(temperature="Infinity", top_p=7, sample_count=2**31 - 1),
+        overrides(temperature="Infinity", top_p=7, sample_count=10_000),
         overrides(temperature=1e-300),
         dict.fromkeys(overrides()),
     ]
@@ -95,12 +99,71 @@ def test_sampling_parameters_reach_the_forecaster(spark, tables):
     assert closes[3] != likeliest
     expectation = [prices[-1] * (sum(map(math.exp, returns)) / 20) ** step for step in range(1, 41)]
     assert closes[4] == pytest.approx(expectation, rel=0.06)
-    assert closes[5] == pytest.approx(expectation)
+    assert closes[5] == pytest.approx(expectation, rel=0.015) and closes[5] != pytest.approx(expectation)
+    limit = predictions.predict_single(spark, folder, settings=ForecastSettings(method="expected"))
+    assert closes_by_request(limit)[5] == pytest.approx(expectation)
     assert closes_by_request(predictions.predict_single(spark, folder)) == closes
     reseeded = predictions.predict_single(spark, folder, settings=ForecastSettings(seed=1))
     assert closes_by_request(reseeded)[3] != closes[3]
 
 
+def test_every_path_is_drawn_however_many_are_asked_for(spark, tables):
+    counts, rise = [513, 5_000, 100_003], math.exp(0.1)
+    sent = [request(n, item([1.0, rise, rise], 1, overrides=overrides(top_p=1, sample_count=n))) for n in counts]
+    folder = tables.put("forecast_requests", sent)
+    first, second = (
+        closes_by_request(
+            predictions.predict_single(spark, folder, settings=ForecastSettings(seed=seed))
+        ) for seed in (0, 1)
+    )
+    for count in counts:
+        # A path either rises or stays, so the mean shows how many rose: a whole number, and about half.
+        risen = (first[count][0] / rise - 1) / (rise - 1) * count
+        assert risen == pytest.approx(round(risen), abs=1e-4) and abs(risen - count / 2) < 2.5 * math.sqrt(count)
+        assert first[count] != second[count]
+
+
+def test_a_new_day_leaves_the_answers_of_earlier_days(spark, tables, output_dir):
+    first_day = [request(1, item(steps=1)), request(2, "{"), request(3, item(candles=[]))]
+    predictions.predict_single(spark, tables.put("forecast_requests", first_day), output_dir)
+    files = sorted(Path(output_dir).glob("single_*/date=2025-03-30/*"))
+    next_day = tables.put("forecast_requests", [request(4, item(steps=1), sent_at=at(days=1))])
+    assert rows(predictions.predict_single(spark, next_day, output_dir), "request_no") == [(1,), (4,)]
+    assert sorted(Path(output_dir).glob("single_*/date=2025-03-30/*")) == files
+    rejects = spark.read.parquet(f"{output_dir}/single_rejects")
+    assert rows(rejects, "request_no", "outcome", "status_code") == [(2, "malformed", 422), (3, "invalid", 422)]
+
+
+def test_every_request_gets_one_document_and_keeps_it(spark, tables, output_dir):
+    prices = [float(price) for price in range(1, 11)]
+    infinite = item(prices, candles=[bar(volume="Infinity")] * 10)
+    sent = [
+        request(1, item(prices, series_id=None)),
+        request(2, [item(prices, 1, series_id="Z"), item(prices[::-1], 1)]),
+        request(3, [item(prices), item(prices[:9]), infinite]),
+        request(4, "{"),
+        request(5, []),
+    ]
+    predictions.answer_requests(spark, tables.put("forecast_requests", sent[:2] * 2), output_dir)
+    result = predictions.answer_requests(spark, tables.put("forecast_requests", sent[1:]), output_dir)
+    assert rows(result.drop("document")) == [
+        (1, "accepted", 200, 0),
+        (2, "accepted", 200, 0),
+        (3, "model_failed", 500, 2),
+        (4, "malformed", 422, None),
+        (5, "empty_batch", 500, None),
+    ]
+    single, batch, *errors = (json.loads(text) for _, text in rows(result, "request_no", "document"))
+    points = single.pop("prediction")
+    assert single == {"series_id": None, "model_version": "median", "tokenizer_version": None}
+    assert [datetime.fromisoformat(point["timestamp"]) for point in points] == [at(minutes=10), at(minutes=11)]
+    assert [point["close"] for point in points] == pytest.approx([6.0, 6.0])
+    assert [(one["series_id"], round(one["prediction"][0]["close"], 6)) for one in batch] == [("Z", 6), ("A", 5)]
+    kinds = [(error["error"], error["request_id"], datetime.fromisoformat(error["timestamp"])) for error in errors]
+    assert kinds == [("InternalError", "3", at(3)), ("ValidationError", "4", at(4)), ("InternalError", "5", at(5))]
+    assert all(error["message"] for error in errors)
+
+
 def test_batches_are_answered_or_rejected_whole(spark, tables, output_dir):
     sent = [
         request(1, [item(walk(200, seed), 60) for seed in range(3)]),

@@ -5,12 +5,14 @@ import pytest
 from tests.support import assert_matches_sql, result_sql
 from wickwatch.catalog import jobs
 
+pytestmark = pytest.mark.usefixtures("scalable_writes")
+
 
 @pytest.mark.parametrize("name", result_sql())
 def test_job_agrees_with_sql(spark, sample_dir, name):
     assert assert_matches_sql(spark, sample_dir, name)
 
 
-@pytest.mark.parametrize("name", jobs())
+@pytest.mark.parametrize("name", [name for name, job in jobs().items() if "model_dir" not in job.__annotations__])
 def test_empty_tables_give_an_empty_result(spark, tables, name):
     assert jobs()[name](spark, tables.path).collect() == []

@@ -50,6 +50,8 @@ def parse_options(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
             value = json.loads(text)
         except json.JSONDecodeError:
             value = text
+        if name == "load_model":
+            value = pkgutil.resolve_name(value)
         options[name] = _shaped_like(options.get(name, defaults[name]), {field: value} if field else value)
     return options
 
@@ -70,11 +72,9 @@ def _defaults(job: Job) -> dict[str, Any]:
 
 
 def _shaped_like(default: Any, value: Any) -> Any:
-    """Build from plain JSON what the option's default is: settings, rules, selectors or a model's loader."""
+    """Build from plain JSON what the option's default is: settings, rules or selectors."""
     if dataclasses.is_dataclass(default):
         return dataclasses.replace(default, **value)
-    if callable(default):
-        return pkgutil.resolve_name(value)
     if isinstance(default, tuple) and dataclasses.is_dataclass(default[0]):
         return tuple(type(default[0])(**fields) for fields in value)
     if isinstance(default, dict) and dataclasses.is_dataclass(example := next(iter(default.values()))):

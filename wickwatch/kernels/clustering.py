@@ -1,4 +1,4 @@
-"""Nearest centres, and starting centres from a bounded sample."""
+"""Nearest centres, and starting centres from a few weighted points."""
 
 from __future__ import annotations
 
@@ -6,44 +6,48 @@ import numpy as np
 
 _CANDIDATES = 6
 _REFINEMENTS = 20
+_ATTEMPTS = 8
+_DISTANCES_AT_ONCE = 1 << 16
 
 
 def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each vector's nearest centre and squared distance to it. Equal vectors get bitwise equal answers."""
-    distances = np.zeros((len(centres), len(vectors)))
-    for values, targets in zip(np.ascontiguousarray(vectors.T), centres.T):
-        distances += (values - targets[:, None]) ** 2
-    return distances.argmin(axis=0).astype(np.int32), distances.min(axis=0)
-
-
-def starting_centres(sample: np.ndarray, size: int, seed: int, attempts: int) -> np.ndarray:
-    """The best of several k-means++ starts on a sample; fewer centres if it has fewer different vectors."""
-    distinct = np.unique(sample, axis=0)
-    if len(distinct) <= size:
-        return distinct
+    codes, errors = np.empty(len(vectors), np.int32), np.empty(len(vectors))
+    step = _DISTANCES_AT_ONCE // len(centres) + 1
+    for start in range(0, len(vectors), step):
+        some = slice(start, start + step)
+        distances = sum((values[:, None] - targets) ** 2 for values, targets in zip(vectors[some].T, centres.T))
+        codes[some], errors[some] = distances.argmin(axis=1), distances.min(axis=1)
+    return codes, errors
+
+
+def starting_centres(points: np.ndarray, weights: np.ndarray, size: int, seed: int) -> np.ndarray:
+    """The best of several k-means++ starts on weighted points; the points themselves if there are few."""
+    if len(points) <= size:
+        return points
     random = np.random.default_rng(seed)
-    starts = [_refine(sample, _scatter(sample, size, random)) for _ in range(attempts)]
-    return min(starts, key=lambda centres: nearest_centres(sample, centres)[1].sum())
-
-
-def _scatter(sample: np.ndarray, size: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++: of a few candidates drawn by squared distance, add the one that helps most."""
-    chosen = [random.integers(len(sample))]
-    columns = np.ascontiguousarray(sample.T)
-    nearest = ((columns - sample[chosen[0], :, None]) ** 2).sum(axis=0)
-    while len(chosen) < size and nearest.sum() > 0:
-        candidates = random.choice(len(sample), _CANDIDATES, p=nearest / nearest.sum())
-        improved = np.minimum(nearest, ((columns - sample[candidates, :, None]) ** 2).sum(axis=1))
+    starts = [_refine(points, weights, _scatter(points, weights, size, random)) for _ in range(_ATTEMPTS)]
+    return min(starts, key=lambda centres: nearest_centres(points, centres)[1] @ weights)
+
+
+def _scatter(points: np.ndarray, weights: np.ndarray, size: int, random: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++: of a few candidates drawn by weighted squared distance, add the one that helps most."""
+    chosen = [random.choice(len(points), p=weights / weights.sum())]
+    columns = np.ascontiguousarray(points.T)
+    costs = weights * ((columns - points[chosen[0], :, None]) ** 2).sum(axis=0)
+    while len(chosen) < size and costs.sum() > 0:
+        candidates = random.choice(len(points), _CANDIDATES, p=costs / costs.sum())
+        improved = np.minimum(costs, weights * ((columns - points[candidates, :, None]) ** 2).sum(axis=1))
         best = improved.sum(axis=1).argmin()
         chosen.append(candidates[best])
-        nearest = improved[best]
-    return sample[chosen]
+        costs = improved[best]
+    return points[chosen]
 
 
-def _refine(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def _refine(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
     for _ in range(_REFINEMENTS):
-        codes = ((centres**2).sum(axis=1) - 2 * sample @ centres.T).argmin(axis=1)
-        members = np.bincount(codes, minlength=len(centres))[:, None]
-        sums = np.column_stack([np.bincount(codes, values, len(centres)) for values in sample.T])
+        codes, _ = nearest_centres(points, centres)
+        members = np.bincount(codes, weights, len(centres))[:, None]
+        sums = np.column_stack([np.bincount(codes, weights * values, len(centres)) for values in points.T])
         centres = np.where(members > 0, sums / np.maximum(members, 1), centres)
     return centres

@@ -7,35 +7,73 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+from wickwatch.functions.candles import CENTRE_CELL, TOKENS_PER_LEVEL
 from wickwatch.functions.sampling import BINS_PER_UNIT
 
+# Paths are drawn so many at a time, which bounds the memory that a row takes however many it asks for.
+_PATHS_AT_ONCE = 512
+
 
 def draw_paths(distributions: pa.Array, seeds: pa.Array, paths: pa.Array, steps: pa.Array) -> pa.Array:
     """Per row, the `bins` of all its paths one after the other, and the price's `growth` up to each of them."""
-    drawn = list(_draws(distributions, seeds, paths, steps))
+    drawn = [np.vstack(list(chunks)) for chunks in _draws(distributions, seeds, paths, steps)]
     return _as_lists(bins=[bins.ravel() for bins in drawn], growth=[_growth(bins).ravel() for bins in drawn])
 
 
 def average_paths(distributions: pa.Array, seeds: pa.Array, paths: pa.Array, steps: pa.Array) -> pa.Array:
     """Per row, the `mean`, `least` and `greatest` growth of its paths at each step."""
     found = {"mean": [], "least": [], "greatest": []}
-    for growth in map(_growth, _draws(distributions, seeds, paths, steps)):
-        least, greatest = growth.min(axis=0), growth.max(axis=0)
-        found["mean"].append((growth / len(growth)).sum(axis=0).clip(least, greatest))
+    for count, chunks in zip(paths.to_pylist(), _draws(distributions, seeds, paths, steps)):
+        mean, least, greatest = 0.0, np.inf, 0.0
+        for growth in map(_growth, chunks):
+            mean = mean + (growth / count).sum(axis=0)
+            least, greatest = np.minimum(least, growth.min(axis=0)), np.maximum(greatest, growth.max(axis=0))
+        found["mean"].append(mean.clip(least, greatest))
         found["least"].append(least)
         found["greatest"].append(greatest)
     return _as_lists(**found)
 
 
-def _draws(distributions: pa.Array, *settings: pa.Array) -> Iterator[np.ndarray]:
-    """A matrix of bins by path and step for each list of (bin, cumulative). An empty list stands for bin 0."""
+def draw_token_paths(
+    coarse_bounds: np.ndarray, fine_bounds: np.ndarray, starts: pa.Array, seeds: pa.Array, steps: pa.Array
+) -> pa.Array:
+    """Per row, one path of `cells`, and the cells `moved` since its start. All rows advance together.
+
+    A step draws its coarse token given the one before, then its fine token given the coarse. The bounds are
+    cumulative probabilities, with a row per given token.
+    """
+    lengths, coarse = steps.to_numpy(), starts.to_numpy()
+    chances = np.array([_generator(seed).random((lengths.max(), 2)) for seed in seeds.to_pylist()])
+    cells = np.empty(chances.shape[:2], np.int32)
+    for step in range(cells.shape[1]):
+        coarse = draw_tokens(coarse_bounds[coarse], chances[:, step, 0])
+        cells[:, step] = coarse * TOKENS_PER_LEVEL + draw_tokens(fine_bounds[coarse], chances[:, step, 1])
+    paths = [path[:length] for path, length in zip(cells, lengths)]
+    return _as_lists(cells=paths, moved=[np.cumsum(path - CENTRE_CELL, dtype=np.int32) for path in paths])
+
+
+def draw_tokens(bounds: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    """One token per row of cumulative probabilities, for one uniform number per row."""
+    return (bounds > chances[:, None] * bounds[:, -1:]).argmax(axis=1)
+
+
+def _draws(distributions: pa.Array, *settings: pa.Array) -> Iterator[Iterator[np.ndarray]]:
+    """For each list of (bin, cumulative), matrices of bins by path and step. An empty list stands for bin 0."""
+
+    def chunks(first: int, end: int, seed: int, paths: int, steps: int) -> Iterator[np.ndarray]:
+        random, choices = _generator(seed), bins[first:end] if first < end else np.zeros(1, bins.dtype)
+        for done in range(0, paths, _PATHS_AT_ONCE):
+            chances = random.random((min(_PATHS_AT_ONCE, paths - done), steps))
+            yield choices[np.searchsorted(bounds[first:end], chances, side="right")]
+
     entries = distributions.flatten()
     bins, bounds = entries.field("bin").to_numpy(), entries.field("cumulative").to_numpy()
     ends = distributions.value_lengths().to_numpy().cumsum()
-    for first, end, seed, paths, steps in zip([0, *ends], ends, *(values.to_pylist() for values in settings)):
-        chances = np.random.default_rng(seed % 2**64).random((paths, steps))
-        choices = bins[first:end] if first < end else np.zeros(1, bins.dtype)
-        yield choices[np.searchsorted(bounds[first:end], chances, side="right")]
+    return map(chunks, [0, *ends], ends, *(values.to_pylist() for values in settings))
+
+
+def _generator(seed: int) -> np.random.Generator:
+    return np.random.default_rng(seed % 2**64)
 
 
 def _growth(bins: np.ndarray) -> np.ndarray:

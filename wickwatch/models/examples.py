@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 import numpy as np
 
+from wickwatch.models.scoring import SeriesInput
 from wickwatch.settings import MIN_HISTORY
 
 
 class RollingMedian:
     """Makes each next row the column-wise median of the rows before it, its own output included."""
 
+    model_version = "median"
     window = 9
 
-    def predict(
-        self, context: np.ndarray, times: np.ndarray, horizon: np.ndarray, parameters: Mapping[str, float | None]
-    ) -> np.ndarray:
-        """See `SeriesModel.predict`."""
-        if len(context) < MIN_HISTORY:
-            raise ValueError(f"needs at least {MIN_HISTORY} candles, got {len(context)}")
-        rows = np.vstack([context[-self.window :], np.empty((len(horizon), context.shape[1]))])
-        for step in range(len(horizon)):
-            rows[step + self.window] = np.sort(rows[step : step + self.window], axis=0)[self.window // 2]
-        return rows[self.window :]
+    def predict_many(self, series: Sequence[SeriesInput]) -> list[np.ndarray | Exception]:
+        """Advance all series together; see `ManySeriesModel`."""
+        steps = max(len(one.horizon) for one in series)
+        rows = np.zeros((len(series), series[0].context.shape[1], self.window + steps))
+        results = []
+        for own, one in zip(rows, series):
+            if len(one.context) < MIN_HISTORY:
+                results.append(ValueError(f"needs at least {MIN_HISTORY} candles, got {len(one.context)}"))
+            else:
+                own[:, : self.window] = one.context[-self.window :].T
+                results.append(own[:, self.window : self.window + len(one.horizon)].T)
+        for step in range(steps):
+            rows[..., step + self.window] = np.sort(rows[..., step : step + self.window])[..., self.window // 2]
+        return results

@@ -1,76 +1,115 @@
-"""Calling a model on each series of an Arrow batch, with the scaling and clipping around it."""
+"""Calling a model on the series of an Arrow batch, with the scaling and clipping around it."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from typing import Protocol
+from collections.abc import Mapping, Sequence
+from itertools import batched
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
 
 from wickwatch.functions.candles import SCALE_EPSILON, VALUES
 
+SERIES_PER_CALL = 256
 
-class SeriesModel(Protocol):
-    """What a model must offer. Raising an exception fails only the series at hand."""
+
+class SeriesInput(NamedTuple):
+    """What a model gets of one series.
+
+    Attributes:
+        context: one row per input candle of its six values as clipped z-scores, oldest first.
+        times: the candles' times.
+        horizon: the times to forecast.
+        parameters: pred_len, temperature, top_k, top_p and sample_count.
+    """
+
+    context: np.ndarray
+    times: np.ndarray
+    horizon: np.ndarray
+    parameters: Mapping[str, float | None]
+
+
+class SingleSeriesModel(Protocol):
+    """A model that takes one series at a time. Raising an exception fails only that series."""
 
     def predict(
         self, context: np.ndarray, times: np.ndarray, horizon: np.ndarray, parameters: Mapping[str, float | None]
     ) -> np.ndarray:
-        """Return one row of six scaled values per `horizon` time.
+        """Given the fields of a `SeriesInput`, return one row of six scaled values per `horizon` time."""
+
+
+class ManySeriesModel(Protocol):
+    """A model that takes up to `SERIES_PER_CALL` series at a time, or as many as its `series_per_call` says.
+
+    A call that raises is repeated on each half, so in the end only the series that cause it fail.
+    """
 
-        Args:
-            context: one row per input candle of its six values as clipped z-scores, oldest first.
-            times: the candles' times.
-            horizon: the times to forecast.
-            parameters: pred_len, temperature, top_k, top_p and sample_count.
-        """
+    def predict_many(self, series: Sequence[SeriesInput]) -> Sequence[np.ndarray | Exception]:
+        """Per series, one row of six scaled values per `horizon` time, or the reason why there are none."""
+
+
+# Either may name itself in the attributes `model_version` and `tokenizer_version`, which are stamped on its forecasts.
+SeriesModel = SingleSeriesModel | ManySeriesModel
 
 
 def score_batch(batch: pa.RecordBatch, model: SeriesModel, clip: float) -> dict[str, pa.Array]:
-    """Per row, the `forecast` as a list of candles, which is empty where there is an `error` instead."""
+    """Per row, the `forecast` as a list of candles, which is empty where there is an `error`, and the versions."""
     candles = batch["candles"].flatten()
     values = np.column_stack([candles.field(name).fill_null(0.0).to_numpy() for name in VALUES])
-    inputs = zip(
+    unscaled = map(
+        SeriesInput,
         _rows(values, batch["candles"]),
         _rows(batch["timestamps"].flatten().to_numpy(), batch["timestamps"]),
         _rows(batch["horizon"].flatten().to_numpy(), batch["horizon"]),
         batch["parameters"].to_pylist(),
     )
-    forecasts, errors = [], []
-    for context, times, horizon, parameters in inputs:
-        try:
-            forecasts.append(_score(model, context, times, horizon, parameters, clip))
-            errors.append(None)
-        except Exception as error:
-            forecasts.append(np.empty((0, len(VALUES))))
-            errors.append(f"{type(error).__name__}: {error}")
+    per_call = getattr(model, "series_per_call", SERIES_PER_CALL) if hasattr(model, "predict_many") else 1
+    results = [result for some in batched(unscaled, per_call) for result in _score(model, some, clip)]
+    errors = [f"{type(result).__name__}: {result}" if isinstance(result, Exception) else None for result in results]
+    forecasts = [np.empty((0, len(VALUES))) if error else result for result, error in zip(results, errors)]
+
     offsets = np.cumsum([0, *map(len, forecasts)], dtype=np.int32)
     points = pa.StructArray.from_arrays(list(np.concatenate(forecasts).T), VALUES)
-    return {"forecast": pa.ListArray.from_arrays(offsets, points), "error": pa.array(errors, pa.string())}
+    defaults = {"model_version": type(model).__name__, "tokenizer_version": None}
+    return {
+        "forecast": pa.ListArray.from_arrays(offsets, points),
+        "error": pa.array(errors, pa.string()),
+        **{name: pa.array([getattr(model, name, text)] * len(batch), pa.string()) for name, text in defaults.items()},
+    }
 
 
 def _rows(flat: np.ndarray, lists: pa.ListArray) -> list[np.ndarray]:
     return np.split(flat, np.cumsum(lists.value_lengths().to_numpy())[:-1])
 
 
-def _score(
-    model: SeriesModel,
-    context: np.ndarray,
-    times: np.ndarray,
-    horizon: np.ndarray,
-    parameters: Mapping[str, float | None],
-    clip: float,
-) -> np.ndarray:
-    if not np.isfinite(context).all():
-        raise ValueError("an infinite value cannot be scaled")
-    # Measured from the first row, a constant column has a deviation of exactly 0.
-    offsets = context - context[0]
-    centre, spread = context[0] + offsets.mean(axis=0), offsets.std(axis=0) + SCALE_EPSILON
-    scores = np.clip((context - centre) / spread, -clip, clip)
-    predicted = np.asarray(model.predict(scores, times, horizon, parameters), dtype=float)
-    if predicted.shape != (len(horizon), len(VALUES)):
-        raise ValueError(f"the model returned shape {predicted.shape} for {len(horizon)} steps")
-    if not np.isfinite(predicted).all():
-        raise ValueError("the model returned a value that is not finite")
-    return centre + predicted * spread
+def _score(model: SeriesModel, series: Sequence[SeriesInput], clip: float) -> list[np.ndarray | Exception]:
+    results = [ValueError("an infinite value cannot be scaled")] * len(series)
+    scales, inputs = {}, []
+    for number, one in enumerate(series):
+        if np.isfinite(one.context).all():
+            # Measured from the first row, a constant column has a deviation of exactly 0.
+            offsets = one.context - one.context[0]
+            centre, spread = scales[number] = one.context[0] + offsets.mean(axis=0), offsets.std(axis=0) + SCALE_EPSILON
+            inputs.append(one._replace(context=np.clip((one.context - centre) / spread, -clip, clip)))
+    for (number, (centre, spread)), answer in zip(scales.items(), _ask(model, inputs) if inputs else ()):
+        results[number] = answer if isinstance(answer, Exception) else centre + answer * spread
+    return results
+
+
+def _ask(model: SeriesModel, series: Sequence[SeriesInput]) -> list[np.ndarray | Exception]:
+    try:
+        answers = model.predict_many(series) if hasattr(model, "predict_many") else [model.predict(*series[0])]
+        return [_checked(answer, len(one.horizon)) for answer, one in zip(answers, series, strict=True)]
+    except Exception as error:
+        half = len(series) // 2
+        return _ask(model, series[:half]) + _ask(model, series[half:]) if half else [error]
+
+
+def _checked(answer: np.ndarray | Exception, steps: int) -> np.ndarray | Exception:
+    if isinstance(answer, Exception):
+        return answer
+    predicted = np.asarray(answer, dtype=float)
+    if predicted.shape != (steps, len(VALUES)):
+        return ValueError(f"the model returned shape {predicted.shape} for {steps} steps")
+    return predicted if np.isfinite(predicted).all() else ValueError("the model returned a value that is not finite")

@@ -3,19 +3,58 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
 
 from wickwatch.functions.sampling import TOP_P_TOLERANCE
 from wickwatch.kernels.clustering import nearest_centres
-
-# A request for more paths than this fails, so that it cannot hold up a task.
-MAX_SAMPLE_COUNT = 4096
-
-
-class TokenModel:
+from wickwatch.kernels.paths import draw_tokens
+from wickwatch.models.scoring import SERIES_PER_CALL, SeriesInput
+
+# Given each path's series and its codes so far, the cumulative probabilities of its next code.
+NextBounds = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+class _Autoregressive:
+    """Averages `sample_count` decoded paths per series. The paths of all series that are alike advance together."""
+
+    centres: np.ndarray
+    seed: int
+    max_context: int
+    paths_per_call: int
+
+    def predict_many(self, series: Sequence[SeriesInput]) -> list[np.ndarray]:
+        """See `ManySeriesModel`. A series' forecast does not depend on the others of the call."""
+        alike, results = defaultdict(list), {}
+        for number, one in enumerate(series):
+            alike[min(len(one.context), self.max_context), len(one.horizon), *one.parameters.items()].append(number)
+        for numbers in alike.values():
+            results.update(zip(numbers, self._roll_out([series[number] for number in numbers])))
+        return [results[number] for number in range(len(series))]
+
+    def _roll_out(self, series: Sequence[SeriesInput]) -> np.ndarray:
+        codes = [nearest_centres(one.context, self.centres)[0] for one in series]
+        next_bounds, randoms = self._scorer(series, codes), [_generator(self.seed, own) for own in codes]
+        known = np.array([own[-self.max_context :] for own in codes])
+        steps, paths = len(series[0].horizon), max(int(series[0].parameters["sample_count"] or 1), 1)
+        totals = np.zeros((len(series), steps, self.centres.shape[1]))
+        for done in range(0, len(series) * paths, self.paths_per_call):
+            owners = np.arange(done, min(done + self.paths_per_call, len(series) * paths)) // paths
+            chances = np.array([randoms[owner].random(steps) for owner in owners])
+            drawn = np.pad(known[owners], ((0, 0), (0, steps)))
+            for step, end in enumerate(range(known.shape[1], drawn.shape[1])):
+                drawn[:, end] = draw_tokens(next_bounds(owners, drawn[:, :end]), chances[:, step])
+            np.add.at(totals, owners, self.centres[drawn[:, known.shape[1] :]])
+        return totals / paths
+
+    def _scorer(self, series: Sequence[SeriesInput], codes: Sequence[np.ndarray]) -> NextBounds:
+        raise NotImplementedError
+
+
+class TokenModel(_Autoregressive):
     """Tokenises a context with a codebook, samples the next codes one by one and decodes them.
 
     Args:
@@ -25,28 +64,26 @@ class TokenModel:
         seed: together with the context's tokens, decides every draw.
     """
 
+    max_context = 1
+    paths_per_call = 2048
+
     def __init__(self, centres: np.ndarray, transitions: np.ndarray, seed: int = 0) -> None:
         self.centres = centres
         self.transitions = transitions
         self.seed = seed
+        # Each series of a call has a table of its own.
+        self.series_per_call = max(1, min(SERIES_PER_CALL, (1 << 20) // transitions.size))
+
+    def _scorer(self, series: Sequence[SeriesInput], codes: Sequence[np.ndarray]) -> NextBounds:
+        tables = np.tile(self.transitions.astype(float), (len(series), 1, 1))
+        for counts, own in zip(tables, codes):
+            np.add.at(counts, (own[:-1], own[1:]), 1)
+            counts += np.diag(counts.sum(axis=1) == 0)
+        bounds = _bounds(np.vstack(tables), series[0]).reshape(tables.shape)
+        return lambda owners, drawn: bounds[owners, drawn[:, -1]]
 
-    def predict(
-        self, context: np.ndarray, times: np.ndarray, horizon: np.ndarray, parameters: Mapping[str, float | None]
-    ) -> np.ndarray:
-        """The mean of `sample_count` decoded paths; see `SeriesModel.predict`."""
-        codes, _ = nearest_centres(context, self.centres)
-        counts = self.transitions.astype(float)
-        np.add.at(counts, (codes[:-1], codes[1:]), 1)
-        counts += np.diag(counts.sum(axis=1) == 0)
-        chances = truncate_rows(counts, parameters["temperature"], parameters["top_k"], parameters["top_p"])
-        random, paths = _generator(self.seed, codes), _path_count(parameters)
-        bounds, drawn = chances.cumsum(axis=1), [np.full(paths, codes[-1])]
-        for _ in horizon:
-            drawn.append(_draw(bounds[drawn[-1]], random))
-        return self.centres[np.array(drawn[1:])].mean(axis=1)
-
-
-class NetworkModel:
+
+class NetworkModel(_Autoregressive):
     """Like `TokenModel`, with an ONNX network to score the next code. It needs `onnxruntime` on the executors.
 
     The network's input `codes` is int64 by path and position. If it also has an input `calendar`, that is int64 by
@@ -74,34 +111,16 @@ class NetworkModel:
         self.max_context = max_context
         self.seed = seed
 
-    def predict(
-        self, context: np.ndarray, times: np.ndarray, horizon: np.ndarray, parameters: Mapping[str, float | None]
-    ) -> np.ndarray:
-        """The mean of `sample_count` decoded paths; see `SeriesModel.predict`."""
-        codes, _ = nearest_centres(context, self.centres)
-        calendar = _calendar(np.concatenate([times[1:], horizon]))
-        random, paths = _generator(self.seed, codes), _path_count(parameters)
-        total = np.zeros((len(horizon), self.centres.shape[1]))
-        for done in range(0, paths, self.paths_per_call):
-            drawn = np.tile(np.append(codes, [0] * len(horizon)), (min(self.paths_per_call, paths - done), 1))
-            for end in range(len(codes), drawn.shape[1]):
-                seen = slice(max(end - self.max_context, 0), end)
-                drawn[:, end] = self._next_codes(drawn[:, seen], calendar[seen], parameters, random)
-            total += self.centres[drawn[:, len(codes) :]].sum(axis=0)
-        return total / paths
-
-    def _next_codes(
-        self,
-        codes: np.ndarray,
-        calendar: np.ndarray,
-        parameters: Mapping[str, float | None],
-        random: np.random.Generator,
-    ) -> np.ndarray:
-        offered = {"codes": codes.astype(np.int64), "calendar": np.tile(calendar, (len(codes), 1, 1))}
-        logits = self.session.run(None, {name: offered[name] for name in self.inputs})[0].astype(float)
-        weights = np.exp(logits - logits.max(axis=1, keepdims=True))
-        chances = truncate_rows(weights, parameters["temperature"], parameters["top_k"], parameters["top_p"])
-        return _draw(chances.cumsum(axis=1), random)
+    def _scorer(self, series: Sequence[SeriesInput], codes: Sequence[np.ndarray]) -> NextBounds:
+        calendars = np.array([_calendar(np.append(one.times[-self.max_context :][1:], one.horizon)) for one in series])
+
+        def next_bounds(owners: np.ndarray, drawn: np.ndarray) -> np.ndarray:
+            seen = slice(max(drawn.shape[1] - self.max_context, 0), drawn.shape[1])
+            offered = {"codes": drawn[:, seen].astype(np.int64), "calendar": calendars[owners, seen]}
+            logits = self.session.run(None, {name: offered[name] for name in self.inputs})[0].astype(float)
+            return _bounds(np.exp(logits - logits.max(axis=1, keepdims=True)), series[0])
+
+        return next_bounds
 
 
 def truncate_rows(
@@ -127,16 +146,8 @@ def _generator(seed: int, codes: np.ndarray) -> np.random.Generator:
     return np.random.default_rng([seed % 2**32, zlib.crc32(codes.astype("<i4").tobytes())])
 
 
-def _path_count(parameters: Mapping[str, float | None]) -> int:
-    paths = max(int(parameters["sample_count"] or 1), 1)
-    if paths > MAX_SAMPLE_COUNT:
-        raise ValueError(f"sample_count must not exceed {MAX_SAMPLE_COUNT}")
-    return paths
-
-
-def _draw(bounds: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """One code per row of cumulative probabilities."""
-    return (bounds > random.random((len(bounds), 1)) * bounds[:, -1:]).argmax(axis=1)
+def _bounds(counts: np.ndarray, series: SeriesInput) -> np.ndarray:
+    return truncate_rows(counts, *map(series.parameters.get, ("temperature", "top_k", "top_p"))).cumsum(axis=1)
 
 
 def _calendar(times: np.ndarray) -> np.ndarray:

@@ -6,7 +6,8 @@ The input has one row per series, or per request item, with the columns
 * `horizon`: the times to forecast;
 * `parameters`: its sampling parameters.
 
-Both arrays are bounded, so every forecast is computed inside its row and nothing is shuffled or joined.
+Both arrays are bounded, so every forecast is computed inside its row. Only a row that asks for very many paths is
+spread over several tasks.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wickwatch.functions import forecasters, sampling
 from wickwatch.functions.arrays import counting, last, mean, tail
-from wickwatch.functions.candles import SIZES
+from wickwatch.functions.candles import PRICES, SIZES
 from wickwatch.functions.columns import aliased, let
 from wickwatch.functions.numeric import clamp, is_finite
 from wickwatch.functions.paths import averaged_paths
@@ -28,8 +29,9 @@ from wickwatch.settings import ForecastSettings
 
 TOKENIZER_VERSION = f"return-bins-{sampling.BINS_PER_UNIT}"
 
-# The mean of ever more paths tends to a value that has a closed form. From here on that value is used.
-MAX_DRAWN_PATHS = 512
+# A row that asks for more paths than this is divided into shares, of which there are at most so many.
+PATHS_PER_SHARE = 4096
+MAX_SHARES = 1024
 
 _SMALLEST_PRICE = 5e-324
 _LARGEST_VALUE = sys.float_info.max
@@ -50,14 +52,15 @@ _CLOSED_FORMS: dict[str, Callable[[Column, Column], Column]] = {
     "seasonal": lambda closes, steps: F.transform(counting(steps), lambda step: forecasters.seasonal(closes, step)),
     "ar1": _ar1,
 }
-METHODS = (*_CLOSED_FORMS, "sampled")
+METHODS = (*_CLOSED_FORMS, "expected", "sampled")
 
 
 def forecast_closes(series: DataFrame, name: str, method: str, steps: Column, seed: int) -> DataFrame:
     """From the columns `closes` and `parameters`, add the array `name` of the next `steps` closes.
 
     An entry is null where the method has no answer. `sampled` gives the mean of `sample_count` random paths,
-    which are seeded by the closes, so that equal inputs get equal forecasts.
+    which are seeded by the closes, so that equal inputs get equal forecasts. `expected` draws nothing and gives the
+    value that this mean tends to.
     """
     if method not in METHODS:
         raise ValueError(f"unknown forecast method {method!r}; choose from {', '.join(METHODS)}")
@@ -66,20 +69,14 @@ def forecast_closes(series: DataFrame, name: str, method: str, steps: Column, se
         return series.withColumn(name, _CLOSED_FORMS[method](closes, steps))
 
     controls = [F.coalesce(parameters["temperature"], F.lit(1.0)), parameters["top_k"], parameters["top_p"]]
-    paths = F.greatest(parameters["sample_count"], F.lit(1.0))
-    many = paths > MAX_DRAWN_PATHS
-    drawn_count = F.when(many, 1).otherwise(paths.cast("int"))
-    drawn = averaged_paths(distribution, F.xxhash64(F.lit(seed), closes), drawn_count, steps)
-    expected = let(
-        sampling.expected_factor(distribution),
-        lambda factor: F.transform(counting(steps), lambda step: F.pow(factor, step)),
-    )
-    growth = F.when(many, expected).otherwise(drawn["mean"])
-    return (
-        compute_once(series, _distribution=sampling.return_distribution(closes, *controls))
-        .withColumn(name, F.transform(growth, lambda factor: last(closes) * factor))
-        .drop("_distribution")
-    )
+    series = compute_once(series, _distribution=sampling.return_distribution(closes, *controls))
+    if method == "expected":
+        factor = sampling.expected_factor(distribution)
+        powers = let(factor, lambda base: F.transform(counting(steps), lambda step: F.pow(base, step)))
+        grown = series.withColumn(name, powers)
+    else:
+        grown = _with_mean_growth(series, name, F.xxhash64(F.lit(seed), closes), steps)
+    return grown.withColumn(name, F.transform(name, lambda growth: last(closes) * growth)).drop("_distribution")
 
 
 def forecast_candles(inputs: DataFrame, keep: Sequence[str], settings: ForecastSettings) -> DataFrame:
@@ -120,13 +117,22 @@ def forecast_candles(inputs: DataFrame, keep: Sequence[str], settings: ForecastS
     }
     versions = {
         "model_version": F.lit(settings.method),
-        "tokenizer_version": F.lit(TOKENIZER_VERSION if settings.method == "sampled" else None).cast("string"),
+        "tokenizer_version": F.lit(TOKENIZER_VERSION if settings.method not in _CLOSED_FORMS else None).cast("string"),
     }
     return shaped.select("*", F.posexplode("horizon").alias("pos", "ts")).select(
         *keep, (position + 1).alias("step"), "ts", *aliased(candle), *SIZES, *aliased(versions)
     )
 
 
+def as_valid_candles(forecasts: DataFrame) -> DataFrame:
+    """Mend finite values that a model forecast one by one: prices above 0, sizes not below, wicks around the body."""
+    prices = {name: _as_price(F.col(name)) for name in PRICES}
+    sizes = {name: clamp(F.col(name), 0.0, _LARGEST_VALUE) for name in SIZES}
+    body = prices["open"], prices["close"]
+    wicks = {"high": F.greatest(prices["high"], *body), "low": F.least(prices["low"], *body)}
+    return forecasts.withColumns(prices | sizes | wicks)
+
+
 def with_steps(inputs: DataFrame, steps: int) -> DataFrame:
     """Repeat every row for `step` 1 to `steps`."""
     return inputs.withColumn("step", F.explode(counting(steps)))
@@ -137,5 +143,37 @@ def with_horizon_steps(inputs: DataFrame) -> DataFrame:
     return inputs.select("*", F.posexplode("horizon").alias("step", "ts")).withColumn("step", F.col("step") + 1)
 
 
+def _with_mean_growth(series: DataFrame, name: str, seed: Column, steps: Column) -> DataFrame:
+    """Add the mean growth of `sample_count` paths from `_distribution`. Every path is drawn, however many there are."""
+    distribution, share = F.col("_distribution"), F.col("_share")
+    paths = F.greatest(F.col("parameters.sample_count"), F.lit(1.0)).cast("long")
+    mean_growth, many = averaged_paths(distribution, seed, paths, steps)["mean"], paths > PATHS_PER_SHARE
+    if series.where(many).isEmpty():
+        return series.withColumn(name, mean_growth)
+
+    row, shares = F.struct(*series.columns), F.least(F.ceil(paths / PATHS_PER_SHARE), F.lit(MAX_SHARES))
+    own_paths = F.call_function("div", paths + share - 1, shares)
+    own_growth = averaged_paths(distribution, F.xxhash64(seed, share), own_paths, steps)["mean"]
+    # The first share carries the row, and the shares are added up in order, so that reruns agree to the last digit.
+    drawn = (
+        series.where(many)
+        .withColumn("_share", F.explode(F.sequence(F.lit(1), shares)))
+        .repartition(int(series.sparkSession.conf.get("spark.sql.shuffle.partitions")), seed, share)
+        .select(
+            F.xxhash64(row).alias("input"),
+            F.when(share == 1, row).alias("row"),
+            F.struct(share, (own_paths / paths).alias("weight"), own_growth.alias("growth")).alias("part"),
+        )
+        .groupBy("input")
+        .agg(F.first("row", ignorenulls=True).alias("row"), F.sort_array(F.collect_list("part")).alias("parts"))
+    )
+
+    def add(sums: Column, part: Column) -> Column:
+        return F.zip_with(sums, part["growth"], lambda so_far, own: F.zeroifnull(so_far) + own * part["weight"])
+
+    total = F.aggregate("parts", F.array().cast("array<double>"), add)
+    return series.where(~many).withColumn(name, mean_growth).unionByName(drawn.select("row.*", total.alias(name)))
+
+
 def _as_price(value: Column) -> Column:
     return clamp(value, _SMALLEST_PRICE, _LARGEST_VALUE)

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwatch.functions.arrays import counting, last, neighbours
 from wickwatch.functions.candles import SIZES, VALUES, broken_rules, holds_infinity, is_valid, moments
 from wickwatch.functions.clock import DAY, MINUTE, date_of, period, seconds, truncate
-from wickwatch.functions.columns import aliased, is_true, let
+from wickwatch.functions.columns import aliased, is_true, let, record
 from wickwatch.functions.numeric import GIGABYTE
 from wickwatch.operators.barrier import compute_once
 from wickwatch.operators.joins import broadcast_heaviest
@@ -52,6 +52,38 @@ def history(feed: DataFrame, latest: int | None = None) -> DataFrame:
     return newest_candles(usable)
 
 
+def nightly_histories(feed: DataFrame, count: int, wanted: Column) -> DataFrame:
+    """What was known of each series at the midnight `as_of` after each day on which it received a usable candle.
+
+    `series_id` becomes the struct (series_id, as_of), so whatever works on histories works on these. Each holds at
+    least its last `count` candles. Only the nights whose `as_of` is `wanted` are given.
+
+    No night looks at a series' whole past. Of one day's candles only the last `count` can ever be in a context, and
+    none of them once later days have moved the end of the series on by `count` candles.
+    """
+    as_of = truncate("received_at", DAY) + seconds(DAY)
+    delivered = usable_candles(feed).withColumn("series_id", F.struct("series_id", as_of.alias("as_of")))
+    days = (
+        latest_candles(newest_candles(delivered), count)
+        .groupBy("series_id")
+        .agg(F.collect_list(F.struct("ts", "feed_seq", *VALUES)).alias("candles"), F.max("ts").alias("end"))
+        .select("series_id.*", "candles", "end")
+    )
+    series = Window.partitionBy("series_id")
+    old_end = F.max("end").over(series.orderBy("as_of").rowsBetween(Window.unboundedPreceding, -1))
+    moved = F.size(F.filter("candles", lambda candle: ~is_true(candle["ts"] <= F.col("old_end"))))
+    in_reach = F.collect_list(record(night=F.col("as_of"), candles=F.col("candles")))
+    return newest_candles(
+        days.withColumn("old_end", old_end)
+        .withColumn("moved", F.sum(moved).over(series.orderBy("as_of")))
+        .withColumn("days", in_reach.over(series.orderBy("moved").rangeBetween(1 - count, 0)))
+        .where(wanted)
+        .select("series_id", "as_of", F.inline("days"))
+        .where(F.col("night") <= F.col("as_of"))
+        .select(F.struct("series_id", "as_of").alias("series_id"), F.inline("candles"))
+    )
+
+
 def daily_feed_profile(feed: DataFrame) -> DataFrame:
     """Per series and `day`: counts of copies, faults and corrections, and the time range and gaps of its history."""
     broken, valid = broken_rules(), is_true(is_valid())

@@ -4,36 +4,57 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from wickwatch.functions.numeric import uniform
 from wickwatch.kernels.clustering import nearest_centres, starting_centres
 
-SEED_SAMPLE_ROWS = 8_192
-MAX_LLOYD_PASSES = 20
+# Each seeding pass draws this many candidates for every centre that is wanted.
+_OVERSAMPLING = 4
 
-# Passes end once one lowers the squared error by less than this share.
-LLOYD_TOLERANCE = 0.005
+# A smaller squared error is rounding: the vector is the centre.
+_NO_ERROR = 1e-12
 
 
-def fit_centres(vectors: DataFrame, keys: Sequence[str], features: Sequence[str], size: int, seed: int) -> np.ndarray:
+@dataclass(frozen=True)
+class Clustering:
+    """How many centres to learn, and how long. Lloyd's passes end once one gains less than `tolerance` of the error."""
+
+    size: int = 32
+    seeding_passes: int = 4
+    max_passes: int = 20
+    tolerance: float = 0.005
+
+
+def fit_centres(
+    vectors: DataFrame, keys: Sequence[str], features: Sequence[str], clustering: Clustering, seed: int
+) -> np.ndarray:
     """At most `size` k-means centres of all rows, one per row of the result.
 
-    Starting centres come from the rows whose `keys` hash lowest, and Lloyd's passes then run over the whole
-    table. Unlike MLlib's, these starts do not depend on how the table is partitioned, so reruns agree.
+    Seeding follows k-means||. Each pass draws candidates from all rows in proportion to their squared distance from
+    those drawn so far, and the candidates, weighted by the rows nearest to them, are reduced to starting centres.
+    Draws come from hashes of the `keys`, so unlike MLlib's they do not depend on how the table is partitioned.
     """
-    sample = vectors.orderBy(F.xxhash64(F.lit(seed), *keys), *keys).select(*features).take(SEED_SAMPLE_ROWS)
-    if not sample:
-        return np.zeros((1, len(features)))
-    attempts = min(2 * SEED_SAMPLE_ROWS // len(sample), 24)
-    centres = _steady(starting_centres(_steady(np.array(sample)), size, seed, attempts))
-    for _ in range(MAX_LLOYD_PASSES):
-        centres, gain = _lloyd_pass(vectors, features, centres, size)
-        if gain <= LLOYD_TOLERANCE:
+    candidates, error = np.zeros((1, len(features))), F.col("squared_error")
+    for number in range(clustering.seeding_passes):
+        waiting_time = -F.log1p(-uniform(F.lit(seed), F.lit(number), *keys)) / F.greatest(error, F.lit(_NO_ERROR))
+        ordered = with_nearest_centre(vectors, features, candidates).orderBy(waiting_time).select(*features)
+        drawn = ordered.take(_OVERSAMPLING * clustering.size)
+        if not drawn:
+            return candidates
+        candidates = np.unique(np.vstack([candidates, _steady(np.array(drawn))]), axis=0)
+    clusters = _clusters(vectors, features, candidates)
+    means, members = (np.array([cluster[name] for cluster in clusters]) for name in ("mean", "members"))
+    centres = _steady(starting_centres(_steady(means), members, clustering.size, seed))
+    for _ in range(clustering.max_passes):
+        centres, gain = _lloyd_pass(vectors, features, centres, clustering.size)
+        if gain <= clustering.tolerance:
             break
     return centres
 
@@ -85,13 +106,8 @@ def version_of(kind: str, parameters: Sequence | bytes) -> str:
     return f"{kind}-{hashlib.sha256(content).hexdigest()[:12]}"
 
 
-def _lloyd_pass(
-    vectors: DataFrame, features: Sequence[str], centres: np.ndarray, size: int
-) -> tuple[np.ndarray, float]:
-    """The means of the clusters, and the share of the error that moving there removes.
-
-    Codes that are spare, because the sample lacked variety or a cluster emptied, go to the worst-served vectors.
-    """
+def _clusters(vectors: DataFrame, features: Sequence[str], centres: np.ndarray) -> list[Row]:
+    """One summary for each centre that is the nearest of any row, in order."""
     clusters = (
         with_nearest_centre(vectors.select(*features), features, centres)
         .groupBy("code")
@@ -104,10 +120,20 @@ def _lloyd_pass(
         )
         .collect()
     )
-    clusters.sort(key=lambda cluster: cluster.code)
+    return sorted(clusters, key=lambda cluster: cluster.code)
+
+
+def _lloyd_pass(
+    vectors: DataFrame, features: Sequence[str], centres: np.ndarray, size: int
+) -> tuple[np.ndarray, float]:
+    """The means of the clusters, and the share of the error that moving there removes.
+
+    Codes that are spare, because the candidates lacked variety or a cluster emptied, go to the worst-served vectors.
+    """
+    clusters = _clusters(vectors, features, centres)
     error = sum(cluster.error for cluster in clusters)
     gain = sum(cluster.members * ((centres[cluster.code] - cluster.mean) ** 2).sum() for cluster in clusters)
-    served_worst = [cluster for cluster in clusters if cluster.worst_error > 1e-12]
+    served_worst = [cluster for cluster in clusters if cluster.worst_error > _NO_ERROR]
     served_worst.sort(key=lambda cluster: -cluster.worst_error)
     added = [cluster.worst for cluster in served_worst[: size - len(clusters)]]
     moved = _steady(np.array([cluster.mean for cluster in clusters] + added))

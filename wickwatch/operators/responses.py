@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from wickwatch.functions.candles import VALUES
 from wickwatch.functions.columns import record, translate
+from wickwatch.operators.user_model import MODEL_FAILED, VERSIONS
+from wickwatch.operators.validation import STATUS_CODES, is_accepted
 from wickwatch.sources.requests import is_batch
 from wickwatch.sources.sinks import json_text
 
 _ITEM = ("request_no", "item_pos")
-_VERSIONS = ("model_version", "tokenizer_version")
 
 
 def assemble_responses(forecasts: DataFrame) -> DataFrame:
@@ -21,15 +22,15 @@ def assemble_responses(forecasts: DataFrame) -> DataFrame:
     """
     point = record(timestamp=F.col("ts"), **{name: F.coalesce(name, F.lit(0.0)) for name in VALUES})
     return (
-        forecasts.groupBy(*_ITEM, "route", "series_id", *_VERSIONS)
+        forecasts.groupBy(*_ITEM, "route", "series_id", *VERSIONS)
         .agg(F.sort_array(F.collect_list(point)).alias("prediction"))
-        .select(*_ITEM, "route", "series_id", "prediction", F.size("prediction").alias("point_count"), *_VERSIONS)
+        .select(*_ITEM, "route", "series_id", "prediction", F.size("prediction").alias("point_count"), *VERSIONS)
     )
 
 
 def response_documents(responses: DataFrame) -> DataFrame:
     """One JSON text per request: its response for a single request, a list in item order for a batch."""
-    response = F.struct(*_ITEM, "series_id", "prediction", *_VERSIONS)
+    response = F.struct(*_ITEM, "series_id", "prediction", *VERSIONS)
     answers = F.col("answers")
     return (
         responses.groupBy("request_no", "route")
@@ -38,6 +39,28 @@ def response_documents(responses: DataFrame) -> DataFrame:
     )
 
 
+def answer_documents(verdicts: DataFrame, scored: DataFrame) -> DataFrame:
+    """Add to each request of `with_model_failures` its `document`: the responses to its `scored` items, or an error."""
+
+    def point(time: Column, candle: Column) -> Column:
+        return record(timestamp=time, **{name: candle[name] for name in VALUES})
+
+    response = F.struct("series_id", F.zip_with("horizon", "forecast", point).alias("prediction"), *VERSIONS)
+    in_order = F.sort_array(F.collect_list(F.struct("item_pos", response.alias("response"))))["response"]
+    responses = F.col("responses")
+    error = record(
+        error=F.when(F.col("status_code") == STATUS_CODES["invalid"], "ValidationError").otherwise("InternalError"),
+        message=_message(),
+        details=F.struct("outcome", "item_count", "bad_items", "failed_items"),
+        request_id=F.col("request_no").cast("string"),
+        timestamp=F.col("sent_at"),
+    )
+    answer = F.when(is_batch(), json_text(responses)).otherwise(json_text(responses[0]))
+    return verdicts.join(scored.groupBy("request_no").agg(in_order.alias("responses")), "request_no", "left").select(
+        *verdicts.columns, F.when(is_accepted(), answer).otherwise(json_text(error)).alias("document")
+    )
+
+
 def assemble_errors(refused: DataFrame, violations: DataFrame) -> DataFrame:
     """One row per refused request: its `status_code`, a kind of `error`, a `message`, and its violations as `details`.
 
@@ -45,17 +68,11 @@ def assemble_errors(refused: DataFrame, violations: DataFrame) -> DataFrame:
     """
     detail = F.struct("item_pos", "idx", "field", "rule", "value", "constraint")
     details = violations.groupBy("request_no").agg(F.sort_array(F.collect_list(detail)).alias("details"))
-    messages = {
-        "malformed": F.lit("the body is not a JSON object of the expected form"),
-        "invalid": F.format_string("%d of %d items failed validation", "bad_items", "item_count"),
-        "empty_batch": F.lit("the batch has no items"),
-        "mixed_parameters": F.concat(F.lit("the items differ in "), "differing"),
-    }
     return refused.join(details, "request_no", "left").select(
         "request_no",
         "status_code",
         F.when(F.col("details").isNull(), "BatchError").otherwise("ValidationError").alias("error"),
-        translate("outcome", messages).alias("message"),
+        _message().alias("message"),
         F.coalesce("details", F.array()).alias("details"),
         F.col("sent_at").alias("timestamp"),
     )
@@ -74,3 +91,15 @@ def check_one_forecast_per_item(items: DataFrame, forecasts: DataFrame, points:
         raise RuntimeError(
             f"item {wrong.item_pos} of request {wrong.request_no} has {wrong.surplus:+d} points against its horizon"
         )
+
+
+def _message() -> Column:
+    """Why a request was not answered, in words."""
+    messages = {
+        "malformed": F.lit("the body is not a JSON object of the expected form"),
+        "invalid": F.format_string("%d of %d items failed validation", "bad_items", "item_count"),
+        "empty_batch": F.lit("the batch has no items"),
+        "mixed_parameters": F.concat(F.lit("the items differ in "), "differing"),
+        MODEL_FAILED: F.lit("the model could not forecast every item"),
+    }
+    return translate("outcome", messages)

@@ -10,12 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from wickwatch.functions.arrays import tail
+from wickwatch.functions.calls import ERROR
 from wickwatch.functions.candles import VALUES
 from wickwatch.models.scoring import SeriesModel, score_batch
 from wickwatch.settings import ForecastSettings
 
 ModelLoader = Callable[[], SeriesModel]
 
+VERSIONS = ("model_version", "tokenizer_version")
+
+# The outcome of an accepted request on one of whose items the model fails.
+MODEL_FAILED = "model_failed"
+
 
 def model_input_digest(settings: ForecastSettings) -> Column:
     """A digest of all that `run_model` hands to a model. Rows with equal digests need only one call."""
@@ -23,7 +29,7 @@ def model_input_digest(settings: ForecastSettings) -> Column:
 
 
 def run_model(inputs: DataFrame, keep: Sequence[str], load_model: ModelLoader, settings: ForecastSettings) -> DataFrame:
-    """Per input row: the columns to `keep`, its `horizon`, and the model's `forecast` or else its `error`.
+    """Per input row: the columns to `keep`, its `horizon`, the model's `forecast` or else its `error`, and versions.
 
     Inputs are those of `forecast_candles` plus the candles' `timestamps`. `load_model` is called once per
     task that has rows, on the executor, so it may read weights; if it fails, the job fails.
@@ -39,19 +45,34 @@ def run_model(inputs: DataFrame, keep: Sequence[str], load_model: ModelLoader, s
             yield pa.record_batch({**{name: batch[name] for name in passed}, **score_batch(batch, model, clip)})
 
     candle = StructType([StructField(name, DoubleType()) for name in VALUES])
-    schema = StructType(
-        [*inputs.select(*passed).schema, StructField("forecast", ArrayType(candle)), StructField("error", StringType())]
-    )
+    texts = [StructField(name, StringType()) for name in ("error", *VERSIONS)]
+    schema = StructType([*inputs.select(*passed).schema, StructField("forecast", ArrayType(candle)), *texts])
     return inputs.select(*passed, *_context(settings), "parameters").mapInArrow(score, schema)
 
 
 def forecast_rows(scored: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The result of `run_model` as one row per step: the columns to `keep`, step, ts and the six values."""
+    """The result of `run_model` as one row per step: the columns to `keep`, step, ts, the six values and versions."""
     points = F.posexplode(F.arrays_zip("horizon", "forecast")).alias("pos", "point")
-    return (
-        scored.where(F.col("error").isNull())
-        .select(*keep, points)
-        .select(*keep, (F.col("pos") + 1).alias("step"), F.col("point.horizon").alias("ts"), "point.forecast.*")
+    step, ts = (F.col("pos") + 1).alias("step"), F.col("point.horizon").alias("ts")
+    answered = scored.where(F.col("error").isNull()).select(*keep, *VERSIONS, points)
+    return answered.select(*keep, step, ts, "point.forecast.*", *VERSIONS)
+
+
+def with_model_failures(judged: DataFrame, scored: DataFrame) -> DataFrame:
+    """Give the judged requests whose items were `scored` their number of `failed_items` and the first `error`.
+
+    As in the service, one failed item turns its whole request into an internal error.
+    """
+    failed = F.col("error").isNotNull()
+    failures = scored.groupBy("request_no").agg(
+        F.count_if(failed).cast("int").alias("failed_items"),
+        F.min_by("error", F.when(failed, F.col("item_pos"))).alias("error"),
+    )
+    return judged.join(failures, "request_no", "left").withColumns(
+        {
+            "outcome": F.when(failed, MODEL_FAILED).otherwise(F.col("outcome")),
+            "status_code": F.when(failed, ERROR).otherwise(F.col("status_code")),
+        }
     )
 
 

@@ -237,8 +237,7 @@ def forecast_accuracy(
         .where(context_rows >= min(MIN_HISTORY, settings.lookback)),
         closes=F.slice("whole", 1, context_rows),
         actual=tail(F.col("whole"), steps),
-        parameters=default_parameters(settings),
-    )
+    ).withColumn("parameters", default_parameters(settings))
     for method in METHODS:
         series = forecast_closes(series, method, method, F.lit(steps), settings.seed)
     forecasts = F.array(*(record(method=F.lit(method), forecast=F.col(method)) for method in METHODS))

@@ -2,31 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickwatch.functions.candles import VALUES, cell_of, coarse_token, fine_token, scaled
-from wickwatch.functions.columns import aliased, record
+from wickwatch.functions.candles import VALUES, scaled
+from wickwatch.functions.clock import date_of
+from wickwatch.functions.columns import aliased
 from wickwatch.functions.numeric import log_return
 from wickwatch.kernels.smoothing import best_smoothing
 from wickwatch.models.examples import RollingMedian
-from wickwatch.operators.history import in_time_order, with_series_moments
-from wickwatch.operators.learning import fit_centres, fit_linear, linear_prediction, version_of, with_nearest_centre
+from wickwatch.operators.forecasting import as_valid_candles
+from wickwatch.operators.history import history, in_time_order, nightly_histories, series_inputs, with_series_moments
+from wickwatch.operators.learning import (
+    Clustering,
+    fit_centres,
+    fit_linear,
+    linear_prediction,
+    version_of,
+    with_nearest_centre,
+)
 from wickwatch.operators.ordered import numbered, with_distant_neighbours, with_neighbours
-from wickwatch.operators.user_model import ModelLoader, forecast_rows, run_model
+from wickwatch.operators.user_model import VERSIONS, ModelLoader, forecast_rows, run_model
 from wickwatch.settings import DEFAULT_FORECAST, MIN_HISTORY, ForecastSettings
 from wickwatch.sources.inputs import read_contexts, read_history, read_series_inputs
 from wickwatch.sources.saved_models import read_model
-from wickwatch.sources.sinks import OutputFolder, by_column, cached, materialise
-from wickwatch.sources.tables import literal_rows
+from wickwatch.sources.sinks import OutputFolder, Partitioning, cached, materialise
+from wickwatch.sources.tables import literal_rows, read_table
 
-CODEBOOK_SIZE = 32
 RETURN_LAGS = 5
 TRAINING_SHARE = 0.8
 
-# A log return is tokenised in steps of 0.02%.
-CELLS_PER_RETURN = 5000
-
 
 def forecast_user_model(
     spark: SparkSession,
@@ -41,7 +48,48 @@ def forecast_user_model(
     Writes `model_forecasts`, and `failed_series` with the error of each series that the model could not handle.
     """
     forecasts = _score_series(spark, input_dir, OutputFolder(spark, output_dir), load_model, settings)
-    return forecasts.drop("ts")
+    return forecasts.drop("ts", *VERSIONS)
+
+
+def forecast_backfill(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    load_model: ModelLoader = RollingMedian,
+    first_night: str = "0001-01-01",
+    last_night: str = "9999-12-31",
+    settings: ForecastSettings = DEFAULT_FORECAST,
+) -> DataFrame:
+    """Run a `SeriesModel` as it would have run on past nights, and set each forecast beside the close that followed.
+
+    A series is due at the midnight `as_of` after each day on which it received a usable candle, and the model sees
+    only rows received before then. `actual_close` is that of the step-th later candle in the final history, or null.
+
+    Replaces the nights from `first_night` to `last_night` in `backfilled_forecasts`, which it returns, and in
+    `failed_nights`, which has the error of each series and night that the model could not handle.
+    """
+    output, feed = OutputFolder(spark, output_dir), read_table(spark, input_dir, "candles")
+    start, end = (F.lit(night).cast("timestamp_ntz") for night in (first_night, last_night))
+    known = nightly_histories(feed.where(F.col("received_at") < end), settings.max_context, F.col("as_of") >= start)
+    inputs = series_inputs(known, settings.max_context, settings).withColumns(
+        {name: F.col("series_id")[name] for name in ("series_id", "as_of")}
+    )
+    closes = materialise(numbered(history(feed).select("series_id", "ts", "close"), in_time_order(), "place", "length"))
+    origins = closes.select("series_id", F.col("ts").alias("origin_ts"), "place")
+    run = ["series_id", "as_of", "origin_ts", "context_rows"]
+    scored = materialise(run_model(inputs, run, load_model, settings))
+    forecasts = (
+        forecast_rows(scored.join(origins, ["series_id", "origin_ts"]), [*run, "place"])
+        .withColumn("place", F.col("place") + F.col("step"))
+        .join(closes.select("series_id", "place", F.col("close").alias("actual_close")), ["series_id", "place"], "left")
+        .select("series_id", "as_of", "step", "origin_ts", "context_rows", *VALUES, "actual_close", *VERSIONS)
+    )
+    by_night = Partitioning("night", date_of("as_of"), gather=True)
+    table = output.table("backfilled_forecasts", by_night)
+    nights = table.partition_names(scored)
+    output.table("failed_nights", by_night).replace_partitions(scored.select(*run, "error").dropna(), nights)
+    return table.replace_partitions(forecasts, nights).drop(*VERSIONS)
 
 
 def pretrained_model_forecast(
@@ -54,19 +102,36 @@ def pretrained_model_forecast(
 ) -> DataFrame:
     """Score every series with a saved tokenizer and autoregressive model: scale, clip, encode, sample, decode.
 
-    `model_dir` holds a `codebook` with a `network.onnx`, or is the output folder of `token_model_training`.
-    This package ships no weights, so without a folder that stand-in is first trained on the same feed.
+    `model_dir` is required, since this package ships no weights. It holds a `codebook` with a `network.onnx`, or is the
+    output folder of `token_model_training`. Nothing is learned here. Decoded values are mended into valid candles.
 
-    Writes `model_forecasts` and `failed_series`.
+    Writes `model_forecasts` with both versions, and `failed_series`.
     """
-    output = OutputFolder(spark, output_dir)
     if model_dir is None:
-        model_dir = output.path
-        token_model_training(spark, input_dir, model_dir, settings=settings)
+        raise ValueError("give the model_dir of a saved model; token_model_forecast trains a simple one instead")
     model = read_model(spark, model_dir, settings)
-    return _score_series(spark, input_dir, output, model.load, settings).withColumns(
-        {"model_version": F.lit(model.model_version), "tokenizer_version": F.lit(model.tokenizer_version)}
-    )
+
+    def finish(forecasts: DataFrame) -> DataFrame:
+        return as_valid_candles(forecasts).withColumns({name: F.lit(getattr(model, name)) for name in VERSIONS})
+
+    return _score_series(spark, input_dir, OutputFolder(spark, output_dir), model.load, settings, finish)
+
+
+def token_model_forecast(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    clustering: Clustering = Clustering(),
+    settings: ForecastSettings = DEFAULT_FORECAST,
+) -> DataFrame:
+    """Learn a codebook and a table of code transitions from the feed, and forecast every series with them.
+
+    Writes the tables of `token_model_training`, `model_forecasts` with both versions, and `failed_series`.
+    """
+    folder = OutputFolder(spark, output_dir).path
+    token_model_training(spark, input_dir, folder, clustering=clustering, settings=settings)
+    return pretrained_model_forecast(spark, input_dir, folder, model_dir=folder, settings=settings)
 
 
 def token_model_training(
@@ -74,16 +139,17 @@ def token_model_training(
     input_dir: str,
     output_dir: str | None = None,
     *,
+    clustering: Clustering = Clustering(),
     settings: ForecastSettings = DEFAULT_FORECAST,
 ) -> DataFrame:
-    """Train what `pretrained_model_forecast` loads: a codebook, and how often each code follows each other.
+    """Train and save a simple token model: a codebook, and how often each code follows each other.
 
     Writes the tables of `candle_codebook` and returns `code_transitions`, which it writes too.
     """
     output = OutputFolder(spark, output_dir)
-    codes = candle_codebook(spark, input_dir, output.path, settings=settings).drop("squared_error")
+    codes = candle_codebook(spark, input_dir, output.path, clustering=clustering, settings=settings)
     transitions = (
-        with_neighbours(codes, in_time_order(), next_code=("code", 1))
+        with_neighbours(codes.drop("squared_error"), in_time_order(), next_code=("code", 1))
         .dropna()
         .groupBy("code", "next_code")
         .agg(F.count("*").alias("observed"))
@@ -96,7 +162,7 @@ def candle_codebook(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    size: int = CODEBOOK_SIZE,
+    clustering: Clustering = Clustering(),
     settings: ForecastSettings = DEFAULT_FORECAST,
 ) -> DataFrame:
     """Learn a tokenizer, a k-means codebook of scaled candles shared by all series, and encode every candle.
@@ -109,7 +175,7 @@ def candle_codebook(
         *keys, *aliased({name: scaled(name, settings.clip) for name in VALUES})
     )
     with cached(vectors):
-        centres = fit_centres(vectors, keys, VALUES, size, settings.seed)
+        centres = fit_centres(vectors, keys, VALUES, clustering, settings.seed)
         version = version_of("codebook", centres)
         entries = [
             {"code": code, **dict(zip(VALUES, centre)), "tokenizer_version": version}
@@ -163,44 +229,18 @@ def pooled_return_model(spark: SparkSession, input_dir: str, output_dir: str | N
     return scored
 
 
-def next_token_model(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, model_version: str = "next-token-1"
-) -> DataFrame:
-    """Count, across all series, which coarse return token follows which, and which fine token refines which.
-
-    Writes `next_token_tables`, a folder per stage, with the model version.
-    """
-    closes = read_history(spark, input_dir).select("series_id", "ts", "close")
-    triples = with_neighbours(closes, in_time_order(), previous=("close", -1), before=("close", -2))
-    cell, earlier = F.col("cell"), F.col("earlier_cell")
-    observations = F.array(
-        record(stage=F.lit("coarse"), given_token=coarse_token(earlier), next_token=coarse_token(cell)),
-        record(stage=F.lit("fine"), given_token=coarse_token(cell), next_token=fine_token(cell)),
-    )
-    same_given = Window.partitionBy("stage", "given_token")
-    tables = (
-        triples.select(
-            cell_of(log_return(F.col("close"), F.col("previous")), CELLS_PER_RETURN).alias("cell"),
-            cell_of(log_return(F.col("previous"), F.col("before")), CELLS_PER_RETURN).alias("earlier_cell"),
-        )
-        .select(F.inline(observations))
-        .dropna()
-        .groupBy("stage", "given_token", "next_token")
-        .agg(F.count("*").alias("observed"))
-        .withColumn("probability", F.col("observed") / F.sum("observed").over(same_given))
-        .withColumn("model_version", F.lit(model_version))
-    )
-    stored = OutputFolder(spark, output_dir).table("next_token_tables", by_column("stage")).overwrite(tables)
-    return stored.drop("model_version")
-
-
 def _score_series(
-    spark: SparkSession, input_dir: str, output: OutputFolder, load_model: ModelLoader, settings: ForecastSettings
+    spark: SparkSession,
+    input_dir: str,
+    output: OutputFolder,
+    load_model: ModelLoader,
+    settings: ForecastSettings,
+    finish: Callable[[DataFrame], DataFrame] = lambda forecasts: forecasts,
 ) -> DataFrame:
     inputs = read_series_inputs(spark, input_dir, settings.max_context, settings)
     with cached(run_model(inputs, ["series_id"], load_model, settings)) as scored:
         output.table("failed_series").overwrite(scored.select("series_id", "error").dropna())
-        return output.table("model_forecasts").overwrite(forecast_rows(scored, ["series_id"]))
+        return output.table("model_forecasts").overwrite(finish(forecast_rows(scored, ["series_id"])))
 
 
 def _return_examples(candles: DataFrame) -> DataFrame:

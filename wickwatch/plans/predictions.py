@@ -10,14 +10,26 @@ from wickwatch.functions.candles import VALUES
 from wickwatch.models.examples import RollingMedian
 from wickwatch.operators.forecasting import forecast_candles, with_horizon_steps
 from wickwatch.operators.joins import lookup, salted_join
-from wickwatch.operators.responses import assemble_responses, check_one_forecast_per_item, response_documents
-from wickwatch.operators.user_model import ModelLoader, forecast_rows, model_input_digest, run_model
+from wickwatch.operators.responses import (
+    answer_documents,
+    assemble_responses,
+    check_one_forecast_per_item,
+    response_documents,
+)
+from wickwatch.operators.user_model import (
+    VERSIONS,
+    ModelLoader,
+    forecast_rows,
+    model_input_digest,
+    run_model,
+    with_model_failures,
+)
 from wickwatch.operators.validation import accepted_items, judge_requests, rejected, without_accepted_bodies
 from wickwatch.settings import BATCH_ROUTE, DEFAULT_FORECAST, SINGLE_ROUTE, ForecastSettings
 from wickwatch.sources.inputs import distinct_requests
 from wickwatch.sources.sinks import OutputFolder, by_date, cached, materialise
 
-_FORECAST_COLUMNS = ("step", "series_id", "ts", *VALUES, "model_version", "tokenizer_version")
+_FORECAST_COLUMNS = ("step", "series_id", "ts", *VALUES, *VERSIONS)
 
 
 def predict_single(
@@ -29,7 +41,8 @@ def predict_single(
 ) -> DataFrame:
     """Answer single-series requests: one candle per prediction timestamp, under the request's own parameters.
 
-    Writes `single_forecasts`, divided by the date of the request, and `single_rejects` with the reasons.
+    Adds to `single_forecasts`, which it returns, and to `single_rejects` with the reasons. Both are divided by the date
+    of the request.
     """
     forecasts = _answer(distinct_requests(spark, input_dir, SINGLE_ROUTE), "single", output_dir, settings)
     return forecasts.select("request_no", *_FORECAST_COLUMNS)
@@ -45,7 +58,8 @@ def predict_batch(
 ) -> DataFrame:
     """Answer batch requests item by item. An empty batch, a bad item or unequal parameters reject it whole.
 
-    Writes `batch_forecasts`, divided by the date of the request, and `batch_rejects` with the reasons.
+    Adds to `batch_forecasts`, which it returns, and to `batch_rejects` with the reasons. Both are divided by the date
+    of the request.
     """
     requests = distinct_requests(spark, input_dir, BATCH_ROUTE)
     forecasts = _answer(requests, "batch", output_dir, settings, allow_mixed_parameters)
@@ -65,20 +79,50 @@ def predict_with_model(
     A model call costs far more than a join, so items with equal context, horizon and parameters share one.
     As in the service, an item on which the model fails takes its whole request with it.
 
-    Writes `model_answers`, divided by the date of the request, `model_rejects`, and `failed_items` with the errors.
+    Adds to `model_answers` and `model_rejects`, divided by the date of the request. Writes `failed_items` with the
+    errors of this run.
     """
     output = OutputFolder(spark, output_dir)
     identity = ["request_no", "item_pos", "series_id", "sent_at"]
     with cached(without_accepted_bodies(judge_requests(distinct_requests(spark, input_dir), settings))) as judged:
-        output.table("model_rejects").overwrite(rejected(judged))
+        _upsert_requests(output, "model_rejects", rejected(judged))
         items = accepted_items(judged, "sent_at").withColumn("input", model_input_digest(settings))
         asked = materialise(items.select(*identity, "input"))
         scored = materialise(run_model(items.dropDuplicates(["input"]), ["input"], load_model, settings))
     failures = lookup(asked, scored.select("input", "error").dropna(), "input", "request_no", "inner")
     failed = output.table("failed_items").overwrite(failures.drop("input"))
     answers = salted_join(asked.join(failed, "request_no", "left_anti"), scored, ["input"], "request_no", "inner")
-    stored = output.table("model_answers", by_date("sent_at")).overwrite(forecast_rows(answers, identity))
-    return stored.select("request_no", "item_pos", "step", "series_id", "ts", *VALUES)
+    stored = _upsert_requests(output, "model_answers", forecast_rows(answers, identity))
+    return stored.select("request_no", "item_pos", *_FORECAST_COLUMNS)
+
+
+def answer_requests(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    load_model: ModelLoader = RollingMedian,
+    settings: ForecastSettings = DEFAULT_FORECAST,
+) -> DataFrame:
+    """Give every request exactly one JSON document: the versioned forecasts of a `SeriesModel`, or an error.
+
+    A request is validated first. If the model fails on any of its items it gets the outcome `model_failed` and status
+    500, and no other request is harmed. A request that has an answer keeps it and is not looked at again.
+
+    Adds to `answers`, divided by the date of the request, and returns that table.
+    """
+    table = OutputFolder(spark, output_dir).table("answers", by_date("sent_at"))
+    requests = distinct_requests(spark, input_dir)
+    answered = table.partitions_of(requests.select("request_no", "sent_at"))
+    unanswered = requests.join(answered, "request_no", "left_anti")
+    with cached(judge_requests(unanswered, settings).drop("body")) as judged:
+        items = accepted_items(judged)
+        scored = materialise(run_model(items, ["request_no", "item_pos", "series_id"], load_model, settings))
+        points = F.when(F.col("error").isNull(), F.size("forecast")).otherwise(F.size("horizon"))
+        check_one_forecast_per_item(items, scored, points)
+        documents = answer_documents(with_model_failures(judged.drop("items"), scored), scored)
+        columns = ["request_no", "outcome", "status_code", "failed_items", "document"]
+        return table.append(documents.select(*columns, "sent_at", "error")).select(*columns)
 
 
 def forecast_responses(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -107,13 +151,19 @@ def _answer(
     settings: ForecastSettings,
     allow_mixed_parameters: bool = False,
 ) -> DataFrame:
-    """Forecast the accepted requests and set the others aside. Both tables are replaced, so reruns add nothing."""
+    """Forecast the accepted requests and set the others aside. A request that comes again is answered anew."""
     output = OutputFolder(requests.sparkSession, output_dir)
     verdicts = judge_requests(requests, settings, allow_mixed_parameters=allow_mixed_parameters)
     with cached(without_accepted_bodies(verdicts)) as judged:
-        output.table(f"{kind}_rejects").overwrite(rejected(judged))
+        _upsert_requests(output, f"{kind}_rejects", rejected(judged))
         items = accepted_items(judged, "sent_at")
         forecasts = forecast_candles(items, ["request_no", "item_pos", "series_id", "sent_at"], settings)
-        stored = output.table(f"{kind}_forecasts", by_date("sent_at")).overwrite(forecasts)
-        check_one_forecast_per_item(items, stored, F.lit(1))
+        table = output.table(f"{kind}_forecasts", by_date("sent_at"))
+        stored = table.upsert(forecasts, ["request_no"])
+        written = table.partitions_of(judged, like=forecasts).groupBy("request_no", "item_pos").count()
+        check_one_forecast_per_item(items, written.join(items, "request_no", "left_semi"), F.col("count"))
     return stored
+
+
+def _upsert_requests(output: OutputFolder, name: str, rows: DataFrame) -> DataFrame:
+    return output.table(name, by_date("sent_at")).upsert(rows, ["request_no"])
