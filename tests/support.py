@@ -47,8 +47,7 @@ def rows(frame, *columns):
 
 def result_sql():
     """For each job whose result SQL can state, the DuckDB query that is named after it in a `_sql` module."""
-    modules = [module for module in job_modules() if module.__name__.endswith("_sql")]
-    stated = {name: text for module in modules for name, text in vars(module).items()}
+    stated = {name: text for module in job_modules(sql=True) for name, text in vars(module).items()}
     return {name: stated[name.upper()] for name in jobs() if name.upper() in stated}
 
 

@@ -22,11 +22,12 @@ def jobs() -> dict[str, Job]:
     }
 
 
-def job_modules() -> Iterator[ModuleType]:
-    """Every module of `plans` and `streaming`."""
+def job_modules(sql: bool = False) -> Iterator[ModuleType]:
+    """The modules of `plans` and `streaming` that hold jobs, or those beside them that state their results in SQL."""
     for package in (plans, streaming):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            yield importlib.import_module(entry.name)
+            if entry.name.endswith("_sql") == sql:
+                yield importlib.import_module(entry.name)
 
 
 def _is_job(member: object, module: ModuleType) -> bool:

@@ -18,6 +18,7 @@ SECURITY_EVENTS = "api_security_events_total"
 RATE_LIMIT_HITS = "api_rate_limit_hits_total"
 CONCURRENT_REQUESTS = "api_concurrent_requests"
 DURATION_SUM = "api_request_duration_seconds_sum"
+DURATION_COUNT = "api_request_duration_seconds_count"
 DURATION_BUCKETS = "api_request_duration_seconds_bucket"
 INFERENCE_BUCKETS = "api_model_inference_seconds_bucket"
 INPUT_SIZE_BUCKETS = "api_prediction_input_size_bucket"

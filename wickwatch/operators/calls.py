@@ -8,17 +8,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwatch.functions.calls import UNKNOWN, stated_caller
-from wickwatch.functions.clock import MINUTE, milliseconds, period, truncate
-from wickwatch.functions.columns import first_match, non_empty, record
-from wickwatch.operators.joins import lookup
+from wickwatch.functions.clock import MINUTE, milliseconds, period, seconds_between, truncate
+from wickwatch.functions.columns import first_match, is_true, non_empty, record
+from wickwatch.operators.joins import HEAVY_BLOCK_MIN_BYTES, MAX_DIVIDED_KEYS, broadcast_heaviest, lookup
+from wickwatch.operators.sizing import estimated_bytes
 from wickwatch.settings import ServicePolicy
 
 # Addresses that count as the machine itself, and the paths that the access gate never checks.
 LOOPBACK_HOSTS = ("127.0.0.1", "::1", "localhost")
 UNGUARDED_PATHS = ("/v1/healthz", "/v1/readyz", "/metrics", "/v1/metrics")
 
-# Calls are put in order in blocks this long. Even those of the whole fleet in one block fit a task.
+# Calls are put in order in blocks this long. A block with a burst of more events is cut into milliseconds.
 CALL_BLOCK_SECONDS = 10
+BURST_EVENTS = 1_000_000
 
 
 def with_policy(rows: DataFrame, services: DataFrame, defaults: ServicePolicy, names: Sequence[str]) -> DataFrame:
@@ -76,22 +78,26 @@ def rate_limited_calls(calls: DataFrame, services: DataFrame, defaults: ServiceP
     )
 
 
+def took_time() -> Column:
+    """Whether a call's latency rounds to at least a microsecond."""
+    return F.col("latency_ms") * 1000 >= 0.5
+
+
 def count_in_flight(calls: DataFrame, scopes: Mapping[str, Sequence[str]], keep: Sequence[str]) -> DataFrame:
-    """Per call that took any time: the columns to `keep`, `started_at`, and how many were in flight then per scope.
+    """Per call: the columns to `keep`, `started_at`, and how many were in flight then per scope.
 
     A call is in flight from `started_at`, included, until `latency_ms` in whole microseconds later, excluded.
+    One that took no time, or an unknown time, sees the others but is never in flight itself.
     A scope is named by its result column and given by the columns that calls must share; none means all calls.
     Starts count up and ends count down along the time line, which is cut into blocks. Each block is headed by
     rows that carry in what was in flight when it began, so even the widest scope is counted in parallel.
     """
     keys = sorted({key for columns in scopes.values() for key in columns})
-    start, end = F.col("started_at"), F.col("started_at") + milliseconds("latency_ms")
-    changes = F.array(record(time=start, change=F.lit(1)), record(time=end, change=F.lit(-1)))
-    events = (
-        calls.where(F.col("latency_ms") * 1000 >= 0.5)
-        .select(*keep, *keys, F.inline(changes))
-        .withColumn("block", period("time", CALL_BLOCK_SECONDS))
-    )
+    start, end = F.col("started_at"), F.when(took_time(), F.col("started_at") + milliseconds("latency_ms"))
+    changes = F.array(record(time=start, change=is_true(took_time()).cast("int")), record(time=end, change=F.lit(-1)))
+    events = calls.select(*dict.fromkeys([*keep, *keys]), F.inline(changes)).dropna(subset="time")
+    events = _with_blocks(events, may_have_bursts=estimated_bytes(calls) >= HEAVY_BLOCK_MIN_BYTES)
+    shared_keys = [key for key in keys if all(key in columns for columns in scopes.values())]
 
     def in_scope(name: str) -> Column:
         return record(scope=F.lit(name), **{key: F.when(F.lit(key in scopes[name]), F.col(key)) for key in keys})
@@ -111,8 +117,20 @@ def count_in_flight(calls: DataFrame, scopes: Mapping[str, Sequence[str]], keep:
 
     return (
         events.unionByName(carried_in, allowMissingColumns=True)
-        .repartition("block")
+        .repartition("block", *shared_keys)
         .withColumns({name: level(name) for name in scopes})
-        .where(F.col("scope").isNull() & (F.col("change") > 0))
+        .where(F.col("scope").isNull() & (F.col("change") >= 0))
         .select(*keep, F.col("time").alias("started_at"), *scopes)
     )
+
+
+def _with_blocks(events: DataFrame, may_have_bursts: bool) -> DataFrame:
+    """Add a `block` that rises with `time`."""
+    events = events.withColumn("block", period("time", CALL_BLOCK_SECONDS))
+    if not may_have_bursts:
+        return events
+    heavy = events.groupBy("block").count().where(F.col("count") > BURST_EVENTS)
+    millisecond = F.floor(seconds_between(truncate("time", CALL_BLOCK_SECONDS), "time") * 1000)
+    finer = F.col("block") * (CALL_BLOCK_SECONDS * 1000) + F.when(F.col("count").isNull(), 0).otherwise(millisecond)
+    marked = events.join(broadcast_heaviest(heavy, "count", MAX_DIVIDED_KEYS), "block", "left")
+    return marked.withColumn("block", finer).drop("count")

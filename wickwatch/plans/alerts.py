@@ -1,19 +1,23 @@
-"""Jobs that run the alert rules over stored samples: episodes, notifications and how the rules behaved."""
+"""Jobs that run the alert rules over stored samples: episodes, notifications, incidents and how the rules behaved."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickwatch.functions.calls import stated_caller
 from wickwatch.functions.clock import HOUR, TICK, TICKS_PER_DAY, TICKS_PER_MINUTE, seconds, tick_of, tick_time
 from wickwatch.functions.columns import aliased, translate
 from wickwatch.operators.alerting import ALERT_RULES, Rule, firing_tick, holding_ticks
+from wickwatch.operators.metric_windows import WINDOW
 from wickwatch.operators.ordered import Ordering, with_neighbours
 from wickwatch.operators.spans import coverage, merge_spans
+from wickwatch.sources.inputs import read_calls
+from wickwatch.sources.logs import LEVELS, is_record, may_say, parse_lines
 from wickwatch.sources.sinks import OutputFolder, materialise
-from wickwatch.sources.tables import read_table
+from wickwatch.sources.tables import read_documents, read_table
 
 # Where alerts of each severity are sent, how long a new group waits, and how often it is announced again.
 RECEIVERS = {"critical": "critical-alerts", "warning": "warning-alerts"}
@@ -21,6 +25,8 @@ DEFAULT_RECEIVER = "default"
 GROUP_WAIT = 10
 REPEAT_INTERVAL = 12 * HOUR
 
+PROBLEM_LEVELS = LEVELS[LEVELS.index("WARNING") :]
+
 
 def alert_evaluation(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, rules: Sequence[Rule] = ALERT_RULES
@@ -82,6 +88,52 @@ def alert_notifications(
     return output.table("notification_outbox").overwrite(notifications)
 
 
+def incident_reports(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, rules: Sequence[Rule] = ALERT_RULES
+) -> DataFrame:
+    """Gather for every fired alert what its instance's calls and logs showed, from one window before it to its end.
+
+    A report counts calls, failures (500 and above), refusals (400 to 499) and log lines of level WARNING or worse, and
+    names the slowest call, the busiest caller and the commonest such message. Ties go to the least id or text.
+    Evidence is summed per tick before it meets the episodes. Writes `alert_episodes` and `incidents`, replacing both.
+    """
+    output = OutputFolder(spark, output_dir)
+    key, moment = ["instance_id", "rule", "subject", "pending_at"], ["instance_id", "tick"]
+    episodes = alert_evaluation(spark, input_dir, output.path, rules=rules).select(*key, "last_at", "severity")
+    span = F.sequence(tick_of("pending_at") - WINDOW // TICK + 1, tick_of("last_at"))
+    ticks = episodes.select(*key, F.explode(span).alias("tick"))
+
+    def commonest(text: str, count: str) -> Column:
+        return F.min(F.struct(-F.col(count), text))[text].alias(f"top_{text}")
+
+    code, latency = F.col("status_code"), F.col("latency_ms")
+    counts = {"calls": F.lit(True), "failed_calls": code >= 500, "refused_calls": code.between(400, 499)}
+    summed = [*(F.sum(name).alias(name) for name in counts), F.min("slowest").alias("slowest")]
+    needed = ("instance_id", "started_at", "container", "client_host", "status_code", "latency_ms")
+    calls = (
+        read_calls(spark, input_dir, *needed)
+        .groupBy("instance_id", tick_of("started_at").alias("tick"), stated_caller().alias("caller"))
+        .agg(
+            *(F.count_if(condition).alias(name) for name, condition in counts.items()),
+            F.min(F.when(latency.isNotNull(), F.struct(-latency, "call_id"))).alias("slowest"),
+        )
+    )
+    by_caller = calls.join(ticks, moment).groupBy(*key, "caller").agg(*summed)
+    call_evidence = by_caller.groupBy(*key).agg(*summed, commonest("caller", "calls"))
+
+    lines = parse_lines(read_documents(spark, input_dir, "service_logs", may_say(*PROBLEM_LEVELS)), keys=())
+    problems = lines.where(is_record() & F.col("level").isin(*PROBLEM_LEVELS))
+    per_tick = problems.groupBy("instance_id", tick_of("ts").alias("tick"), "message").count()
+    by_message = per_tick.join(ticks, moment).groupBy(*key, "message").agg(F.sum("count").alias("lines"))
+    log_evidence = by_message.groupBy(*key).agg(F.sum("lines").alias("problem_lines"), commonest("message", "lines"))
+
+    reports = episodes.join(call_evidence, key, "left").join(log_evidence, key, "left").fillna(0)
+    slowest = F.col("slowest.call_id").alias("slowest_call_id")
+    return output.table("incidents").overwrite(
+        reports.select(*episodes.columns, *counts, slowest, "top_caller", "problem_lines", "top_message")
+    )
+
+
 def alert_review(
     spark: SparkSession, input_dir: str, *, rules: Sequence[Rule] = ALERT_RULES, flap_minutes: int = 10
 ) -> DataFrame:
@@ -114,10 +166,10 @@ def alert_review(
 
 
 def _instance_services(samples: DataFrame) -> DataFrame:
-    """Each instance's service: the one that most of its samples name, so that a stray row splits no episode."""
+    """Each instance's service: the least of those that most samples name, so that a stray row splits no episode."""
     return (
         samples.groupBy("instance_id", "service")
         .count()
         .groupBy("instance_id")
-        .agg(F.max(F.struct("count", "service"))["service"].alias("service"))
+        .agg(F.min(F.struct(-F.col("count"), "service"))["service"].alias("service"))
     )

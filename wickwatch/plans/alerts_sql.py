@@ -1,5 +1,6 @@
 """What the alert jobs return, stated in plain DuckDB SQL for the tests to compare with."""
 
+from wickwatch.plans.logs_sql import LOG_INGEST
 from wickwatch.plans.metrics_sql import FIVE_MINUTES, QUANTILES
 
 ALERT_RUNS = f"""{FIVE_MINUTES}, {QUANTILES.format(owner="instance_id")},
@@ -42,7 +43,9 @@ runs AS (
         FROM holding)
     GROUP BY instance_id, rule, subject, severity, hold, run)"""
 
-_SERVICES = "SELECT instance_id, mode(service) AS service FROM points GROUP BY ALL"
+_SERVICES = """
+SELECT instance_id, first(service ORDER BY samples DESC, service) AS service
+FROM (SELECT instance_id, service, count(*) AS samples FROM metric_samples GROUP BY ALL) GROUP BY instance_id"""
 
 ALERT_EVALUATION = f"""
 WITH {ALERT_RUNS}
@@ -71,3 +74,26 @@ SELECT service, rule, count(DISTINCT instance_id) AS instances, count(*) AS runs
     coalesce(sum(epoch(last_at - firing_at) + 30) FILTER (firing_at <= last_at), 0) / 60 AS firing_minutes,
     count(*) FILTER (pause <= INTERVAL 10 MINUTE) AS flaps
 FROM spaced JOIN ({_SERVICES}) USING (instance_id) GROUP BY ALL"""
+
+INCIDENT_REPORTS = f"""
+WITH fired AS MATERIALIZED (SELECT row_number() OVER () AS episode, * FROM ({ALERT_EVALUATION})),
+seen AS (
+    SELECT DISTINCT episode, call_id, status_code, latency_ms,
+        coalesce(nullif(container, ''), nullif(client_host, ''), 'unknown') AS caller
+    FROM fired JOIN api_calls USING (instance_id)
+    WHERE started_at > pending_at - INTERVAL 5 MINUTE AND started_at <= last_at),
+said AS (
+    SELECT episode, message FROM fired JOIN ({LOG_INGEST}) USING (instance_id)
+    WHERE ts > pending_at - INTERVAL 5 MINUTE AND ts <= last_at AND level IN ('WARNING', 'ERROR', 'CRITICAL'))
+SELECT instance_id, rule, subject, pending_at, last_at, severity,
+    (SELECT count(*) FROM seen WHERE episode = f.episode) AS calls,
+    (SELECT count(*) FROM seen WHERE episode = f.episode AND status_code >= 500) AS failed_calls,
+    (SELECT count(*) FROM seen WHERE episode = f.episode AND status_code BETWEEN 400 AND 499) AS refused_calls,
+    (SELECT call_id FROM seen WHERE episode = f.episode AND latency_ms IS NOT NULL
+        ORDER BY latency_ms DESC, call_id LIMIT 1) AS slowest_call_id,
+    (SELECT caller FROM seen WHERE episode = f.episode
+        GROUP BY caller ORDER BY count(*) DESC, caller LIMIT 1) AS top_caller,
+    (SELECT count(*) FROM said WHERE episode = f.episode) AS problem_lines,
+    (SELECT message FROM said WHERE episode = f.episode
+        GROUP BY message ORDER BY count(*) DESC, message LIMIT 1) AS top_message
+FROM fired f"""

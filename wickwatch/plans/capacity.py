@@ -158,14 +158,13 @@ def latency_by_concurrency(
     """Show from real traffic what a load test would: latency and failures per device as concurrent calls rise.
 
     A call's `load` is the first of the `levels` that covers the calls in flight on its instance when it began,
-    or `overload`. Percentiles are exact and in seconds; `failure_rate` counts errors and timeouts.
+    or `overload`. Percentiles are exact and in seconds; `failure_rate` counts errors and timeouts. A call without a
+    latency adds no load and no percentile, but still counts as a call and perhaps as a failure.
     """
     calls = read_predictions(spark, input_dir, "instance_id", "started_at", "latency_ms", "status_code")
-    counted = count_in_flight(
-        _with_device(calls, read_table(spark, input_dir, "instances")),
-        {"in_flight": ["instance_id"]},
-        keep=["device", "latency_ms", "status_code"],
-    )
+    keep = ["call_id", "instance_id", "latency_ms", "status_code"]
+    swept = count_in_flight(calls, {"in_flight": ["instance_id"]}, keep)
+    counted = _with_device(swept, read_table(spark, input_dir, "instances"))
     load = first_match({name: F.col("in_flight") <= most for name, most in levels.items()}, otherwise="overload")
     loaded = materialise(counted.select("device", load.alias("load"), "latency_ms", "status_code"))
     keys, counts = ["device", "load"], {"calls": F.lit(True), "failures": ~answered(SUCCESS)}

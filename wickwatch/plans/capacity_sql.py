@@ -1,7 +1,7 @@
 """What the capacity jobs return, stated in plain DuckDB SQL for the tests to compare with."""
 
 from wickwatch.plans.metrics_sql import POINTS
-from wickwatch.plans.traffic_sql import CALLS, REQUESTS_IN_FLIGHT
+from wickwatch.plans.traffic_sql import CALLS
 
 HEALTH_STATUS = """
 SELECT DISTINCT report_id, instance_id, ts, if(model_loaded, 'healthy', 'degraded') AS status,
@@ -50,13 +50,18 @@ SELECT service, count(*) AS calls, count(level) AS matched, avg(level) AS mean_l
 FROM loaded GROUP BY service"""
 
 LATENCY_BY_CONCURRENCY = f"""
-WITH {CALLS}
+WITH {CALLS},
+loads AS (
+    SELECT p.call_id, count(q.call_id) AS on_instance
+    FROM predictions p LEFT JOIN predictions q ON q.instance_id = p.instance_id AND q.started_at <= p.started_at
+        AND epoch_us(p.started_at) < epoch_us(q.started_at) + round(q.latency_ms * 1000)::BIGINT
+    GROUP BY ALL)
 SELECT coalesce(device, 'unknown') AS device, CASE
-        WHEN on_instance = 1 THEN 'alone' WHEN on_instance <= 10 THEN 'light'
+        WHEN on_instance <= 1 THEN 'alone' WHEN on_instance <= 10 THEN 'light'
         WHEN on_instance <= 20 THEN 'heavy' ELSE 'overload' END AS load,
     count(*) AS calls, avg((status <> 'success')::INT) AS failure_rate, quantile_cont(latency_ms / 1000, 0.5) AS p50,
     quantile_cont(latency_ms / 1000, 0.95) AS p95, quantile_cont(latency_ms / 1000, 0.99) AS p99
-FROM predictions JOIN ({REQUESTS_IN_FLIGHT}) USING (call_id) LEFT JOIN instances USING (instance_id)
+FROM predictions JOIN loads USING (call_id) LEFT JOIN instances USING (instance_id)
 GROUP BY ALL"""
 
 BATCHING_OPPORTUNITIES = f"""

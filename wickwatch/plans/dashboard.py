@@ -128,8 +128,9 @@ def _lines(totals: DataFrame) -> DataFrame:
     total = F.sum(F.when(F.col("above"), track).otherwise(0.0))
     requests = F.sum(F.when(F.col("below"), track).otherwise(0.0))
     divisors = {"request_rate": MINUTE, "total_rate": MINUTE, "security": WINDOW, "failures": requests}
+    line_block = ["service", "block", "panel", "legend"]
     return (
-        by_tick(totals.select("service", "block", F.inline(entries)).repartition("service", "block"), ["track"])
-        .groupBy("service", "block", "tick", "panel", "legend")
+        by_tick(totals.select("service", "block", F.inline(entries)).repartition(*line_block), ["track"])
+        .groupBy(*line_block, "tick")
         .agg(F.try_divide(total, translate("panel", divisors, 1)).alias("value"))
     )

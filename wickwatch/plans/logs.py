@@ -22,9 +22,8 @@ from wickwatch.sources.logs import (
     is_record,
     may_say,
     parse_lines,
-    unparsed_lines,
 )
-from wickwatch.sources.sinks import OutputFolder, by_date, materialise
+from wickwatch.sources.sinks import OutputFolder, by_date, cached, materialise
 from wickwatch.sources.tables import read_documents, read_table
 
 TROUBLE_PHRASES = ("timeout", "rate limit", "unauthorized access", "out of memory")
@@ -42,16 +41,17 @@ def log_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = Non
     """Load raw log lines into the typed log table, and return that table.
 
     A record is one whole JSON object with a time, a level and a message. Other lines are set aside with the
-    reason; they are so few that a light pass of their own costs less than keeping all lines between two writes.
+    reason. Each line is read and parsed once.
 
     Adds to `log_records`, divided by date, and to `unparsed_lines`. A line loaded before adds nothing.
     """
     output = OutputFolder(spark, output_dir)
-    unparsed = unparsed_lines(spread(read_table(spark, input_dir, "service_logs"))).distinct()
-    output.table("unparsed_lines").append_new(unparsed, ["line_id"])
+    lines = read_documents(spark, input_dir, "service_logs")
     columns = dict.fromkeys(["line_id", "instance_id", "ts", "level", "logger", "message", *COLUMN_OF_KEY.values()])
-    records = parse_lines(read_documents(spark, input_dir, "service_logs")).where(is_record())
-    stored = output.table("log_records", by_date("ts")).append_new(records.select(*columns, "service"), ["line_id"])
+    with cached(parse_lines(lines).withColumn("line", F.when(~is_record(), F.col("line")))) as parsed:
+        unparsed, records = parsed.where(~is_record()), parsed.where(is_record())
+        output.table("unparsed_lines").append_new(unparsed.select(*lines.columns, "reason"), ["line_id"])
+        stored = output.table("log_records", by_date("ts")).append_new(records.select(*columns, "service"), ["line_id"])
     return stored.drop("service")
 
 

@@ -28,7 +28,7 @@ from wickwatch.functions.clock import (
 from wickwatch.functions.columns import aliased, non_empty, record, translate
 from wickwatch.functions.metrics import bucket_quantile, cumulative_buckets
 from wickwatch.functions.numeric import service_level_band
-from wickwatch.operators.calls import CALL_BLOCK_SECONDS, count_in_flight
+from wickwatch.operators.calls import CALL_BLOCK_SECONDS, count_in_flight, took_time
 from wickwatch.operators.grouping import gather
 from wickwatch.operators.ordered import Ordering, first_rows, numbered, running_totals
 from wickwatch.operators.percentiles import STANDARD_PERCENTILES, exact_percentiles
@@ -71,24 +71,17 @@ def request_metrics(spark: SparkSession, input_dir: str, output_dir: str | None
     seen = calls.groupBy(*aliased(series), period_time(scrape, SCRAPE_INTERVAL).alias("ts")).agg(
         F.count("*").alias("new_calls"), (F.sum(latency) / 1000).alias("new_seconds")
     )
-    # Summed as decimals, so that no rounding can make a counter fall where one day's block meets the next.
-    running = running_totals(
-        seen,
-        Ordering(keys=list(series), order=["ts"], block=period("ts", DAY)),
-        requests_total=F.col("new_calls"),
-        duration_sum=F.col("new_seconds").cast("decimal(28,12)"),
+    counters = materialise(_running_counters(seen, list(series)))
+    route = ["instance_id", "service", "route"]
+    by_route = counters.groupBy(*route, "ts").agg(*(F.sum(name).alias(name) for name in ("new_calls", "new_seconds")))
+    durations = {metrics.DURATION_SUM: "duration_sum", metrics.DURATION_COUNT: "requests_total"}
+    samples = _as_samples(counters, ["route", "status"], {metrics.REQUESTS: "requests_total"}).union(
+        _as_samples(_running_counters(by_route, route), ["route"], durations)
     )
-    counters = materialise(running.withColumn("duration_sum", F.col("duration_sum").cast("double")).drop("new_seconds"))
-    values = F.array(
-        record(name=F.lit(metrics.REQUESTS), value=F.col("requests_total").cast("double")),
-        record(name=F.lit(metrics.DURATION_SUM), value=F.col("duration_sum")),
-    )
-    labels = F.create_map(F.lit("route"), "route", F.lit("status"), "status")
-    samples = counters.select("instance_id", "service", labels.alias("labels"), "ts", F.inline(values))
     output.table("request_samples", by_date("ts")).overwrite(samples)
     totals = counters.groupBy("route", "status").agg(F.sum("new_calls").alias("requests_total"))
     output.table("request_totals").overwrite(totals)
-    return counters.drop("service")
+    return counters.drop("service", "new_seconds")
 
 
 def request_histograms(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -157,7 +150,7 @@ def requests_in_flight(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     calls = read_predictions(spark, input_dir, "instance_id", "service", "started_at", "latency_ms")
     scopes = {"on_instance": ["instance_id"], "in_service": ["service"], "in_fleet": []}
-    return count_in_flight(calls, scopes, keep=["call_id"])
+    return count_in_flight(calls.where(took_time()), scopes, keep=["call_id"])
 
 
 def latency_percentiles(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -324,3 +317,22 @@ def slo_report(
     bands = {name: service_level_band(F.col("value"), *bounds) for name, bounds in SERVICE_LEVELS.items()}
     report = indicators.withColumn("band", translate("indicator", bands))
     return OutputFolder(spark, output_dir).table("slo_report", by_column("report_date")).overwrite_partitions(report)
+
+
+def _running_counters(seen: DataFrame, keys: list[str]) -> DataFrame:
+    """Seconds are summed as decimals, so that no rounding can make a counter fall where one day meets the next."""
+    running = running_totals(
+        seen,
+        Ordering(keys=keys, order=["ts"], block=period("ts", DAY)),
+        requests_total=F.col("new_calls"),
+        duration_sum=F.col("new_seconds").cast("decimal(28,12)"),
+    )
+    return running.withColumn("duration_sum", F.col("duration_sum").cast("double"))
+
+
+def _as_samples(counters: DataFrame, labels: list[str], columns: dict[str, str]) -> DataFrame:
+    """The `columns`, by metric name, as rows like those of `metric_samples`."""
+    values = [record(name=F.lit(name), value=F.col(column).cast("double")) for name, column in columns.items()]
+    labelled = counters.withColumn("labels", F.map_from_arrays(F.lit(labels), F.array(*labels)))
+    samples = labelled.select("*", F.inline(F.array(*values)))
+    return samples.select("instance_id", "service", "name", "labels", "ts", "value")

@@ -14,8 +14,6 @@ RECOMMENDED_SETTINGS = {
     # Telemetry compresses to a few bytes a row, so much less than a megabyte is already worth a task of its own.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # The last of a repeated JSON key counts. Without this, such a document may be treated as malformed.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -27,6 +25,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def allow_repeated_json_keys(spark: SparkSession) -> None:
+    """From now on, let the last of a repeated JSON key count where Spark would refuse the document.
+
+    Spark offers this only as a setting of the session and reads it when a plan runs, so it is left in place.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the length of a block, apply those of the settings that the session has not chosen itself."""

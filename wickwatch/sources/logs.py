@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wickwatch.functions.columns import any_of, first_match
 from wickwatch.functions.documents import is_whole, is_whole_object, json_integer, json_string, read_object
 from wickwatch.operators.barrier import compute_once
+from wickwatch.session import allow_repeated_json_keys
 
 # The declared schema of a record's optional keys. `timestamp`, `level` and `message` are required.
 OPTIONAL_KEYS = {
@@ -51,6 +52,7 @@ _TIMESTAMP = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3}\z"
 
 def parse_lines(lines: DataFrame, keys: Collection[str] = tuple(OPTIONAL_KEYS)) -> DataFrame:
     """Add `ts`, `level`, `message`, the wanted optional `keys`, and the `reason` why a line is no record, or null."""
+    allow_repeated_json_keys(lines.sparkSession)
     line, document = F.col("line"), F.col("_document")
     kinds = {key: OPTIONAL_KEYS[key] for key in keys}
     fields = ["timestamp string", "level variant", "message variant"]

@@ -25,6 +25,7 @@ from wickwatch.functions.documents import (
     spelled_times,
 )
 from wickwatch.operators.barrier import compute_once
+from wickwatch.session import allow_repeated_json_keys
 from wickwatch.settings import BATCH_ROUTE, DEFAULT_FORECAST, PARAMETER_NAMES, WHOLE_PARAMETERS, ForecastSettings
 
 # The declared schema of an item. Numbers are taken as text, since a client may send them as strings, and
@@ -53,8 +54,9 @@ def parse_requests(
 
     An item has `series_id`, `candles`, `timestamps`, `horizon`, `overridden`, `parameters`, and
     `header_valid` for its id and overrides. Without overrides its parameters come from `settings`. A null
-    override stays null, as in the service, unless `fill_null_overrides` is set.
+    override stays null, as in the service, unless `fill_null_overrides` is set. The last of a repeated key counts.
     """
+    allow_repeated_json_keys(requests.sparkSession)
     read = F.coalesce(_plain_items(), F.transform(sent_items(), _unusual_item))
     items = F.transform(read, lambda item: _typed_item(item, settings, fill_null_overrides))
     return compute_once(requests, items=items)
