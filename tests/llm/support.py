@@ -79,6 +79,8 @@ def jaccard_classes(rows, width=5, percent=75):
         for shingle in sets[-1]:
             holders[shingle].append(number)
     overlaps = Counter(pair for numbers in holders.values() for pair in combinations(numbers, 2))
-    links = [(a, b) for (a, b), both in overlaps.items() if 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both)]
+    links = [
+        (a, b) for (a, b), both in overlaps.items() if 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both)
+    ]
     ids = [doc_id for doc_id, _ in rows]
     return list(zip(ids, map(len, sets), smallest_ids(ids, links)))

@@ -23,7 +23,9 @@ def digests(rows):
     for conv_id, turns in conversations.items():
         written = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(turns))
         learned = "".join(text for *_, role, text in sorted(turns) if role == "assistant")
-        result[conv_id] = len(turns), sha256(written.encode()).hexdigest(), len(learned), sha256(learned.encode()).hexdigest()
+        result[conv_id] = len(turns), sha256(
+            written.encode()
+        ).hexdigest(), len(learned), sha256(learned.encode()).hexdigest()
     return result
 
 
@@ -71,7 +73,9 @@ def test_the_state_machine_judges_whole_conversations(spark, turns_per_part):
     expected = dict.fromkeys(["ua", "suaua", "uattaua"], "valid") | dict.fromkeys(["s", "uau", "uat"], "unfinished")
     expected |= dict.fromkeys(["a", "uaa", "uuaua", "uasua", "u?a"], "out_of_order")
     rows = [(order, turn, ROLES[letter], "x") for order in expected for turn, letter in enumerate(order)]
-    parts = format_chats(table(spark, TURNS.replace("bigint", "string", 1), rows), turns_per_part=turns_per_part).collect()
+    parts = format_chats(
+        table(spark, TURNS.replace("bigint", "string", 1), rows), turns_per_part=turns_per_part
+    ).collect()
     assert {(row.conv_id, row.status) for row in parts} == set(expected.items())
     assert max(len(row.segments) for row in parts) <= 3 * turns_per_part
 

@@ -10,7 +10,9 @@ from wickwatch.sources import files
 
 def test_a_long_path_and_a_hub_across_partitions(spark):
     nodes = random.Random(5).sample(range(900), 900)
-    links = [*pairwise(nodes[:300]), *((nodes[300], node) for node in nodes[300:700]), *zip(nodes[700::2], nodes[701::2])]
+    links = [
+        *pairwise(nodes[:300]), *((nodes[300], node) for node in nodes[300:700]), *zip(nodes[700::2], nodes[701::2])
+    ]
     with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}), workspace(spark) as store:
         stars = connected_components(table(spark, LINKS, links * 2), store)
         found, written = sorted(map(tuple, stars.collect())), stars.inputFiles()

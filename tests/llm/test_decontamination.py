@@ -44,8 +44,12 @@ def test_matches_equal_a_search_of_every_pair(spark, percent, block_bytes):
         return [(number, edits) for number, edits in distances if edits <= len(items[number]) * percent // 100]
 
     documents = table(spark, DOCUMENTS, enumerate(map(" ".join, texts)))
-    result = find_contamination(documents, table(spark, ITEMS, enumerate(map(" ".join, items))), percent / 100, block_bytes)
-    assert {row.doc_id: list(map(tuple, row.matches)) for row in result.collect()} == dict(enumerate(map(matches, texts)))
+    result = find_contamination(
+        documents, table(spark, ITEMS, enumerate(map(" ".join, items))), percent / 100, block_bytes
+    )
+    assert {
+        row.doc_id: list(map(tuple, row.matches)) for row in result.collect()
+    } == dict(enumerate(map(matches, texts)))
 
 
 def test_stored_documents_with_a_verbatim_item_have_no_edits(spark, sample_dir):
@@ -64,11 +68,17 @@ def test_odd_rows(spark):
     # Made-up test items.
     question = "Which of the “six” élan rivers flows north, and why?"
     items = table(spark, ITEMS, [(1, question), (1, question), (2, None), (3, "?!"), (None, "天地玄黄宇宙洪荒日月")], True)
-    dirty = [(1, "x " * 1_200_000 + question), (None, "WHICH OF THE SIX ÉLAN\nRIVERS RUNS NORTH AND WHY"), (2, "之天地玄黄宇洪荒日月也")]
-    clean = [(3, "Which of the six élan"), (4, "rivers flows north and why"), (5, None), (6, ""), (None, "?!"), (None, "?!")]
+    dirty = [
+        (1, "x " * 1_200_000 + question), (None, "WHICH OF THE SIX ÉLAN\nRIVERS RUNS NORTH AND WHY"), (2, "之天地玄黄宇洪荒日月也")
+    ]
+    clean = [
+        (3, "Which of the six élan"), (4, "rivers flows north and why"), (5, None), (6, ""), (None, "?!"), (None, "?!")
+    ]
     documents = table(spark, DOCUMENTS, dirty + clean, clashing=True)
     found = find_contamination(documents, items).collect()
-    assert bag((row.doc_id, *match) for row in found for match in row.matches) == bag([(1, 1, 0), (None, 1, 1), (2, None, 1)])
+    assert bag(
+        (row.doc_id, *match) for row in found for match in row.matches
+    ) == bag([(1, 1, 0), (None, 1, 1), (2, None, 1)])
     kept = decontaminate(documents, items)
     assert kept.columns == documents.columns and bag(kept.select("doc_id", "text").collect()) == bag(clean)
     assert decontaminate(documents, items.limit(0)).count() == len(dirty + clean)

@@ -14,7 +14,9 @@ def all_pairs(rows, threshold=0.9):
     linked = vectors @ vectors.T / np.outer(norms, norms) >= threshold
     np.fill_diagonal(linked, False)
     smallest = smallest_ids(ids, np.argwhere(linked))
-    return [(vec_id, int(links), least, vec_id == least) for vec_id, links, least in zip(ids, linked.sum(axis=1), smallest)]
+    return [
+        (vec_id, int(links), least, vec_id == least) for vec_id, links, least in zip(ids, linked.sum(axis=1), smallest)
+    ]
 
 
 def test_stored_vectors_match_all_pairs(spark, sample_dir):

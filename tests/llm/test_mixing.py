@@ -69,7 +69,9 @@ def test_odd_rows_are_planned_and_applied_alike_under_any_partitioning(spark):
         assert texts[row.doc_id].startswith(row.text) and row.key == "extra"
         taken[row.doc_id] -= len(words_of(row.text))
     assert mixed.columns == documents.columns and not any(taken.values())
-    assert words_by_source(row[:3] for row in kept) == Counter({source: round(words) for source, words in wanted.items()})
+    assert words_by_source(row[:3] for row in kept) == Counter(
+        {source: round(words) for source, words in wanted.items()}
+    )
 
 
 def test_copies_share_a_cut_and_unweighted_sources_get_nothing(spark):

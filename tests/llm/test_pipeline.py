@@ -59,13 +59,17 @@ def test_every_mixed_row_is_encoded(stages):
 @pytest.fixture
 def folder_without_labels(spark, tmp_path):
     table(spark, "doc_id bigint, quality int, toxic int", [(None,) * 3]).write.parquet(f"{tmp_path}/labels.parquet")
-    table(spark, "item_id bigint, text string", [(1, "a made up test item")]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    table(
+        spark, "item_id bigint, text string", [(1, "a made up test item")]
+    ).write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
 
 
 def test_odd_rows(spark, folder_without_labels):
     rows = [(1, "a repeated row", None, None, None)] * 2 + [(None,) * 5, (2, "", "en", None, 0)]
-    rows += [(None, "no id", "en", None, 5), (3, "A made-up test item!", "en", None, 1), (4, "la " * 50_000, None, None, 1)]
+    rows += [
+        (None, "no id", "en", None, 5), (3, "A made-up test item!", "en", None, 1), (4, "la " * 50_000, None, None, 1)
+    ]
     results = run_stages(spark, table(spark, COLUMNS, rows, clashing=True), folder_without_labels)
     assert [row.doc_id for row in sorted(results["token_ids"], key=lambda row: row.start)] == [1, 4, None]
     assert all(row.key == row.row == "extra" for row in results["mixing"])

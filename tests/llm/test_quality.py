@@ -4,7 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import DOCUMENTS, bag, plan_of, random_words, table
-from wickwatch.llm.quality import CLEAN, JUNK, TOXIC, fit_quality_model, grades_from_labels, score_quality, select_quality
+from wickwatch.llm.quality import (
+    CLEAN,
+    JUNK,
+    TOXIC,
+    fit_quality_model,
+    grades_from_labels,
+    score_quality,
+    select_quality,
+)
 from wickwatch.llm.tables import read_corpus
 
 RATINGS = "doc_id bigint, grade int"
@@ -14,7 +22,9 @@ def test_held_out_documents_get_their_grades(spark, data_root):
     documents = read_corpus(spark, data_root / "sf0.1", "documents")
     ratings, held_out = grades_from_labels(read_corpus(spark, data_root / "sf0.1", "labels")), F.col("doc_id") % 4 == 0
     scored = score_quality(documents.where(held_out), fit_quality_model(documents, ratings.where(~held_out)))
-    means = scored.join(ratings, "doc_id").groupBy("grade").agg(F.avg(F.col("keep").cast("int")), F.avg("expected_grade"))
+    means = scored.join(ratings, "doc_id").groupBy("grade").agg(
+        F.avg(F.col("keep").cast("int")), F.avg("expected_grade")
+    )
     found = {grade: (kept, expected) for grade, kept, expected in means.collect()}
     assert found[CLEAN][0] > 0.98 and found[TOXIC][0] < 0.1 and found[JUNK][0] < 0.02, found
     assert all(abs(expected - grade) < 0.2 for grade, (_, expected) in found.items()), found
@@ -28,7 +38,9 @@ def starred(spark):
     fillers, grades = random_words(rng, 300), [rng.choice([1, 2, 3, 5]) for _ in range(500)]
     texts = [" ".join(["splendid"] * grade**2 + rng.choices(fillers, k=rng.randint(90, 110))) for grade in grades]
     documents = table(spark, DOCUMENTS, [*enumerate(texts), (0, texts[0]), (600, None)], clashing=True)
-    ratings = table(spark, RATINGS, [*enumerate(grades[:400]), (0, grades[0]), (None, 1), (7, None), (600, 9), (700, 9)])
+    ratings = table(
+        spark, RATINGS, [*enumerate(grades[:400]), (0, grades[0]), (None, 1), (7, None), (600, 9), (700, 9)]
+    )
     return texts, grades, fit_quality_model(documents, ratings)
 
 
@@ -50,7 +62,9 @@ def test_odd_rows(spark, starred):
     assert all(1 <= row.expected_grade <= 5 and row.tail_probability == 1 for row in scored)
     selected = select_quality(documents, model, least_grade=3)
     assert selected.columns == documents.columns and bag(selected.select("doc_id", "text").collect()) == bag(rows[3:7])
-    assert select_quality(documents, model, least_grade=6).count() == score_quality(documents.limit(0), model).count() == 0
+    assert select_quality(
+        documents, model, least_grade=6
+    ).count() == score_quality(documents.limit(0), model).count() == 0
 
 
 @pytest.mark.parametrize("ratings, bound", [([], 10), ([(1, 0), (2, 2)], 1)])

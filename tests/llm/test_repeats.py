@@ -49,7 +49,9 @@ def test_round_files_are_removed(tmp_path):
 
 def test_stored_documents_match_a_count_of_every_string(spark, sample_dir):
     counted = count_every_string(stored_rows(sample_dir, "documents", "doc_id", "text"), 400)
-    expected = [(doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest()) for doc_id, size, spans, kept in counted]
+    expected = [
+        (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest()) for doc_id, size, spans, kept in counted
+    ]
     assert bag(jobs.repeated_passages(spark, sample_dir).collect()) == bag(expected)
 
 

@@ -22,7 +22,9 @@ def tokenizer_file(name=jobs.TOKENIZER_NAME):
 
 def encode(texts, name=jobs.TOKENIZER_NAME):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    return [[*result.ids, 2] for result in tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)]
+    return [
+        [*result.ids, 2] for result in tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
+    ]
 
 
 def test_stored_documents_match_the_tokenizer(spark, sample_dir):
@@ -40,7 +42,9 @@ def test_odd_rows_make_a_round_trip_through_many_files(spark, output_dir, name):
     rows = [(rng.randint(-50, 50), "".join(rng.choices(bits, k=rng.randint(1, 30)))) for _ in range(300)]
     rows += [*rows[:10], (60, None), (61, ""), (62, " "), (None, "no id"), (63, "a long text " * 30_000)]
     with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        store = TokenStore(spark, output_dir).write(table(spark, DOCUMENTS, rows, clashing=True), tokenizer_file(name), 2)
+        store = TokenStore(spark, output_dir).write(
+            table(spark, DOCUMENTS, rows, clashing=True), tokenizer_file(name), 2
+        )
     stored = store.read().orderBy("start").collect()
     expected = zip((doc_id for doc_id, _ in rows), map(tuple, encode([text for _, text in rows], name)))
     assert bag((row.doc_id, tuple(row.ids)) for row in stored) == bag(expected)
@@ -51,7 +55,9 @@ def test_odd_rows_make_a_round_trip_through_many_files(spark, output_dir, name):
 def test_bloom_filters_prune_the_stripes(spark, output_dir):
     rng = random.Random(10)
     vocabulary = random_words(rng, 500)
-    documents = table(spark, DOCUMENTS, [(2 * number, " ".join(rng.choices(vocabulary, k=8))) for number in range(6000)])
+    documents = table(
+        spark, DOCUMENTS, [(2 * number, " ".join(rng.choices(vocabulary, k=8))) for number in range(6000)]
+    )
     store = TokenStore(spark, output_dir).write(documents, tokenizer_file(), 2, stripe_bytes=20_000)
     assert max(orc.ORCFile(path).nstripes for path in Path(output_dir, "tokens").glob("*.orc")) > 1
     assert "EqualTo(doc_id,5000)" in plan_of(store.read().where("doc_id = 5000").select("doc_id"))
@@ -59,7 +65,9 @@ def test_bloom_filters_prune_the_stripes(spark, output_dir):
     def rows_scanned(doc_id):
         wanted = spark.read.orc(f"{output_dir}/tokens").where(f"doc_id = {doc_id}")
         wanted.collect()
-        return wanted._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+        return wanted._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply(
+            "numOutputRows"
+        ).value()
 
     # 5001 lies between the least and greatest id of a row group, so only its Bloom filter can rule it out.
     assert 0 < rows_scanned(5000) <= 1000 and rows_scanned(5001) == 0

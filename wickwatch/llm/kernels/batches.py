@@ -14,6 +14,8 @@ from wickwatch.llm.kernels.arrays import offsets_of, runs
 
 CHUNK_BYTES = 2 << 20
 
+_PACKS = pa.schema({"shard": pa.int32(), "payload": pa.binary()})
+
 
 def text_chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive slices that hold about `size` bytes of whole texts each."""
@@ -59,7 +61,7 @@ def scatter(records: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
     starts, counts = runs(shards[order])
     compress = zstandard.ZstdCompressor(level=1).compress
     payloads = [compress(rows[start : start + count].T.copy()) for start, count in zip(starts, counts)]
-    return pa.record_batch({"shard": shards[order[starts]].astype(np.int32), "payload": pa.array(payloads, pa.binary())})
+    return pa.record_batch([shards[order[starts]].astype(np.int32), payloads], schema=_PACKS)
 
 
 def gather(payloads: pa.Array, dtype: np.dtype) -> np.ndarray:

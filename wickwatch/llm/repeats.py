@@ -64,7 +64,8 @@ def remove_repeats(
 
     rows = texts.rows.join(spans.hint("shuffle_hash"), "key", "left")
     rows = rows.select("doc_id", data, F.coalesce("spans", F.array()).alias("spans"))
-    return rows.select("doc_id", F.length("text").cast("long").alias("n_bytes"), "spans", _between_spans().alias("kept"))
+    n_bytes = F.length("text").cast("long").alias("n_bytes")
+    return rows.select("doc_id", n_bytes, "spans", _between_spans().alias("kept"))
 
 
 def _shared_pieces(stretches: DataFrame, length: int, anchor_bytes: int, store: Store) -> tuple[DataFrame, DataFrame]:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickwatch.functions.columns import ascii_lower
 from wickwatch.llm.tables import keep
 from wickwatch.operators.joins import BROADCAST_LIMIT_BYTES, lookup
 
@@ -60,7 +60,7 @@ def filter_urls(
     parsed = pages.select(
         "page_id",
         "url",
-        _ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
+        ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
     )
     # The null digest stands for the row itself, so that a page that no rule fits is still counted.
@@ -80,7 +80,7 @@ def filter_urls(
 
 
 def _hashed_rules(rules: DataFrame, prefix_bytes: int) -> DataFrame:
-    host, path = _ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
+    host, path = ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
     rule = F.concat(host, path)
     ranked = F.struct(
         F.length(rule).alias("length"),
@@ -115,7 +115,3 @@ def _digest(host: Column, path: Column) -> Column:
 
 def _prefix(digest: str, size: int) -> Column:
     return F.unhex(F.substring(digest, 1, 2 * size))
-
-
-def _ascii_lower(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
