@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import batched, chain, pairwise
@@ -15,15 +16,18 @@ from wickwatch.llm.kernels.arrays import offsets_of, ranges
 from wickwatch.llm.kernels.batches import chunked
 from wickwatch.llm.kernels.words import split_words
 
-_PROBE = " It's  a TEST,\tof 12 words:\r\nété ́ \x0b(x)\x0c漢字 ... 's end. "
-_CACHED_BYTES = 48 << 20
-_TEXT_CHUNK_BYTES, _WORD_CHUNK_BYTES = 1 << 18, 8 << 20
+# Made up to show whether white space, or what stands beside it, ever changes a tokenizer's ids.
+_PROBE = " It's  a TEST,\tof 12 words:\r\n\xe9té ́ \x0b(x)\x0c漢字 ... 's end. "
+_CACHED_BYTES = 32 << 20
+_TEXT_CHUNK_BYTES, _WORD_CHUNK_BYTES = 1 << 18, 4 << 20
 
 
 class Encoder:
     """A tokenizer that, if it treats every word on its own, is asked only once about each different word."""
 
     def __init__(self, definition: str) -> None:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -62,7 +66,7 @@ class Encoder:
         self.words, self.ids, self.offsets = pa.array([], pa.string()), np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def _ask(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
-        answers = (self.tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in batched(texts, 1024))
+        answers = (self.tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in batched(texts, 64))
         lists = [encoding.ids for encoding in chain.from_iterable(answers)]
         return np.fromiter(chain.from_iterable(lists), np.int32), np.fromiter(map(len, lists), np.int64)
 

@@ -22,6 +22,8 @@ WRITE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Split the heavy partitions of a join even where the next step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Python workers take texts a few megabytes at a time, so larger batches would only cost memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
