@@ -1,22 +1,44 @@
 """Streaming jobs across stops, copies in later batches, and late rows."""
 
+import shutil
 from pathlib import Path
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
-from tests.support import assert_matches_sql, at, call, candle, item, log_line, request, rows, sample
+from tests.support import assert_matches_sql, at, call, candle, item, log_line, overrides, request, rows, sample
 from wickwatch.catalog import jobs
 from wickwatch.functions.metrics import UP
+from wickwatch.plans.candles import ticks_to_candles
+from wickwatch.plans.predictions import predict_batch, predict_single
 from wickwatch.sources.sinks import OutputFolder
 from wickwatch.sources.tables import read_table
 from wickwatch.streaming import market, monitoring, requests, traffic
 from wickwatch.streaming.replay import read_stream
 
+# Each stream's table, and a column by which its first half comes early. Where order does not matter to the stream,
+# that column is not always the one of arrival, so that the second half brings late rows.
+GROWING = {
+    "stream_candles": ("trade_ticks", "series_id"),
+    "stream_candle_validation": ("candles", "feed_seq"),
+    "stream_forecast_refresh": ("candles", "received_at"),
+    "stream_counter_increase": ("metric_samples", "ts"),
+    "stream_alert_state": ("metric_samples", "ts"),
+    "stream_predict_requests": ("forecast_requests", "request_no"),
+    "stream_request_coalescing": ("forecast_requests", "sent_at"),
+    "stream_request_rates": ("api_calls", "instance_id"),
+    "stream_rate_limit": ("api_calls", "received_at"),
+    "stream_request_traces": ("service_logs", "line"),
+}
+
 
-@pytest.mark.parametrize("name", [name for name in jobs() if name.startswith("stream_")])
-def test_a_batch_that_was_written_but_not_committed_is_not_doubled(spark, data_root, output_dir, monkeypatch, name):
+@pytest.mark.parametrize("name", GROWING)
+def test_a_stopped_replay_resumes_on_a_grown_table_without_loss_or_copies(
+    spark, data_root, tmp_path, monkeypatch, name
+):
     register = DataStreamWriter.foreachBatch
 
     def stop_after_second_batch(writer, handle):
@@ -27,18 +49,73 @@ def test_a_batch_that_was_written_but_not_committed_is_not_doubled(spark, data_r
 
         return register(writer, stopping)
 
-    folder = str(data_root / "sf0.001")
+    folder, output_dir, (table, column) = tmp_path / "input", str(tmp_path / "output"), GROWING[name]
+    shutil.copytree(data_root / "sf0.001", folder, copy_function=shutil.copyfile)
+    whole = pq.read_table(folder / f"{table}.parquet").sort_by(column)
+    pq.write_table(whole.filter(pc.field(column) <= whole[column][len(whole) // 2]), folder / f"{table}.parquet")
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
         patch.setattr(DataStreamWriter, "foreachBatch", stop_after_second_batch)
-        jobs()[name](spark, folder, output_dir, loads=4)
-    assert assert_matches_sql(spark, folder, name, output_dir, loads=4)
-
-
-def test_a_large_replay_keeps_its_state_off_the_heap(spark, data_root, output_dir, monkeypatch):
-    monkeypatch.setattr("wickwatch.streaming.replay._HEAP_STATE_INPUT_PER_CORE", 0)
-    assert assert_matches_sql(spark, str(data_root / "sf0.001"), "stream_candles", output_dir, loads=2)
-    assert "RocksDB" in Path(output_dir, "_checkpoints/live_candles/offsets/0").read_text()
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+        jobs()[name](spark, str(folder), output_dir, loads=3)
+    pq.write_table(whole, folder / f"{table}.parquet")
+    assert assert_matches_sql(spark, str(folder), name, output_dir, loads=1)
+
+
+def test_a_table_of_several_files_is_streamed_without_a_copy(spark, data_root, tmp_path, output_dir):
+    trades, folder = pq.read_table(data_root / "sf0.001/trade_ticks.parquet"), tmp_path / "trade_ticks.parquet"
+    folder.mkdir()
+    for parts in ([0, 1, 2], [3]):
+        for part in parts:
+            pq.write_table(trades.take(list(range(part, len(trades), 4))), folder / f"{part}.parquet")
+        result = market.stream_candles(spark, str(tmp_path), output_dir)
+    columns = ("series_id", "ts", "open", "close", "trades")
+    assert rows(result, *columns) == rows(ticks_to_candles(spark, str(tmp_path)), *columns)
+    assert Path(output_dir, "_checkpoints/live_candles/commits/3").exists()
+    assert not list(Path(output_dir, "_replay").rglob("*.parquet"))
+
+
+def test_an_ordered_replay_refuses_rows_that_belong_before_its_end(spark, tables, output_dir):
+    for _ in range(2):
+        result = market.stream_candle_validation(spark, tables.put("candles", [candle(2, at(60))]), output_dir)
+        assert rows(result, "feed_seq", "verdict") == [(2, "ok")]
+    with pytest.raises(ValueError, match="feed_seq up to 2"):
+        market.stream_candle_validation(spark, tables.put("candles", [candle(1, at()), candle(2, at(60))]), output_dir)
+
+
+def test_a_large_replay_spreads_its_state_and_keeps_it_off_the_heap(spark, data_root, output_dir, monkeypatch):
+    folder, session = data_root / "sf0.001", spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    monkeypatch.setattr("wickwatch.streaming.replay._HEAP_STATE_INPUT_BYTES", 0)
+    monkeypatch.setattr(
+        "wickwatch.streaming.replay.STATE_PARTITION_BYTES", (folder / "trade_ticks.parquet").stat().st_size
+    )
+    assert assert_matches_sql(session, str(folder), "stream_candles", output_dir, loads=2)
+    settings = Path(output_dir, "_checkpoints/live_candles/offsets/0").read_text()
+    assert "RocksDB" in settings and '"spark.sql.shuffle.partitions":"5"' in settings
+    assert session.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_served_candles_equal_those_of_the_batch_jobs(spark, sample_dir):
+    served = requests.stream_model_serving(spark, sample_dir)
+    single, batch = predict_single(spark, sample_dir), predict_batch(spark, sample_dir)
+    expected = batch.unionByName(single.selectExpr("*", "0 AS item_pos"))
+    assert served.dtypes == expected.dtypes and rows(served) == rows(expected)
+
+
+def test_a_served_model_gets_the_parameters_and_fails_whole_requests(deliver, stored):
+    class Picky:
+        def predict(self, context, times, horizon, parameters):
+            if len(context) == 1:
+                raise ValueError(f"no {parameters['sample_count']:.0f} paths from one candle")
+            return context[[-1] * len(horizon)]
+
+    many = overrides(sample_count=10**9)
+    sent = [request(1, item(steps=1)), request(2, [item(overrides=many), item([1.0], overrides=many)]), request(3, "{")]
+    deliver(requests.serve_model, "forecast_requests", sent * 2, load_model=Picky)
+    assert stored("served_candles", "request_no", "model_version") == [(1, "Picky")]
+    assert stored("unserved_requests", "request_no", "outcome", "status_code", "error", "body") == [
+        (2, "model_failed", 500, "ValueError: no 1000000000 paths from one candle", sent[1]["body"]),
+        (3, "malformed", 422, None, "{"),
+    ]
 
 
 @pytest.fixture

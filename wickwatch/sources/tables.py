@@ -51,9 +51,14 @@ SCHEMAS = {
 }
 
 
+def table_path(input_dir: str, name: str) -> str:
+    """The file or folder of an input table."""
+    return join_path(input_dir, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """An input table as delivered, copies included."""
-    return spark.read.schema(SCHEMAS[name]).parquet(join_path(input_dir, f"{name}.parquet"))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(input_dir, name))
 
 
 def read_distinct(spark: SparkSession, input_dir: str, name: str, *columns: str) -> DataFrame:

@@ -33,9 +33,17 @@ def first_deliveries(stream: DataFrame, key: str, time: Column | str, max_latene
 def for_each_batch(
     stream: DataFrame, output: OutputFolder, name: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> DataStreamWriter:
-    """A query that hands each micro-batch to `handle`, with its checkpoint under `name` in the output folder."""
+    """A query that hands each micro-batch to `handle`, with its checkpoint under `name` in the output folder.
+
+    The temporary tables that a batch makes end with it.
+    """
+
+    def scoped(batch: DataFrame, batch_id: int) -> None:
+        with files.scratch_scope(batch.sparkSession):
+            handle(batch, batch_id)
+
     checkpoint = output.path_of("_checkpoints", name)
-    return stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
+    return stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(scoped)
 
 
 def keep_current(

@@ -16,11 +16,14 @@ from wickwatch.functions.candles import first_broken_rule, is_valid
 from wickwatch.functions.clock import MINUTE, truncate
 from wickwatch.functions.columns import is_true
 from wickwatch.functions.forecasters import drift
+from wickwatch.functions.numeric import GIGABYTE
 from wickwatch.operators.forecasting import with_horizon_steps
 from wickwatch.operators.history import close_contexts, latest_candles, newest_candles, usable_candles, with_horizon
 from wickwatch.operators.ordered import Ordering, earlier_maximum
+from wickwatch.operators.sizing import estimated_bytes
 from wickwatch.operators.trades import roll_up, usable_trades
 from wickwatch.settings import DEFAULT_FORECAST, ForecastSettings
+from wickwatch.sources import files
 from wickwatch.sources.loads import DEFAULT_LOADS
 from wickwatch.sources.sinks import OutputFolder, by_hash, by_hour, cached
 from wickwatch.sources.tables import read_table
@@ -32,9 +35,10 @@ from wickwatch.streaming.batches import (
     for_each_batch,
     keep_current,
 )
-from wickwatch.streaming.replay import replay
+from wickwatch.streaming.replay import replay, replay_in_order
 
 FORECAST_BUCKETS = 8
+_FEED_BYTES_PER_BUCKET = 4 * GIGABYTE
 
 # A batch's range of feed numbers is cut into this many blocks.
 _FEED_BLOCKS = 1024
@@ -61,8 +65,7 @@ def stream_candles(
     The result equals that of `ticks_to_candles`, however late a trade came. Keeps `live_candles` current.
     """
     output = OutputFolder(spark, output_dir)
-    trades = read_table(spark, input_dir, "trade_ticks")
-    replay(maintain_candles, trades, "received_at", output, loads)
+    replay(maintain_candles, input_dir, "trade_ticks", "received_at", output, loads)
     return output.read("live_candles", _CANDLES)
 
 
@@ -97,7 +100,7 @@ def stream_candle_validation(
     """
     output = OutputFolder(spark, output_dir)
     feed = read_table(spark, input_dir, "candles")
-    replay(validate_feed, feed, "feed_seq", output, loads)
+    replay_in_order(validate_feed, feed, "feed_seq", output, loads)
     return output.read("clean_candles", _VERDICTS).union(output.read("refused_candles", _VERDICTS))
 
 
@@ -110,18 +113,25 @@ def maintain_forecasts(
     """Keep `live_forecasts` current: after each batch, forecast the series that it touched anew, by drift.
 
     Candles are added and corrected but never withdrawn, so a series' last `lookback` are all the state it needs.
+    State and forecasts lie in `buckets` by series, a number that the first start fixes, and a batch rewrites only those
+    that it touches. Merging the same candles twice changes nothing, so a batch can be repeated.
     """
-    state = CarriedState(output, "contexts")
-    table = output.table("live_forecasts", by_hash("series_id", buckets))
+    note = output.path_of("_state", "forecast_buckets")
+    if not files.read_note(output.spark, note):
+        files.write_note(output.spark, note, str(buckets))
+    by_series = by_hash("series_id", int(files.read_note(output.spark, note)))
+    state, table = output.table("_state/contexts", by_series), output.table("live_forecasts", by_series)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, _: int) -> None:
         arrived = usable_candles(batch).select("series_id", "ts", "close", "feed_seq")
         touched = arrived.select("series_id").distinct()
-        carried = state.load(batch_id, arrived)
-        merged = newest_candles(carried.join(touched, "series_id", "left_semi").union(arrived), ["close"])
-        with cached(latest_candles(merged, settings.lookback).drop("place")) as refreshed:
-            state.save(batch_id, carried.join(touched, "series_id", "left_anti").union(refreshed))
-            table.upsert(_drift_forecasts(refreshed, settings), ["series_id"])
+
+        def latest(stored: DataFrame) -> DataFrame:
+            return latest_candles(newest_candles(arrived.union(stored), ["close"]), settings.lookback).drop("place")
+
+        state.merge(arrived, latest)
+        refreshed = touched.join(state.partitions_of(arrived), "series_id")
+        table.upsert(_drift_forecasts(refreshed, settings), ["series_id"])
 
     return for_each_batch(feed, output, "live_forecasts", handle)
 
@@ -139,8 +149,9 @@ def stream_forecast_refresh(
     Closes are forecast by drift, at the smallest gap between the series' candles. Keeps `live_forecasts` current.
     """
     output = OutputFolder(spark, output_dir)
-    feed = read_table(spark, input_dir, "candles")
-    replay(partial(maintain_forecasts, settings=settings), feed, "received_at", output, loads)
+    buckets = FORECAST_BUCKETS + estimated_bytes(read_table(spark, input_dir, "candles")) // _FEED_BYTES_PER_BUCKET
+    job = partial(maintain_forecasts, settings=settings, buckets=buckets)
+    replay(job, input_dir, "candles", "received_at", output, loads)
     return output.read("live_forecasts", _FORECASTS)
 
 

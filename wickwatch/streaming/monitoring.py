@@ -23,7 +23,7 @@ from wickwatch.sources.loads import DEFAULT_LOADS
 from wickwatch.sources.sinks import OutputFolder, cached
 from wickwatch.sources.tables import read_table
 from wickwatch.streaming.batches import CarriedState, append_batch, for_each_batch
-from wickwatch.streaming.replay import replay
+from wickwatch.streaming.replay import replay_in_order
 
 _STEPS = """
     instance_id bigint, name string, labels string, ts timestamp_ntz, delta double, was_reset boolean,
@@ -56,7 +56,7 @@ def stream_counter_increase(
     """
     output = OutputFolder(spark, output_dir)
     samples = read_table(spark, input_dir, "metric_samples").where(is_counter())
-    replay(track_counters, samples, "ts", output, loads)
+    replay_in_order(track_counters, samples, "ts", output, loads)
     return output.read("counter_steps", _STEPS)
 
 
@@ -114,6 +114,6 @@ def stream_alert_state(
     """
     output = OutputFolder(spark, output_dir)
     samples = read_table(spark, input_dir, "metric_samples")
-    replay(partial(track_alerts, rules=rules), samples, "ts", output, loads)
+    replay_in_order(partial(track_alerts, rules=rules), samples, "ts", output, loads)
     close_alerts(output, rules)
     return output.read("alert_changes", _CHANGES)

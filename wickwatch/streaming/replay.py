@@ -2,25 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+import json
+import math
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from wickwatch.functions.columns import first_match
-from wickwatch.functions.numeric import MEGABYTE
+from wickwatch.functions.columns import first_match, is_true
+from wickwatch.functions.numeric import GIGABYTE, MEGABYTE
 from wickwatch.operators.sizing import estimated_bytes
 from wickwatch.session import default_settings
 from wickwatch.sources import files
 from wickwatch.sources.loads import split_loads
 from wickwatch.sources.sinks import OutputFolder
-from wickwatch.sources.tables import SCHEMAS
+from wickwatch.sources.tables import SCHEMAS, read_table, table_path
 
 # Given a stream and where to write, describes the query. The caller chooses the trigger and starts it.
 StreamingJob = Callable[[DataFrame, OutputFolder], DataStreamWriter]
 
-_HEAP_STATE_INPUT_PER_CORE = 32 * MEGABYTE
+# The most input that a micro-batch should take, and that one partition of the state should ever see.
+BATCH_BYTES = 64 * GIGABYTE
+STATE_PARTITION_BYTES = 256 * MEGABYTE
+MIN_STATE_PARTITIONS = 4
+
+_HEAP_STATE_INPUT_BYTES = 128 * MEGABYTE
 _ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -29,44 +38,110 @@ def read_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return _file_stream(spark, folder, SCHEMAS[table])
 
 
-def replay(job: StreamingJob, rows: DataFrame, arrival: str, output: OutputFolder, loads: int) -> None:
-    """Run a job over stored rows, delivered as `loads` micro-batches in order of their `arrival` column.
+def replay(
+    job: StreamingJob,
+    input_dir: str,
+    table: str,
+    arrival: str,
+    output: OutputFolder,
+    loads: int,
+    columns: Sequence[str] = ("*",),
+) -> None:
+    """Run a job that minds neither order nor copies over a stored table, in about `loads` or more micro-batches.
 
-    The rows are copied once into a folder per load, and the folders are moved to the stream's inbox one by one.
-    Called again with the same output folder, the replay resumes where it stopped.
+    The table's own files are streamed, so nothing is copied. Only a table of fewer files than `loads` has its `columns`
+    staged, cut by `arrival`. Called again with the same output folder, the replay resumes and takes in what is new.
     """
     spark = output.spark
-    staged, inbox, status = (output.path_of("_replay", name) for name in ("staged", "inbox", "status"))
-    if files.read_note(spark, status) != "staged":
-        load = first_match(dict(enumerate(split_loads(rows, arrival, loads))))
-        rows.withColumn("load", load).write.mode("overwrite").partitionBy("load").parquet(staged)
-        files.make_folder(spark, inbox)
-        files.write_note(spark, status, "staged")
-    names = files.list_names(spark, staged)
-    waiting = sorted(int(name.removeprefix("load=")) for name in names if name.startswith("load="))
-    with default_settings(spark, _state_settings(rows)):
-        query = job(_file_stream(spark, inbox, rows.schema), output).start()
-    try:
+    rows = read_table(spark, input_dir, table)
+    source_note = output.path_of("_replay", "source")
+    source = files.read_note(spark, source_note)
+    if not source:
+        source = "table" if len(rows.inputFiles()) >= max(loads, 2) else "staged"
+        files.write_note(spark, source_note, source)
+    if source == "staged":
+        _replay_staged(job, rows.select(*columns), arrival, output, loads, in_order=False)
+        return
+    reader = spark.readStream.schema(SCHEMAS[table])
+    reader = reader.option("maxBytesPerTrigger", max(1, estimated_bytes(rows) // _load_count(rows, loads)))
+    with _started(job, reader.parquet(table_path(input_dir, table)), rows, output) as query:
         query.processAllAvailable()
-        for number in waiting:
-            files.move(spark, files.join_path(staged, f"load={number}"), files.join_path(inbox, str(number)))
-            query.processAllAvailable()
-    finally:
-        query.stop()
+
+
+def replay_in_order(job: StreamingJob, rows: DataFrame, arrival: str, output: OutputFolder, loads: int) -> None:
+    """Run a job over stored rows, delivered in order of their `arrival` column as `loads` or more micro-batches.
+
+    Called again with the same output folder, the replay resumes and takes in the rows that arrived since. If earlier
+    rows have changed it raises an error, since the job can no longer get them in order.
+    """
+    _replay_staged(job, rows, arrival, output, loads, in_order=True)
+
+
+def _replay_staged(
+    job: StreamingJob, rows: DataFrame, arrival: str, output: OutputFolder, loads: int, in_order: bool
+) -> None:
+    """Copy new rows into a folder per load, and move the folders to the stream's inbox one by one."""
+    spark, inbox = output.spark, output.path_of("_replay", "inbox")
+    stagings = _stage_new_rows(rows, arrival, output, loads, in_order)
+    files.make_folder(spark, inbox)
+    with _started(job, _file_stream(spark, inbox, rows.schema), rows, output) as query:
+        query.processAllAvailable()
+        for staging in range(stagings):
+            staged = output.path_of("_replay", f"staged-{staging}")
+            names = [name for name in files.list_names(spark, staged) if name.startswith("load=")]
+            for load in sorted(int(name.removeprefix("load=")) for name in names):
+                files.move(spark, files.join_path(staged, f"load={load}"), files.join_path(inbox, f"{staging}-{load}"))
+                query.processAllAvailable()
+
+
+def _stage_new_rows(rows: DataFrame, arrival: str, output: OutputFolder, loads: int, in_order: bool) -> int:
+    """Stage what earlier calls have not, and return how many stagings there are.
+
+    A note holds the last arrival staged and a checksum of the rows up to it, which shows whether those changed.
+    """
+    note = output.path_of("_replay", "progress")
+    stagings, reached, checksum = json.loads(files.read_note(output.spark, note) or "[0, null, null]")
+    known = is_true(F.col(arrival) <= F.lit(reached).cast(rows.schema[arrival].dataType))
+    summary = rows.select(F.max(arrival).cast("string"), _checksum(known), _checksum(F.lit(True)))
+    latest, of_known, of_all = summary.first()
+    if of_all == checksum:
+        return stagings
+    if of_known != checksum and in_order:
+        raise ValueError(f"rows with {arrival} up to {reached} changed after their replay; use a new output folder")
+    fresh = rows.where(~known) if of_known == checksum else rows
+    load = first_match(dict(enumerate(split_loads(fresh, arrival, _load_count(fresh, loads)))))
+    writer = fresh.withColumn("load", load).write.mode("overwrite").partitionBy("load")
+    writer.parquet(output.path_of("_replay", f"staged-{stagings}"))
+    files.write_note(output.spark, note, json.dumps([stagings + 1, latest, of_all]))
+    return stagings + 1
+
+
+def _checksum(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.xxhash64(F.struct("*").cast("string")).cast("decimal(28,0)"))).cast("string")
+
+
+def _load_count(rows: DataFrame, least: int) -> int:
+    return max(least, math.ceil(estimated_bytes(rows) / BATCH_BYTES))
 
 
 def _file_stream(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
 
 
-def _state_settings(rows: DataFrame) -> dict[str, str]:
-    """How to keep the state of a query that will see these rows.
+@contextmanager
+def _started(job: StreamingJob, stream: DataFrame, rows: DataFrame, output: OutputFolder) -> Iterator[StreamingQuery]:
+    """Run the job for the length of a block, with its state laid out for the size of the `rows` that it will see.
 
-    Adaptive execution cannot merge the partitions of a stateful query, and each costs files in every batch, so
-    there is one per core. State that might not fit the heap goes to RocksDB.
+    The checkpoint fixes the number of partitions, and each costs files in every batch, so it follows the bytes.
+    State that might not fit the heap goes to RocksDB. Settings that the session has chosen itself take precedence.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    settings = {"spark.sql.shuffle.partitions": str(cores)}
-    if estimated_bytes(rows) > cores * _HEAP_STATE_INPUT_PER_CORE:
+    size = estimated_bytes(rows)
+    settings = {"spark.sql.shuffle.partitions": str(MIN_STATE_PARTITIONS + size // STATE_PARTITION_BYTES)}
+    if size > _HEAP_STATE_INPUT_BYTES:
         settings["spark.sql.streaming.stateStore.providerClass"] = _ROCKSDB_PROVIDER
-    return settings
+    with default_settings(output.spark, settings):
+        query = job(stream, output).start()
+    try:
+        yield query
+    finally:
+        query.stop()

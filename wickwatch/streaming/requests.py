@@ -12,20 +12,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wickwatch.functions.arrays import tail
+from wickwatch.functions.candles import VALUES
 from wickwatch.functions.clock import seconds
 from wickwatch.functions.forecasters import drift
 from wickwatch.operators.barrier import compute_once
-from wickwatch.operators.forecasting import with_horizon_steps
+from wickwatch.operators.forecasting import forecast_candles, with_horizon_steps
 from wickwatch.operators.result_cache import CACHE_SECONDS, cache_misses, fingerprinted
-from wickwatch.operators.validation import accepted_items, judge_requests, rejected, without_accepted_bodies
+from wickwatch.operators.user_model import ModelLoader, forecast_rows, run_model, with_model_failures
+from wickwatch.operators.validation import (
+    accepted_items,
+    is_accepted,
+    judge_requests,
+    rejected,
+    without_accepted_bodies,
+)
 from wickwatch.settings import DEFAULT_FORECAST, ForecastSettings
 from wickwatch.sources.loads import DEFAULT_LOADS
-from wickwatch.sources.sinks import OutputFolder, cached
+from wickwatch.sources.sinks import OutputFolder, cached, materialise
 from wickwatch.sources.tables import read_table
-from wickwatch.streaming.batches import CarriedState, append_batch, first_deliveries, for_each_batch
-from wickwatch.streaming.replay import replay
+from wickwatch.streaming.batches import EVENT_TIME, CarriedState, append_batch, first_deliveries, for_each_batch
+from wickwatch.streaming.replay import replay, replay_in_order
 
 _FORECASTS = "request_no bigint, item_pos int, step int, series_id string, ts timestamp_ntz, close double"
+_CANDLES = f"""
+    request_no bigint, item_pos int, step int, series_id string, ts timestamp_ntz,
+    {", ".join(f"{name} double" for name in VALUES)}, model_version string, tokenizer_version string"""
 _WORK = "request_no bigint, service string, route string, sent_at timestamp_ntz"
 
 
@@ -63,11 +74,62 @@ def stream_predict_requests(
     `refused_requests`.
     """
     output = OutputFolder(spark, output_dir)
-    requests = read_table(spark, input_dir, "forecast_requests")
-    replay(partial(serve_requests, settings=settings), requests, "sent_at", output, loads)
+    replay(partial(serve_requests, settings=settings), input_dir, "forecast_requests", "sent_at", output, loads)
     return output.read("served_forecasts", _FORECASTS)
 
 
+def serve_model(
+    requests: DataFrame,
+    output: OutputFolder,
+    load_model: ModelLoader | None = None,
+    settings: ForecastSettings = DEFAULT_FORECAST,
+    max_lateness: str | None = None,
+) -> DataStreamWriter:
+    """Answer each request once with whole, versioned candles in `served_candles`, under its own parameters.
+
+    Without `load_model` the forecaster is that of `settings.method`. A request that is rejected, or on one of whose
+    items the model fails, goes to `unserved_requests` whole, with its outcome and the model's error.
+    """
+    item = ["request_no", "item_pos", "series_id"]
+
+    def store(forecasts: DataFrame, unserved: DataFrame, batch_id: int) -> None:
+        append_batch(forecasts, output, "served_candles", batch_id)
+        append_batch(unserved.where(~is_accepted()).drop("items", EVENT_TIME), output, "unserved_requests", batch_id)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as judged:
+            if load_model is None:
+                store(forecast_candles(accepted_items(judged), item, settings), judged, batch_id)
+                return
+            scored = materialise(run_model(accepted_items(judged), item, load_model, settings))
+            spoilt = scored.dropna(subset="error").select("request_no")
+            answered = scored.join(spoilt, "request_no", "left_anti")
+            store(forecast_rows(answered, item), with_model_failures(judged, scored), batch_id)
+
+    distinct = first_deliveries(requests, "request_no", "sent_at", max_lateness)
+    return for_each_batch(judge_requests(distinct, settings), output, "model_serving", handle)
+
+
+def stream_model_serving(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    loads: int = DEFAULT_LOADS,
+    load_model: ModelLoader | None = None,
+    settings: ForecastSettings = DEFAULT_FORECAST,
+) -> DataFrame:
+    """Serve arriving requests with whole candles, from a `SeriesModel` of your own or the built-in forecaster.
+
+    The built-in one gives the answers of `predict_single` and `predict_batch`. Adds to `served_candles` and
+    `unserved_requests`.
+    """
+    output = OutputFolder(spark, output_dir)
+    job = partial(serve_model, load_model=load_model, settings=settings)
+    replay(job, input_dir, "forecast_requests", "sent_at", output, loads)
+    return output.read("served_candles", _CANDLES)
+
+
 def coalesce_requests(requests: DataFrame, output: OutputFolder, lifetime: int = CACHE_SECONDS) -> DataStreamWriter:
     """From requests that arrive in order of `sent_at`, append those that need a new forecast to `forecast_work`.
 
@@ -102,5 +164,5 @@ def stream_request_coalescing(
     """
     output = OutputFolder(spark, output_dir)
     requests = read_table(spark, input_dir, "forecast_requests")
-    replay(partial(coalesce_requests, lifetime=lifetime), requests, "sent_at", output, loads)
+    replay_in_order(partial(coalesce_requests, lifetime=lifetime), requests, "sent_at", output, loads)
     return output.read("forecast_work", _WORK)

@@ -19,7 +19,6 @@ from wickwatch.functions.metrics import DURATION_BOUNDS, cumulative_buckets
 from wickwatch.operators.calls import rate_limited_calls
 from wickwatch.operators.metric_windows import WINDOW
 from wickwatch.settings import DEFAULT_POLICY, ServicePolicy
-from wickwatch.sources.inputs import delivered_predictions
 from wickwatch.sources.loads import DEFAULT_LOADS
 from wickwatch.sources.logs import CLOSING_DELAY, CLOSING_MESSAGE, is_record, may_say, parse_lines, unparsed_lines
 from wickwatch.sources.sinks import OutputFolder, by_date, by_hour, cached
@@ -70,8 +69,7 @@ def stream_request_rates(
     histogram. Keeps `live_rates` current.
     """
     output = OutputFolder(spark, output_dir)
-    calls = delivered_predictions(spark, input_dir).select(*_RATE_INPUT, "received_at")
-    replay(maintain_rates, calls, "received_at", output, loads)
+    replay(maintain_rates, input_dir, "api_calls", "received_at", output, loads, [*_RATE_INPUT, "received_at"])
     return output.read("live_rates", _RATES)
 
 
@@ -110,8 +108,7 @@ def stream_rate_limit(
     """
     output = OutputFolder(spark, output_dir)
     job = partial(watch_rate_limits, services=read_table(spark, input_dir, "services"), defaults=defaults)
-    calls = read_table(spark, input_dir, "api_calls").select(*_LIMIT_INPUT, "received_at")
-    replay(job, calls, "received_at", output, loads)
+    replay(job, input_dir, "api_calls", "received_at", output, loads, [*_LIMIT_INPUT, "received_at"])
     return output.read("limit_breaches", _BREACHES)
 
 
@@ -159,8 +156,7 @@ def stream_request_traces(
     `unparsed_lines`.
     """
     output = OutputFolder(spark, output_dir)
-    lines = read_table(spark, input_dir, "service_logs")
-    replay(match_traces, lines, "received_at", output, loads)
+    replay(match_traces, input_dir, "service_logs", "received_at", output, loads)
     return output.read("trace_pairs", _PAIRS)
 
 
