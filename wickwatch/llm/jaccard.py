@@ -174,5 +174,6 @@ def _tile_pairs(members: DataFrame, join: JaccardJoin) -> DataFrame:
 
 def _links(parts: DataFrame, seats: DataFrame, join: JaccardJoin) -> DataFrame:
     ratio, orders = join.ratio, join.orders
-    groups = parts.drop("leaders").join(seats, "node").repartition("group").sortWithinPartitions("group")
+    # A forest depends on the order of its sets, and a retried task must send on the very links of the lost one.
+    groups = parts.drop("leaders").join(seats, "node").repartition("group").sortWithinPartitions("group", "node")
     return groups.mapInArrow(lambda batches: shingles.link_groups(batches, ratio, orders), LINKS)
