@@ -16,10 +16,13 @@ Job = Callable[..., DataFrame]
 
 
 def jobs() -> dict[str, Job]:
-    """The public functions of `plans` and `streaming` that start with `spark, input_dir`, module by module."""
-    return {
-        name: member for module in job_modules() for name, member in vars(module).items() if _is_job(member, module)
-    }
+    """The jobs of `plans` and `streaming`, module by module."""
+    return {name: job for module in job_modules() for name, job in jobs_of(module).items()}
+
+
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """A module's public functions that start with `spark, input_dir`."""
+    return {name: member for name, member in vars(module).items() if _is_job(member, module)}
 
 
 def job_modules(sql: bool = False) -> Iterator[ModuleType]:

@@ -15,9 +15,9 @@ from wickwatch.session import build_session
 from wickwatch.sources.sinks import OutputFolder
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, available: Mapping[str, Job] | None = None) -> None:
     """List the jobs, describe one, or run it."""
-    available = jobs()
+    available = available or jobs()
     parser = argparse.ArgumentParser(prog="wickwatch", description="Run one job, or list them all.")
     parser.add_argument("job", nargs="?", choices=available, metavar="JOB", help="leave out to list the jobs")
     parser.add_argument("--input", help="folder of the input tables; leave out to see the job's description")
