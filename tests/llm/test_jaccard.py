@@ -12,8 +12,8 @@ def test_stored_documents_match_all_pairs(spark, sample_dir):
     assert bag(jobs.shingle_duplicates(spark, sample_dir).collect()) == bag(expected)
 
 
-@pytest.mark.parametrize("width, percent, orders", [(5, 75, 3), (2, 90, 5)])
-def test_a_large_loose_group_and_a_common_line_over_many_tiles(spark, width, percent, orders):
+@pytest.mark.parametrize("width, percent, orders, fan_out", [(5, 75, 3, 1000), (2, 90, 5, 3)])
+def test_a_large_loose_group_and_a_common_line_over_many_tiles(spark, width, percent, orders, fan_out):
     rng = random.Random(width)
     bases, line, texts = [random_words(rng, rng.randint(10, 90)) for _ in range(60)], random_words(rng, 30), []
     bases[0] = random_words(rng, 70)
@@ -23,7 +23,8 @@ def test_a_large_loose_group_and_a_common_line_over_many_tiles(spark, width, per
             words[rng.randrange(len(words))] = rng.choice(["this", "that"])
         texts.append(" ".join(words + line * (number % 2)))
     rows = list(zip(rng.sample(range(-300, 300), 600), texts))
-    result = near_duplicate_classes(table(spark, DOCUMENTS, rows), JaccardJoin(width, percent / 100, orders, 500))
+    join = JaccardJoin(width, percent / 100, orders, tile_tokens=500, fan_out=fan_out)
+    result = near_duplicate_classes(table(spark, DOCUMENTS, rows), join)
     assert bag(result.collect()) == bag(jaccard_classes(rows, width, percent))
 
 

@@ -12,9 +12,11 @@ Pairs are never rows. Tasks return spanning forests, which is all that the class
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -27,7 +29,9 @@ _SURVEY = "doc_id bigint, key bigint, count bigint, digest binary, token bigint"
 _PACKS = "shard int, payload binary"
 _PARTS = "node bigint, size bigint, tokens binary, frequencies binary, leaders array<bigint>"
 
-_POSTINGS_PER_TASK = 1_000_000
+_POSTINGS_PER_SHARD = 1_000_000
+# Beyond this, a task works through several shards, one at a time.
+_MAX_TASKS = 200_000
 _SETS_PER_TILE = 1024
 # The most frequent tokens are spread over all tasks instead of meeting in one. This bounds their broadcast list.
 _SALTED_TOKENS = 250_000
@@ -35,16 +39,21 @@ _SALTED_TOKENS = 250_000
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """Shingle width in words, least similarity, number of token orders, and the tokens that make up one tile."""
+    """Shingle width in words and least similarity, then settings that change the cost but never the result.
+
+    Prefixes are compared under so many `orders`, in tiles of `tile_tokens`. A task sends its tokens to at most
+    `fan_out` others, so that they travel in packs of a useful size; a corpus with more shards takes a further hop.
+    """
 
     width: int = 5
     threshold: float = 0.75
     orders: int = 3
     tile_tokens: int = 1 << 18
+    fan_out: int = 1 << 14
 
     def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or min(self.width, self.orders, self.tile_tokens) < 1:
-            raise ValueError("the threshold must lie in (0, 1], and the other settings must be positive")
+        if not 0 < self.threshold <= 1 or min(self.width, self.orders, self.tile_tokens, self.fan_out - 1) < 1:
+            raise ValueError("the threshold must lie in (0, 1], the fan-out above 1 and the other settings above 0")
 
     @property
     def ratio(self) -> Fraction:
@@ -106,18 +115,31 @@ def _shared_parts(texts: DataFrame, survey: DataFrame, sets: DataFrame, join: Ja
     """The sets that could have a link, reduced to the tokens that other texts hold too."""
     spark, width, ratio = texts.sparkSession, join.width, join.ratio
     postings = survey.where(F.col("token").isNull()).agg(F.sum("count")).first()[0] or 0
-    shards = task_count(spark, postings, _POSTINGS_PER_TASK)
+    shards = task_count(spark, postings, _POSTINGS_PER_SHARD)
     counts = survey.dropna(subset="token").groupBy("token").agg(F.sum("count"), F.min("key"))
     heaviest = counts.toDF("token", "count", "leader").orderBy(F.desc("count"), "token").limit(_SALTED_TOKENS)
     frequent = spark.sparkContext.broadcast(heaviest.toArrow().to_pandas().set_index("token"))
 
+    hops = [shingles.Hop(shards, span=1)]
+    while hops[0].span * join.fan_out < shards:
+        hops.insert(0, shingles.Hop(shards, hops[0].span * join.fan_out))
+    first, *further = hops
+
     def by_shard(rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(shards, "shard").groupBy("shard")
+        return rows.repartitionById(min(shards, _MAX_TASKS), "shard").groupBy("shard")
+
+    def hand_to(step: Callable, rows: DataFrame, hop: shingles.Hop) -> DataFrame:
+        return by_shard(rows).applyInArrow(lambda packs: step(packs, frequent.value, hop), _PACKS)
+
+    sent = texts.mapInArrow(lambda batches: shingles.post_tokens(batches, width, frequent.value, first), _PACKS)
+    for hop in further:
+        sent = hand_to(shingles.relay_postings, sent, hop)
+    sent = hand_to(shingles.count_tokens, sent, first)
+    for hop in further:
+        sent = hand_to(shingles.relay_counts, sent, hop)
 
-    posted = texts.mapInArrow(lambda batches: shingles.post_tokens(batches, width, frequent.value, shards), _PACKS)
-    answered = by_shard(posted).applyInArrow(lambda packs: shingles.count_tokens(packs, frequent.value, shards), _PACKS)
-    sizes = sets.select(F.pmod("node", shards).cast("int").alias("shard"), "node", "size")
-    together = by_shard(answered).cogroup(by_shard(sizes))
+    shard_of = F.arrow_udf(lambda nodes: pa.array(first.shard_of(nodes.to_numpy())), "int")
+    together = by_shard(sent).cogroup(by_shard(sets.select(shard_of("node").alias("shard"), "node", "size")))
     return together.applyInArrow(lambda packs, own: shingles.shared_parts(packs, own, ratio), _PARTS)
 
 

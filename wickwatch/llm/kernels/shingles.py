@@ -7,12 +7,14 @@ from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from functools import cache
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 
 from wickwatch.llm.kernels.arrays import offsets_of, ranges, runs, scramble
 from wickwatch.llm.kernels.batches import chunked, gather, scatter, sorted_groups
@@ -25,6 +27,28 @@ _CHUNK_BYTES = 4 << 20
 _OFTEN_IN_A_CHUNK = 4
 
 
+class Hop(NamedTuple):
+    """One shuffle on the way to `shards` shards. It takes a record into the run of `span` shards that holds its own."""
+
+    shards: int
+    span: int
+
+    def by_token(self, postings: np.ndarray, frequent: pd.DataFrame) -> pa.RecordBatch:
+        """Frequent tokens are already counted, so their postings are spread over all shards."""
+        tokens = postings["token"].astype(np.int64)
+        return self._send(postings, tokens ^ np.where(frequent.index.get_indexer(tokens) >= 0, postings["node"], 0))
+
+    def by_node(self, postings: np.ndarray) -> pa.RecordBatch:
+        return self._send(postings, postings["node"])
+
+    def shard_of(self, keys: np.ndarray) -> np.ndarray:
+        return ((scramble(keys) >> np.uint64(32)) * np.uint64(self.shards) >> np.uint64(32)).astype(np.int32)
+
+    def _send(self, records: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+        own_place = TaskContext.get().partitionId() % self.span
+        return scatter(records, self.shard_of(keys) // self.span * self.span + own_place)
+
+
 def survey(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """A row per text with the size and digest of its set, and a row per chunk and token that is frequent in it."""
     for rows in chunked(batches, _CHUNK_BYTES):
@@ -44,18 +68,25 @@ def survey(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordB
 
 
 def post_tokens(
-    batches: Iterable[pa.RecordBatch], width: int, frequent: pd.DataFrame, shards: int
+    batches: Iterable[pa.RecordBatch], width: int, frequent: pd.DataFrame, hop: Hop
 ) -> Iterator[pa.RecordBatch]:
-    """Send each token of each text to the token's shard. Frequent tokens are already counted and go anywhere."""
+    """Send each token of each text towards the token's shard."""
     for rows in chunked(batches, _CHUNK_BYTES):
         tokens, sizes = _shingle_sets(rows["text"], width)
-        nodes = np.repeat(rows["key"].to_numpy(), sizes)
-        salts = np.where(frequent.index.get_indexer(tokens.view(np.int64)) >= 0, nodes, 0)
-        routes = (scramble(tokens ^ salts.view(np.uint64)) >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-        yield scatter(np.rec.fromarrays([tokens, nodes], _POSTING), routes)
+        yield hop.by_token(np.rec.fromarrays([tokens, np.repeat(rows["key"].to_numpy(), sizes)], _POSTING), frequent)
+
+
+def relay_postings(packs: pa.Table, frequent: pd.DataFrame, hop: Hop) -> pa.Table:
+    """Pass on what `post_tokens` sent."""
+    return pa.table(hop.by_token(gather(packs["payload"], _POSTING), frequent))
+
+
+def relay_counts(packs: pa.Table, _: pd.DataFrame, hop: Hop) -> pa.Table:
+    """Pass on what `count_tokens` sent."""
+    return pa.table(hop.by_node(gather(packs["payload"], _SHARED_POSTING)))
 
 
-def count_tokens(packs: pa.Table, frequent: pd.DataFrame, shards: int) -> pa.Table:
+def count_tokens(packs: pa.Table, frequent: pd.DataFrame, hop: Hop) -> pa.Table:
     """Tell each text which of its tokens others hold too, how often on a log scale, and which holder is first."""
     postings = gather(packs["payload"], _POSTING)
     postings = postings.take(np.argsort(postings["token"]))
@@ -68,8 +99,7 @@ def count_tokens(packs: pa.Table, frequent: pd.DataFrame, shards: int) -> pa.Tab
     shared = totals > 1
     postings, counts = postings.take(ranges(starts[shared], counts[shared])), counts[shared]
     answers = [np.repeat(leaders[shared], counts), np.repeat(4 * np.log2(totals[shared]), counts)]
-    records = np.rec.fromarrays([postings["token"], postings["node"], *answers], _SHARED_POSTING)
-    return pa.Table.from_batches([scatter(records, postings["node"] % shards)])
+    return pa.table(hop.by_node(np.rec.fromarrays([postings["token"], postings["node"], *answers], _SHARED_POSTING)))
 
 
 def shared_parts(packs: pa.Table, sets: pa.Table, threshold: Fraction) -> pa.Table:
