@@ -33,17 +33,19 @@ def license_scan(spark: SparkSession, input_dir: str) -> DataFrame:
     return licenses.scan_licenses(read_corpus(spark, input_dir, "documents"), licenses.known_licenses(spark))
 
 
-def quality_grades(spark: SparkSession, input_dir: str) -> DataFrame:
+def quality_grades(spark: SparkSession, input_dir: str, *, max_examples: int = quality.MAX_EXAMPLES) -> DataFrame:
     """Each document's expected grade and its probability of being clean, by a model learned from `labels`."""
     documents = read_corpus(spark, input_dir, "documents")
     ratings = quality.grades_from_labels(read_corpus(spark, input_dir, "labels"))
-    return quality.score_quality(documents, quality.fit_quality_model(documents, ratings))
+    return quality.score_quality(documents, quality.fit_quality_model(documents, ratings, max_examples))
 
 
-def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
+def benchmark_contamination(
+    spark: SparkSession, input_dir: str, *, error_rate: float = decontamination.ERROR_RATE
+) -> DataFrame:
     """Whether each document holds an item of `benchmark`, how many it holds, and the edits of the closest."""
     documents, items = read_corpus(spark, input_dir, "documents"), read_corpus(spark, input_dir, "benchmark")
-    return decontamination.find_contamination(documents, items).select(
+    return decontamination.find_contamination(documents, items, error_rate).select(
         "doc_id",
         (F.size("matches") > 0).alias("contaminated"),
         F.size("matches").cast("long").alias("n_items"),
@@ -51,20 +53,27 @@ def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def embedding_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each vector's links at a cosine of 0.9 or more, its class, and whether it is the one that the class keeps."""
-    return embeddings.embedding_classes(read_corpus(spark, input_dir, "embeddings"))
+def embedding_duplicates(
+    spark: SparkSession, input_dir: str, *, join: embeddings.SubspaceJoin = embeddings.SubspaceJoin()
+) -> DataFrame:
+    """Each vector's links by cosine, its class, and whether it is the one that the class keeps."""
+    return embeddings.embedding_classes(read_corpus(spark, input_dir, "embeddings"), join)
 
 
-def shingle_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each document's class under a Jaccard similarity of 0.75 or more on shingles of five words."""
-    return jaccard.near_duplicate_classes(read_corpus(spark, input_dir, "documents"))
+def shingle_duplicates(
+    spark: SparkSession, input_dir: str, *, join: jaccard.JaccardJoin = jaccard.JaccardJoin()
+) -> DataFrame:
+    """Each document's class under the Jaccard similarity of word shingles."""
+    return jaccard.near_duplicate_classes(read_corpus(spark, input_dir, "documents"), join)
 
 
-def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
-    """What each document loses when all repeated strings of 400 bytes are removed, and a digest of the rest."""
+def repeated_passages(
+    spark: SparkSession, input_dir: str, *, min_bytes: int = repeats.MIN_BYTES, external: bool = True
+) -> DataFrame:
+    """What each document loses when all repeated strings of `min_bytes` are removed, and a digest of the rest."""
+    documents = read_corpus(spark, input_dir, "documents")
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    return repeats.remove_repeats(read_corpus(spark, input_dir, "documents")).select(
+    return repeats.remove_repeats(documents, min_bytes, external=external).select(
         "doc_id",
         "n_bytes",
         removed.alias("n_removed"),
@@ -74,19 +83,19 @@ def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def token_files(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, tokenizer_file: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, tokenizer_file: str | None = None
 ) -> DataFrame:
     """Write the token ids of all documents, and read each one's place, length and checksum back."""
     return write_and_audit_tokens(read_corpus(spark, input_dir, "documents"), output_dir, tokenizer_file)
 
 
-def source_mix(spark: SparkSession, input_dir: str, weights: Sequence[float] = SOURCE_WEIGHTS) -> DataFrame:
+def source_mix(spark: SparkSession, input_dir: str, *, weights: Sequence[float] = SOURCE_WEIGHTS) -> DataFrame:
     """How many words of each document a mix of the corpus' own size takes; `weights` repeat over the sources."""
     documents = read_corpus(spark, input_dir, "documents")
     return mixing.plan_mix(documents, mixing.cycled_weights(documents, weights)).allotments
 
 
-def url_verdicts(spark: SparkSession, input_dir: str, rules: Sequence[urls.UrlRule] = URL_RULES) -> DataFrame:
+def url_verdicts(spark: SparkSession, input_dir: str, *, rules: Sequence[urls.UrlRule] = URL_RULES) -> DataFrame:
     """Whether each page is allowed or blocked, and by which rule."""
     judged = urls.filter_urls(read_corpus(spark, input_dir, "pages"), urls.rule_table(spark, rules))
     return judged.select("page_id", "host", "path", "rule", "verdict")

@@ -18,6 +18,8 @@ from wickwatch.operators.sizing import spread
 
 JUNK, TOXIC, CLEAN = 0, 1, 2
 
+MAX_EXAMPLES = 5_000
+
 
 @dataclass(frozen=True, eq=False)
 class OrdinalModel:
@@ -50,7 +52,11 @@ def grades_from_labels(labels: DataFrame) -> DataFrame:
 
 
 def fit_quality_model(
-    documents: DataFrame, ratings: DataFrame, max_examples: int = 5_000, penalty: float = 0.02, iterations: int = 60
+    documents: DataFrame,
+    ratings: DataFrame,
+    max_examples: int = MAX_EXAMPLES,
+    penalty: float = 0.02,
+    iterations: int = 60,
 ) -> OrdinalModel:
     """Learn from the `documents` (doc_id, text) that have `ratings` (doc_id, grade).
 

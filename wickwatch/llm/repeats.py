@@ -21,13 +21,15 @@ from wickwatch.llm.kernels.pieces import cut_pieces
 from wickwatch.llm.tables import Store, keep, keyed_texts, workspace
 from wickwatch.sources import files
 
+MIN_BYTES = 400
+
 _SPAN = ("key", "start", "end")
 _SPANS = "key bigint, start bigint, end bigint"
 _PIECES = f"{_SPANS}, anchor bigint, anchor_at int, digest binary"
 
 
 def remove_repeats(
-    documents: DataFrame, min_bytes: int = 400, collection_bytes: int = 2 * MEGABYTE, external: bool = True
+    documents: DataFrame, min_bytes: int = MIN_BYTES, collection_bytes: int = 2 * MEGABYTE, external: bool = True
 ) -> DataFrame:
     """Remove from `documents` (doc_id, text) every byte of a string of `min_bytes` that also starts anywhere else.
 
