@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwatch.llm import decontamination, jaccard, jobs, mixing, quality
-from wickwatch.llm.tables import keep, read_corpus
+from wickwatch.llm.tables import keep, read_corpus, workspace
 
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,9 +35,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixed.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the token files, and return each document's place, length and checksum as read back from them."""
-    return jobs.write_and_audit_tokens(docs)
+    return jobs.write_and_audit_tokens(docs, output_dir)
 
 
 STAGES = [
@@ -49,9 +49,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read again."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read again.
+
+    The token files go to `token_store` in the output folder; without one they last until the application ends.
+    """
+    *preparations, encode = (stage for _, stage in STAGES)
     docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = keep(stage(spark, docs, sf_dir))
-    return docs
+    with workspace(spark) as store:
+        for stage in preparations:
+            docs = store(stage(spark, docs, sf_dir))
+        return keep(encode(spark, docs, sf_dir, output_dir))
