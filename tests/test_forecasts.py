@@ -191,7 +191,7 @@ def test_accuracy_scores_each_method_on_the_held_out_closes(spark, tables):
     feed += [candle(900, at(days=1), math.nan, "line"), *feed[::3]]
     result = forecasts.forecast_accuracy(spark, tables.put("candles", feed), steps=3)
     errors = {(key, method): mape for key, method, mape in rows(result, "series_id", "method", "mape")}
-    assert len(errors) == 17 and ("no whole season", "seasonal") not in errors
+    assert len(errors) == 3 * 7 - 1 and ("no whole season", "seasonal") not in errors
     assert errors["line", "last"] == pytest.approx((1 / 47 + 2 / 48 + 3 / 49) / 3)
     assert errors["line", "mean"] == pytest.approx(sum(1 - 36.5 / close for close in (47, 48, 49)) / 3)
     winners = rows(result.where("best AND series_id <> 'no whole season'"), "series_id", "method", "right_direction")

@@ -64,11 +64,11 @@ def signals_of(rules: Sequence[Rule]) -> set[str]:
     return {rule.signal for rule in rules}
 
 
-def holding_ticks(samples: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def holding_ticks(samples: DataFrame, rules: Sequence[Rule], counts: DataFrame | None = None) -> DataFrame:
     """One span of a single tick per instance_id, rule and subject at which the rule holds."""
     holding = F.array(*(F.when(rule.holds(), rule.name) for rule in rules))
     return (
-        measure_signals(samples, signals_of(rules))
+        measure_signals(samples, signals_of(rules), counts)
         .select(
             "instance_id",
             F.explode(holding).alias("rule"),

@@ -48,12 +48,13 @@ def series_tracks(
     window: int = WINDOW,
     keep: Sequence[str] = (),
     shorter_increases: Mapping[str, int] | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Per series and block, a track of each measure over the `window` seconds up to and including every tick.
 
     The measures are `increase` and `resets`, which need two points, `points`, `max_value`, `avg_value`, and
     `latest` with its `age` in seconds. Nothing is extrapolated to a window's edges. `shorter_increases` names
-    increases over shorter windows.
+    increases over shorter windows. A caller that has the `sample_counts` passes them to save a scan.
     """
     lengths = {**dict.fromkeys(measures, window), **(shorter_increases or {})}
     if any(length <= 0 or length % TICK or length > window for length in lengths.values()):
@@ -61,7 +62,7 @@ def series_tracks(
     if not measures or not set(measures) <= set(MEASURES):
         raise ValueError(f"choose measures from {', '.join(MEASURES)}")
     wanted = {name: (name if name in measures else "increase", length // TICK) for name, length in lengths.items()}
-    dense = _dense_metrics(samples, window)
+    dense = _dense_metrics(sample_counts(samples, window=window) if counts is None else counts)
     if estimated_bytes(samples) < CHECKED_INPUT_BYTES or dense.isEmpty():
         return _packed_tracks(samples, wanted, window, keep)
     marked = lookup(samples, materialise(dense), ["instance_id", "name"], "ts")
@@ -124,11 +125,16 @@ def total_of(measure: str, name: str, condition: Column | None = None) -> Column
     return F.sum(F.when(chosen if condition is None else chosen & condition, F.col(measure)))
 
 
-def _dense_metrics(samples: DataFrame, window: int) -> DataFrame:
-    """The instances' metrics that have too many samples in some block. Labels and values are not read."""
+def sample_counts(samples: DataFrame, *also_by: str, window: int = WINDOW) -> DataFrame:
+    """The `count` of samples per instance, metric and block. Labels and values are not read."""
+    return samples.groupBy("instance_id", *also_by, "name", _block_period(window)).count()
+
+
+def _dense_metrics(counts: DataFrame) -> DataFrame:
+    """The instances' metrics that have too many samples in some block."""
     return (
-        samples.groupBy("instance_id", "name", _block_period(window))
-        .count()
+        counts.groupBy("instance_id", "name", "window")
+        .agg(F.sum("count").alias("count"))
         .where(F.col("count") > MAX_PACKED_SAMPLES)
         .select("instance_id", "name", F.lit(True).alias("dense"))
         .distinct()

@@ -115,13 +115,14 @@ def metrics_read(signals: Collection[str]) -> list[str]:
     return sorted({name for signal in signals for name in SIGNALS[signal].reads})
 
 
-def measure_signals(samples: DataFrame, signals: Collection[str]) -> DataFrame:
+def measure_signals(samples: DataFrame, signals: Collection[str], counts: DataFrame | None = None) -> DataFrame:
     """One column per signal for each instance_id, subject and tick.
 
     The series of an instance and block meet while they are still tracks, so the rows per tick are never shuffled.
     """
     bound = F.col("le")
-    series = series_tracks(samples.where(F.col("name").isin(metrics_read(signals))), ["increase", "latest"])
+    needed = samples.where(F.col("name").isin(metrics_read(signals)))
+    series = series_tracks(needed, ["increase", "latest"], counts=counts)
     other_labels = F.filter(sorted_labels(), lambda entry: entry["key"] != "le")
     described = series.withColumns({**subject_and_kind(), "le": bucket_bound(), "labels": other_labels})
     # The buckets of a histogram become one row. Any other series is a group of its own.

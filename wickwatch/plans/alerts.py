@@ -11,8 +11,9 @@ from wickwatch.functions.calls import stated_caller
 from wickwatch.functions.clock import HOUR, TICK, TICKS_PER_DAY, TICKS_PER_MINUTE, seconds, tick_of, tick_time
 from wickwatch.functions.columns import aliased, translate
 from wickwatch.operators.alerting import ALERT_RULES, Rule, firing_tick, holding_ticks
-from wickwatch.operators.metric_windows import WINDOW
+from wickwatch.operators.metric_windows import CHECKED_INPUT_BYTES, WINDOW, sample_counts
 from wickwatch.operators.ordered import Ordering, with_neighbours
+from wickwatch.operators.sizing import estimated_bytes
 from wickwatch.operators.spans import coverage, merge_spans
 from wickwatch.sources.inputs import read_calls
 from wickwatch.sources.logs import LEVELS, is_record, may_say, parse_lines
@@ -27,6 +28,8 @@ REPEAT_INTERVAL = 12 * HOUR
 
 PROBLEM_LEVELS = LEVELS[LEVELS.index("WARNING") :]
 
+_ALERT = ["instance_id", "rule", "subject"]
+
 
 def alert_evaluation(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, rules: Sequence[Rule] = ALERT_RULES
@@ -35,11 +38,10 @@ def alert_evaluation(
 
     Writes `alert_episodes`, replacing those of earlier runs.
     """
-    samples = read_table(spark, input_dir, "metric_samples")
+    runs, services = _runs_and_services(spark, input_dir, rules)
     episodes = (
-        merge_spans(holding_ticks(samples, rules), ["instance_id", "rule", "subject"])
-        .where(firing_tick(rules) <= F.col("last_tick"))
-        .join(_instance_services(samples), "instance_id")
+        runs.where(firing_tick(rules) <= F.col("last_tick"))
+        .join(services, "instance_id")
         .select(
             "instance_id",
             "rule",
@@ -98,7 +100,7 @@ def incident_reports(
     Evidence is summed per tick before it meets the episodes. Writes `alert_episodes` and `incidents`, replacing both.
     """
     output = OutputFolder(spark, output_dir)
-    key, moment = ["instance_id", "rule", "subject", "pending_at"], ["instance_id", "tick"]
+    key, moment = [*_ALERT, "pending_at"], ["instance_id", "tick"]
     episodes = alert_evaluation(spark, input_dir, output.path, rules=rules).select(*key, "last_at", "severity")
     span = F.sequence(tick_of("pending_at") - WINDOW // TICK + 1, tick_of("last_at"))
     ticks = episodes.select(*key, F.explode(span).alias("tick"))
@@ -143,10 +145,8 @@ def alert_review(
     `fired`. `flaps` counts runs that began at most `flap_minutes` after the same alert last held: a sign of a
     threshold too close to normal. Try other `rules` to see what they would have done.
     """
-    samples = read_table(spark, input_dir, "metric_samples")
-    alert = ["instance_id", "rule", "subject"]
-    in_order = Ordering(keys=alert, order=["first_tick"], block=F.floor(F.col("first_tick") / TICKS_PER_DAY))
-    runs = materialise(merge_spans(holding_ticks(samples, rules), alert))
+    runs, services = _runs_and_services(spark, input_dir, rules)
+    in_order = Ordering(keys=_ALERT, order=["first_tick"], block=F.floor(F.col("first_tick") / TICKS_PER_DAY))
     firing_ticks = F.greatest(F.col("last_tick") - firing_tick(rules) + 1, F.lit(0))
     totals = {
         "runs": F.count("*"),
@@ -156,20 +156,29 @@ def alert_review(
         "flaps": F.count_if(F.col("first_tick") - F.col("held_until") <= flap_minutes * TICKS_PER_MINUTE),
     }
     return (
-        with_neighbours(runs, in_order, held_until=("last_tick", -1))
+        with_neighbours(materialise(runs), in_order, held_until=("last_tick", -1))
         .groupBy("instance_id", "rule")
         .agg(*aliased(totals))
-        .join(_instance_services(samples), "instance_id")
+        .join(services, "instance_id")
         .groupBy("service", "rule")
         .agg(F.count("*").alias("instances"), *(F.sum(name).alias(name) for name in totals))
     )
 
 
-def _instance_services(samples: DataFrame) -> DataFrame:
-    """Each instance's service: the least of those that most samples name, so that a stray row splits no episode."""
-    return (
-        samples.groupBy("instance_id", "service")
-        .count()
+def _runs_and_services(spark: SparkSession, input_dir: str, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:
+    """The runs of ticks in which the rules held, and each instance's service.
+
+    That is the least of those that most of its samples name, so a stray row splits no episode. One narrow count finds
+    both the services and the series that are too dense to pack; labels and values are read once.
+    """
+    samples = read_table(spark, input_dir, "metric_samples")
+    counts = sample_counts(samples, "service")
+    if estimated_bytes(samples) >= CHECKED_INPUT_BYTES:
+        counts = materialise(counts)
+    services = (
+        counts.groupBy("instance_id", "service")
+        .agg(F.sum("count").alias("count"))
         .groupBy("instance_id")
         .agg(F.min(F.struct(-F.col("count"), "service"))["service"].alias("service"))
     )
+    return merge_spans(holding_ticks(samples, rules, counts), _ALERT), services
