@@ -78,5 +78,13 @@ def test_odd_rows(spark):
     assert results(remove_repeats(table(spark, DOCUMENTS, rows, clashing=True))) == bag(count_every_string(rows, 400))
 
 
+def test_a_long_text_with_thousands_of_repeats(spark):
+    rng = random.Random(11)
+    passages = [rng.randbytes(210).hex() for _ in range(12_000)]
+    text = "".join(f"<{passage}>" for passage in passages) + "".join(f"[{passage}]" for passage in passages)
+    (row,) = remove_repeats(table(spark, DOCUMENTS, [(1, text)])).collect()
+    assert row.kept == b"<>" * 12_000 + b"[]" * 12_000 and len(row.spans) == 24_000
+
+
 def test_empty_table(spark):
     assert remove_repeats(table(spark, DOCUMENTS, [])).count() == 0

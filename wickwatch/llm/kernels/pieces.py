@@ -18,6 +18,7 @@ from wickwatch.llm.kernels.batches import chunked, text_bytes
 # Strings are hashed so many at a time, which keeps the arrays in the processor's cache.
 _STRIDE = 1 << 15
 _STRIDES_AT_ONCE = 32
+_PIECES_AT_ONCE = 4096
 
 
 def cut_pieces(batches: Iterable[pa.RecordBatch], length: int, anchor_length: int) -> Iterator[pa.RecordBatch]:
@@ -50,6 +51,30 @@ def cut_pieces(batches: Iterable[pa.RecordBatch], length: int, anchor_length: in
             yield pa.record_batch([*repeated, *nothing], schema=pieces.schema)
 
 
+def piece_bytes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows (start, text, pieces), each piece that lies wholly inside its row's text, with its own `text`."""
+    for rows in chunked(batches):
+        data, offsets = text_bytes(rows["text"])
+        pieces = pa.RecordBatch.from_struct_array(rows["pieces"].flatten())
+        owners = rows["pieces"].value_parent_indices().to_numpy()
+        shifts = (offsets[:-1] - rows["start"].to_numpy())[owners]
+        starts, ends = pieces["start"].to_numpy() + shifts, pieces["end"].to_numpy() + shifts
+        inside = np.flatnonzero((starts >= offsets[owners]) & (ends <= offsets[owners + 1]))
+        for some in np.split(inside, range(_PIECES_AT_ONCE, len(inside), _PIECES_AT_ONCE)):
+            texts = [data[start:end].tobytes() for start, end in zip(starts[some].tolist(), ends[some].tolist())]
+            yield pieces.take(some).append_column("text", pa.array(texts, pa.binary()))
+
+
+def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """The bytes of each text outside its ordered spans (start, end). Null stays null."""
+
+    def rest(text: bytes, removed: list[dict]) -> bytes:
+        begins, ends = [0, *(span["end"] for span in removed)], [*(span["start"] for span in removed), len(text)]
+        return b"".join(text[begin:end] for begin, end in zip(begins, ends))
+
+    return pa.array([text and rest(text, own) for text, own in zip(texts.to_pylist(), spans.to_pylist())], pa.binary())
+
+
 def _runs(data: np.ndarray, begin: int, limits: np.ndarray, length: int, anchor_length: int) -> np.ndarray:
     """Start, end, anchor hash and anchor place of the runs of strings in one stride. Runs also break at `limits`."""
     part = data[begin : begin + _STRIDE + length - 1]

@@ -12,12 +12,12 @@ from __future__ import annotations
 from functools import reduce
 from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwatch.functions.numeric import MEGABYTE
 from wickwatch.llm.kernels import bwt
-from wickwatch.llm.kernels.pieces import cut_pieces
+from wickwatch.llm.kernels.pieces import cut_pieces, piece_bytes, without_spans
 from wickwatch.llm.tables import Store, keep, keyed_texts, workspace
 from wickwatch.sources import files
 
@@ -64,10 +64,15 @@ def remove_repeats(
                 break
         spans = keep(_merged(reduce(DataFrame.unionByName, (part.select(*_SPAN) for part in found))))
 
-    rows = texts.rows.join(spans.hint("shuffle_hash"), "key", "left")
-    rows = rows.select("doc_id", data, F.coalesce("spans", F.array()).alias("spans"))
-    n_bytes = F.length("text").cast("long").alias("n_bytes")
-    return rows.select("doc_id", n_bytes, "spans", _between_spans().alias("kept"))
+    rows = texts.rows.join(spans.hint("shuffle_hash"), "key", "left").select("doc_id", data, "spans")
+    # Texts without a span stay out of Python.
+    shortened = F.arrow_udf(without_spans, "binary")(F.when(F.col("spans").isNotNull(), F.col("text")), "spans")
+    return rows.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_bytes"),
+        F.coalesce("spans", F.array()).alias("spans"),
+        F.coalesce(shortened, "text").alias("kept"),
+    )
 
 
 def _shared_pieces(stretches: DataFrame, length: int, anchor_bytes: int, store: Store) -> tuple[DataFrame, DataFrame]:
@@ -90,10 +95,8 @@ def _shared_pieces(stretches: DataFrame, length: int, anchor_bytes: int, store:
 def _with_bytes(pieces: DataFrame, stretches: DataFrame) -> DataFrame:
     """Add `text` to each piece, from the one stretch of its document that holds all of it."""
     lists = pieces.groupBy("key").agg(F.collect_list(F.struct("*")).alias("pieces"))
-    begin, piece = F.col("start"), F.col("piece")
-    held = F.filter("pieces", lambda own: (own["start"] >= begin) & (own["end"] <= begin + F.length("text")))
-    found = stretches.join(lists.hint("shuffle_hash"), "key").select("start", "text", F.explode(held).alias("piece"))
-    return found.select("piece.*", _bytes_between(piece["start"] - begin, piece["end"] - begin).alias("text"))
+    found = stretches.join(lists.hint("shuffle_hash"), "key")
+    return found.mapInArrow(piece_bytes, f"{pieces.schema.toDDL()}, text binary")
 
 
 def _index(pieces: DataFrame, length: int, collection_bytes: int, folder: str | None) -> DataFrame:
@@ -111,17 +114,6 @@ def _merged(spans: DataFrame) -> DataFrame:
     return runs.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
-def _between_spans() -> Column:
-    begins = F.array_prepend("spans.end", F.lit(0).cast("long"))
-    ends = F.array_append("spans.start", F.length("text").cast("long"))
-    gaps = F.zip_with(begins, ends, lambda begin, end: _bytes_between(begin, end).cast("string"))
-    return F.array_join(gaps, "").cast("binary")
-
-
-def _bytes_between(begin: Column, end: Column) -> Column:
-    return F.substring("text", (begin + 1).cast("int"), (end - begin).cast("int"))
-
-
 def _arrow_uri(folder: str) -> str:
     """Arrow's spelling of a Hadoop address."""
     scheme, authority, path, *_ = urlsplit(folder)
