@@ -5,16 +5,22 @@ from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyarrow import orc
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from tests.llm.support import DOCUMENTS, bag, plan_of, random_words, stored_rows, table
 from wickwatch.llm import jobs
+from wickwatch.llm.kernels.encoding import Encoder
 from wickwatch.llm.token_store import TokenStore
 from wickwatch.session import default_settings
 
+BITS = [*" \t\n\x0b\x1c\x85\xa0\u2003\u0301\x00'sİΣe漢😀7.,!A", "<|endoftext|>", "<|ENDOFTEXT|>", "'ll", "word"]
+
 
 def tokenizer_file(name=jobs.TOKENIZER_NAME):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -38,8 +44,7 @@ def test_stored_documents_match_the_tokenizer(spark, sample_dir):
 @pytest.mark.parametrize("name", [jobs.TOKENIZER_NAME, "byte_bpe_50k.json"])
 def test_odd_rows_make_a_round_trip_through_many_files(spark, output_dir, name):
     rng = random.Random(9)
-    bits = [*" \t\n\x0b\x1c\x85\xa0\u2003\u0301\x00'sİΣe漢😀7.", "<|endoftext|>", "<|ENDOFTEXT|>", "'ll", "word"]
-    rows = [(rng.randint(-50, 50), "".join(rng.choices(bits, k=rng.randint(1, 30)))) for _ in range(300)]
+    rows = [(rng.randint(-50, 50), "".join(rng.choices(BITS, k=rng.randint(1, 30)))) for _ in range(300)]
     rows += [*rows[:10], (60, None), (61, ""), (62, " "), (None, "no id"), (63, "a long text " * 30_000)]
     with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         store = TokenStore(spark, output_dir).write(
@@ -52,6 +57,20 @@ def test_odd_rows_make_a_round_trip_through_many_files(spark, output_dir, name):
     assert [row.start for row in stored] == list(accumulate((len(row.ids) for row in stored[:-1]), initial=0))
 
 
+@pytest.fixture(scope="module")
+def encoder():
+    return Encoder(Path(tokenizer_file()).read_text(encoding="utf-8"))
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from(BITS) | st.characters(codec="utf-8")).map("".join), min_size=1))
+def test_asking_word_by_word_changes_no_id(encoder, texts):
+    ids, counts = encoder.encode(pa.array(texts))
+    expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoder.by_word and encoder.parts_marks and encoder.ignores_case
+    assert [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])] == expected
+
+
 def test_bloom_filters_prune_the_stripes(spark, output_dir):
     rng = random.Random(10)
     vocabulary = random_words(rng, 500)

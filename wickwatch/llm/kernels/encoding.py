@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
+import string
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched, chain, pairwise
 
 import numpy as np
@@ -13,17 +15,25 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from wickwatch.llm.kernels.arrays import offsets_of, ranges
-from wickwatch.llm.kernels.batches import chunked
+from wickwatch.llm.kernels.batches import chunked, text_bytes
 from wickwatch.llm.kernels.words import split_words
 
 # Made up to show whether white space, or what stands beside it, ever changes a tokenizer's ids.
 _PROBE = " It's  a TEST,\tof 12 words:\r\n\xe9té ́ \x0b(x)\x0c漢字 ... 's end. "
-_CACHED_BYTES = 32 << 20
+_MARKS = ".,;:!?)#$%&*"
+_LETTER, _MARK = 1, 2
+_KIND_OF = bytes(_LETTER * (chr(byte) in string.ascii_letters) + _MARK * (chr(byte) in _MARKS) for byte in range(256))
+
+_CACHED_BYTES = 48 << 20
 _TEXT_CHUNK_BYTES, _WORD_CHUNK_BYTES = 1 << 18, 4 << 20
 
 
 class Encoder:
-    """A tokenizer that, if it treats every word on its own, is asked only once about each different word."""
+    """A tokenizer that, if it treats every word on its own, is asked only once about each different word.
+
+    Probes show whether it does, whether it also parts words from the marks that follow them, and whether it ignores
+    their case. Each leaves fewer different words to ask about.
+    """
 
     def __init__(self, definition: str) -> None:
         # Spark already runs a task on every core.
@@ -31,18 +41,29 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        vocabulary = self.tokenizer.get_vocab()
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.by_word = all(token.split() == [token] for token in added) and np.array_equal(
-            self._ask([_PROBE])[0], self._ask(_PROBE.split())[0]
-        )
+        self.id_type = np.min_scalar_type(max(vocabulary.values()))
+
+        self.by_word = all(token.split() == [token] for token in added) and self._alike([_PROBE], _PROBE.split())
+        joins_marks = any(map(re.compile(f"[A-Za-z][{_MARKS}]").search, vocabulary))
+        self.parts_marks = not joins_marks and all(self._alike([f"word{mark}"], ["word", mark]) for mark in _MARKS)
+        self.ignores_case = not any(map(str.isalpha, added)) and self._alike(["A", "Word", "IN"], ["a", "word", "in"])
+
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts end to end, and how many each text has."""
         if not self.by_word:
             return self._ask(texts.fill_null("").to_pylist())
-        owners, codes, vocabulary = split_words(texts)
-        entries = self._entries(vocabulary.cast(pa.string()))
+        owners, codes, words = split_words(_with_marks_parted(texts) if self.parts_marks else texts)
+        if self.ignores_case:
+            words = pc.if_else(pc.ascii_is_alpha(words), pc.ascii_lower(words), words)
+        different = words.cast(pa.string()).dictionary_encode()
+        entries = self._entries(different.dictionary)[different.indices.to_numpy()]
         starts, counts = self.offsets[entries], self.offsets[entries + 1] - self.offsets[entries]
         ids = self.ids[ranges(starts[codes], counts[codes])]
         return ids, np.bincount(owners, counts[codes], len(texts)).astype(np.int64)
@@ -55,20 +76,31 @@ class Encoder:
         places = pc.index_in(self.words, words).fill_null(-1).to_numpy()
         entries = np.full(len(words), -1)
         entries[places[places >= 0]] = np.flatnonzero(places >= 0)
-        missing = np.flatnonzero(entries < 0)
-        entries[missing] = len(self.words) + np.arange(len(missing))
-        ids, counts = self._ask(words.take(missing).to_numpy(zero_copy_only=False))
-        self.words, self.ids = pa.concat_arrays([self.words, words.take(missing)]), np.append(self.ids, ids)
-        self.offsets = np.append(self.offsets, self.offsets[-1] + np.cumsum(counts))
+        letters_only = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False) & self.ends_word.any()
+        for chosen, ask in ((letters_only, self._ask_together), (~letters_only, self._ask)):
+            missing = np.flatnonzero(chosen & (entries < 0))
+            entries[missing] = len(self.words) + np.arange(len(missing))
+            ids, counts = ask(words.take(missing).to_numpy(zero_copy_only=False))
+            self.words, self.ids = pa.concat_arrays([self.words, words.take(missing)]), np.append(self.ids, ids)
+            self.offsets = np.append(self.offsets, self.offsets[-1] + np.cumsum(counts))
         return entries
 
     def _forget(self) -> None:
-        self.words, self.ids, self.offsets = pa.array([], pa.string()), np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self.words, self.ids, self.offsets = pa.array([], pa.string()), np.zeros(0, self.id_type), np.zeros(1, np.int64)
+
+    def _alike(self, texts: Sequence[str], others: Sequence[str]) -> bool:
+        return np.array_equal(self._ask(texts)[0], self._ask(others)[0])
 
     def _ask(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
-        answers = (self.tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in batched(texts, 64))
+        answers = (self.tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in batched(texts, 16))
         lists = [encoding.ids for encoding in chain.from_iterable(answers)]
-        return np.fromiter(chain.from_iterable(lists), np.int32), np.fromiter(map(len, lists), np.int64)
+        return np.fromiter(chain.from_iterable(lists), self.id_type), np.fromiter(map(len, lists), np.int64)
+
+    def _ask_together(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like `_ask`, but many words to a text, which is faster. Their ids are told apart by those that end a word."""
+        ids, _ = self._ask(map(" ".join, batched(words, 64)))
+        ends = np.flatnonzero(self.ends_word[ids])
+        return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else self._ask(words)
 
 
 def encode_shard(batches: Iterable[pa.RecordBatch], shared: dict, end_id: int) -> Iterator[pa.RecordBatch]:
@@ -82,7 +114,7 @@ def encode_shard(batches: Iterable[pa.RecordBatch], shared: dict, end_id: int) -
     for rows in chunked(batches, _WORD_CHUNK_BYTES if encoder.by_word else _TEXT_CHUNK_BYTES):
         ids, counts = encoder.encode(rows["text"])
         offsets = offsets_of(counts + 1)
-        lists = pa.ListArray.from_arrays(offsets, np.insert(ids, np.cumsum(counts), end_id))
+        lists = pa.ListArray.from_arrays(offsets, np.insert(ids.astype(np.int32), np.cumsum(counts), end_id))
         columns = [rows["doc_id"], rows["shard"], written + offsets[:-1], counts + 1, lists]
         yield pa.record_batch(columns, ["doc_id", "shard", "offset", "n_tokens", "ids"])
         written += offsets[-1]
@@ -92,3 +124,12 @@ def checksums(lists: pa.Array) -> pa.Array:
     """The CRC-32 of each list of ids, taken as little-endian unsigned 32-bit integers."""
     ids, offsets = lists.flatten().to_numpy().astype("<u4"), offsets_of(lists.value_lengths().to_numpy())
     return pa.array([zlib.crc32(ids[start:end]) for start, end in pairwise(offsets.tolist())], pa.int64())
+
+
+def _with_marks_parted(texts: pa.Array) -> pa.Array:
+    """Put a space between every ASCII letter and a mark that follows it."""
+    data, offsets = text_bytes(texts)
+    kinds = np.frombuffer(data.tobytes().translate(_KIND_OF), np.uint8)
+    cuts = np.flatnonzero((kinds[:-1] == _LETTER) & (kinds[1:] == _MARK)) + 1
+    offsets, data = offsets + np.searchsorted(cuts, offsets), np.insert(data, cuts, ord(" "))
+    return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(data))
