@@ -111,10 +111,10 @@ def format_chats(
 ) -> DataFrame:
     """Format `turns` (conv_id, turn, role, text), and check their order with the template's state machine.
 
-    Returns conv_id, part, segments (text, loss) and status. A part covers `turns_per_part` turn numbers, so an
-    ordinary conversation is one row and an endless one is spread over many tasks. The status is that of the whole
-    conversation: `valid`, `unfinished` (it ends in a state that is not accepting) or `out_of_order`. Conversations
-    are formatted whatever their status.
+    Returns conv_id, part, segments (text, loss), and the whole conversation's number of parts and status. A part covers
+    `turns_per_part` turn numbers, so an ordinary conversation is one row and an endless one is spread over many tasks.
+    The status is `valid`, `unfinished` (the last state is not accepting) or `out_of_order`. Conversations are formatted
+    whatever their status.
 
     Every row is a turn, repeated rows included. Equal turn numbers are ordered by role and text, and null ones come
     last. A null role or text is empty. Rows without conv_id form one conversation. Other columns are ignored.
@@ -130,7 +130,7 @@ def format_chats(
     segments = F.flatten(F.transform(in_order("turn", "role", "text"), template.segments))
     parts = rows.groupBy("conversation", "part").agg(segments.alias("segments"))
     judged = parts.join(_statuses(rows, template).hint("shuffle_hash"), ["conversation", "part"])
-    return judged.select("conversation.conv_id", "part", "segments", "status")
+    return judged.select("conversation.conv_id", "part", "segments", "parts", "status")
 
 
 def formatted_text(segments: Column) -> Column:
@@ -161,4 +161,5 @@ def _statuses(rows: DataFrame, template: ChatTemplate) -> DataFrame:
     last = F.aggregate("chain", F.lit(1), lambda state, part: F.get(part["ends"], state))
     accepted = last.isin([template.state_number(state) for state in template.accepting])
     status = F.when(accepted, "valid").when(last == _REJECTED, "out_of_order").otherwise("unfinished")
-    return chains.withColumn("status", status).select("conversation", F.explode("chain.part").alias("part"), "status")
+    judged = chains.withColumns({"parts": F.size("chain"), "status": status})
+    return judged.select("conversation", F.explode("chain.part").alias("part"), "parts", "status")

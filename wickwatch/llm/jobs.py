@@ -120,10 +120,10 @@ def chat_digests(turns: DataFrame, template: chat.ChatTemplate = chat.ChatTempla
 
     A SHA-256 cannot be put together from parts, so this audit, unlike the formatting, holds a conversation in one row.
     """
-    parts = chat.format_chats(turns, template)
-    whole = parts.groupBy("conv_id", "status").agg(
-        F.flatten(chat.in_order("part", "segments")["segments"]).alias("segments")
-    )
+    parts, divided = chat.format_chats(turns, template), F.col("parts") > 1
+    segments = F.flatten(chat.in_order("part", "segments")["segments"]).alias("segments")
+    rejoined = parts.where(divided).groupBy("conv_id", "status").agg(segments)
+    whole = parts.where(~divided).select(*rejoined.columns).union(rejoined)
     formatted = chat.formatted_text(F.col("segments"))
     read_back = whole.select(
         "conv_id",
