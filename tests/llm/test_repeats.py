@@ -42,7 +42,7 @@ def test_columns_build_the_sorted_suffixes_and_their_common_prefixes(texts):
     assert common.tolist() == [0, *(len(commonprefix([a, b])) for (a, _), (b, _) in zip(ordered, ordered[1:]))]
 
 
-def test_round_files_are_removed(tmp_path):
+def test_pass_files_are_removed(tmp_path):
     suffixes, _ = suffix_array(np.array([1, 0, 1], np.int32), np.array([0, 3]), tmp_path.as_uri())
     assert suffixes.tolist() == [1, 2, 0] and not list(tmp_path.iterdir())
 

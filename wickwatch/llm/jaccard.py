@@ -25,7 +25,7 @@ from wickwatch.llm.kernels import shingles
 from wickwatch.llm.tables import KeyedTexts, Store, keep, keyed_texts, task_count, workspace
 from wickwatch.operators.joins import lookup
 
-_SURVEY = "doc_id bigint, key bigint, count bigint, digest binary, token bigint"
+_CENSUS = "doc_id bigint, key bigint, count bigint, digest binary, token bigint"
 _PACKS = "shard int, payload binary"
 _PARTS = "node bigint, size bigint, tokens binary, frequencies binary, leaders array<bigint>"
 
@@ -90,12 +90,12 @@ def _classes(texts: KeyedTexts, join: JaccardJoin) -> DataFrame:
     width = join.width
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
     with workspace(texts.rows.sparkSession) as store:
-        survey = store(texts.rows.mapInArrow(lambda batches: shingles.survey(batches, width), _SURVEY))
-        rows = survey.where(F.col("token").isNull()).select("doc_id", "key", "digest", F.col("count").alias("size"))
+        census = store(texts.rows.mapInArrow(lambda batches: shingles.census(batches, width), _CENSUS))
+        rows = census.where(F.col("token").isNull()).select("doc_id", "key", "digest", F.col("count").alias("size"))
         copies = rows.where(F.col("size") > 0).groupBy("digest", "size")
         sets = store(copies.agg(F.min("key").alias("node"), F.min(place).alias("first")))
 
-        parts = store(_shared_parts(texts.distinct, survey, sets, join))
+        parts = store(_shared_parts(texts.distinct, census, sets, join))
         stars = _connect(parts, _buckets(parts, join, store), join, store)
 
         firsts = store(with_smallest(sets, stars, "first", store).select("digest", "first"))
@@ -111,12 +111,12 @@ def _classes(texts: KeyedTexts, join: JaccardJoin) -> DataFrame:
         )
 
 
-def _shared_parts(texts: DataFrame, survey: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
+def _shared_parts(texts: DataFrame, census: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
     """The sets that could have a link, reduced to the tokens that other texts hold too."""
     spark, width, ratio = texts.sparkSession, join.width, join.ratio
-    postings = survey.where(F.col("token").isNull()).agg(F.sum("count")).first()[0] or 0
+    postings = census.where(F.col("token").isNull()).agg(F.sum("count")).first()[0] or 0
     shards = task_count(spark, postings, _POSTINGS_PER_SHARD)
-    counts = survey.dropna(subset="token").groupBy("token").agg(F.sum("count"), F.min("key"))
+    counts = census.dropna(subset="token").groupBy("token").agg(F.sum("count"), F.min("key"))
     heaviest = counts.toDF("token", "count", "leader").orderBy(F.desc("count"), "token").limit(_SALTED_TOKENS)
     frequent = spark.sparkContext.broadcast(heaviest.toArrow().to_pandas().set_index("token"))
 

@@ -18,7 +18,7 @@ from pyarrow.fs import FileSystem
 from wickwatch.llm.kernels.arrays import offsets_of, ranges, row_codes, runs
 from wickwatch.llm.kernels.batches import text_bytes
 
-# A symbol is a group of bytes, counted from the anchor. That divides both the rounds and the rows by its width.
+# A symbol is a group of bytes, counted from the anchor. That divides both the passes and the rows by its width.
 _SYMBOL_BYTES = 16
 
 # In the transform, what comes before the first symbol of a text.
@@ -27,8 +27,8 @@ _NOTHING = -1
 Columns = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-class RoundFile:
-    """Transform, common prefixes and suffixes between two rounds, in a file written and read from start to end.
+class PassFile:
+    """Transform, common prefixes and suffixes between two passes, in a file written and read from start to end.
 
     Each instance makes a file of its own in `folder`, so a retried task starts afresh. Without a folder, a buffer
     takes the place of the file.
@@ -57,12 +57,12 @@ class RoundFile:
 def suffix_array(symbols: np.ndarray, offsets: np.ndarray, folder: str | None) -> tuple[np.ndarray, np.ndarray]:
     """The sorted suffixes of the texts between `offsets`, and how many symbols each shares with the one before.
 
-    Round j puts in the suffix of j symbols of every text that is long enough, next to the empty ones of round 0.
+    Pass j puts in the suffix of j symbols of every text that is long enough, next to the empty ones of pass 0.
     """
     texts = len(offsets) - 1
     starts, suffixes, rows = offsets[:-1], offsets[1:], np.arange(texts)
     tally = np.zeros(symbols.max() + 1, np.int32)
-    with closing(RoundFile(folder)) as file:
+    with closing(PassFile(folder)) as file:
         common = np.zeros(texts, np.min_scalar_type(np.diff(offsets).max()))
         file.write((symbols[suffixes - 1], common, suffixes.astype(np.int32)))
         while len(rows):

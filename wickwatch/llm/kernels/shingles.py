@@ -49,12 +49,12 @@ class Hop(NamedTuple):
         return scatter(records, self.shard_of(keys) // self.span * self.span + own_place)
 
 
-def survey(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def census(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """A row per text with the size and digest of its set, and a row per chunk and token that is frequent in it."""
     for rows in chunked(batches, _CHUNK_BYTES):
         tokens, sizes = _shingle_sets(rows["text"], width)
         digests = [xxhash.xxh3_128_digest(tokens[start:end]) for start, end in pairwise(offsets_of(sizes).tolist())]
-        yield _survey_rows(rows["doc_id"], rows["key"], sizes, pa.array(digests), pa.nulls(len(rows), pa.int64()))
+        yield _census_rows(rows["doc_id"], rows["key"], sizes, pa.array(digests), pa.nulls(len(rows), pa.int64()))
 
         ordered = np.sort(tokens)
         starts, counts = runs(ordered)
@@ -64,7 +64,7 @@ def survey(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordB
         leaders = np.full(len(frequent), np.iinfo(np.int64).max)
         np.minimum.at(leaders, places[places >= 0], np.repeat(rows["key"].to_numpy(), sizes)[places >= 0])
         no_ids, no_digests = pa.nulls(len(frequent), pa.int64()), pa.nulls(len(frequent), pa.binary())
-        yield _survey_rows(no_ids, leaders, counts[often], no_digests, frequent.view(np.int64))
+        yield _census_rows(no_ids, leaders, counts[often], no_digests, frequent.view(np.int64))
 
 
 def post_tokens(
@@ -131,7 +131,7 @@ def link_groups(batches: Iterable[pa.RecordBatch], threshold: Fraction, orders:
     yield pa.record_batch({"node": nodes, "parent": parents})
 
 
-def _survey_rows(*columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+def _census_rows(*columns: pa.Array | np.ndarray) -> pa.RecordBatch:
     return pa.record_batch(list(columns), names=["doc_id", "key", "count", "digest", "token"])
 
 

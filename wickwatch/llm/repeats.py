@@ -1,10 +1,10 @@
 """Removing repeated passages exactly, with suffix arrays that are built column by column.
 
-One suffix array of a corpus would take as many rounds as its longest text has symbols, each over everything. So texts
+One suffix array of a corpus would take as many passes as its longest text has symbols, each over everything. So texts
 are cut into short pieces, in such a way that equal strings lie in pieces with the same anchor (`kernels.pieces`).
 Pieces whose anchor is unique hold no repeat, and of identical pieces one stands for all. The others are grouped by
 anchor into collections, and tasks build the Burrows-Wheeler transform, the common prefixes and the suffix array of
-each, one symbol per piece and round (`kernels.bwt`).
+each, one symbol per piece and pass (`kernels.bwt`).
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ def remove_repeats(
     shared id are documents like any other. Other columns are ignored.
 
     A collection holds about `collection_bytes`. Pieces of an anchor that exceed this are cut again with longer anchors,
-    at last with the strings themselves, so no passage is too common. Between rounds the arrays lie in sequential files
+    at last with the strings themselves, so no passage is too common. Between passes the arrays lie in sequential files
     in the shared folder, which tasks open through Arrow; with `external` off they stay in memory.
     """
     if min_bytes < 2:
@@ -49,7 +49,7 @@ def remove_repeats(
     from_start = F.lit(0).cast("long").alias("start")
 
     with workspace(spark) as store, files.temporary_folder(spark) as folder:
-        round_folder = _arrow_uri(files.qualified(spark, folder)) if external else None
+        pass_folder = _arrow_uri(files.qualified(spark, folder)) if external else None
         found = []
         if not texts.ids_are_keys:
             copies = texts.rows.groupBy("key", F.octet_length("text").cast("long").alias("end")).count()
@@ -58,7 +58,7 @@ def remove_repeats(
         for anchor_bytes in sorted({max(min_bytes // 4, 1), min_bytes - min_bytes // 25, min_bytes}):
             identical, pieces = _shared_pieces(stretches, min_bytes, anchor_bytes, store)
             too_many = (F.col("anchor_total") > collection_bytes) & F.lit(anchor_bytes < min_bytes)
-            found += [identical, _index(pieces.where(~too_many), min_bytes, collection_bytes, round_folder)]
+            found += [identical, _index(pieces.where(~too_many), min_bytes, collection_bytes, pass_folder)]
             stretches = pieces.where(too_many).select("key", "start", "text")
             if stretches.isEmpty():
                 break
