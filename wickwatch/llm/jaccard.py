@@ -93,12 +93,13 @@ def _classes(texts: KeyedTexts, join: JaccardJoin) -> DataFrame:
         census = store(texts.rows.mapInArrow(lambda batches: shingles.census(batches, width), _CENSUS))
         rows = census.where(F.col("token").isNull()).select("doc_id", "key", "digest", F.col("count").alias("size"))
         copies = rows.where(F.col("size") > 0).groupBy("digest", "size")
-        sets = store(copies.agg(F.min("key").alias("node"), F.min(place).alias("first")))
+        sets = store(copies.agg(F.min("key").alias("node"), F.min(place).alias("first"), F.count("*").alias("copies")))
 
         parts = store(_shared_parts(texts.distinct, census, sets, join))
         stars = _connect(parts, _buckets(parts, join, store), join, store)
 
-        firsts = store(with_smallest(sets, stars, "first", store).select("digest", "first"))
+        has_others = (F.col("copies") > 1) | (F.col("first.key") != F.col("node"))
+        firsts = store(with_smallest(sets, stars, "first", store).where(has_others).select("digest", "first"))
         first = F.coalesce("first", place)
         return keep(
             lookup(rows, firsts, "digest", "key").select(
