@@ -15,8 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwatch.llm.components import connected_components, with_smallest
-from wickwatch.llm.kernels import subspaces
+from wickwatch.llm.components import LINKS, connected_components, with_smallest
+from wickwatch.llm.kernels import forests, subspaces
 from wickwatch.llm.tables import keep, task_count, workspace
 from wickwatch.operators.joins import lookup
 
@@ -65,7 +65,7 @@ def embedding_classes(embeddings: DataFrame, join: SubspaceJoin = SubspaceJoin()
         vectors = store(counted.withColumn("node", F.monotonically_increasing_id()))
         linked = store(_range_join(vectors.select("node", "copies", "vector"), join, "f4" if single else "f8"))
 
-        stars = connected_components(linked.drop("links"), store)
+        stars = connected_components(linked.drop("links").mapInArrow(forests.contract, LINKS), store)
         degrees = linked.groupBy("node").agg(F.sum("links").alias("links"))
         classes = with_smallest(vectors.drop("vector"), stars, "component_id", store).join(degrees, "node", "left")
         n_links = F.zeroifnull("links") + F.col("copies") - 1
