@@ -55,12 +55,12 @@ _CLOSED_FORMS: dict[str, Callable[[Column, Column], Column]] = {
 METHODS = (*_CLOSED_FORMS, "expected", "sampled")
 
 
-def forecast_closes(series: DataFrame, name: str, method: str, steps: Column, seed: int) -> DataFrame:
+def forecast_closes(series: DataFrame, name: str, method: str, steps: Column, seed: int, has_shares: bool) -> DataFrame:
     """From the columns `closes` and `parameters`, add the array `name` of the next `steps` closes.
 
     An entry is null where the method has no answer. `sampled` gives the mean of `sample_count` random paths,
     which are seeded by the closes, so that equal inputs get equal forecasts. `expected` draws nothing and gives the
-    value that this mean tends to.
+    value that this mean tends to. `has_shares` says whether any row asks for more than `PATHS_PER_SHARE` paths.
     """
     if method not in METHODS:
         raise ValueError(f"unknown forecast method {method!r}; choose from {', '.join(METHODS)}")
@@ -75,7 +75,7 @@ def forecast_closes(series: DataFrame, name: str, method: str, steps: Column, se
         powers = let(factor, lambda base: F.transform(counting(steps), lambda step: F.pow(base, step)))
         grown = series.withColumn(name, powers)
     else:
-        grown = _with_mean_growth(series, name, F.xxhash64(F.lit(seed), closes), steps)
+        grown = _with_mean_growth(series, name, F.xxhash64(F.lit(seed), closes), steps, has_shares)
     return grown.withColumn(name, F.transform(name, lambda growth: last(closes) * growth)).drop("_distribution")
 
 
@@ -104,7 +104,9 @@ def forecast_candles(inputs: DataFrame, keep: Sequence[str], settings: ForecastS
     )
     start = last(F.col("closes"))
     path = F.transform(F.concat(F.array(start), "forecast"), lambda close: _as_price(F.coalesce(close, start)))
-    forecast = forecast_closes(described, "forecast", settings.method, F.size("horizon"), settings.seed)
+    divided = inputs.where(F.col("parameters.sample_count") > PATHS_PER_SHARE)
+    has_shares = settings.method == "sampled" and divided.count() > 0
+    forecast = forecast_closes(described, "forecast", settings.method, F.size("horizon"), settings.seed, has_shares)
     shaped = forecast.withColumn("path", path)
     position = F.col("pos")
     opening, closing = F.col("path")[position], F.col("path")[position + 1]
@@ -143,12 +145,12 @@ def with_horizon_steps(inputs: DataFrame) -> DataFrame:
     return inputs.select("*", F.posexplode("horizon").alias("step", "ts")).withColumn("step", F.col("step") + 1)
 
 
-def _with_mean_growth(series: DataFrame, name: str, seed: Column, steps: Column) -> DataFrame:
+def _with_mean_growth(series: DataFrame, name: str, seed: Column, steps: Column, has_shares: bool) -> DataFrame:
     """Add the mean growth of `sample_count` paths from `_distribution`. Every path is drawn, however many there are."""
     distribution, share = F.col("_distribution"), F.col("_share")
     paths = F.greatest(F.col("parameters.sample_count"), F.lit(1.0)).cast("long")
     mean_growth, many = averaged_paths(distribution, seed, paths, steps)["mean"], paths > PATHS_PER_SHARE
-    if series.where(many).isEmpty():
+    if not has_shares:
         return series.withColumn(name, mean_growth)
 
     row, shares = F.struct(*series.columns), F.least(F.ceil(paths / PATHS_PER_SHARE), F.lit(MAX_SHARES))

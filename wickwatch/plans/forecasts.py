@@ -14,7 +14,7 @@ from wickwatch.functions.clock import MINUTE, seconds
 from wickwatch.functions.columns import record
 from wickwatch.functions.paths import averaged_paths, drawn_paths
 from wickwatch.operators.barrier import compute_once
-from wickwatch.operators.forecasting import METHODS, forecast_candles, forecast_closes, with_steps
+from wickwatch.operators.forecasting import METHODS, PATHS_PER_SHARE, forecast_candles, forecast_closes, with_steps
 from wickwatch.operators.history import close_contexts, in_time_order
 from wickwatch.operators.ordered import numbered, with_distant_neighbours
 from wickwatch.operators.sizing import spread
@@ -238,8 +238,9 @@ def forecast_accuracy(
         closes=F.slice("whole", 1, context_rows),
         actual=tail(F.col("whole"), steps),
     ).withColumn("parameters", default_parameters(settings))
+    has_shares = settings.sample_count > PATHS_PER_SHARE
     for method in METHODS:
-        series = forecast_closes(series, method, method, F.lit(steps), settings.seed)
+        series = forecast_closes(series, method, method, F.lit(steps), settings.seed, has_shares)
     forecasts = F.array(*(record(method=F.lit(method), forecast=F.col(method)) for method in METHODS))
     scores = {
         "context_rows": F.size(known),

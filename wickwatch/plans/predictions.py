@@ -159,9 +159,11 @@ def _answer(
         items = accepted_items(judged, "sent_at")
         forecasts = forecast_candles(items, ["request_no", "item_pos", "series_id", "sent_at"], settings)
         table = output.table(f"{kind}_forecasts", by_date("sent_at"))
-        stored = table.upsert(forecasts, ["request_no"])
-        written = table.partitions_of(judged, like=forecasts).groupBy("request_no", "item_pos").count()
-        check_one_forecast_per_item(items, written.join(items, "request_no", "left_semi"), F.col("count"))
+        had_answers = table.exists()
+        written = stored = table.upsert(forecasts, ["request_no"])
+        if had_answers:
+            written = table.partitions_of(judged, like=stored).join(items, "request_no", "left_semi")
+        check_one_forecast_per_item(items, written, F.lit(1))
     return stored
 
 

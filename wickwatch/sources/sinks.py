@@ -56,6 +56,10 @@ class StoredTable:
     path: str
     partitioning: Partitioning | None = None
 
+    def exists(self) -> bool:
+        """Whether anything has been written yet."""
+        return files.exists(self.spark, self.path)
+
     def read(self, like: DataFrame) -> DataFrame:
         """The stored rows with the columns of `like`; none if nothing has been written yet."""
         return self._scan(like).select(*like.columns)
@@ -77,7 +81,7 @@ class StoredTable:
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add the rows whose key is not stored yet, and read the table back. A key has a fixed partition."""
-        if not self._exists():
+        if not self.exists():
             return self.append(rows)
         return self.append(_without_keys_of(rows, self.partitions_of(rows), keys))
 
@@ -87,7 +91,7 @@ class StoredTable:
         A key has a fixed partition, and only the partitions that `rows` fall into are rewritten.
         """
         self._recover(rows)
-        if not self._exists():
+        if not self.exists():
             return self.overwrite(rows)
         with cached(rows):
             self.merge(rows, lambda stored: _without_keys_of(stored, rows, keys).unionByName(rows))
@@ -96,7 +100,7 @@ class StoredTable:
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that `rows` fall into as `combine(their stored rows)`; others are not read."""
         self._recover(rows)
-        if self._exists():
+        if self.exists():
             self.replace_partitions(combine(self.partitions_of(rows)))
         else:
             self.overwrite(combine(rows.limit(0)))
@@ -104,7 +108,7 @@ class StoredTable:
     def replace_groups(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Like `upsert` for groups that move between partitions. Those that they leave and enter are rewritten."""
         self._recover(rows)
-        if not self._exists():
+        if not self.exists():
             return self.overwrite(rows)
         with cached(rows):
             replaced = self.read(rows).join(rows.select(*keys).distinct(), list(keys), "left_semi")
@@ -119,7 +123,7 @@ class StoredTable:
         So the rows are staged first, and a note says while the staged copy is the one that counts.
         """
         self._recover(rows)
-        if not self._exists():
+        if not self.exists():
             return self.overwrite(rows)
         rows.write.mode("overwrite").parquet(f"{self.path}.staged")
         files.write_note(self.spark, f"{self.path}.status", " ".join([*names, "publishing"]))
@@ -133,7 +137,7 @@ class StoredTable:
     def partitions_of(self, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
         """The stored rows in the partitions that `rows` fall into, with the columns of `like` or else of `rows`."""
         like = rows if like is None else like
-        if self.partitioning and self._exists():
+        if self.partitioning and self.exists():
             return self._named_partitions(like, self.partition_names(rows))
         return self.read(like)
 
@@ -150,9 +154,6 @@ class StoredTable:
         files.write_note(self.spark, f"{self.path}.status", "published")
         nothing.parquet(f"{self.path}.staged")
 
-    def _exists(self) -> bool:
-        return files.exists(self.spark, self.path)
-
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.partitioning.name, self.partitioning.value) if self.partitioning else rows
 
