@@ -41,6 +41,16 @@ def test_clusters_around_the_threshold_match_all_pairs(spark, dimension, join):
     assert bag(embedding_classes(table(spark, VECTORS, rows), join).collect()) == bag(all_pairs(rows, join.threshold))
 
 
+@pytest.mark.parametrize("join", [SubspaceJoin(), SubspaceJoin(block_width=4, cell_rows=2500)])
+def test_cells_of_many_tiles_match_all_pairs(spark, join):
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(900, 32))
+    loose = centres[rng.integers(900, size=4001)] + rng.normal(size=(4001, 32)) * 0.33
+    crowd = centres[0] + rng.normal(size=(700, 32)) * 0.3
+    rows = list(enumerate(np.vstack([loose, crowd, loose[:30]]).astype(np.float32).tolist()))
+    assert bag(embedding_classes(table(spark, VECTORS, rows), join).collect()) == bag(all_pairs(rows))
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = list(enumerate(unusable * 2, 10))

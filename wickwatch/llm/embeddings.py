@@ -4,6 +4,9 @@ Unit vectors with cosine t or more are at most 2(1 - t) apart in squared distanc
 are cut into blocks, and in at least one block such a pair stays within that block's share of the distance. Each block
 is range-joined over the cells of a k-d tree, and each candidate is verified on the whole vectors. A pair counts in
 the first block that finds it, which unites the blocks' candidates without ever making them rows.
+
+A vector is copied to every cell in its range, so cells are as large as memory allows. The tree goes on inside each
+cell, where it saves comparisons and costs no copies.
 """
 
 from __future__ import annotations
@@ -24,20 +27,24 @@ _PACKS = "shard int, payload binary, dimension int, block int, visiting int"
 _LINKED = "node bigint, parent bigint, links bigint"
 
 _SAMPLE_PER_LEAF = 128
-_CELLS_PER_TASK = 4
+
+# The most numbers that the residents of a cell hold, and the fewest rows that are worth a core of their own.
+_CELL_VALUES = 1 << 23
+_ROWS_PER_CORE = 8192
 
 
 @dataclass(frozen=True)
 class SubspaceJoin:
     """The least cosine of a link, and settings that change the cost but never the result.
 
-    A block has `block_width` axes and a cell about `cell_rows` residents. The trees are fitted on a sample of at most
-    `sample_values` numbers; where that is too few for small enough leaves, leaves are divided further by hash.
+    A block has `block_width` axes. A cell has up to about `cell_rows` residents, and fewer where vectors are long or
+    cores would be idle. The trees are fitted on a sample of at most `sample_values` numbers; where that is too few for
+    small enough leaves, leaves are divided further by hash.
     """
 
     threshold: float = 0.9
     block_width: int = 8
-    cell_rows: int = 8192
+    cell_rows: int = 1 << 16
     sample_values: int = 1 << 23
     seed: int = 0
 
@@ -98,22 +105,25 @@ def _range_join(vectors: DataFrame, join: SubspaceJoin, precision: str) -> DataF
     cell = ("dimension", "block", "shard")
     return (
         vectors.mapInArrow(lambda batches: subspaces.route(batches, layouts.value), _PACKS)
-        .repartition(task_count(spark, cells, _CELLS_PER_TASK), *cell)
+        .repartition(task_count(spark, cells, 1), *cell)
         .sortWithinPartitions(*cell, "visiting")
         .mapInArrow(lambda batches: subspaces.join_cells(batches, layouts.value), _LINKED)
     )
 
 
 def _fit_space(vectors: DataFrame, length: int, count: int, join: SubspaceJoin, precision: str) -> subspaces.Space:
+    blocks = math.ceil(length / join.block_width)
+    per_core = max(_ROWS_PER_CORE, count * blocks // vectors.sparkSession.sparkContext.defaultParallelism)
+    cell_rows = min(join.cell_rows, math.ceil(_CELL_VALUES / length), per_core)
     affordable_leaves = max(1, join.sample_values // (length * _SAMPLE_PER_LEAF))
-    depth = min((math.ceil(count / join.cell_rows) - 1).bit_length(), affordable_leaves.bit_length() - 1)
+    depth = min((math.ceil(count / cell_rows) - 1).bit_length(), affordable_leaves.bit_length() - 1)
     space = subspaces.Space(
         subspaces.random_rotation(length, join.seed),
         join.block_width,
         join.threshold,
         precision,
-        shares=math.ceil(count / (join.cell_rows << depth)),
-        splits=[[] for _ in range(0, length, join.block_width)],
+        shares=math.ceil(count / (cell_rows << depth)),
+        splits=[[] for _ in range(blocks)],
     )
     if depth:
         wanted = _SAMPLE_PER_LEAF << depth

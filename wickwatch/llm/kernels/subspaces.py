@@ -17,6 +17,13 @@ from wickwatch.llm.kernels.forests import smallest_reachable
 # so that all tasks agree on them. Factors are rounded to 1 / _FINE first, which makes the rotation exact too.
 _GRID, _FINE = 2.0**10, 2.0**24
 _PAIRS_AT_ONCE = 1 << 20
+_VISITOR_BYTES = 8 << 20
+
+# A cell's own tree ends in tiles of this many residents, which meet twice as many points at a time.
+_TILE_ROWS = 512
+
+# Candidates are first measured on this many axes outside their block, where most already exceed the whole budget.
+_PROBE_AXES = 16
 
 
 def random_rotation(dimension: int, seed: int) -> np.ndarray:
@@ -110,12 +117,25 @@ def join_cells(batches: Iterable[pa.RecordBatch], layouts: dict[int, dict]) -> I
         (*_, visiting), residents = next(sides)
         if not visiting:
             cell = _Cell(space, block, np.concatenate([gather(rows["payload"], space.record) for rows in residents]))
-            for rows in chain.from_iterable(visitors for _, visitors in sides):
-                for start in range(0, len(rows), 8):
-                    yield from cell.receive(gather(rows["payload"][start : start + 8], space.record))
+            for visitors in _parties(chain.from_iterable(rows for _, rows in sides), space.record):
+                yield from cell.receive(visitors)
             yield cell.finish()
 
 
+def _parties(batches: Iterable[pa.RecordBatch], record: np.dtype) -> Iterator[np.ndarray]:
+    """The packed records, enough at a time to repay a walk through a cell's tree."""
+    waiting, size = [], 0
+    for rows in batches:
+        for start in range(0, len(rows), 8):
+            waiting.append(gather(rows["payload"][start : start + 8], record))
+            size += waiting[-1].nbytes
+            if size >= _VISITOR_BYTES:
+                yield np.concatenate(waiting)
+                waiting, size = [], 0
+    if waiting:
+        yield np.concatenate(waiting)
+
+
 def _jitter(records: np.ndarray) -> np.ndarray:
     """Less than one grid step per vector, so that medians can divide vectors that round to the same point."""
     return (scramble(records["node"].copy()) >> np.uint64(40)) / 2.0**24
@@ -134,55 +154,115 @@ def _deal(space: Space, records: np.ndarray) -> Iterator[tuple[int, int, pa.Reco
         yield block, 1, scatter(records.take(rows[earlier]), cells[earlier])
 
 
+def _squares(points: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", points, points)
+
+
+def _tree_order(points: np.ndarray) -> np.ndarray:
+    """An order in which halving the points, again and again down to tiles, always cuts across their widest axis."""
+    if len(points) <= _TILE_ROWS:
+        return np.arange(len(points))
+    middle = len(points) // 2
+    halves = np.split(np.argpartition(points[:, points.var(axis=0).argmax()], middle), [middle])
+    return np.concatenate([half[_tree_order(points[half])] for half in halves])
+
+
+class _Side:
+    """Records in the forms that the join in one block compares."""
+
+    def __init__(self, space: Space, block: int, records: np.ndarray) -> None:
+        self.nodes, self.copies = records["node"].copy(), records["copies"].copy()
+        self.vectors, self.norms, self.blocks = space.project(records)
+        self.points = self.blocks[block] = np.ascontiguousarray(self.blocks[block])
+        self.probes = np.hstack(self.blocks[block + 1 :] + self.blocks[: block + 1])[:, :_PROBE_AXES].copy()
+
+
 class _Cell:
     """The residents of one cell, with their counts of links and a spanning forest of the links found so far."""
 
     def __init__(self, space: Space, block: int, residents: np.ndarray) -> None:
-        self.space, self.block, self.residents = space, block, residents
-        self.vectors, self.norms, self.blocks = space.project(residents)
+        self.space, self.block = space, block
+        self.residents = _Side(space, block, residents[_tree_order(space.project(residents)[2][block])])
+        self.budgets = [space.budget(points.shape[1]) for points in self.residents.blocks]
+        self.whole_budget = space.budget(len(space.rotation))
         self.labels, self.links = np.arange(len(residents)), np.zeros(len(residents))
-        self.step = max(1, _PAIRS_AT_ONCE // len(residents))
-        points = self.blocks[block]
-        self.lifted = np.vstack([-2 * points.T, (points * points).sum(axis=1)])
-
-    def receive(self, visitors: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for start in range(0, len(visitors), self.step):
-            some = visitors[start : start + self.step]
-            own, other = self._pairs(some, len(self.residents))
-            if len(own):
-                self.links += np.bincount(other, some["copies"][own], len(self.links))
-                labels = smallest_reachable(len(self.labels) + len(some), len(self.labels) + own, self.labels[other])
-                self.labels, roots = labels[self.labels], labels[len(self.labels) :]
-                yield self._linked(some, np.bincount(own, self.residents["copies"][other], len(some)), roots)
+
+    def receive(self, records: np.ndarray) -> Iterator[pa.RecordBatch]:
+        visitors, count = _Side(self.space, self.block, records), len(self.labels)
+        for own, other in self._links_of(visitors):
+            self.links += np.bincount(other, visitors.copies[own], count)
+            labels = smallest_reachable(count + len(records), count + own, self.labels[other])
+            self.labels = labels[self.labels]
+            yield self._linked(visitors, np.bincount(own, self.residents.copies[other], len(records)), labels[count:])
 
     def finish(self) -> pa.RecordBatch:
-        for start in range(0, len(self.residents), self.step):
-            own, other = self._pairs(self.residents[start : start + self.step], start + self.step)
-            own, other = own[other < own + start] + start, other[other < own + start]
-            self.links += np.bincount(own, self.residents["copies"][other], len(self.links))
-            self.links += np.bincount(other, self.residents["copies"][own], len(self.links))
+        for own, other in self._links_of(self.residents):
+            own, other = own[other < own], other[other < own]
+            self.links += np.bincount(own, self.residents.copies[other], len(self.links))
+            self.links += np.bincount(other, self.residents.copies[own], len(self.links))
             self.labels = smallest_reachable(len(self.labels), self.labels[own], self.labels[other])[self.labels]
         return self._linked(self.residents, self.links, self.labels)
 
-    def _pairs(self, records: np.ndarray, residents: int) -> tuple[np.ndarray, np.ndarray]:
-        """Links from records to the first so many residents that are in range in this block and in no earlier one."""
-        vectors, norms, blocks = self.space.project(records)
-        points = blocks[self.block]
-        room = self.space.budget(points.shape[1]) - (points * points).sum(axis=1, keepdims=True)
-        in_range = np.hstack([points, np.ones_like(room)]) @ self.lifted[:, :residents] <= room
-        own, other = np.divmod(np.flatnonzero(in_range), in_range.shape[1])
-        if len(own) * vectors.shape[1] > in_range.size:
-            products = (vectors @ self.vectors[:residents].T)[in_range]
-        else:
-            products = np.einsum("ij,ij->i", vectors[own], self.vectors[other])
-        kept = products / (norms[own] * self.norms[other]) >= self.space.threshold
-        for mine, theirs in zip(blocks[: self.block], self.blocks):
-            own, other = own[kept], other[kept]
-            gaps = mine[own] - theirs[other]
-            kept = np.einsum("ij,ij->i", gaps, gaps) > self.space.budget(mine.shape[1])
-        return own[kept], other[kept]
-
-    def _linked(self, records: np.ndarray, links: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
+    def _links_of(self, side: _Side) -> Iterator[np.ndarray]:
+        """Links (own, resident) that are in range in this block and in no earlier one, a bounded number at a time."""
+        waiting, count = [], 0
+        for rows, tile in self._tiles_in_range(side):
+            candidates = self._in_range(side, rows, tile, self.block)
+            crowded = np.count_nonzero(candidates) * _PROBE_AXES > candidates.size
+            waiting.append((self._verify_tile if crowded else self._verify_each)(side, rows, tile, candidates))
+            count += waiting[-1].shape[1]
+            if count >= _PAIRS_AT_ONCE:
+                yield np.hstack(waiting)
+                waiting, count = [], 0
+        if count:
+            yield np.hstack(waiting)
+
+    def _tiles_in_range(self, side: _Side) -> Iterator[tuple[np.ndarray, slice]]:
+        """Each tile with the rows whose range reaches its bounding box. A resident looks only at those before it."""
+        pending = [(np.arange(len(side.points)), 0, len(self.labels))]
+        while pending:
+            rows, start, end = pending.pop()
+            rows = rows[rows > start] if side is self.residents else rows
+            points, inside = side.points.take(rows, axis=0), self.residents.points[start:end]
+            gaps = points - points.clip(inside.min(axis=0), inside.max(axis=0))
+            rows = rows[_squares(gaps) <= self.budgets[self.block]]
+            if end - start <= _TILE_ROWS:
+                for first in range(0, len(rows), 2 * _TILE_ROWS):
+                    yield rows[first : first + 2 * _TILE_ROWS], slice(start, end)
+            elif len(rows):
+                pending += [(rows, start, (start + end) // 2), (rows, (start + end) // 2, end)]
+
+    def _in_range(self, side: _Side, rows: np.ndarray, tile: slice, block: int) -> np.ndarray:
+        """Which of the rows are within a block's budget of which residents of the tile."""
+        mine, theirs = side.blocks[block][rows], self.residents.blocks[block][tile]
+        left = np.column_stack([mine, _squares(mine), np.ones(len(mine), np.float32)])
+        right = np.vstack([-2 * theirs.T, np.ones(len(theirs), np.float32), _squares(theirs)])
+        return left @ right <= self.budgets[block]
+
+    def _verify_each(self, side: _Side, rows: np.ndarray, tile: slice, candidates: np.ndarray) -> np.ndarray:
+        residents = self.residents
+        own, other = np.divmod(np.flatnonzero(candidates), candidates.shape[1])
+        own, other = rows[own], other + tile.start
+        near = _squares(side.probes.take(own, axis=0) - residents.probes.take(other, axis=0)) <= self.whole_budget
+        own, other = own[near], other[near]
+        products = np.einsum("ij,ij->i", side.vectors[own], residents.vectors[other])
+        linked = products / (side.norms[own] * residents.norms[other]) >= self.space.threshold
+        for mine, theirs, budget in zip(side.blocks[: self.block], residents.blocks, self.budgets):
+            linked &= _squares(mine[own] - theirs[other]) > budget
+        return np.stack([own[linked], other[linked]])
+
+    def _verify_tile(self, side: _Side, rows: np.ndarray, tile: slice, candidates: np.ndarray) -> np.ndarray:
+        """Like `_verify_each` by matrix products, which are quicker among the many candidates of near copies."""
+        for earlier in range(self.block):
+            candidates &= ~self._in_range(side, rows, tile, earlier)
+            if not candidates.any():
+                return np.zeros((2, 0), np.int64)
+        products = side.vectors[rows] @ self.residents.vectors[tile].T
+        cosines = products / np.outer(side.norms[rows], self.residents.norms[tile])
+        own, other = np.nonzero(candidates & (cosines >= self.space.threshold))
+        return np.stack([rows[own], other + tile.start])
+
+    def _linked(self, side: _Side, links: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
         linked = links > 0
-        nodes, parents = records["node"][linked], self.residents["node"][roots[linked]]
+        nodes, parents = side.nodes[linked], self.residents.nodes[roots[linked]]
         return pa.record_batch({"node": nodes, "parent": parents, "links": links[linked].astype(np.int64)})
