@@ -15,7 +15,7 @@ from wickwatch.llm.kernels.batches import chunked, text_bytes, text_chunks
 from wickwatch.llm.kernels.words import plain, split_words, string_hashes
 
 _WORD_BITS = 20
-_STEM_LETTERS = 6
+_STEM_LETTERS = (3, 5, 7)
 
 # Kinds of bytes whose pairs describe the layout of a text. Kind 0 is the rest: lower-case and non-ASCII letters.
 _KINDS = (string.ascii_uppercase, string.digits, " ", "\t", "\r\n", ".", ",;:", "!?", "'\"`", "()[]{}<>", "-_", "|/\\")
@@ -35,11 +35,13 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     lengths = np.bincount(owners, minlength=len(texts))
     words = _hashed_shares(owners, string_hashes(vocabulary).take(codes), lengths)
 
-    # Long words also count by their beginning, which carries what is learned over to their other forms.
-    beginnings = pc.utf8_slice_codeunits(vocabulary, 0, _STEM_LETTERS).dictionary_encode()
-    stem_hashes = ~string_hashes(beginnings.dictionary).take(beginnings.indices.to_numpy())
-    long = (pc.utf8_length(vocabulary).to_numpy() > _STEM_LETTERS).take(codes)
-    stems = _hashed_shares(owners[long], stem_hashes.take(codes[long]), lengths)
+    # Words also count by their beginnings, which carries what is learned over to forms that no rated text has.
+    stems, word_letters = [], pc.utf8_length(vocabulary).to_numpy()
+    for letters in _STEM_LETTERS:
+        beginnings = pc.utf8_slice_codeunits(vocabulary, 0, letters).dictionary_encode()
+        stem_hashes = ~string_hashes(beginnings.dictionary).take(beginnings.indices.to_numpy())
+        longer = (word_letters > letters).take(codes)
+        stems.append(_hashed_shares(owners[longer], stem_hashes.take(codes[longer]), lengths))
 
     data, offsets = text_bytes(texts)
     kinds = np.frombuffer(data.tobytes().translate(_KIND_OF), np.uint8)
@@ -52,7 +54,7 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     tenths_different = 10 * np.bincount(words[0], minlength=len(texts)) // np.maximum(lengths, 1)
     length = every, _LENGTH + magnitude, ones / 4
     variety = every, _VARIETY + magnitude // 2 * 11 + tenths_different, ones / 4
-    return tuple(map(np.concatenate, zip(words, stems, layout, length, variety)))
+    return tuple(map(np.concatenate, zip(words, *stems, layout, length, variety)))
 
 
 def scores(texts: pa.Array, weights: np.ndarray) -> pa.Array:
