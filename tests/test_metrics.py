@@ -4,12 +4,17 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, at, instance, rows, sample
 from wickwatch.functions import metrics as names
+from wickwatch.functions.clock import tick_time
 from wickwatch.functions.metrics import Selector
 from wickwatch.operators.alerting import ALERT_RULES, Rule
+from wickwatch.operators.signals import measure_signals
 from wickwatch.plans import alerts, dashboard, metrics
+from wickwatch.session import default_settings
+from wickwatch.sources.tables import read_table
 
 
 def dirty_samples(seed):
@@ -253,3 +258,19 @@ def test_scrapes_are_parsed_relabelled_and_loaded_once(spark, tables, output_dir
     assert [row[2:8] for row in assert_matches_sql(spark, tables.path, "scrape_health")] == [(7, 2, 1, 1, 1, 2)]
     repeated_key = metrics.scrape_ingest(spark, tables.put("scrapes", [{**scrapes[0], "body": 'x{a="1",a="2"} 3'}]))
     assert rows(repeated_key, "name", "labels") == [("up", ""), ("x", "a=2")]
+
+
+def test_the_containers_of_one_instance_are_spread_while_its_routes_add_up(spark, tables):
+    gains = [(names.RATE_LIMIT_HITS, {"container": f"caller-{number}"}, 600.0) for number in range(200)]
+    gains += [(names.REQUESTS, {"route": "/a", "status": "error"}, 1.0)]
+    gains += [(names.REQUESTS, {"route": "/b", "status": "success"}, 3.0)]
+    points = [sample(name, 30 * step, gain * step, labels) for name, labels, gain in gains for step in (1, 2)]
+    samples = read_table(spark, tables.put("metric_samples", points), "metric_samples")
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        measured = measure_signals(samples, ["rate_limit_rate", "instance_error_share"])
+        placed = measured.withColumns({"task": F.spark_partition_id(), "ts": tick_time("tick")})
+        found = [row for row in placed.collect() if row.ts == at(60)]
+    callers = [row for row in found if row.subject.startswith("caller")]
+    assert {row.rate_limit_rate for row in callers} == {2.0} and len({row.subject for row in callers}) == 200
+    assert len({row.task for row in callers}) > 4
+    assert {row.instance_error_share for row in found if row.subject in ("/a", "/b")} == {0.25}

@@ -22,6 +22,7 @@ from wickwatch.operators.ordered import (
 from wickwatch.operators.percentiles import exact_percentiles
 from wickwatch.operators.result_cache import cache_misses, with_serving_miss
 from wickwatch.operators.spans import coverage, merge_spans
+from wickwatch.session import default_settings
 
 
 @pytest.fixture(scope="module")
@@ -126,6 +127,20 @@ def test_lookup_is_the_same_salted_or_broadcast(spark, limit):
     assert rows(result, "id", "found") == [(n, n % 3 + 10 if n < 90 and n % 3 < 2 else None) for n in range(100)]
 
 
+def test_lookup_spreads_the_heavy_key_of_a_stream(spark, tmp_path):
+    facts = spark.range(900).select("id", F.when(F.col("id") < 800, 0).when(F.col("id") < 850, 7).alias("key"))
+    table = spark.range(2).select(F.col("id").alias("key"), (F.col("id") + 10).alias("found"))
+    facts.write.parquet(str(tmp_path / "facts"))
+    stream = spark.readStream.schema(facts.schema).parquet(str(tmp_path / "facts"))
+    joined = lookup(stream, table, "key", "id", broadcast_limit=0).withColumn("task", F.spark_partition_id())
+    writer = joined.writeStream.option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True)
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        writer.start(str(tmp_path / "joined")).awaitTermination()
+    result = spark.read.parquet(str(tmp_path / "joined"))
+    assert rows(result, "id", "found") == [(n, 10 if n < 800 else None) for n in range(900)]
+    assert max(Counter(rows(result, "task")).values()) < 400
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_salted_join_divides_a_heavy_key_and_keeps_every_row(spark, small_shares, how):
     key = F.when(F.col("id") < 600, 0).when(F.col("id") < 900, F.col("id"))

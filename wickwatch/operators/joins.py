@@ -19,6 +19,9 @@ BROADCAST_LIMIT_BYTES = 16 * MEGABYTE
 ROWS_PER_SHARE = 1_000_000
 MAX_DIVIDED_KEYS = 100_000
 
+# A stream cannot be counted beforehand, so each of its keys is divided into this many shares.
+STREAM_SHARES = 16
+
 # In less than this, no block of time can be heavy enough to repay a pass that looks for it.
 HEAVY_BLOCK_MIN_BYTES = 4 * GIGABYTE
 
@@ -33,13 +36,12 @@ def lookup(
 ) -> DataFrame:
     """Join (`left` or `inner`) a table that has at most one row per key.
 
-    The table is broadcast if its files prove it small, and otherwise shuffled by `salted_join`.
+    The table is broadcast if its files prove it small, and otherwise shuffled by `salted_join`. The facts may be a
+    stream.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if estimated_bytes(table) <= broadcast_limit:
         return facts.join(F.broadcast(table), keys, how)
-    if facts.isStreaming:
-        return facts.join(table, keys, how)
     return salted_join(facts, table, keys, spread_by, how)
 
 
@@ -47,7 +49,11 @@ def salted_join(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
 ) -> DataFrame:
     """Join (`left` or `inner`) two large sides, of which only the facts have heavy keys; see `divide_heavy_keys`."""
-    divided, repeated = divide_heavy_keys(facts, table, keys, spread_by)
+    if facts.isStreaming:
+        divided = facts.withColumn("_share", F.pmod(F.xxhash64(spread_by), STREAM_SHARES))
+        repeated = table.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SHARES - 1))))
+    else:
+        divided, repeated = divide_heavy_keys(facts, table, keys, spread_by)
     return divided.join(repeated.hint("merge"), [*keys, "_share"], how).drop("_share")
 
 

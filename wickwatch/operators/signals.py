@@ -30,8 +30,12 @@ SUBJECT_LABELS = {
     metrics.MEMORY_USAGE: "name",
     metrics.MEMORY_LIMIT: "name",
 }
+CONTAINER_METRICS = (metrics.SECURITY_EVENTS, metrics.RATE_LIMIT_HITS, metrics.MEMORY_USAGE, metrics.MEMORY_LIMIT)
 KIND_LABELS = {metrics.REQUESTS: "status", metrics.SECURITY_EVENTS: "event"}
 
+# The series that must meet in one task. Callers choose the containers, so an instance can have any number of them.
+_TOGETHER = ("instance_id", "block", "container")
+
 
 @dataclass(frozen=True)
 class Signal:
@@ -63,7 +67,8 @@ def _p95(name: str) -> Column:
 
 
 def _over_instance(aggregate: Column) -> Column:
-    return F.sum(aggregate).over(Window.partitionBy("tick", "instance_id", "block"))
+    """The sum over all of an instance's series that are not about a container."""
+    return F.sum(aggregate).over(Window.partitionBy("tick", *_TOGETHER))
 
 
 def _memory_share() -> Column:
@@ -116,9 +121,10 @@ def metrics_read(signals: Collection[str]) -> list[str]:
 
 
 def measure_signals(samples: DataFrame, signals: Collection[str], counts: DataFrame | None = None) -> DataFrame:
-    """One column per signal for each instance_id, subject and tick.
+    """One column per signal for each instance_id, subject and tick. A container never shares a row with a route.
 
-    The series of an instance and block meet while they are still tracks, so the rows per tick are never shuffled.
+    Series meet while they are still tracks, so the rows per tick are never shuffled. The few routes of an instance
+    and block stay together, and its containers are spread.
     """
     bound = F.col("le")
     needed = samples.where(F.col("name").isin(metrics_read(signals)))
@@ -138,8 +144,10 @@ def measure_signals(samples: DataFrame, signals: Collection[str], counts: DataFr
         buckets=collect_buckets("le", "increase"),
         **{name: F.first(track, ignorenulls=True) for name, track in tracks.items()},
     )
+    container = F.when(F.col("name").isin(*CONTAINER_METRICS), F.col("subject")).otherwise("")
+    placed = with_quantiles(merged, {"p95": 0.95}).withColumn("container", container).repartition(*_TOGETHER)
     return (
-        by_tick(with_quantiles(merged, {"p95": 0.95}).repartition("instance_id", "block"), [*tracks, "p95"])
-        .groupBy("instance_id", "block", "subject", "tick")
+        by_tick(placed, [*tracks, "p95"])
+        .groupBy(*_TOGETHER, "subject", "tick")
         .agg(*(SIGNALS[name].measure().alias(name) for name in sorted(signals)))
     )
