@@ -17,6 +17,9 @@ from wickwatch.llm.kernels.words import plain, split_words, string_hashes
 _WORD_BITS = 20
 _STEM_LETTERS = (3, 5, 7)
 
+# Features take many times the memory of their texts, so they are made for only this much text at a time.
+_CHUNK_BYTES = 1 << 19
+
 # Kinds of bytes whose pairs describe the layout of a text. Kind 0 is the rest: lower-case and non-ASCII letters.
 _KINDS = (string.ascii_uppercase, string.digits, " ", "\t", "\r\n", ".", ",;:", "!?", "'\"`", "()[]{}<>", "-_", "|/\\")
 _KINDS += ("#$%&*@", "+=^~")
@@ -60,7 +63,7 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def scores(texts: pa.Array, weights: np.ndarray) -> pa.Array:
     """The weighted sum of each text's features."""
     result = np.zeros(len(texts))
-    for part in text_chunks(texts):
+    for part in text_chunks(texts, _CHUNK_BYTES):
         rows, columns, values = text_features(texts[part])
         result[part] = np.bincount(rows, weights[columns] * values)
     return pa.array(result)
@@ -68,7 +71,7 @@ def scores(texts: pa.Array, weights: np.ndarray) -> pa.Array:
 
 def feature_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (grade, text) as rows (grade, columns, values)."""
-    for batch in chunked(batches):
+    for batch in chunked(batches, _CHUNK_BYTES):
         rows, columns, values = text_features(batch["text"])
         order, offsets = np.argsort(rows, kind="stable"), offsets_of(np.bincount(rows))
         columns = pa.ListArray.from_arrays(offsets, columns[order].astype(np.int32))
