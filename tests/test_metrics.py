@@ -11,6 +11,7 @@ from wickwatch.functions import metrics as names
 from wickwatch.functions.clock import tick_time
 from wickwatch.functions.metrics import Selector
 from wickwatch.operators.alerting import ALERT_RULES, Rule
+from wickwatch.operators.metric_windows import MAX_PACKED_SAMPLES, series_windows
 from wickwatch.operators.signals import measure_signals
 from wickwatch.plans import alerts, dashboard, metrics
 from wickwatch.session import default_settings
@@ -105,11 +106,24 @@ def test_dirty_samples_agree_with_sql(spark, dirty_dir, name):
     "name, limit", [("counter_rates", 300), ("gauge_windows", 100), ("instant_values", 100), ("dashboard_panels", 300)]
 )
 def test_series_too_dense_for_an_array_give_the_same_results(spark, dirty_dir, monkeypatch, name, limit):
-    monkeypatch.setattr("wickwatch.operators.metric_windows.CHECKED_INPUT_BYTES", 0)
     monkeypatch.setattr("wickwatch.operators.metric_windows.MAX_PACKED_SAMPLES", limit)
     assert assert_matches_sql(spark, dirty_dir, name)
 
 
+def test_a_dense_series_in_a_small_file_is_kept_out_of_arrays(spark, tmp_path):
+    count = MAX_PACKED_SAMPLES + 1
+    spark.range(count).selectExpr(
+        "1L AS instance_id",
+        "'jobs_total' AS name",
+        "map('route', 'a') AS labels",
+        "timestampadd(MICROSECOND, id + 1, TIMESTAMP_NTZ '2025-03-31 00:00:00') AS ts",
+        "double(id) AS value",
+    ).write.parquet(str(tmp_path / "samples"))
+    windows = series_windows(spark.read.parquet(str(tmp_path / "samples")), ["increase", "points"])
+    assert "dense" in windows._jdf.queryExecution().optimizedPlan().toString()
+    assert rows(windows, "increase", "points") == [(count - 1, count)] * 10
+
+
 def test_every_rule_fires_on_the_dirty_samples(spark, dirty_dir):
     episodes = assert_matches_sql(spark, dirty_dir, "alert_evaluation")
     assert {episode[1] for episode in episodes} == {rule.name for rule in ALERT_RULES}

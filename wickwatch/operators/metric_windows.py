@@ -23,12 +23,11 @@ from pyspark.sql import functions as F
 from wickwatch.functions.clock import MINUTE, TICK, tick_of, tick_time
 from wickwatch.functions.columns import record
 from wickwatch.functions.metrics import sorted_labels
-from wickwatch.functions.numeric import MEGABYTE, is_finite
+from wickwatch.functions.numeric import is_finite
 from wickwatch.kernels.tracks import MEASURES, quantile_tracks, window_tracks
 from wickwatch.operators.grouping import gather
 from wickwatch.operators.joins import lookup
 from wickwatch.operators.points import point_windows, series_points
-from wickwatch.operators.sizing import estimated_bytes
 from wickwatch.sources.sinks import materialise
 
 WINDOW = 5 * MINUTE
@@ -36,10 +35,9 @@ WINDOW = 5 * MINUTE
 # A block is this many windows long, so one point in this many is also lent to the next block.
 _WINDOWS_PER_BLOCK = 12
 
-# The most samples of one instance, metric and block that are packed into arrays, and the size of input from which
-# on this is checked.
+# The most samples of one instance, metric and block that are packed into arrays. Samples compress so well that even
+# a small file can hold more, so they are always counted.
 MAX_PACKED_SAMPLES = 500_000
-CHECKED_INPUT_BYTES = 16 * MEGABYTE
 
 
 def series_tracks(
@@ -63,7 +61,7 @@ def series_tracks(
         raise ValueError(f"choose measures from {', '.join(MEASURES)}")
     wanted = {name: (name if name in measures else "increase", length // TICK) for name, length in lengths.items()}
     dense = _dense_metrics(sample_counts(samples, window=window) if counts is None else counts)
-    if estimated_bytes(samples) < CHECKED_INPUT_BYTES or dense.isEmpty():
+    if dense.isEmpty():
         return _packed_tracks(samples, wanted, window, keep)
     marked = lookup(samples, materialise(dense), ["instance_id", "name"], "ts")
     usual = _packed_tracks(marked.where(F.col("dense").isNull()), wanted, window, keep)

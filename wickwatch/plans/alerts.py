@@ -11,9 +11,8 @@ from wickwatch.functions.calls import stated_caller
 from wickwatch.functions.clock import HOUR, TICK, TICKS_PER_DAY, TICKS_PER_MINUTE, seconds, tick_of, tick_time
 from wickwatch.functions.columns import aliased, translate
 from wickwatch.operators.alerting import ALERT_RULES, Rule, firing_tick, holding_ticks
-from wickwatch.operators.metric_windows import CHECKED_INPUT_BYTES, WINDOW, sample_counts
+from wickwatch.operators.metric_windows import WINDOW, sample_counts
 from wickwatch.operators.ordered import Ordering, with_neighbours
-from wickwatch.operators.sizing import estimated_bytes
 from wickwatch.operators.spans import coverage, merge_spans
 from wickwatch.sources.inputs import read_calls
 from wickwatch.sources.logs import LEVELS, is_record, may_say, parse_lines
@@ -172,9 +171,7 @@ def _runs_and_services(spark: SparkSession, input_dir: str, rules: Sequence[Rule
     both the services and the series that are too dense to pack; labels and values are read once.
     """
     samples = read_table(spark, input_dir, "metric_samples")
-    counts = sample_counts(samples, "service")
-    if estimated_bytes(samples) >= CHECKED_INPUT_BYTES:
-        counts = materialise(counts)
+    counts = materialise(sample_counts(samples, "service"))
     services = (
         counts.groupBy("instance_id", "service")
         .agg(F.sum("count").alias("count"))
