@@ -5,6 +5,7 @@ from hashlib import sha256
 from os.path import commonprefix
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -47,6 +48,17 @@ def test_pass_files_are_removed(tmp_path):
     assert suffixes.tolist() == [1, 2, 0] and not list(tmp_path.iterdir())
 
 
+def test_passes_stay_in_memory_on_a_file_system_that_arrow_lacks():
+    with pytest.warns(UserWarning, match="cannot open madeup folders"):
+        suffixes, common = suffix_array(np.array([1, 0, 1], np.int32), np.array([0, 3]), "madeup://cluster/shared")
+    assert suffixes.tolist() == [1, 2, 0] and common.tolist() == [0, 0, 1]
+
+
+def test_a_pass_file_that_cannot_be_written_is_an_error(tmp_path):
+    with pytest.raises(OSError):
+        suffix_array(np.array([1, 0, 1], np.int32), np.array([0, 3]), (tmp_path / "missing").as_uri())
+
+
 def test_stored_documents_match_a_count_of_every_string(spark, sample_dir):
     counted = count_every_string(stored_rows(sample_dir, "documents", "doc_id", "text"), 400)
     expected = [

@@ -7,6 +7,7 @@ Rosone and Sciortino ("Lightweight LCP construction for very large collections o
 from __future__ import annotations
 
 import uuid
+import warnings
 from collections.abc import Iterable, Iterator
 from contextlib import closing
 
@@ -30,13 +31,18 @@ Columns = tuple[np.ndarray, np.ndarray, np.ndarray]
 class PassFile:
     """Transform, common prefixes and suffixes between two passes, in a file written and read from start to end.
 
-    Each instance makes a file of its own in `folder`, so a retried task starts afresh. Without a folder, a buffer
-    takes the place of the file.
+    Each instance makes a file of its own in `folder`, so a retried task starts afresh. Without a folder, or where Arrow
+    has no client for its file system on this machine, a buffer takes the place of the file.
     """
 
     def __init__(self, folder: str | None) -> None:
-        self.files, self.path = FileSystem.from_uri(f"{folder}/{uuid.uuid4().hex}") if folder else (None, None)
-        self.buffer = None
+        self.files = self.path = self.buffer = None
+        if folder:
+            try:
+                self.files, self.path = FileSystem.from_uri(f"{folder}/{uuid.uuid4().hex}")
+            except (pa.ArrowInvalid, pa.ArrowNotImplementedError, OSError) as error:
+                scheme = folder.partition(":")[0]
+                warnings.warn(f"passes stay in memory: Arrow cannot open {scheme} folders ({type(error).__name__})")
 
     def write(self, columns: Columns) -> None:
         rows = pa.record_batch(list(columns), ["transform", "common", "suffix"])

@@ -40,7 +40,8 @@ def remove_repeats(
 
     A collection holds about `collection_bytes`. Pieces of an anchor that exceed this are cut again with longer anchors,
     at last with the strings themselves, so no passage is too common. Between passes the arrays lie in sequential files
-    in the shared folder, which tasks open through Arrow; with `external` off they stay in memory.
+    in the shared folder, which tasks open through Arrow. They stay in memory with `external` off, and with a warning
+    where Arrow cannot open that folder, such as HDFS without libhdfs. The result is the same.
     """
     if min_bytes < 2:
         raise ValueError("a repeated string must have at least two bytes")
