@@ -10,3 +10,13 @@ def test_a_corpus_job_runs_from_the_command_line_with_its_options(spark, sample_
     stored = spark.read.parquet(f"{output_dir}/url_verdicts").collect()
     assert len(stored) == len(stored_rows(sample_dir, "pages", "page_id"))
     assert all((row.verdict == "block") == row.host.endswith(".net") for row in stored)
+
+
+def test_conversations_are_formatted_from_the_command_line(spark, sample_dir, output_dir, monkeypatch):
+    options = ["--input", sample_dir, "--output", output_dir, "--set", "template.turn_start=<|start|>"]
+    monkeypatch.setattr("sys.argv", ["", "chat_examples", *options])
+    runpy.run_module("wickwatch.llm", run_name="__main__")
+    stored = spark.read.parquet(f"{output_dir}/chat_examples").collect()
+    headings = [segment.text for row in stored for segment in row.segments[::3]]
+    roles = stored_rows(sample_dir, "conversations", "role")
+    assert sorted(headings) == sorted(f"<|start|>{role or ''}\n" for (role,) in roles)

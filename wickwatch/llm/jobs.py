@@ -101,6 +101,13 @@ def url_verdicts(spark: SparkSession, input_dir: str, *, rules: Sequence[urls.Ur
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def chat_examples(
+    spark: SparkSession, input_dir: str, *, template: chat.ChatTemplate = chat.ChatTemplate()
+) -> DataFrame:
+    """Each conversation as text segments with loss flags, and whether its turns come in a valid order."""
+    return chat.format_chats(read_corpus(spark, input_dir, "conversations"), template)
+
+
 def write_and_audit_tokens(
     documents: DataFrame, output_dir: str | None = None, tokenizer_file: str | None = None
 ) -> DataFrame:
