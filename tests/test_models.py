@@ -234,6 +234,36 @@ def test_backfilling_a_night_again_replaces_only_that_night(spark, tables, outpu
     assert spark.read.parquet(f"{output_dir}/failed_nights").count() == 0
 
 
+def test_backfill_finds_every_following_close(spark, tables):
+    feed = [candle(n, at(days=2 * n), 100.0 + n, received_at=at(days=2 * n)) for n in range(30)]
+    result = models.forecast_backfill(spark, tables.put("candles", feed), settings=ForecastSettings(pred_len=7))
+    expected = [
+        (at(days=2 * n), step, 100.0 + n + step if n + step < 30 else None)
+        for n in range(9, 30)
+        for step in range(1, 8)
+    ]
+    assert rows(result, "origin_ts", "step", "actual_close") == expected
+
+
+def test_backfill_shuffles_no_more_rows_for_longer_contexts_and_horizons(spark, tables):
+    folder = tables.put("candles", [candle(n, at(hours=6 * n), received_at=at(hours=6 * n)) for n in range(120)])
+    context = spark.sparkContext
+
+    def shuffled_rows(**settings):
+        context.addJobTag(tag := f"backfill-{settings['pred_len']}")
+        try:
+            models.forecast_backfill(spark, folder, settings=ForecastSettings(**settings))
+        finally:
+            context.removeJobTag(tag)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+        jobs = context._jsc.sc().statusTracker().getJobIdsForTag(tag)
+        stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}
+        return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+    assert 0 < shuffled_rows(max_context=512, pred_len=120) <= shuffled_rows(max_context=10, pred_len=1)
+
+
 def test_token_model_beats_the_mean_on_held_out_candles(spark, tables, series):
     held_out = {key: bars for key, bars in series.items() if len(bars) >= 50}
     known = [(key, bar) for key, bars in held_out.items() for bar in bars[:-1]]

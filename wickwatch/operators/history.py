@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickwatch.functions.arrays import counting, last, neighbours
+from wickwatch.functions.arrays import counting, last, neighbours, tail
 from wickwatch.functions.candles import SIZES, VALUES, broken_rules, holds_infinity, is_valid, moments
 from wickwatch.functions.clock import DAY, MINUTE, date_of, period, seconds, truncate
 from wickwatch.functions.columns import aliased, is_true, let, record
@@ -29,9 +29,9 @@ def in_time_order() -> Ordering:
     return Ordering(keys=["series_id"], order=["ts"], block=period("ts", DAY))
 
 
-def newest_candles(feed: DataFrame, values: Sequence[str] = VALUES) -> DataFrame:
-    """Per series and time, the row with the greatest `feed_seq`. Copies and corrections merge before the shuffle."""
-    return feed.groupBy("series_id", "ts").agg(
+def newest_candles(feed: DataFrame, values: Sequence[str] = VALUES, keys: Sequence[str] = ("series_id",)) -> DataFrame:
+    """Per `keys` and time, the row with the greatest `feed_seq`. Copies and corrections merge before the shuffle."""
+    return feed.groupBy(*keys, "ts").agg(
         *(F.max_by(name, "feed_seq").alias(name) for name in values), F.max("feed_seq").alias("feed_seq")
     )
 
@@ -52,36 +52,63 @@ def history(feed: DataFrame, latest: int | None = None) -> DataFrame:
     return newest_candles(usable)
 
 
-def nightly_histories(feed: DataFrame, count: int, wanted: Column) -> DataFrame:
+def nightly_contexts(feed: DataFrame, count: int, wanted: Column) -> DataFrame:
     """What was known of each series at the midnight `as_of` after each day on which it received a usable candle.
 
-    `series_id` becomes the struct (series_id, as_of), so whatever works on histories works on these. Each holds at
-    least its last `count` candles. Only the nights whose `as_of` is `wanted` are given.
+    One row per series and night whose `as_of` is `wanted`, with its last `count` candles, oldest first, as `candles`.
 
     No night looks at a series' whole past. Of one day's candles only the last `count` can ever be in a context, and
-    none of them once later days have moved the end of the series on by `count` candles.
+    none of them once later days have moved the end of the series on by `count` candles. A candle can be in hundreds
+    of contexts, so these are put together after the last shuffle, each within its row.
     """
-    as_of = truncate("received_at", DAY) + seconds(DAY)
-    delivered = usable_candles(feed).withColumn("series_id", F.struct("series_id", as_of.alias("as_of")))
+    night = ["series_id", "as_of"]
+    delivered = usable_candles(feed).withColumn("as_of", truncate("received_at", DAY) + seconds(DAY))
     days = (
-        latest_candles(newest_candles(delivered), count)
-        .groupBy("series_id")
+        first_rows(newest_candles(delivered, keys=night), night, [F.desc("ts")], count)
+        .groupBy(*night)
         .agg(F.collect_list(F.struct("ts", "feed_seq", *VALUES)).alias("candles"), F.max("ts").alias("end"))
-        .select("series_id.*", "candles", "end")
     )
     series = Window.partitionBy("series_id")
     old_end = F.max("end").over(series.orderBy("as_of").rowsBetween(Window.unboundedPreceding, -1))
     moved = F.size(F.filter("candles", lambda candle: ~is_true(candle["ts"] <= F.col("old_end"))))
     in_reach = F.collect_list(record(night=F.col("as_of"), candles=F.col("candles")))
-    return newest_candles(
+    arrived = F.flatten(F.filter("days", lambda day: day["night"] <= F.col("as_of"))["candles"])
+    context = let(let(F.sort_array(arrived), _last_per_time), lambda candles: tail(candles, count))
+    return (
         days.withColumn("old_end", old_end)
         .withColumn("moved", F.sum(moved).over(series.orderBy("as_of")))
         .withColumn("days", in_reach.over(series.orderBy("moved").rangeBetween(1 - count, 0)))
         .where(wanted)
-        .select("series_id", "as_of", F.inline("days"))
-        .where(F.col("night") <= F.col("as_of"))
-        .select(F.struct("series_id", "as_of").alias("series_id"), F.inline("candles"))
+        .drop("candles")
+        .transform(compute_once, candles=F.transform(context, lambda candle: candle.dropFields("feed_seq")))
+        .select(*night, "candles")
+    )
+
+
+def following_closes(origins: DataFrame, closes: DataFrame, count: int) -> DataFrame:
+    """Per series_id and origin_ts among the `origins`, the next `count` closes, or all that there are, as `following`.
+
+    `closes` are a history's series_id, ts and close with a gapless `place`. They are packed into pages of `count`,
+    so an origin reads two pages, however long its series is.
+    """
+    origin, page, place = ["series_id", "origin_ts"], ["series_id", "page"], F.col("place")
+    own_page = F.floor(place / count)
+    pages = (
+        closes.withColumn("page", own_page)
+        .groupBy(*page)
+        .agg(F.min(place).alias("first"), F.sort_array(F.collect_list(F.struct(place, "close")))["close"].alias("part"))
     )
+    skipped = F.greatest(place + 1 - F.col("first"), F.lit(0))
+    parts = (
+        origins.select(*origin)
+        .distinct()
+        .join(closes.select("series_id", F.col("ts").alias("origin_ts"), place), origin)
+        .withColumn("page", F.explode(F.array(own_page, own_page + 1)))
+        .join(pages, page)
+        .withColumn("part", F.slice("part", skipped + 1, place + count + 1 - F.col("first") - skipped))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("page", "part")))
+    return parts.groupBy(*origin).agg(F.flatten(in_order["part"]).alias("following"))
 
 
 def daily_feed_profile(feed: DataFrame) -> DataFrame:
@@ -152,7 +179,12 @@ def with_horizon(series: DataFrame, steps: int) -> DataFrame:
 
 def series_inputs(candles: DataFrame, count: int, settings: ForecastSettings) -> DataFrame:
     """Each series' last `count` candles in the form that forecasters take, with the horizon that follows them."""
-    series = compute_once(spread(contexts(candles, min(count, settings.max_context))), timestamps=F.col("candles.ts"))
+    return context_inputs(contexts(candles, min(count, settings.max_context)), settings)
+
+
+def context_inputs(packed: DataFrame, settings: ForecastSettings) -> DataFrame:
+    """Like `series_inputs`, for rows that already hold their context as the array `candles`."""
+    series = compute_once(spread(packed), timestamps=F.col("candles.ts"))
     return with_horizon(series, settings.pred_len).withColumns(
         {
             "parameters": default_parameters(settings),
@@ -192,6 +224,15 @@ def resample(bars: DataFrame, width: int) -> DataFrame:
     )
 
 
+def _last_per_time(candles: Column) -> Column:
+    """Of an array of candles that is sorted by time, the last one of each time."""
+
+    def is_last(candle: Column, index: Column) -> Column:
+        return (index == F.size(candles) - 1) | ~candle["ts"].eqNullSafe(F.get(candles, index + 1)["ts"])
+
+    return F.filter(candles, is_last)
+
+
 def _without_old_days(usable: DataFrame, latest: int) -> DataFrame:
     """Drop the days of a series after which it certainly has `latest` more candles, without shuffling any candle.
 
