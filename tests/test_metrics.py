@@ -10,6 +10,7 @@ from tests.support import assert_matches_sql, assert_same_rows, at, instance, ro
 from wickwatch.functions import metrics as names
 from wickwatch.functions.clock import tick_time
 from wickwatch.functions.metrics import Selector
+from wickwatch.operators import metric_windows
 from wickwatch.operators.alerting import ALERT_RULES, Rule
 from wickwatch.operators.metric_windows import MAX_PACKED_SAMPLES, series_windows
 from wickwatch.operators.signals import measure_signals
@@ -288,3 +289,34 @@ def test_the_containers_of_one_instance_are_spread_while_its_routes_add_up(spark
     assert {row.rate_limit_rate for row in callers} == {2.0} and len({row.subject for row in callers}) == 200
     assert len({row.task for row in callers}) > 4
     assert {row.instance_error_share for row in found if row.subject in ("/a", "/b")} == {0.25}
+
+
+@pytest.fixture
+def slow_fleet(spark, tables, monkeypatch):
+    """1,000 instances with slow requests, met in one task that fails if NumPy gets all their series at once."""
+
+    def limited(routine):
+        def checked(lists, *arguments):
+            if len(lists) > 600:
+                raise MemoryError(f"{routine.__name__} got {len(lists)} series at once")
+            return routine(lists, *arguments)
+
+        return checked
+
+    for name in ("window_tracks", "quantile_tracks"):
+        monkeypatch.setattr(metric_windows, name, limited(getattr(metric_windows, name)))
+    found = [
+        sample(names.DURATION_BUCKETS, time, time * rate, {"route": "/a", "le": bound}, instance_id)
+        for instance_id in range(1000)
+        for bound, rate in (("5", 0), ("10", 1), ("+Inf", 1))
+        for time in range(60, 601, 60)
+    ]
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    yield tables.put("metric_samples", found)
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
+def test_notifications_measure_many_series_a_few_at_a_time(spark, slow_fleet):
+    result = alerts.alert_notifications(spark, slow_fleet)
+    assert rows(result, "rule", "notify_at", "alerts") == [("high_latency", at(430), 1000)]

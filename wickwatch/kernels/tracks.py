@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,16 @@ from wickwatch.functions.clock import TICK
 
 MEASURES = ("increase", "resets", "points", "max_value", "avg_value", "latest", "age")
 
+# The routines below need a dozen or so working arrays as long as their input, so they get this much at a time.
+ENTRIES_AT_ONCE = 1 << 16
+
+
+def row_slices(entries: np.ndarray) -> Iterator[slice]:
+    """Consecutive slices of rows with so many `entries` each. Only its last row takes one past `ENTRIES_AT_ONCE`."""
+    before = entries.cumsum(dtype=np.int64) - entries
+    starts = np.flatnonzero(np.diff(before // ENTRIES_AT_ONCE, prepend=-1)).tolist()
+    return map(slice, starts, [*starts[1:], len(entries)])
+
 
 def window_tracks(
     points: pa.ListArray, starts: pa.Array, ticks: int, wanted: Mapping[str, tuple[str, int]]

@@ -14,7 +14,7 @@ that one could be too large for an array, its series get the same tracks from pl
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,7 +24,7 @@ from wickwatch.functions.clock import MINUTE, TICK, tick_of, tick_time
 from wickwatch.functions.columns import record
 from wickwatch.functions.metrics import sorted_labels
 from wickwatch.functions.numeric import is_finite
-from wickwatch.kernels.tracks import MEASURES, quantile_tracks, window_tracks
+from wickwatch.kernels.tracks import MEASURES, quantile_tracks, row_slices, window_tracks
 from wickwatch.operators.grouping import gather
 from wickwatch.operators.joins import lookup
 from wickwatch.operators.points import point_windows, series_points
@@ -89,8 +89,10 @@ def with_quantiles(histograms: DataFrame, levels: Mapping[str, float], window: i
     ticks, levels = _ticks_per_block(window), dict(levels)
 
     @F.arrow_udf(_tracks_type(["total", *levels]))
-    def estimate(buckets: pa.Array) -> pa.Array:
-        return quantile_tracks(buckets, ticks, levels)
+    def estimate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for buckets in batches:
+            for some in row_slices((buckets.value_lengths().to_numpy() + 1) * ticks):
+                yield quantile_tracks(buckets[some], ticks, levels)
 
     return histograms.withColumn("quantiles", estimate("buckets")).select(*histograms.columns, "quantiles.*")
 
@@ -149,8 +151,10 @@ def _packed_tracks(
     keys, ticks = ["instance_id", *keep, "name", "labels", "block"], _ticks_per_block(window)
 
     @F.arrow_udf(_tracks_type(wanted))
-    def slide(points: pa.Array, block: pa.Array) -> pa.Array:
-        return window_tracks(points, block, ticks, wanted)
+    def slide(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for points, block in batches:
+            for some in row_slices(points.value_lengths().to_numpy() + ticks):
+                yield window_tracks(points[some], block[some], ticks, wanted)
 
     blocks = F.when(F.col("lent"), F.array("period.start", "period.end")).otherwise(F.array("period.start"))
     located = (
