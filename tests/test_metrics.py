@@ -320,3 +320,8 @@ def slow_fleet(spark, tables, monkeypatch):
 def test_notifications_measure_many_series_a_few_at_a_time(spark, slow_fleet):
     result = alerts.alert_notifications(spark, slow_fleet)
     assert rows(result, "rule", "notify_at", "alerts") == [("high_latency", at(430), 1000)]
+
+
+def test_the_rule_review_measures_many_series_a_few_at_a_time(spark, slow_fleet):
+    result = alerts.alert_review(spark, slow_fleet)
+    assert rows(result, "rule", "instances", "fired", "firing_minutes") == [("high_latency", 1000, 1000, 7000.0)]
