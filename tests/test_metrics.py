@@ -10,6 +10,7 @@ from tests.support import assert_matches_sql, assert_same_rows, at, instance, ro
 from wickwatch.functions import metrics as names
 from wickwatch.functions.clock import tick_time
 from wickwatch.functions.metrics import Selector
+from wickwatch.functions.numeric import MEGABYTE
 from wickwatch.operators import metric_windows
 from wickwatch.operators.alerting import ALERT_RULES, Rule
 from wickwatch.operators.metric_windows import MAX_PACKED_SAMPLES, series_windows
@@ -325,3 +326,44 @@ def test_notifications_measure_many_series_a_few_at_a_time(spark, slow_fleet):
 def test_the_rule_review_measures_many_series_a_few_at_a_time(spark, slow_fleet):
     result = alerts.alert_review(spark, slow_fleet)
     assert rows(result, "rule", "instances", "fired", "firing_minutes") == [("high_latency", 1000, 1000, 7000.0)]
+
+
+@pytest.fixture
+def batch_setting(spark):
+    """The name of the limit on the bytes of an Arrow batch, which is left to Spark before and after the test."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(name)
+    yield name
+    spark.conf.unset(name)
+
+
+@pytest.mark.parametrize("routine", ["window_tracks", "quantile_tracks"])
+def test_series_reach_python_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch, batch_setting, routine):
+    measure = getattr(metric_windows, routine)
+
+    def checked(lists, *arguments):
+        # A slice shares the buffers of its whole batch.
+        if lists.get_total_buffer_size() > 5 * MEGABYTE:
+            raise MemoryError(f"{routine} got a batch of {lists.get_total_buffer_size()} bytes")
+        return measure(lists, *arguments)
+
+    monkeypatch.setattr(metric_windows, routine, checked)
+    spark.range(3000 * 55).selectExpr(
+        "id DIV 55 AS instance_id", "id % 55 AS minute", "explode(array('5', '10', '+Inf')) AS le"
+    ).selectExpr(
+        "instance_id",
+        "'live' AS service",
+        f"'{names.DURATION_BUCKETS}' AS name",
+        "map('route', '/a', 'le', le) AS labels",
+        "timestampadd(MINUTE, minute, TIMESTAMP_NTZ '2025-03-31 00:00:00') AS ts",
+        "double(if(le = '5', 0, minute)) AS value",
+    ).write.parquet(str(tmp_path / "metric_samples.parquet"))
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "1"}):
+        found = rows(alerts.alert_review(spark, str(tmp_path)), "rule", "instances", "fired", "firing_minutes")
+    assert found == [("high_latency", 3000, 3000, 3000 * 52.0)]
+
+
+def test_a_batch_size_that_the_session_chose_is_kept(spark, tables, batch_setting):
+    spark.conf.set(batch_setting, "32m")
+    metrics.histogram_quantiles(spark, tables.path)
+    assert spark.conf.get(batch_setting) == "32m"

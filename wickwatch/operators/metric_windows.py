@@ -10,6 +10,7 @@ there. Samples pass through three shapes:
 Names and labels are thus shuffled and interpreted once per block instead of once per sample, and a series of any
 length spreads over as many tasks as it has blocks. A block usually has a few hundred points. Where a count shows
 that one could be too large for an array, its series get the same tracks from plain windows and aggregates.
+Rows of arrays are wide, and a Python worker holds whole batches of them, so these are limited by their bytes.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from wickwatch.kernels.tracks import MEASURES, quantile_tracks, row_slices, wind
 from wickwatch.operators.grouping import gather
 from wickwatch.operators.joins import lookup
 from wickwatch.operators.points import point_windows, series_points
+from wickwatch.session import limit_arrow_batches
 from wickwatch.sources.sinks import materialise
 
 WINDOW = 5 * MINUTE
@@ -86,6 +88,7 @@ def with_quantiles(histograms: DataFrame, levels: Mapping[str, float], window: i
     A quantile is interpolated inside the first bucket that reaches it, and never exceeds the largest finite bound.
     Buckets scraped a moment apart need not be cumulative, so each count is raised to the largest below it.
     """
+    limit_arrow_batches(histograms.sparkSession)
     ticks, levels = _ticks_per_block(window), dict(levels)
 
     @F.arrow_udf(_tracks_type(["total", *levels]))
@@ -148,6 +151,7 @@ def _packed_tracks(
 
     Repeated rows merge before the shuffle.
     """
+    limit_arrow_batches(samples.sparkSession)
     keys, ticks = ["instance_id", *keep, "name", "labels", "block"], _ticks_per_block(window)
 
     @F.arrow_udf(_tracks_type(wanted))
